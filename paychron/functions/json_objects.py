@@ -1,13 +1,20 @@
 """Strict reading of JSON objects with Spark's own parser.
 
-`from_json` into a struct is too forgiving for a payment: it accepts single quotes, an enclosing
-array and trailing junk, and it cannot tell a missing key from a null. These helpers read an object
-as its list of members instead, each value as text.
+`from_json` alone is too forgiving for a payment: it accepts single quotes, an enclosing array and
+trailing junk, and it cannot tell a missing key from a null.
 """
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from paychron.schemas import TEXT, record
 
+_SPACE = r"[ \t\r\n]*+"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -15,62 +22,71 @@ _STRICT = {
 }
 
 
-def parse_object(text: Column) -> Column:
-    """Parse `text` for `members`. This is the costly step, so evaluate it once per row.
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, evaluating `value` once however often `use` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def parse_object(text: Column, schema: StructType) -> Column:
+    """The object's fields, or null unless `text` is exactly one well-formed object.
+
+    A text field gets a string as it is and anything else as JSON text. Of a repeated key the last
+    counts, and unknown keys are ignored.
 
-    The text is wrapped in a list and followed by an end marker, which is found in second place only
-    if the text was exactly one value. The marker holds the text's hash, so no text can forge it.
+    The text is parsed between two markers in a list, and they enclose one element only if it was
+    one whole value. The marker is the text's own hash, so no text can forge it.
     """
     marker = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"end":"'), marker, F.lit('"}]}'))
-    parsed = F.from_json(wrapped, "items array<map<string,string>>, corrupt string", _STRICT)
-    return F.struct(parsed.alias("parsed"), marker.alias("marker"))
+    before = F.lit('{"items":[{"_marker":"'), marker, F.lit('"},')
+    after = F.lit(',{"_marker":"'), marker, F.lit('"}]}')
 
+    def enclosed(parsed: Column) -> Column:
+        items = parsed["items"]
+        is_whole = (
+            parsed["corrupt"].isNull()
+            & (F.size(items) == 3)
+            & (F.get(items, 0)["_marker"] == marker)
+            & (F.get(items, 2)["_marker"] == marker)
+        )
+        return F.when(is_whole, F.get(items, 1).dropFields("_marker"))
 
-def members(parsed_object: Column) -> Column:
-    """The `keys` and `values` of the object, last first; null unless it was one whole object."""
-    parsed = parsed_object["parsed"]
-    items = parsed["items"]
-    whole = (
-        parsed["corrupt"].isNull()
-        & (F.size(items) == 2)
-        & (F.get(items, 1)["end"] == parsed_object["marker"])
-    )
-    entries = F.get(items, 0)
-    last_first = F.struct(
-        F.reverse(F.map_keys(entries)).alias("keys"),
-        F.reverse(F.map_values(entries)).alias("values"),
-    )
-    return F.when(whole & entries.isNotNull(), last_first)
+    layout = record(items=ArrayType(record(schema, _marker=TEXT)), corrupt=TEXT)
+    return let(F.from_json(F.concat(*before, text, *after), layout, _STRICT), enclosed)
 
 
-def has_keys(object_members: Column, *keys: str) -> Column:
-    return F.array_size(F.array_except(F.lit(list(keys)), object_members["keys"])) == 0
+def has_keys(text: Column, fields: Column, keys: Sequence[str]) -> Column:
+    """Whether the object has all `keys`. Its text is parsed again only if one of them is null."""
+    all_filled = reduce(and_, (fields[key].isNotNull() for key in keys))
+    missing = F.array_except(F.lit(list(keys)), F.json_object_keys(text))
+    return all_filled | (F.array_size(missing) == 0)
 
 
-def member(object_members: Column, key: Column | str) -> Column:
-    """The last value under `key`: a string as it is, anything else as JSON text."""
-    place = F.array_position(object_members["keys"], key)
-    return F.get(object_members["values"], place.cast("int") - 1)
+def nested_map(text: Column, key: str, value: Column) -> Column:
+    """The entries of `value`, the text under `key`; empty unless that is an object."""
+    # A string that spells an object has the same text as the object, but cannot do without escapes.
+    as_variant = F.from_json(text, f"{key} variant")[key]
+    is_string = text.contains("\\") & of_type(as_variant, "STRING").isNotNull()
+    parsed = F.from_json(F.when(~is_string, value), "map<string,string>")
 
+    def last_of_each_key(entries: Column) -> Column:
+        keys = F.array_distinct(entries["key"])
+        last = F.transform(keys, lambda k: entries[F.array_position(entries["key"], k).cast("int") - 1])
+        return F.map_from_entries(F.when(F.size(keys) < F.size(entries), last).otherwise(entries))
 
-def as_map(object_members: Column) -> Column:
-    keys = F.array_distinct(object_members["keys"])
-    return F.map_from_arrays(keys, F.transform(keys, lambda key: member(object_members, key)))
+    return F.coalesce(let(F.reverse(F.map_entries(parsed)), last_of_each_key), F.create_map())
 
 
-def as_integer(value: Column) -> Column:
-    """The value as a 64-bit integer, or null."""
-    return F.when(value.rlike(r"\A-?[0-9]++\z"), value.try_cast("bigint"))
+def of_type(value: Column, kind: str) -> Column:
+    """A variant's value if it was sent as that type, such as 'STRING' or 'BIGINT', else null."""
+    return F.when(F.schema_of_variant(value) == kind, value.try_cast(kind))
 
 
-def holds_string(text: Column, key: str) -> Column:
-    """Whether the object in `text` has a JSON string under `key`, which `member` does not tell."""
-    value = F.from_json(text, f"`{key}` variant")[key]
-    return F.schema_of_variant(value).eqNullSafe("STRING")
+def as_integer(value: Column) -> Column:
+    """A text field's value as a 64-bit integer, or null."""
+    return F.when(value.rlike(r"\A-?[0-9]++\z"), value.try_cast("bigint"))
 
 
 def quote_fraction(text: Column, key: str) -> Column:
     """Quote bare non-integer numbers under `key`, which the parser would read as doubles."""
     number = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-    return F.regexp_replace(text, rf'("{key}"\s*+:\s*+)({number})(?=\s*+[,}}])', '$1"$2"')
+    return F.regexp_replace(text, rf'"{key}"{_SPACE}:{_SPACE}({number})(?=\s*+[,}}])', f'"{key}":"$1"')

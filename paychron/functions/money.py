@@ -5,19 +5,16 @@ from pyspark.sql import functions as F
 
 from paychron.schemas import AMOUNT, TOTAL
 
-_MANTISSA = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_PLAIN = _MANTISSA + r"\s*+\z"
-_SCIENTIFIC = _MANTISSA + r"[eE][+-]?[0-9]++\s*+\z"
+_DECIMAL = r"\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
+
+# Spellings of zero that the cast refuses or spends minutes on, such as 0e99 and 1e-999999999.
+_EXTREME_ZERO = r"\A[+-]?(?:[0.]++[eE].*|[0-9.]++[eE]-0*+[0-9]{5,})\z"
 
 
 def parse_amount(name: str) -> Column:
     """ASCII decimal text rounded half-up to four places; null if unreadable or too large."""
-    text = F.col(name)
-    exact = text.try_cast(AMOUNT)
-    # An exponent such as e-999999999 would stall the exact cast, so the magnitude is judged first.
-    magnitude = F.abs(text.try_cast("double"))
-    scientific = F.when(magnitude < 1e-5, F.lit(0)).when(magnitude < 1e15, exact)
-    return F.when(text.rlike(_PLAIN), exact).when(text.rlike(_SCIENTIFIC), scientific)
+    number = F.regexp_extract(name, _DECIMAL, 1)
+    return F.regexp_replace(number, _EXTREME_ZERO, "0").try_cast(AMOUNT)
 
 
 def converted(amount: Column, rate: Column) -> Column:

@@ -9,7 +9,6 @@ from paychron.jobs.quality import check_tables
 from paychron.operators.dead_letters import to_dead_letters
 from paychron.operators.decoding import decode_events, open_envelopes
 from paychron.operators.enrichment import Dimensions, attach_merchant, normalize
-from paychron.operators.quality import ALL_TIME
 from paychron.operators.resolving import current_rows
 from paychron.operators.validation import Rule, message_rules, validate
 from paychron.operators.versioning import build_history
@@ -17,9 +16,7 @@ from paychron.schemas import ARRIVAL_ORDER, EVENT_FIELDS, HISTORY
 from paychron.sources.store import PaymentStore
 from paychron.sources.workspace import materialize, scratch_scope
 from paychron.sources.writing import run_together
-from paychron.vocabulary import RAW_TOPIC
-
-CDC_TOPIC = "payments.cdc"
+from paychron.vocabulary import CDC_TOPIC, RAW_TOPIC
 
 
 def check_messages(
@@ -58,7 +55,7 @@ def rebuild(messages: DataFrame, dimensions: Dimensions, root: str) -> DataFrame
     """
     store = _load(decode_events(messages), dimensions, root, RAW_TOPIC)
     tables = store.history_log(), store.current_log(), store.dead_letters()
-    return check_tables(*tables, since=ALL_TIME, target=store.path("quality_report"))
+    return check_tables(*tables, since=None, target=store.path("quality_report"))
 
 
 def ingest_envelopes(envelopes: DataFrame, dimensions: Dimensions, root: str) -> PaymentStore:

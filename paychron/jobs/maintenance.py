@@ -5,11 +5,11 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paychron.functions.times import DAY, months_before, start_of_day, utc_month, utc_text
+from paychron.functions.times import DAY, from_millis, months_before, start_of_day, utc_month, utc_text
 from paychron.operators.resolving import current_state, resolve_history
 from paychron.schemas import HISTORY, INSTANT, TEXT, VERSION_KEY, record
 from paychron.sources.files import Files, write_once
-from paychron.sources.store import PaymentStore
+from paychron.sources.store import LETTER_KEY, PaymentStore
 from paychron.sources.tables import file_sizes
 from paychron.sources.workspace import new_folder
 from paychron.sources.writing import by_month, partitioned, run_together, saved_as_json
@@ -48,12 +48,14 @@ class MonthlyCopy:
     It lives in a new folder that it names itself, so it can never remove anyone else's files.
     """
 
-    def __init__(self, rows: DataFrame, instant: Column, order: list[str], parent: str | None = None):
+    def __init__(
+        self, name: str, rows: DataFrame, instant: Column, order: list[str], parent: str | None
+    ):
         self._spark = rows.sparkSession
         self._schema = record(rows.schema, data_month=TEXT)
-        self._instant = instant
         self._order = order
-        self.path = new_folder(self._spark, "retained", parent)
+        self.instant = instant
+        self.path = new_folder(self._spark, name, parent)
         by_month(rows, "data_month", instant, order).parquet(self.path)
 
     def read(self) -> DataFrame:
@@ -63,7 +65,7 @@ class MonthlyCopy:
         """Drop older months whole and rewrite only the cutoff's own, if it has expired rows."""
         month = f"{cutoff.astimezone(UTC):%Y-%m}"
         boundary = self.read().where(F.col("data_month") == month)
-        is_kept = self._instant >= F.lit(cutoff)
+        is_kept = self.instant >= F.lit(cutoff)
         kept, expired = boundary.agg(F.count_if(is_kept), F.count_if(~is_kept)).first()
         if kept and expired:
             writer = partitioned(boundary.where(is_kept), ["data_month"], self._order)
@@ -75,6 +77,24 @@ class MonthlyCopy:
                 files.remove_own(folder.path)
 
 
+def retain(
+    log: DataFrame, letters: DataFrame, now: datetime, parent: str | None = None
+) -> list[MonthlyCopy]:
+    """Copies of the history and of the dead letters, without the rows whose term has ended."""
+
+    def retained(name, rows, instant, order, cutoff) -> MonthlyCopy:
+        copy = MonthlyCopy(name, rows, instant, order, parent)
+        copy.expire_before(cutoff)
+        return copy
+
+    history, failed_at = log.selectExpr(*HISTORY.names), from_millis("failed_at_ts")
+    return run_together(
+        log.sparkSession,
+        lambda: retained("history", history, F.col("event_ts"), VERSION_KEY, history_cutoff(now)),
+        lambda: retained("dead-letters", letters, failed_at, LETTER_KEY, letter_cutoff(now)),
+    )
+
+
 def tier(log: DataFrame, now: datetime, root: str) -> DataFrame:
     """Store every row under its tier as of `now` and its event month, and read the result back.
 

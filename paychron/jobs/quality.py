@@ -1,11 +1,12 @@
 """The scheduled quality job."""
 
 import logging
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from paychron.operators import quality
+from paychron.operators.quality import Since
 from paychron.sources.workspace import materialize
 from paychron.sources.writing import saved_as_json
 
@@ -19,13 +20,13 @@ class ChecksFailed(RuntimeError):
 
 
 def check_tables(
-    log: DataFrame, current_log: DataFrame, dead_letters: DataFrame, since: datetime, target: str
+    log: DataFrame, current_log: DataFrame, dead_letters: DataFrame, since: Since, target: str
 ) -> DataFrame:
     """Run every check, whatever the others find, and save the verdicts at `target`."""
     return saved_as_json(quality.report(log, current_log, dead_letters, since), target)
 
 
-def check_coverage(published: DataFrame, log: DataFrame, since: datetime, target: str) -> DataFrame:
+def check_coverage(published: DataFrame, log: DataFrame, since: Since, target: str) -> DataFrame:
     """Report how many published versions are stored, and return the ones that are not."""
     versions = materialize(quality.published_versions(published, log, since))
     totals = saved_as_json(quality.coverage_totals(versions), target).first()

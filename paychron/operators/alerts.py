@@ -41,6 +41,32 @@ WRITE_ERRORS = AlertRule("write_errors", "insert_errors_total", 0, 2 * MINUTE, "
 STALL = AlertRule("no_events", "events_total", 1, 5 * MINUTE, "critical", fires_below=True)
 
 
+def apply_rules(signals: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+    """One row per sample and rule that watches its `signal`, saying whether it is a `breach`."""
+    watching = F.filter(F.array(*map(_as_struct, rules)), lambda r: r["watches"] == F.col("signal"))
+    breach = F.expr("if(fires_below, value < threshold, value > threshold)")
+    return signals.select("*", F.inline(watching)).withColumn("breach", breach)
+
+
+def mark_runs(samples: KeyedOrder, start: str = "sampled_at") -> KeyedOrder:
+    """Give each breaching sample its run's `started_at`, and say whether the alert `is_firing`.
+
+    A sample within the threshold ends a run, and so does a silence after which the series is stale.
+    The first sample of a run tells in its column `start` when the run began.
+    """
+    last, breach = F.col("_last"), F.col("breach")
+    is_near = micros_between(last["sampled_at"], "sampled_at") <= micros(series.STALE_AFTER)
+    own_start = F.when(breach & ~(last["breach"] & is_near).eqNullSafe(True), F.col(start))
+    started_at = F.when(breach, F.coalesce(own_start, "_earlier_start"))
+    lasted = micros_between(started_at, "sampled_at") >= F.col("duration_micros")
+    marks = {"started_at": started_at, "is_firing": lasted.eqNullSafe(True)}
+    return (
+        samples.scan(_last=previous(F.struct("sampled_at", "breach")))
+        .scan(_earlier_start=previous(own_start))
+        .transform(lambda rows: rows.withColumns(marks).drop("_last", "_earlier_start"))
+    )
+
+
 def sustained_breaches(
     signals: DataFrame,
     labels: Sequence[str],
@@ -49,35 +75,19 @@ def sustained_breaches(
 ) -> DataFrame:
     """One row per run of breaching samples that lasts its rule's duration, with its worst `peak`.
 
-    `signals` has the labels, `signal`, `sampled_at` and `value`. A sample within the threshold ends
-    a run, and so does a silence after which the series is stale. For `like`, see `KeyedOrder.of`.
+    `signals` has the labels, `signal`, `sampled_at` and `value`. For `like`, see `KeyedOrder.of`.
     """
-    value, at, below = F.col("value"), F.col("sampled_at"), F.col("fires_below")
-    all_rules = F.array(*map(_as_struct, rules))
-    watched = signals.select(
-        *labels, at, value, F.inline(F.filter(all_rules, lambda r: r["signal"] == F.col("signal")))
-    ).withColumn("breach", F.expr("if(fires_below, value < threshold, value > threshold)"))
-
-    last = F.col("last_sample")
-    continues = last["breach"] & (
-        micros_between(last["sampled_at"], at) <= micros(series.STALE_AFTER)
-    )
-    own_start = F.when(~continues.eqNullSafe(True), at)
-    breaches = (
-        KeyedOrder.of(watched, ["rule_name", *labels], ["sampled_at"], like)
-        .scan(last_sample=previous(F.struct(at, "breach")))
-        .where("breach")
-        .scan(earlier_start=previous(own_start))
-        .rows()
-        .withColumn("started_at", F.coalesce(own_start, "earlier_start"))
-    )
-    lasted = micros_between("started_at", at) >= F.col("duration_micros")
+    keys = ["rule_name", *labels]
+    samples = KeyedOrder.of(apply_rules(signals, rules), keys, ["sampled_at"], like)
     return (
-        breaches.groupBy("rule_name", *labels, "severity", "started_at", below)
+        mark_runs(samples)
+        .rows()
+        .where("breach")
+        .groupBy(*keys, "severity", "started_at", "fires_below")
         .agg(
-            F.min(F.when(lasted, at)).alias("fired_at"),
-            F.max(at).alias("ended_at"),
-            F.when(below, F.min(value)).otherwise(F.max(value)).alias("peak"),
+            F.expr("min(sampled_at) FILTER (WHERE is_firing) AS fired_at"),
+            F.expr("max(sampled_at) AS ended_at"),
+            F.expr("if(fires_below, min(value), max(value)) AS peak"),
         )
         .where("fired_at IS NOT NULL")
         .drop("fires_below")
@@ -155,7 +165,7 @@ def _rate_alerts(rates: DataFrame, rule: AlertRule, like: DataFrame, peak_name:
 def _as_struct(rule: AlertRule) -> Column:
     fields = {
         "rule_name": rule.name,
-        "signal": rule.signal,
+        "watches": rule.signal,
         "threshold": float(rule.threshold),
         "duration_micros": micros(rule.duration),
         "severity": rule.severity,

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from paychron.functions import json_objects as js
 from paychron.functions.text import from_base64, to_base64
 from paychron.functions.times import from_millis
-from paychron.operators.decoding import decode_events, with_members
+from paychron.operators.decoding import decode_events
 from paychron.operators.rows import evaluated_once
 from paychron.operators.validation import message_rules, validate
-from paychron.schemas import ARRIVAL_ORDER
+from paychron.schemas import ARRIVAL_ORDER, record
 from paychron.vocabulary import RAW_TOPIC, UNKNOWN_CURRENCY, UNKNOWN_SOURCE, Vocabulary
 
 # Rejects that a wider vocabulary can cure.
@@ -40,9 +41,9 @@ def with_payload(letters: DataFrame) -> DataFrame:
 
 def readable_letters(letters: DataFrame) -> DataFrame:
     """The letters as a table to query, with the event id where the payload states one."""
-    payload = F.col("payload")
-    event_id = F.when(js.holds_string(payload, "event_id"), js.member(F.col("sent"), "event_id"))
-    return with_members(with_payload(letters), payload, "sent").select(
+    sent = js.parse_object(F.col("payload"), record(event_id=VariantType()))
+    event_id = js.let(sent, lambda fields: js.of_type(fields["event_id"], "STRING"))
+    return with_payload(letters).select(
         event_id.alias("event_id"),
         "payload",
         "error_code",

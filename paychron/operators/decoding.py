@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, VariantType
 
 from paychron.functions import json_objects as js
 from paychron.operators.rows import evaluated_once
-from paychron.schemas import EVENT_FIELDS
+from paychron.schemas import EVENT_FIELDS, EVENT_KEY, TEXT, record
 
 OPTIONAL_KEYS = ("payer_id", "payee_id", "merchant_id", "card_token")
 REQUIRED_KEYS = tuple(name for name in EVENT_FIELDS.names if name not in OPTIONAL_KEYS)
@@ -17,46 +18,36 @@ TIME_KEYS = ("event_ts", "ingestion_ts")
 WRITE_OPERATIONS = ("c", "u")
 
 
-def with_members(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add the members of the JSON object in `text`, parsing it once."""
-    parsed = evaluated_once(rows, _parsed=js.parse_object(text))
-    return evaluated_once(parsed, **{name: js.members(F.col("_parsed"))}).drop("_parsed")
-
-
-def decode_events(
-    messages: DataFrame, payload: str = "payload", added_fields: Sequence[str] = ()
-) -> DataFrame:
+def decode_events(messages: DataFrame, added_fields: Sequence[str] = ()) -> DataFrame:
     """Add the event fields, `metadata` and `decoded` to every message.
 
-    A payload decodes if it is one strict JSON object with all required keys and two integer times.
-    Otherwise every field is null; no payload makes the job fail.
+    A `payload` decodes if it is one strict JSON object with all required keys and two integer
+    times. Otherwise every field is null; no payload makes the job fail.
 
     The schema evolves only by gaining optional text fields. Name them in `added_fields`, oldest
     first, to read them too and to get a `schema_version`: 1, plus the place of the newest one sent.
     """
-    text, event, decoded = F.col(payload), F.col("_event"), F.col("decoded")
-    rows = with_members(messages, js.quote_fraction(text, "amount"), "_event")
-
-    fields = {name: js.member(event, name) for name in [*EVENT_FIELDS.names, *added_fields]}
-    readable = js.has_keys(event, *REQUIRED_KEYS)
-    for name in TIME_KEYS:
-        fields[name] = js.as_integer(fields[name])
-        readable &= fields[name].isNotNull()
-    fields["_metadata"] = F.when(~js.holds_string(text, "metadata"), js.member(event, "metadata"))
+    text, event = F.col("payload"), F.col("_event")
+    sent = _parse(text, _as_sent("metadata", *added_fields))
+    rows = evaluated_once(messages, _event=_typed(sent, text))
+
+    derived = {"metadata": js.nested_map(text, "metadata", event["metadata"])}
     if added_fields:
-        sent = (F.when(js.has_keys(event, name), no) for no, name in enumerate(added_fields, 2))
-        fields["schema_version"] = F.greatest(F.lit(1), *sent)
-
-    rows = evaluated_once(rows, decoded=readable)
-    rows = rows.withColumns({name: F.when(decoded, value) for name, value in fields.items()})
-    # Plain projections, so that jobs which never read the metadata never parse it.
-    metadata = F.col("_metadata")
-    return (
-        rows.withColumn("_metadata", js.parse_object(metadata))
-        .withColumn("_metadata", js.members(metadata))
-        .withColumn("metadata", F.when(decoded, F.coalesce(js.as_map(metadata), F.create_map())))
-        .drop("_event", "_metadata")
-    )
+        versions = enumerate(added_fields, 2)
+        derived["schema_version"] = F.greatest(
+            F.lit(1), *(F.when(js.has_keys(text, event, [name]), no) for no, name in versions)
+        )
+    if_decoded = {name: F.when(event.isNotNull(), value) for name, value in derived.items()}
+    return _with_fields(rows).withColumns(if_decoded).drop("_event")
+
+
+def peek_keys(messages: DataFrame) -> DataFrame:
+    """The event key and arrival of each message, at a fraction of the cost of decoding it.
+
+    Every message that decodes gets its right key here, and some that do not get one too.
+    """
+    keys = F.from_json("payload", record(**dict.fromkeys(EVENT_KEY, TEXT)))
+    return evaluated_once(messages, keys=keys).select("arrived_at", "keys.*").dropna()
 
 
 def open_envelopes(envelopes: DataFrame) -> DataFrame:
@@ -66,20 +57,43 @@ def open_envelopes(envelopes: DataFrame) -> DataFrame:
     no event and are left out. Unreadable ones stay, with `decoded` false, for the dead letters.
     """
     text, envelope = F.col("payload"), F.col("_envelope")
-    rows = with_members(
-        envelopes.where(text.isNotNull()), js.quote_fraction(text, "amount"), "_envelope"
+    layout = record(op=TEXT, ts_ms=VariantType(), after=_as_sent())
+    parsed = _parse(text, layout)
+    is_write = envelope["op"].isin(*WRITE_OPERATIONS)
+    writes = evaluated_once(envelopes.where(text.isNotNull()), _envelope=parsed).where(
+        is_write | envelope["op"].isNull()
     )
+    after_text = F.from_json(text, "after string")["after"]
+    rows = evaluated_once(writes, _event=_typed(F.when(is_write, envelope["after"]), after_text))
+    details = {"op": envelope["op"], "ts_ms": js.of_type(envelope["ts_ms"], "BIGINT")}
+    return _with_fields(rows).withColumns(details).drop("_envelope", "_event")
 
-    def unless_string(key: str) -> Column:
-        return F.when(~js.holds_string(text, key), js.member(envelope, key))
-
-    op = js.member(envelope, "op")
-    is_write = op.isin(*WRITE_OPERATIONS)
-    rows = rows.where(is_write | op.isNull()).withColumns(
-        {
-            "op": op,
-            "ts_ms": js.as_integer(unless_string("ts_ms")),
-            "_after": F.when(is_write, unless_string("after")),
-        }
-    )
-    return decode_events(rows, "_after").drop("_envelope", "_after")
+
+def _parse(text: Column, layout: StructType) -> Column:
+    """Parse `text`, keeping every digit of an amount that was sent as a bare number."""
+    return js.let(js.quote_fraction(text, "amount"), lambda exact: js.parse_object(exact, layout))
+
+
+def _as_sent(*more_fields: str) -> StructType:
+    """Every field is first read as text, so that a time may be bare or quoted."""
+    return record(**dict.fromkeys([*EVENT_FIELDS.names, *more_fields], TEXT))
+
+
+def _typed(sent: Column, text: Column) -> Column:
+    """The `sent` fields of the object in `text` with integer times, or null if they are no event."""
+
+    def with_integer_times(fields: Column) -> Column:
+        typed = fields
+        for name in TIME_KEYS:
+            typed = typed.withField(name, js.as_integer(fields[name]))
+        return typed
+
+    def if_complete(event: Column) -> Column:
+        has_times = event["event_ts"].isNotNull() & event["ingestion_ts"].isNotNull()
+        return F.when(has_times & js.has_keys(text, event, REQUIRED_KEYS), event)
+
+    return js.let(js.let(sent, with_integer_times), if_complete)
+
+
+def _with_fields(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "_event IS NOT NULL AS decoded", "_event.*")

@@ -10,7 +10,7 @@ from paychron.functions import money
 from paychron.functions.text import content_hash, literal_map, token
 from paychron.functions.times import from_millis, utc_date
 from paychron.operators.rates import attach_latest_quote, attach_quote_as_of
-from paychron.operators.rows import greatest_per_key, lookup
+from paychron.operators.rows import greatest_per_key, lookup, with_key_in
 from paychron.schemas import AMOUNT, ARRIVAL_ORDER, RATE
 from paychron.vocabulary import BASE_CURRENCY, FALLBACK_RATES, STATUS_SPELLINGS, STATUSES
 
@@ -51,6 +51,11 @@ class Dimensions(NamedTuple):
     rates: DataFrame
     merchants: DataFrame
 
+    def narrowed_to(self, events: DataFrame) -> "Dimensions":
+        """Only the merchants of `events`, so that a small batch never shuffles the directory."""
+        wanted = events.select(_clean_merchant_id().alias("merchant_id"))
+        return self._replace(merchants=with_key_in(self.merchants, wanted, ["merchant_id"]))
+
 
 def normalize_status(events: DataFrame) -> DataFrame:
     """Add `status_normalized` and `is_mapped`. An unknown spelling passes in upper case."""
@@ -110,10 +115,8 @@ def attach_merchant(rows: DataFrame, merchants: DataFrame) -> DataFrame:
         "true AS merchant_found",
         *(f"nullif({name}, '') AS {name}" for name in MERCHANT_FIELDS),
     )
-    cleaned = rows.withColumn("_clean_id", F.regexp_replace("merchant_id", r"[^\p{L}\p{N}_-]", ""))
-    return lookup(cleaned, directory, ["_clean_id"]).drop("_clean_id").withColumn(
-        "merchant_found", F.isnotnull("merchant_found")
-    )
+    named = lookup(rows.withColumn("_clean_id", _clean_merchant_id()), directory, ["_clean_id"])
+    return named.withColumn("merchant_found", F.isnotnull("merchant_found")).drop("_clean_id")
 
 
 def normalize(events: DataFrame, rates: DataFrame, keep: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
@@ -164,3 +167,7 @@ def enrichment_misses(events: DataFrame, dimensions: Dimensions) -> DataFrame:
 def tokenize(rows: DataFrame, names: Sequence[str] = PERSONAL_IDS, salt: str = "") -> DataFrame:
     """Mask identifiers. Give a secret `salt` when the original values could be guessed."""
     return rows.withColumns({name: token(name, salt) for name in names})
+
+
+def _clean_merchant_id() -> Column:
+    return F.regexp_replace("merchant_id", r"[^\p{L}\p{N}_-]", "")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -207,9 +208,10 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
     if row_count <= slice_rows:
         return None
 
-    available = set(rows.columns)
-    leading = next((order[:i] for i, name in enumerate(order) if name not in available), order)
-    key_hash = F.xxhash64(F.lit(0), *(key for key in keys if key in available))
+    # Text is left out of the points, so that their size is bounded as well as their number.
+    types = dict(rows.dtypes)
+    leading = takewhile(lambda name: types.get(name, "string") != "string", order)
+    key_hash = F.xxhash64(F.lit(0), *(key for key in keys if key in types))
     point = F.struct(key_hash.alias("key_hash"), *leading)
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     sample = rows.select(point.alias("point")).sample(stride / slice_rows, seed=1)

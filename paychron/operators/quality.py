@@ -4,7 +4,7 @@ Each check returns its violations over the whole log, so a clean history gives n
 marks those that involve a row written from `since` on.
 """
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,16 +16,19 @@ from paychron.operators.ordered import greatest_before
 from paychron.operators.resolving import resolve_history, successive_versions
 from paychron.operators.rows import union_all, with_key_in
 from paychron.schemas import PAYMENT_KEY, VERSION_KEY
+from paychron.sources.workspace import materialize
 from paychron.vocabulary import ACCEPTED_STATUSES
 
-ALL_TIME = datetime(1970, 1, 1, tzinfo=UTC)
+# The start of the look-back. With None, everything counts as recent.
+Since = datetime | None
+
 MAX_RECENT_DEAD_LETTERS = 100
 
 # How many example payments to show for each structural check.
 EXAMPLE_COUNTS = {"DQ-021": 5, "DQ-022": 10, "DQ-023": 5}
 
 
-def duplicate_events(log: DataFrame, since: datetime) -> DataFrame:
+def duplicate_events(log: DataFrame, since: Since = None) -> DataFrame:
     """DQ-020: event ids that made more than one version, in any payments."""
     return (
         resolve_history(log, [*VERSION_KEY, "event_id", "effective_to", "processed_at"])
@@ -40,7 +43,7 @@ def duplicate_events(log: DataFrame, since: datetime) -> DataFrame:
     )
 
 
-def version_gaps(log: DataFrame, since: datetime) -> DataFrame:
+def version_gaps(log: DataFrame, since: Since = None) -> DataFrame:
     """DQ-021: payments whose versions do not run from 1 without gaps."""
     return (
         log.groupBy(*PAYMENT_KEY)
@@ -59,7 +62,7 @@ def version_gaps(log: DataFrame, since: datetime) -> DataFrame:
     )
 
 
-def interval_gaps(log: DataFrame, since: datetime) -> DataFrame:
+def interval_gaps(log: DataFrame, since: Since = None) -> DataFrame:
     """DQ-022: closed versions that do not end where the next starts; an overlap is negative."""
     history = resolve_history(log, [*VERSION_KEY, "effective_from", "effective_to", "processed_at"])
     return (
@@ -108,7 +111,7 @@ def several_open_versions(log: DataFrame) -> DataFrame:
     )
 
 
-def bad_amounts(log: DataFrame, since: datetime) -> DataFrame:
+def bad_amounts(log: DataFrame, since: Since = None) -> DataFrame:
     """DQ-024: log rows whose rouble amount is not positive. DQ-026: those converted at zero."""
     not_positive, zero_rate = "amount_rub <= 0", "exchange_rate = 0 AND amount_original > 0"
     codes = f"array(if({not_positive}, 'DQ-024', NULL), if({zero_rate}, 'DQ-026', NULL))"
@@ -124,7 +127,7 @@ def bad_amounts(log: DataFrame, since: datetime) -> DataFrame:
     )
 
 
-def current_mismatches(log: DataFrame, current_log: DataFrame, since: datetime) -> DataFrame:
+def current_mismatches(log: DataFrame, current_log: DataFrame, since: Since = None) -> DataFrame:
     """DQ-025: payments whose current row is missing, behind the history or ahead of it."""
     in_history = log.groupBy(*PAYMENT_KEY).agg(
         F.max("version").alias("history_version"), F.bool_or(_written_from(since)).alias("recent")
@@ -139,7 +142,7 @@ def current_mismatches(log: DataFrame, current_log: DataFrame, since: datetime)
     )
 
 
-def unknown_statuses(log: DataFrame, since: datetime) -> DataFrame:
+def unknown_statuses(log: DataFrame, since: Since = None) -> DataFrame:
     """DQ-027: log rows per status outside the accepted vocabulary."""
     return (
         log.where(~F.col("status_normalized").isin(*ACCEPTED_STATUSES))
@@ -148,12 +151,12 @@ def unknown_statuses(log: DataFrame, since: datetime) -> DataFrame:
     )
 
 
-def published_versions(published: DataFrame, log: DataFrame, since: datetime) -> DataFrame:
+def published_versions(published: DataFrame, log: DataFrame, since: Since = None) -> DataFrame:
     """Every version sent downstream, and whether it `is_stored` in the history."""
     sent = published.groupBy(*VERSION_KEY).agg(
         F.count("*").alias("records"),
         F.min("published_at").alias("first_published_at"),
-        (F.max("published_at") >= F.lit(since)).alias("recent"),
+        _written_from(since, F.max("published_at")).alias("recent"),
     )
     stored = log.select(*VERSION_KEY).distinct().withColumn("is_stored", F.lit(True))
     return sent.join(stored, VERSION_KEY, "left").fillna({"is_stored": False})
@@ -190,8 +193,8 @@ def misplaced_versions(log: DataFrame) -> DataFrame:
 def violation_examples(log: DataFrame, current_log: DataFrame) -> DataFrame:
     """The first few payments that fail each structural check, with the check's full count."""
     findings = [
-        ("DQ-021", version_gaps(log, ALL_TIME), "max_version"),
-        ("DQ-022", interval_gaps(log, ALL_TIME), "version"),
+        ("DQ-021", version_gaps(log), "max_version"),
+        ("DQ-022", interval_gaps(log), "version"),
         ("DQ-023", several_current_rows(current_log), "top_version"),
     ]
     violations = union_all(
@@ -212,7 +215,7 @@ def violation_examples(log: DataFrame, current_log: DataFrame) -> DataFrame:
 
 
 def report(
-    log: DataFrame, current_log: DataFrame, dead_letters: DataFrame, since: datetime
+    log: DataFrame, current_log: DataFrame, dead_letters: DataFrame, since: Since = None
 ) -> DataFrame:
     """One verdict per check for what was written from `since` on, and the number that failed.
 
@@ -220,11 +223,15 @@ def report(
     look-back is not a gap.
     """
     recent = log.where(_written_from(since))
-    touched = with_key_in(log, recent, PAYMENT_KEY)
-    touched_current = with_key_in(current_log, recent, PAYMENT_KEY)
+    touched, touched_current, letters = log, current_log, dead_letters
+    if since is not None:
+        # Once written, the recent rows have a known size, so Spark can broadcast their keys.
+        recent = materialize(recent)
+        touched = with_key_in(log, recent, PAYMENT_KEY)
+        touched_current = with_key_in(current_log, recent, PAYMENT_KEY)
+        letters = dead_letters.where(F.col("failed_at_ts") >= F.unix_millis(F.lit(since)))
     # A version's last write is recent if any is, so the recent rows resolve on their own.
     opened = resolve_history(recent, ["event_id", "effective_to"]).where("effective_to IS NULL")
-    letters = dead_letters.where(F.col("failed_at_ts") >= F.unix_millis(F.lit(since)))
     amounts = bad_amounts(recent, since)
     checks = [
         ("DQ-020", opened, "count(*) - count(DISTINCT event_id)", 0),
@@ -248,5 +255,6 @@ def report(
     ).selectExpr("inline(verdicts)", "failed_checks")
 
 
-def _written_from(since: datetime) -> Column:
-    return F.col("processed_at") >= F.lit(since)
+def _written_from(since: Since, instant: Column | None = None) -> Column:
+    instant = F.col("processed_at") if instant is None else instant
+    return F.lit(True) if since is None else instant >= F.lit(since)

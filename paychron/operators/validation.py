@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
-from operator import or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paychron.functions.money import parse_amount
 from paychron.functions.times import MILLISECOND
+from paychron.operators.rows import evaluated_once
 from paychron.vocabulary import (
     MALFORMED,
     MISSING_FIELD,
@@ -31,97 +32,84 @@ class Rule:
     error_code: str
     # The quality check under which failures are counted.
     check_code: str
-    # True for a bad event. Null counts as a pass.
-    fails: Column
-    # A format string, filled from the `shown` columns.
-    message: str
-    shown: Sequence[str] = ()
+    # As in a WHERE clause, only true lets an event through.
+    passes: Column
+    message: Column | str
 
 
 def structural_rules(vocabulary: Vocabulary = REGISTERED, clock: str = "arrived_at") -> list[Rule]:
-    """The rules in order of priority. An empty field fails only its own `required_` rule.
+    """The rules in order of priority. An empty field counts only against its `required_` rule.
 
     Event times are judged against the `clock` column and not the wall clock, so that a replay
     gives the same verdicts as the first run.
     """
 
-    def missing(name: str, field: str, fails: Column) -> Rule:
+    def filled(name: str, field: str, passes: str) -> Rule:
         message = f"Required field '{field}' is null or empty"
-        return Rule(name, MISSING_FIELD, "DQ-001", fails, message)
+        return Rule(name, MISSING_FIELD, "DQ-001", F.expr(passes), message)
 
-    has_amount, amount = F.col("amount") != "", parse_amount("amount")
-    event_ms, clock_ms = F.col("event_ts"), F.unix_millis(clock)
-    clock_ms_up = clock_ms + (F.unix_micros(clock) % 1000 != 0).cast("int")
+    amount, event_ms = parse_amount("amount"), F.col("event_ts")
+    clock_ms_down = F.unix_millis(clock)
+    clock_ms_up = -F.unix_millis(F.timestamp_micros(-F.unix_micros(clock)))
     return [
         *(
-            missing(f"required_{field}", field, F.expr(f"{field} IS NULL OR {field} = ''"))
+            filled(f"required_{field}", field, f"{field} IS NOT NULL AND {field} <> ''")
             for field in REQUIRED_FIELDS
         ),
         Rule(
             "blank_payment_id",
             MISSING_FIELD,
             "DQ-002",
-            F.col("payment_id").rlike(r"(?U)\A\s++\z"),
+            ~F.col("payment_id").rlike(r"(?U)\A\s++\z"),
             "payment_id is blank",
         ),
         Rule(
             "unknown_source",
             UNKNOWN_SOURCE,
             "DQ-004",
-            ~F.col("source_system").isin("", *vocabulary.sources),
-            "Unknown source_system: '%s'",
-            ["source_system"],
+            F.col("source_system").isin(*vocabulary.sources, ""),
+            F.format_string("Unknown source_system: '%s'", "source_system"),
         ),
         Rule(
             "unknown_currency",
             UNKNOWN_CURRENCY,
             "DQ-003",
-            ~F.col("currency").isin("", *vocabulary.currencies),
-            "Unknown currency: '%s'",
-            ["currency"],
+            F.col("currency").isin(*vocabulary.currencies, ""),
+            F.format_string("Unknown currency: '%s'", "currency"),
         ),
         Rule(
             "bad_amount",
             MALFORMED,
             "DQ-005",
-            has_amount & amount.isNull(),
-            "amount is not a valid decimal: '%s'",
-            ["amount"],
-        ),
-        Rule(
-            "bad_amount",
-            MALFORMED,
-            "DQ-005",
-            amount <= 0,
-            "amount must be > 0, got '%s'",
-            ["amount"],
+            F.coalesce(amount > 0, F.col("amount") == ""),
+            F.nvl2(
+                amount,
+                F.format_string("amount must be > 0, got '%s'", "amount"),
+                F.format_string("amount is not a valid decimal: '%s'", "amount"),
+            ),
         ),
         Rule(
             "future_event",
             MALFORMED,
             "DQ-006",
-            event_ms > clock_ms + MAX_CLOCK_SKEW // MILLISECOND,
-            "event_ts is too far in future: %s",
-            ["event_ts"],
+            event_ms <= clock_ms_down + MAX_CLOCK_SKEW // MILLISECOND,
+            F.format_string("event_ts is too far in future: %s", event_ms),
         ),
         Rule(
             "stale_event",
             MALFORMED,
             "DQ-006",
-            event_ms < clock_ms_up - MAX_EVENT_AGE // MILLISECOND,
-            f"event_ts is older than {MAX_EVENT_AGE.days} days: %s",
-            ["event_ts"],
+            event_ms >= clock_ms_up - MAX_EVENT_AGE // MILLISECOND,
+            F.format_string(f"event_ts is older than {MAX_EVENT_AGE.days} days: %s", event_ms),
         ),
-        missing("null_status", "status", F.col("status").isNull()),
+        filled("null_status", "status", "status IS NOT NULL"),
     ]
 
 
 def message_rules(vocabulary: Vocabulary = REGISTERED) -> list[Rule]:
     """The rules for the output of `decode_events`: an unreadable payload fails before all else."""
-    undecodable = Rule(
-        "undecodable", MALFORMED, "DQ-001", ~F.col("decoded"), "payload cannot be decoded"
-    )
-    return [undecodable, *structural_rules(vocabulary)]
+    readable = Rule("undecodable", MALFORMED, "DQ-001", F.col("decoded"), "payload cannot be decoded")
+    return [readable, *structural_rules(vocabulary)]
 
 
 def validate(events: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
@@ -130,27 +118,26 @@ def validate(events: DataFrame, rules: Sequence[Rule] | None = None) -> DataFram
     No row is dropped: filtering on `is_valid` splits the input in two.
     """
     rules = structural_rules() if rules is None else rules
+    failures = (F.when(rule.passes, None).otherwise(no) for no, rule in enumerate(rules, 1))
+    rule_no = F.col("_failed_rule_no")
+    verdict = {
+        "is_valid": rule_no.isNull(),
+        "failed_rule": F.elt(rule_no, *(F.lit(rule.name) for rule in rules)),
+        "error_code": F.elt(rule_no, *(F.lit(rule.error_code) for rule in rules)),
+        "error_message": F.elt(rule_no, *(F.lit(rule.message) for rule in rules)),
+    }
+    judged = evaluated_once(events, _failed_rule_no=F.coalesce(*failures))
+    return judged.withColumns(verdict).drop("_failed_rule_no")
 
-    def first_failure(describe) -> Column:
-        head, *rest = rules
-        start = F.when(head.fails, describe(head))
-        return reduce(lambda chain, rule: chain.when(rule.fails, describe(rule)), rest, start)
-
-    failed_rule = first_failure(lambda rule: rule.name)
-    return events.withColumns(
-        {
-            "is_valid": failed_rule.isNull(),
-            "failed_rule": failed_rule,
-            "error_code": first_failure(lambda rule: rule.error_code),
-            "error_message": first_failure(lambda rule: F.format_string(rule.message, *rule.shown)),
-        }
-    )
+
+def passes_all(rules: Sequence[Rule] | None = None) -> Column:
+    """True for a valid event, and false or null for any other."""
+    return reduce(and_, (rule.passes for rule in (structural_rules() if rules is None else rules)))
 
 
 def valid_events(events: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """The events that pass every rule, unchanged."""
-    rules = structural_rules() if rules is None else rules
-    return events.where(~_fails_any(rules))
+    """The events that pass every rule, unchanged. The simple rules reach the Parquet scan."""
+    return events.where(passes_all(rules))
 
 
 def rule_failures(events: DataFrame, vocabulary: Vocabulary = REGISTERED) -> DataFrame:
@@ -160,7 +147,7 @@ def rule_failures(events: DataFrame, vocabulary: Vocabulary = REGISTERED) -> Dat
     source = F.col("source_system")
     group = F.when(source.isin(*vocabulary.sources), source).otherwise("OTHER")
     failures = [
-        F.count_if(_fails_any([rule for rule in rules if rule.check_code == code])).alias(code)
+        F.count_if(~passes_all([rule for rule in rules if rule.check_code == code])).alias(code)
         for code in codes
     ]
     counts = events.groupBy(group.alias("source_group")).agg(
@@ -169,7 +156,3 @@ def rule_failures(events: DataFrame, vocabulary: Vocabulary = REGISTERED) -> Dat
     return counts.unpivot(["source_group", "events"], codes, "rule_code", "failures").select(
         "source_group", "rule_code", "events", "failures"
     )
-
-
-def _fails_any(rules: Sequence[Rule]) -> Column:
-    return reduce(or_, (rule.fails for rule in rules)).eqNullSafe(True)

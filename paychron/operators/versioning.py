@@ -29,12 +29,16 @@ from paychron.schemas import (
     INSTANT,
     PAYMENT_KEY,
     TEXT,
+    VERSION_KEY,
     record,
+    without,
 )
 
 # What versioning reads of an event. Any other columns are passed through.
 NEEDED_COLUMNS = [*EVENT_KEY, *ARRIVAL_ORDER, "event_ts", "processed_ts", "field_hash"]
 VERSIONS = record(HISTORY, amount_text=TEXT, is_new=FLAG, closed_at=INSTANT)
+# Compared in this order, the greatest row of a payment is its highest version.
+VERSION_RANKING = ["version", *without(VERSIONS, *VERSION_KEY).names]
 
 
 def build_history(
@@ -80,7 +84,7 @@ def extend_log(
 ) -> DataFrame:
     """`continue_history` from a stored log, of which only the touched payments are resolved."""
     heads = latest_versions(with_key_in(log, events, PAYMENT_KEY))
-    return continue_history(heads, events, order, like=events.select(*PAYMENT_KEY, *ARRIVAL_ORDER))
+    return continue_history(heads, events, order)
 
 
 def change_rows(versions: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Looking after the stored tables. Each job works on a copy and reports on what it wrote."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +12,9 @@ from paychron.operators.resolving import current_state
 from paychron.operators.rows import union_all
 from paychron.plans.inputs import LAST_LOAD
 from paychron.schemas import PAYMENT_KEY, VERSION_KEY
-from paychron.sources.store import LETTER_KEY, PaymentStore
+from paychron.sources.store import PaymentStore
 from paychron.sources.tables import read_table, table_path
 from paychron.sources.workspace import new_folder
-from paychron.sources.writing import run_together
 
 
 def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,18 +51,12 @@ def upsert_current_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_retention(spark: SparkSession, data_dir: str, now: datetime = LAST_LOAD) -> DataFrame:
     """Drop history after three years and dead letters after 30 days, and count both per month."""
-
-    def retain(name: str, instant: Column, order: list[str], cutoff: datetime) -> DataFrame:
-        table = read_table(spark, data_dir, name)
-        copy = maintenance.MonthlyCopy(table, instant, order)
-        copy.expire_before(cutoff)
-        return _before_and_after(name, table, copy.read(), instant)
-
-    policies = [
-        ("payment_history", F.col("event_ts"), VERSION_KEY, maintenance.history_cutoff(now)),
-        ("dead_letters", from_millis("failed_at_ts"), LETTER_KEY, maintenance.letter_cutoff(now)),
-    ]
-    rows = union_all(run_together(spark, *(partial(retain, *policy) for policy in policies)))
+    names = ["payment_history", "dead_letters"]
+    tables = [read_table(spark, data_dir, name) for name in names]
+    rows = union_all(
+        _before_and_after(name, table, copy.read(), copy.instant)
+        for name, table, copy in zip(names, tables, maintenance.retain(*tables, now))
+    )
     return rows.groupBy("table_name", utc_month("at").alias("data_month")).agg(
         F.expr("count_if(is_after) AS rows_kept"),
         F.expr("count_if(NOT is_after) - count_if(is_after) AS rows_dropped"),

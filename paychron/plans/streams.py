@@ -7,13 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paychron.functions.times import DAY, HOUR
+from paychron.functions.times import DAY
 from paychron.operators.resolving import VERSION_SUMMARY, current_state, resolve_history
 from paychron.operators.rows import union_all
 from paychron.plans.history import FULL_VERSION, ROUTED_EVENT
 from paychron.plans.inputs import LAST_LOAD, read_dimensions
 from paychron.plans.intake import CONVERSION
 from paychron.schemas import (
+    ARRIVAL_ORDER,
     EVENT_KEY,
     EXCHANGE_RATES,
     FEED_RECORD,
@@ -27,15 +28,23 @@ from paychron.sources.logs import START_POSITIONS
 from paychron.sources.replay import Replay, portion_no
 from paychron.sources.tables import read_folder, read_table
 from paychron.sources.workspace import materialize, new_folder
-from paychron.streaming.alerts import alert_notices
+from paychron.streaming.alerts import AlertStream
+from paychron.streaming.conversion import ConversionStream
 from paychron.streaming.dedupe import DedupeStream
-from paychron.streaming.dimensions import ConversionStream
 from paychron.streaming.event_time import EventTimeHistoryStream, LateRouter
 from paychron.streaming.monitors import StatusTotalsStream, ThroughputStream
 from paychron.streaming.payment_history import PaymentHistoryStream
 from paychron.streaming.running import play, running, start_appending
 from paychron.streaming.storing import InterruptedStore, store_changes
 
+ORIGINAL_ORDER = {
+    "payment_messages": ARRIVAL_ORDER,
+    "payment_events": ARRIVAL_ORDER,
+    "payment_history": ["processed_at"],
+    "published_changes": ["published_at"],
+    "metric_samples": ["sampled_at"],
+}
+
 # The raw feeds cover the three days after the last load; these instants divide them.
 DAILY = (LAST_LOAD + DAY, LAST_LOAD + 2 * DAY)
 MIDWAY = datetime(2026, 4, 1, tzinfo=UTC)
@@ -56,8 +65,13 @@ def publish_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_latency_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job, and read each batch's throughput and its latency from log to commit."""
-    counters = _run_main_job(spark, data_dir).counters.read()
-    return counters.selectExpr("batch_id", "* EXCEPT (batch_id)")
+    root, replay = _replay(spark, data_dir, "payment_messages")
+    job = PaymentHistoryStream(spark, root, partial(read_dimensions, spark, data_dir))
+    with running(job.start(replay.stream())) as query:
+        # One batch at a time, so that the job is timed and not a backlog made by the replay.
+        while replay.append_files(replay.log.files_per_batch):
+            query.processAllAvailable()
+    return job.counters.read().selectExpr("batch_id", "* EXCEPT (batch_id)")
 
 
 def resume_payment_stream(
@@ -68,7 +82,7 @@ def resume_payment_stream(
 
     def run_next_portion() -> PaymentHistoryStream:
         job = PaymentHistoryStream(spark, root, partial(read_dimensions, spark, data_dir))
-        replay.append_next()
+        replay.append_portion()
         with running(job.start(replay.stream())):
             return job
 
@@ -102,9 +116,9 @@ def stream_start_position(
         messages = replay.log.read(spark, start, f"{root}/{start}")
         return running(start_appending(messages, f"{root}/{start}/messages", f"{root}/{start}"))
 
-    replay.append_next()
+    replay.append_portion()
     with start_reader("earliest"), start_reader("latest"):
-        replay.append_next()
+        replay.append_portion()
     consumed = union_all(
         read_folder(spark, f"{root}/{start}/messages", MESSAGES).withColumn("start_mode", F.lit(start))
         for start in START_POSITIONS
@@ -118,19 +132,19 @@ def stream_start_position(
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid events that a stream passes on, each id at most once per payment in 24 hours."""
-    root, replay = _replay(spark, data_dir, "payment_events", [MIDWAY])
+    root, replay = _replay(spark, data_dir, "payment_events")
     job = DedupeStream(spark, root)
-    play(replay, job.start(replay.stream()))
+    play(replay, job.start)
     content = ["event_ts", "amount", "status"]
     return job.accepted.read().select(*LOG_POSITION, "arrived_at", *EVENT_KEY, *content)
 
 
 def stream_store_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outage drill: store change rows while a write fails halfway, and count what each table has."""
-    splits, order = [LAST_LOAD - 30 * DAY, LAST_LOAD - DAY], ["processed_at", *VERSION_KEY]
-    root, replay = _replay(spark, data_dir, "payment_history", splits, order=order)
+    splits = [LAST_LOAD - 30 * DAY, LAST_LOAD - DAY]
+    root, replay = _replay(spark, data_dir, "payment_history", splits, whole_portions=True)
     store = InterruptedStore(spark, root)
-    play(replay, store_changes(replay.stream(), store))
+    play(replay, partial(store_changes, store=store))
     versions = (
         resolve_history(store.history_log(), [*PAYMENT_KEY, "effective_to"])
         .groupBy(*PAYMENT_KEY)
@@ -146,7 +160,7 @@ def stream_route_late(
     """Split a stream into on-time and late events by a ten-minute watermark, and read both."""
     root, replay = _replay(spark, data_dir, "payment_events", batch_ends, whole_portions=True)
     router = LateRouter(spark, root)
-    play(replay, router.start(replay.stream()))
+    play(replay, router.start)
     both = router.on_time.read().union(router.late.read())
     return both.withColumn("event_ts", F.timestamp_millis("event_ts")).select(*ROUTED_EVENT)
 
@@ -157,7 +171,7 @@ def stream_event_time_history(
     """Keep a history in event order from a stream, diverting events behind the watermark."""
     root, replay = _replay(spark, data_dir, "payment_events", batch_ends, whole_portions=True)
     job = EventTimeHistoryStream(spark, root, partial(read_dimensions, spark, data_dir))
-    play(replay, job.start(replay.stream()))
+    play(replay, job.start)
     return job.history().select(*VERSION_SUMMARY, "merchant_category")
 
 
@@ -170,47 +184,50 @@ def stream_rate_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         for portion in range(len(DAILY) + 1):
             published = rates.where(portion_no("valid_from", DAILY) == portion)
             published.write.parquet(known, mode="append")
-            replay.append_next()
+            replay.append_portion()
             query.processAllAvailable()
     return job.converted.read().select(*LOG_POSITION, *CONVERSION)
 
 
 def stream_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event and reject rates over a sliding minute, as the live job leaves them."""
-    root, replay = _replay(spark, data_dir, "payment_events", [MIDWAY])
+    root, replay = _replay(spark, data_dir, "payment_events")
     job = ThroughputStream(spark, root)
-    play(replay, job.start(replay.stream()))
+    play(replay, job.start)
     return job.windows()
 
 
 def stream_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the published feed, and read the payments and roubles per current status."""
-    order = ["published_at", *VERSION_KEY]
-    root, replay = _replay(spark, data_dir, "published_changes", [LAST_LOAD - DAY], order=order)
+    splits = [LAST_LOAD - DAY]
+    root, replay = _replay(spark, data_dir, "published_changes", splits, whole_portions=True)
     job = StatusTotalsStream(spark, root)
-    play(replay, job.start(replay.stream()))
+    play(replay, job.start)
     return job.totals.read_last()
 
 
 def stream_latency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the latency gauge live, and read the notices of alerts that fired and resolved."""
-    splits = [LAST_LOAD - 2 * HOUR]
-    root, replay = _replay(spark, data_dir, "metric_samples", splits, order=["sampled_at"])
-    notices = alert_notices(replay.stream())
-    play(replay, start_appending(notices, f"{root}/notices", root))
-    return read_folder(spark, f"{root}/notices", notices.schema)
+    root, replay = _replay(spark, data_dir, "metric_samples")
+    job = AlertStream(spark, root)
+    play(replay, job.start)
+    return job.notices.read().drop("batch_id")
 
 
 def _replay(
-    spark: SparkSession, data_dir: str, table: str, splits: Sequence[datetime], **layout
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    splits: Sequence[datetime] = (),
+    whole_portions: bool = False,
 ) -> tuple[str, Replay]:
     """A new root for a job, and the table made ready to be fed to it."""
-    folder = new_folder(spark, "stream")
-    return f"{folder}/job", Replay(read_table(spark, data_dir, table), folder, splits, **layout)
+    rows, folder = read_table(spark, data_dir, table), new_folder(spark, "stream")
+    return f"{folder}/job", Replay(rows, folder, ORIGINAL_ORDER[table], splits, whole_portions)
 
 
 def _run_main_job(spark: SparkSession, data_dir: str) -> PaymentHistoryStream:
-    root, replay = _replay(spark, data_dir, "payment_messages", [MIDWAY])
+    root, replay = _replay(spark, data_dir, "payment_messages")
     job = PaymentHistoryStream(spark, root, partial(read_dimensions, spark, data_dir))
-    play(replay, job.start(replay.stream()))
+    play(replay, job.start)
     return job

@@ -96,6 +96,7 @@ CURRENT = without(
     HISTORY, "event_id", "effective_from", "effective_to", "field_hash", "processed_at"
 )
 SEEN_IDS = record(payment_id=TEXT, source_system=TEXT, event_id=TEXT)
+ACCEPTED_IDS = record(SEEN_IDS, arrived_at=INSTANT)
 
 FEED_RECORD = record(
     payment_id=TEXT,

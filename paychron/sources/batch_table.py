@@ -1,5 +1,7 @@
 """An output of a stream that holds each micro-batch exactly once."""
 
+from collections import deque
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -10,7 +12,7 @@ from paychron.sources.writing import json_lines
 
 
 class BatchTable:
-    """One folder `batch_id=N` per micro-batch. When a batch is replayed, its first write stands."""
+    """One folder `batch_id=N` per micro-batch. If a batch is replayed, its first write stands."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
@@ -52,3 +54,24 @@ class BatchTable:
 
     def _folder(self, batch_id: int) -> str:
         return f"{self._path}/batch_id={batch_id}"
+
+
+class Journal(BatchTable):
+    """Notes from one batch to the next. Old ones are removed, so that listing them stays cheap.
+
+    Only entries that this object wrote are removed. A restart leaves the last few behind.
+    """
+
+    KEPT_ENTRIES = 10
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        super().__init__(spark, path, schema)
+        self._written: deque[str] = deque()
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        if self.holds(batch_id):
+            return
+        super().write(rows, batch_id)
+        self._written.append(self._folder(batch_id))
+        if len(self._written) > self.KEPT_ENTRIES:
+            self._files.remove_own(self._written.popleft())

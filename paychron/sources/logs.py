@@ -38,6 +38,10 @@ class FileLog:
             records = records.where(appended_at > end_of_log)
         return records.withColumn("appended_at", appended_at)
 
+    def read_all(self, spark: SparkSession) -> DataFrame:
+        """The whole log as one batch."""
+        return spark.read.schema(self.schema).parquet(self.folder, recursiveFileLookup=True)
+
     def _first_start(self, spark: SparkSession, job_root: str) -> int:
         """The time of the log's newest file when the job first ran, which is noted for restarts."""
         if not job_root:
@@ -61,6 +65,10 @@ class KafkaLog:
     def read(self, spark: SparkSession, start: str = "latest", job_root: str = "") -> DataFrame:
         return from_kafka(spark.readStream.format("kafka").options(**self.options(start)).load())
 
+    def read_all(self, spark: SparkSession) -> DataFrame:
+        """All that the topic retains, as one batch."""
+        return from_kafka(spark.read.format("kafka").options(**self.options("earliest")).load())
+
     def options(self, start: str) -> dict[str, str]:
         _check_start(start)
         return {

@@ -2,14 +2,16 @@
 
 import math
 import time
+from collections import deque
 from collections.abc import Sequence
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paychron.schemas import ARRIVAL_ORDER
-from paychron.sources.files import Files
+from paychron.sources.files import Entry, Files
 from paychron.sources.logs import FileLog
 
 ROWS_PER_FILE = 250_000
@@ -21,49 +23,63 @@ def portion_no(clock: str, splits: Sequence[datetime]) -> Column:
 
 
 class Replay:
-    """Splits `rows` at the given instants into portions, to be appended to `log` one at a time.
+    """Splits `rows` into portions by the first column of `order`, to be appended to `log` in turn.
 
-    Spark writes each portion as files that follow each other in `order`, whose first column is the
-    clock. Rows that tie in `order` share a file. So a reader may take any number of files per
-    batch. By default it takes one per core, which bounds a batch however large the table is; with
-    `whole_portions`, each portion is exactly one batch.
+    Spark writes the rows as files that follow each other in `order`; rows that tie share a file.
+    The log is read one file per core at a time, which bounds a batch however large the table is,
+    and gives even a small table two batches. With `whole_portions`, each portion is exactly one
+    batch instead, and nothing needs sorting.
     """
 
     def __init__(
         self,
         rows: DataFrame,
         folder: str,
-        splits: Sequence[datetime] = (),
         order: Sequence[str] = ARRIVAL_ORDER,
+        splits: Sequence[datetime] = (),
         whole_portions: bool = False,
     ):
-        self._spark = spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        self.log = FileLog(f"{folder}/log", rows.schema, None if whole_portions else cores)
+        self._spark = rows.sparkSession
+        self._files = Files(self._spark, folder)
         self._waiting = f"{folder}/waiting"
-        self._files = Files(spark, folder)
-        self._portions = list(range(len(splits) + 1))
         self._last_modified_ms = 0
 
-        portion = portion_no(order[0], splits)
-        file_count = max(cores, math.ceil(rows.count() / ROWS_PER_FILE))
-        ordered = rows.repartitionByRange(file_count, *order).withColumn("portion", portion)
-        ordered.write.partitionBy("portion").parquet(self._waiting)
+        cores = self._spark.sparkContext.defaultParallelism
+        self.log = FileLog(f"{folder}/log", rows.schema, None if whole_portions else cores)
+        if not whole_portions:
+            file_count = max(2 * cores, math.ceil(rows.count() / ROWS_PER_FILE))
+            rows = rows.repartitionByRange(file_count, *order)
+        portions = rows.withColumn("portion", portion_no(order[0], splits))
+        portions.write.partitionBy("portion").parquet(self._waiting)
+        self._portions = deque(self._files_of(portion) for portion in range(len(splits) + 1))
         self._files.make_folder(self.log.folder)
 
     def stream(self) -> DataFrame:
         """The log from its start."""
         return self.log.read(self._spark, start="earliest")
 
-    def append_next(self) -> bool:
-        """Append the next portion in one step. False if none was left."""
+    def append_portion(self) -> bool:
+        """Append the rest of the next portion. False if none was left."""
+        return bool(self._portions) and self.append_files(len(self._portions[0]))
+
+    def append_files(self, count: int) -> bool:
+        """Append up to `count` files of the next portion, which a reader sees all at once."""
         if not self._portions:
             return False
-        name = f"portion={self._portions.pop(0)}"
-        parts = self._files.children(f"{self._waiting}/{name}")
-        for part in sorted(parts, key=lambda part: int(part.name.split("-")[1])):
-            self._last_modified_ms = max(self._last_modified_ms + 1, time.time_ns() // 1_000_000)
-            self._files.set_modified(part.path, self._last_modified_ms)
-        if parts:
+        portion = self._portions.popleft()
+        if portion[count:]:
+            self._portions.appendleft(portion[count:])
+        if portion:
+            name = uuid4().hex
+            self._files.make_folder(f"{self._waiting}/{name}")
+            for file in portion[:count]:
+                self._last_modified_ms = max(self._last_modified_ms + 1, time.time_ns() // 10**6)
+                self._files.set_modified(file.path, self._last_modified_ms)
+                self._files.rename(file.path, f"{self._waiting}/{name}/{file.name}")
             self._files.rename(f"{self._waiting}/{name}", f"{self.log.folder}/{name}")
         return True
+
+    def _files_of(self, portion: int) -> list[Entry]:
+        """In the order of the tasks that wrote them, which is the N of part-N."""
+        files = self._files.children(f"{self._waiting}/portion={portion}")
+        return sorted(files, key=lambda file: int(file.name.split("-")[1]))

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from paychron.functions.times import utc_month
 
@@ -21,10 +22,12 @@ INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 def partitioned(rows: DataFrame, folders: Sequence[str], order: Sequence[str]) -> DataFrameWriter:
     """A writer of one folder per value of `folders`, each in `order` across its files.
 
-    Ranges spread a busy month over many tasks and leave a quiet one in a single file.
+    Ranges spread a busy month over many tasks and leave a quiet one in a single file. Copies of one
+    row are told apart by the partition they come from, which a recomputed task gives again.
     """
     layout = [*folders, *order]
-    return rows.repartitionByRange(*layout).sortWithinPartitions(*layout).write.partitionBy(*folders)
+    ranges = rows.withColumn("_from", F.spark_partition_id()).repartitionByRange(*layout, "_from")
+    return ranges.drop("_from").sortWithinPartitions(*layout).write.partitionBy(*folders)
 
 
 def by_month(

@@ -1,74 +1,82 @@
-"""Live alerting on a gauge: one notice when an alert fires and one when it resolves."""
+"""Live alerting on gauges: one notice when an alert fires and one when it resolves."""
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
-from paychron.functions.times import micros
 from paychron.operators import series
-from paychron.operators.alerts import HIGH_LATENCY, WORKER, AlertRule
-from paychron.schemas import DOUBLE, FLAG, LONG, TEXT, record
+from paychron.operators.alerts import HIGH_LATENCY, WORKER, AlertRule, apply_rules, mark_runs
+from paychron.operators.ordered import KeyedOrder, previous
+from paychron.operators.rows import greatest_per_key, lookup, union_all
+from paychron.schemas import DOUBLE, INSTANT, TEXT, record
+from paychron.sources.batch_table import BatchTable, Journal
+from paychron.sources.writing import run_together
+from paychron.streaming.recall import bundle, part, recall
+from paychron.streaming.running import BACK_TO_BACK, start_batches
 
-# Times cross into Python as epoch microseconds, which no time zone can distort.
-_NOTICES = record(site=TEXT, instance=TEXT, started=LONG, state=TEXT, at=LONG, reading=DOUBLE)
-_OPEN_RUN = record(started=LONG, last_at=LONG, fired=FLAG)
+WORKERS = record(site=TEXT, instance=TEXT)
+NOTICES = record(WORKERS, started_at=INSTANT, state=TEXT, notified_at=INSTANT, reading=DOUBLE)
+# All that is remembered of a worker: its last sample, and the start of the run that it was in.
+LAST_SAMPLE = record(sampled_at=INSTANT, value=DOUBLE, started_at=INSTANT)
 
 
-def alert_notices(samples: DataFrame, rule: AlertRule = HIGH_LATENCY) -> DataFrame:
-    """The 'firing' and 'resolved' notices of `rule`, from a stream of samples in time order.
+class AlertStream:
+    """Applies one gauge rule to a stream of samples, with the same runs as the batch alerts.
 
-    The state is three values for each worker that is in breach, and nothing for a healthy one.
+    Samples should come in time order. One that is not newer than its worker's last is ignored,
+    because notices cannot be taken back.
     """
-    readings = series.usable(samples.where(F.col("metric") == rule.signal)).select(
-        *WORKER, F.unix_micros("sampled_at").alias("at"), "reading"
-    )
-    notices = readings.groupBy(*WORKER).applyInPandasWithState(
-        _watcher(rule), _NOTICES, _OPEN_RUN, "append", GroupStateTimeout.NoTimeout
-    )
-    return notices.selectExpr(
-        *WORKER,
-        "timestamp_micros(started) AS started_at",
-        "state",
-        "timestamp_micros(at) AS notified_at",
-        "reading",
-    )
-
 
-def _watcher(rule: AlertRule):
-    """The state function. It closes over plain values, so executors need not import this package."""
-    threshold, fires_below = rule.threshold, rule.fires_below
-    duration, stale_after = micros(rule.duration), micros(series.STALE_AFTER)
+    def __init__(self, spark: SparkSession, root: str, rule: AlertRule = HIGH_LATENCY):
+        self.notices = BatchTable(spark, f"{root}/notices", NOTICES)
+        self._journal = Journal(spark, f"{root}/journal", record(WORKERS, LAST_SAMPLE))
+        self._spark = spark
+        self._root = root
+        self._rule = rule
 
-    def watch(worker, chunks, state):
-        greatest = pd.concat(chunk.groupby("at")["reading"].max() for chunk in chunks)
-        greatest = greatest.groupby(level=0).max()
-        at, reading = greatest.index.to_numpy(), greatest.to_numpy()
-        started, last_at, fired = state.get if state.exists else (0, 0, False)
+    def start(self, samples: DataFrame, every: str = BACK_TO_BACK) -> StreamingQuery:
+        watched = series.usable(samples.where(F.col("metric") == self._rule.signal))
+        last = recall(watched, self._journal.read_stream(), WORKER, LAST_SAMPLE.names)
+        return start_batches(bundle(samples=watched, last=last), self._handle, self._root, every)
 
-        def before(values, carried):
-            return np.concatenate([[carried], values[:-1]])
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        samples, last = part(batch, "samples"), part(batch, "last")
+        if samples.isEmpty():
+            return
+        new = (
+            lookup(samples, last.selectExpr(*WORKER, "sampled_at AS known_until"), WORKER)
+            .where("known_until IS NULL OR sampled_at > known_until")
+            .groupBy(*WORKER, "sampled_at")
+            .agg(F.max("reading").alias("value"))
+            .selectExpr("*", "sampled_at AS started_at", "true AS is_new")
+        )
+        signal = union_all([last, new]).withColumn("signal", F.lit(self._rule.signal))
+        ordered = KeyedOrder.of(apply_rules(signal, [self._rule]), WORKER, ["sampled_at"], samples)
+        marked = mark_runs(ordered, start="started_at")
+        newest = greatest_per_key(marked.rows(), WORKER, LAST_SAMPLE.names)
+        run_together(
+            self._spark,
+            lambda: self.notices.write(_notices(marked), batch_id),
+            lambda: self._journal.write(newest, batch_id),
+        )
 
-        breach = reading < threshold if fires_below else reading > threshold
-        continues = breach & before(breach, state.exists) & (at - before(at, last_at) <= stale_after)
-        start_index = np.maximum.accumulate(np.where(continues, -1, np.arange(len(at))))
-        start = np.where(start_index < 0, started, at[start_index])
-        firing = breach & (at - start >= duration)
-        was_firing = before(firing, fired)
 
-        if breach[-1]:
-            state.update((int(start[-1]), int(at[-1]), bool(firing[-1])))
-        elif state.exists:
-            state.remove()
-
-        site, instance = worker
-        for name, chosen, run_start in [
-            ("resolved", was_firing & ~continues, before(start, started)),
-            ("firing", firing & ~(was_firing & continues), start),
-        ]:
-            if chosen.any():
-                values = {"started": run_start[chosen], "at": at[chosen], "reading": reading[chosen]}
-                yield pd.DataFrame({"site": site, "instance": instance, "state": name, **values})
-
-    return watch
+def _notices(marked: KeyedOrder) -> DataFrame:
+    """A notice wherever a sample is firing and the one before it was not, or the other way."""
+    return (
+        marked.scan(before=previous(F.struct("is_firing", "started_at")))
+        .rows()
+        .selectExpr(
+            "*",
+            "if(is_firing, started_at, NULL) AS firing_since",
+            "if(before.is_firing, before.started_at, NULL) AS was_firing_since",
+        )
+        .where("is_new AND firing_since IS DISTINCT FROM was_firing_since")
+        .selectExpr(
+            *WORKER,
+            "stack(2, was_firing_since, 'resolved', firing_since, 'firing') AS (started_at, state)",
+            "sampled_at AS notified_at",
+            "value AS reading",
+        )
+        .where("started_at IS NOT NULL")
+    )

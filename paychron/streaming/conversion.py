@@ -1,47 +1,22 @@
-"""Rates and merchants for a job that runs for weeks.
+"""Converting a stream of events while new rates are published."""
 
-A DataFrame keeps the file listing it was created with, so a stream has to read its dimensions anew
-to see what was added to them.
-"""
-
-import time
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paychron.functions.times import HOUR
-from paychron.operators.enrichment import Dimensions, convert_amounts
+from paychron.operators.enrichment import convert_amounts
 from paychron.operators.validation import valid_events
 from paychron.schemas import AMOUNT, EVENTS, RATE, TEXT, record
 from paychron.sources.batch_table import BatchTable
 from paychron.streaming.running import BACK_TO_BACK, start_batches
 
-MAX_STALENESS = HOUR
-
 CONVERTED_EVENTS = record(
     EVENTS, amount_original=AMOUNT, exchange_rate=RATE, rate_source=TEXT, amount_rub=AMOUNT
 )
 
 
-class RefreshedDimensions:
-    """Calls `load` again once its last result is `max_age` old."""
-
-    def __init__(self, load: Callable[[], Dimensions], max_age: timedelta = MAX_STALENESS):
-        self._load = load
-        self._max_age_s = max_age.total_seconds()
-        self._loaded: Dimensions | None = None
-        self._loaded_at = 0.0
-
-    def get(self) -> Dimensions:
-        now = time.monotonic()
-        if self._loaded is None or now - self._loaded_at >= self._max_age_s:
-            self._loaded, self._loaded_at = self._load(), now
-        return self._loaded
-
-
 class ConversionStream:
     """Converts each valid event at the newest rate that had been published when it arrived.
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paychron.functions.times import micros, micros_between
-from paychron.operators.dedupe import ID_MEMORY, judge_repeats
+from paychron.operators.dedupe import ID_MEMORY, first_arrivals, judge_repeats
 from paychron.operators.rows import lookup
 from paychron.operators.validation import valid_events
-from paychron.schemas import EVENT_KEY, EVENTS
-from paychron.sources.batch_table import BatchTable
+from paychron.schemas import ACCEPTED_IDS, EVENT_KEY, EVENTS
+from paychron.sources.batch_table import BatchTable, Journal
 from paychron.streaming.recall import bundle, part, recall_arrivals
 from paychron.streaming.running import BACK_TO_BACK, start_batches
 
@@ -20,24 +20,34 @@ def drop_repeats(events: DataFrame, recalled: DataFrame, memory: timedelta) -> D
     """The events of a batch that neither the `recalled` ids nor its own earlier events rule out."""
     last_accepted = recalled.groupBy(*EVENT_KEY).agg(F.max("remembered_at").alias("remembered_at"))
     is_remembered = micros_between("remembered_at", "arrived_at") < micros(memory)
-    forgotten = lookup(events, last_accepted, EVENT_KEY).where(~is_remembered.eqNullSafe(True))
+    forgotten = (
+        lookup(events, last_accepted, EVENT_KEY)
+        .where(~is_remembered.eqNullSafe(True))
+        .drop("remembered_at")
+    )
+    # Only while a job catches up can a batch be long enough for an id to expire inside it.
+    (span,) = events.agg(micros_between(F.min("arrived_at"), F.max("arrived_at"))).first()
+    if span is None or span < micros(memory):
+        return first_arrivals(forgotten)
     judged = judge_repeats(forgotten, memory, like=events)
-    return judged.where("accepted").drop("remembered_at", "accepted", "remembered_since")
+    return judged.where("accepted").drop("accepted", "remembered_since")
 
 
 class DedupeStream:
     def __init__(self, spark: SparkSession, root: str, memory: timedelta = ID_MEMORY):
         self.accepted = BatchTable(spark, f"{root}/accepted", EVENTS)
+        self._journal = Journal(spark, f"{root}/journal", ACCEPTED_IDS)
         self._root = root
         self._memory = memory
 
     def start(self, events: DataFrame, every: str = BACK_TO_BACK) -> StreamingQuery:
-        valid = valid_events(events)
-        # The output is its own journal: an id is remembered from the moment it was passed on.
-        ids = recall_arrivals(valid, self.accepted.read_stream(), EVENT_KEY, self._memory)
-        return start_batches(bundle(events=valid, ids=ids), self._handle, self._root, every)
+        ids = recall_arrivals(events, self._journal.read_stream(), EVENT_KEY, self._memory)
+        stream = bundle(events=valid_events(events), ids=ids)
+        return start_batches(stream, self._handle, self._root, every)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         events = part(batch, "events")
-        if not events.isEmpty():
-            self.accepted.write(drop_repeats(events, part(batch, "ids"), self._memory), batch_id)
+        if events.isEmpty():
+            return
+        self.accepted.write(drop_repeats(events, part(batch, "ids"), self._memory), batch_id)
+        self._journal.write(self.accepted.read_batch(batch_id), batch_id)

@@ -17,8 +17,15 @@ from paychron.operators.lateness import ALLOWED_LATENESS, against_watermark, wit
 from paychron.operators.resolving import resolve_history
 from paychron.operators.rows import greatest_per_key, union_all, with_key_in
 from paychron.operators.validation import valid_events
-from paychron.operators.versioning import VERSIONS, change_rows, continue_history, unseen_events
+from paychron.operators.versioning import (
+    VERSION_RANKING,
+    VERSIONS,
+    change_rows,
+    continue_history,
+    unseen_events,
+)
 from paychron.schemas import (
+    ACCEPTED_IDS,
     EPOCH_MILLIS,
     EVENT_KEY,
     EVENT_ORDER,
@@ -27,15 +34,12 @@ from paychron.schemas import (
     INSTANT,
     LOG_RECORD,
     PAYMENT_KEY,
-    SEEN_IDS,
     record,
 )
-from paychron.sources.batch_table import BatchTable
+from paychron.sources.batch_table import BatchTable, Journal
 from paychron.sources.store import PaymentStore
 from paychron.sources.workspace import materialize
 from paychron.sources.writing import run_together
-from paychron.streaming.dimensions import RefreshedDimensions
-from paychron.streaming.payment_history import recall_heads
 from paychron.streaming.recall import bundle, part, recall
 from paychron.streaming.running import BACK_TO_BACK, start_batches
 
@@ -43,12 +47,7 @@ ROUTED_EVENTS = record(EVENTS, watermark_at=INSTANT, is_late=FLAG)
 HELD_EVENTS = record(
     LOG_RECORD, **{name: VERSIONS[name].dataType for name in [*ENRICHED_FIELDS, "amount_text"]}
 )
-JOURNAL = record(
-    versions=VERSIONS,
-    ids=record(SEEN_IDS, arrived_at=INSTANT),
-    held=HELD_EVENTS,
-    heads_of_held=VERSIONS,
-)
+JOURNAL = record(versions=VERSIONS, ids=ACCEPTED_IDS, held=HELD_EVENTS, heads_of_held=VERSIONS)
 
 
 class LateRouter:
@@ -57,7 +56,7 @@ class LateRouter:
     def __init__(self, spark: SparkSession, root: str, lateness: timedelta = ALLOWED_LATENESS):
         self.on_time = BatchTable(spark, f"{root}/on_time", ROUTED_EVENTS)
         self.late = BatchTable(spark, f"{root}/late", ROUTED_EVENTS)
-        self._newest = BatchTable(spark, f"{root}/newest_event", record(event_ts=EPOCH_MILLIS))
+        self._newest = Journal(spark, f"{root}/newest_event", record(event_ts=EPOCH_MILLIS))
         self._spark = spark
         self._root = root
         self._lateness = lateness
@@ -97,14 +96,14 @@ class EventTimeHistoryStream:
     ):
         self.store = PaymentStore(spark, root)
         self.router = LateRouter(spark, root, lateness)
-        self._journal = BatchTable(spark, self.store.path("journal"), JOURNAL)
-        self._dimensions = RefreshedDimensions(load_dimensions)
+        self._journal = Journal(spark, self.store.path("journal"), JOURNAL)
+        self._load_dimensions = load_dimensions
 
     def start(self, events: DataFrame, every: str = BACK_TO_BACK) -> StreamingQuery:
         valid, journal = valid_events(events), self._journal.read_stream()
         stream = bundle(
             events=valid,
-            heads=recall_heads(valid, part(journal, "versions")),
+            heads=recall(valid, part(journal, "versions"), PAYMENT_KEY, VERSION_RANKING),
             ids=recall(valid, part(journal, "ids"), EVENT_KEY, ["arrived_at"]),
         )
         return start_batches(stream, self._handle, self.store.root, every)
@@ -122,13 +121,14 @@ class EventTimeHistoryStream:
         self.router.route(events, batch_id)
         last = self._journal.read_last(before=batch_id)
         fresh = unseen_events(self.router.on_time.read_batch(batch_id), part(batch, "ids"))
-        pending = materialize(union_all([part(last, "held"), enrich(fresh, self._dimensions.get())]))
+        enriched = enrich(fresh, self._load_dimensions().narrowed_to(events))
+        pending = materialize(union_all([part(last, "held"), enriched]))
         is_due = F.col("event_ts") <= self.router.watermark_after(batch_id)
         heads = _highest(union_all([part(batch, "heads"), _carried_heads(last)]))
         held = pending.where(~is_due)
         entry = bundle(
             versions=continue_history(heads, pending.where(is_due), EVENT_ORDER),
-            ids=fresh,
+            ids=pending,
             held=held,
             heads_of_held=with_key_in(heads, held, PAYMENT_KEY),
         )
@@ -148,5 +148,4 @@ def _carried_heads(entry: DataFrame) -> DataFrame:
 
 
 def _highest(versions: DataFrame) -> DataFrame:
-    version_first = [name for name in VERSIONS.names if name not in PAYMENT_KEY]
-    return greatest_per_key(versions, PAYMENT_KEY, version_first)
+    return greatest_per_key(versions, PAYMENT_KEY, VERSION_RANKING)

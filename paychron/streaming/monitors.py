@@ -12,7 +12,7 @@ from paychron.operators.rows import greatest_per_key, union_all
 from paychron.operators.traffic import sliding_rates
 from paychron.operators.validation import validate
 from paychron.schemas import DOUBLE, INSTANT, LONG, PAYMENT_KEY, TEXT, TOTAL, record
-from paychron.sources.batch_table import BatchTable
+from paychron.sources.batch_table import BatchTable, Journal
 from paychron.streaming.recall import PARTITION_LAG
 from paychron.streaming.running import BACK_TO_BACK, start_batches
 
@@ -53,7 +53,7 @@ class StatusTotalsStream:
 
     def __init__(self, spark: SparkSession, root: str):
         self.totals = BatchTable(spark, f"{root}/totals", STATUS_TOTALS)
-        self._journal = BatchTable(spark, f"{root}/journal", COUNTED_STATES)
+        self._journal = Journal(spark, f"{root}/journal", COUNTED_STATES)
         self._root = root
 
     def start(self, published: DataFrame, every: str = BACK_TO_BACK) -> StreamingQuery:

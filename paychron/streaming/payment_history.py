@@ -20,19 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paychron.functions.times import seconds_between
+from paychron.functions.times import seconds_between, shifted
 from paychron.jobs.load import check_messages
 from paychron.operators.change_feed import feed_records
 from paychron.operators.dead_letters import to_dead_letters
-from paychron.operators.decoding import decode_events
+from paychron.operators.decoding import decode_events, peek_keys
 from paychron.operators.dedupe import ID_MEMORY
 from paychron.operators.enrichment import Dimensions, enrich
 from paychron.operators.latency import P99_LIMIT_S
-from paychron.operators.resolving import current_rows
+from paychron.operators.resolving import current_rows, latest_versions
 from paychron.operators.rows import union_all
 from paychron.operators.validation import Rule
-from paychron.operators.versioning import VERSIONS, change_rows, continue_history
+from paychron.operators.versioning import VERSION_RANKING, VERSIONS, change_rows, continue_history
 from paychron.schemas import (
+    ACCEPTED_IDS,
     DOUBLE,
     EVENT_KEY,
     FEED_RECORD,
@@ -40,20 +41,19 @@ from paychron.schemas import (
     INSTANT,
     LONG,
     PAYMENT_KEY,
-    SEEN_IDS,
     record,
 )
-from paychron.sources.batch_table import BatchTable
+from paychron.sources.batch_table import BatchTable, Journal
+from paychron.sources.files import Files
 from paychron.sources.store import PaymentStore
 from paychron.sources.writing import Retry, run_together
 from paychron.streaming.dedupe import drop_repeats
-from paychron.streaming.dimensions import MAX_STALENESS, RefreshedDimensions
 from paychron.streaming.recall import bundle, part, recall, recall_arrivals
-from paychron.streaming.running import BACK_TO_BACK, start_batches
+from paychron.streaming.running import BACK_TO_BACK, checkpoint_of, start_batches
 
 logger = logging.getLogger(__name__)
 
-JOURNAL = record(versions=VERSIONS, ids=record(SEEN_IDS, arrived_at=INSTANT))
+JOURNAL = record(versions=VERSIONS, ids=ACCEPTED_IDS)
 COUNTERS = record(
     committed_at=INSTANT,
     messages=LONG,
@@ -70,14 +70,12 @@ COUNTERS = record(
 Sink = Callable[[DataFrame], None]
 
 
-def recall_heads(events: DataFrame, versions: DataFrame) -> DataFrame:
-    """The highest of the journalled `versions` for each payment that has new `events`."""
-    version_first = [name for name in VERSIONS.names if name not in PAYMENT_KEY]
-    return recall(events, versions.where("effective_to IS NULL"), PAYMENT_KEY, version_first)
-
-
 class PaymentHistoryStream:
-    """`feed_sinks` and `dead_letter_sinks` get those records too, at least once, as for a broker."""
+    """The job over one root folder.
+
+    `load_dimensions` is called for every batch, because a DataFrame keeps the file listing it was
+    created with. The three kinds of sinks get their rows at least once, for brokers and databases.
+    """
 
     def __init__(
         self,
@@ -87,54 +85,71 @@ class PaymentHistoryStream:
         *,
         rules: Sequence[Rule] | None = None,
         id_memory: timedelta = ID_MEMORY,
-        max_staleness: timedelta = MAX_STALENESS,
         retry: Retry = Retry(),
+        change_sinks: Sequence[Sink] = (),
         feed_sinks: Sequence[Sink] = (),
         dead_letter_sinks: Sequence[Sink] = (),
     ):
         self.store = PaymentStore(spark, root)
         self.feed = BatchTable(spark, self.store.path("feed"), FEED_RECORD, "json")
         self.counters = BatchTable(spark, self.store.path("counters"), COUNTERS)
-        self._journal = BatchTable(spark, self.store.path("journal"), JOURNAL)
-        self._dimensions = RefreshedDimensions(load_dimensions, max_staleness)
+        self._journal = Journal(spark, self.store.path("journal"), JOURNAL)
+        self._load_dimensions = load_dimensions
         self._rules = rules
         self._id_memory = id_memory
         self._retry = retry
+        self._change_sinks = [self.store.append_history, *change_sinks]
         self._feed_sinks = feed_sinks
         self._dead_letter_sinks = [self.store.append_dead_letters, *dead_letter_sinks]
 
     def start(self, messages: DataFrame, every: str = BACK_TO_BACK) -> StreamingQuery:
         """Start on a stream from `paychron.sources.logs`, or resume from the checkpoint."""
-        checked = check_messages(decode_events(messages), self._rules, keep=["appended_at"])
-        valid, journal = checked.where("is_valid"), self._journal.read_stream()
+        files = Files(self.store.spark, self.store.root)
+        is_first_run = not files.exists(checkpoint_of(self.store.root))
+        if is_first_run and files.exists(self.store.path("history")):
+            self._adopt_stored_history()
+        keys, journal = peek_keys(messages), self._journal.read_stream()
         stream = bundle(
-            messages=checked,
-            heads=recall_heads(valid, part(journal, "versions")),
-            ids=recall_arrivals(valid, part(journal, "ids"), EVENT_KEY, self._id_memory),
+            messages=check_messages(decode_events(messages), self._rules, keep=["appended_at"]),
+            heads=recall(keys, part(journal, "versions"), PAYMENT_KEY, VERSION_RANKING),
+            ids=recall_arrivals(keys, part(journal, "ids"), EVENT_KEY, self._id_memory),
         )
         return start_batches(stream, self._handle, self.store.root, every)
 
+    def _adopt_stored_history(self) -> None:
+        """After a rebuild, go on from the stored versions and their recent ids, not from 1."""
+        if not self.counters.read().isEmpty():
+            raise RuntimeError("the checkpoint is gone; compact or rebuild into a new root first")
+        log = self.store.history_log()
+        heads = latest_versions(log).selectExpr("*", "string(amount_rub) AS amount_text")
+        oldest = shifted(log.agg(F.max("processed_ts")).scalar(), -self._id_memory)
+        ids = log.selectExpr(*EVENT_KEY, "processed_ts AS arrived_at")
+        entry = bundle(versions=heads, ids=ids.where(F.col("arrived_at") > oldest))
+        self._journal.write(entry, batch_id=-1)
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         messages = part(batch, "messages")
         if messages.isEmpty():
             return
-        valid = messages.where("is_valid")
-        accepted = drop_repeats(valid, part(batch, "ids"), self._id_memory)
-        enriched = enrich(accepted, self._dimensions.get())
-        versions = continue_history(part(batch, "heads"), enriched, like=valid)
-        self._retry.run(self._journal.write, bundle(versions=versions, ids=accepted), batch_id)
-
+        self._retry.run(self._journal.write, self._outcome(batch), batch_id)
         versions = part(self._journal.read_batch(batch_id), "versions")
         self._publish(versions, to_dead_letters(messages), batch_id)
         self.counters.write(batch_counters(messages, versions, datetime.now(UTC)), batch_id)
         if logger.isEnabledFor(logging.INFO):
             logger.info("batch %d: %s", batch_id, self.counters.read_batch(batch_id).first())
 
+    def _outcome(self, batch: DataFrame) -> DataFrame:
+        valid = part(batch, "messages").where("is_valid")
+        accepted = drop_repeats(valid, part(batch, "ids"), self._id_memory)
+        enriched = enrich(accepted, self._load_dimensions().narrowed_to(valid))
+        versions = continue_history(part(batch, "heads"), enriched, like=valid)
+        return bundle(versions=versions, ids=accepted)
+
     def _publish(self, versions: DataFrame, letters: DataFrame, batch_id: int) -> None:
         changes = change_rows(versions)
         records = feed_records(changes)
         writes = [
-            (self.store.append_history, changes),
+            *((sink, changes) for sink in self._change_sinks),
             (self.store.append_current, current_rows(versions)),
             (self.feed.write, records, batch_id),
             *((sink, records) for sink in self._feed_sinks),

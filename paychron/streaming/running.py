@@ -16,6 +16,10 @@ from paychron.sources.workspace import materialize, scratch_scope
 BACK_TO_BACK = "0 seconds"
 
 
+def checkpoint_of(root: str) -> str:
+    return f"{root}/checkpoint"
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -34,7 +38,7 @@ def start_batches(
             handle(materialize(batch, spark), batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(run)
-    return writer.trigger(processingTime=every).start(checkpointLocation=f"{root}/checkpoint")
+    return writer.trigger(processingTime=every).start(checkpointLocation=checkpoint_of(root))
 
 
 def start_appending(
@@ -42,7 +46,7 @@ def start_appending(
 ) -> StreamingQuery:
     """Append every row exactly once to a Parquet table, through Spark's own file sink."""
     writer = stream.writeStream.format("parquet").trigger(processingTime=every)
-    return writer.start(target, checkpointLocation=f"{root}/checkpoint")
+    return writer.start(target, checkpointLocation=checkpoint_of(root))
 
 
 @contextmanager
@@ -55,8 +59,8 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
-def play(replay: Replay, query: StreamingQuery) -> None:
-    """Feed the remaining portions to a running query, one after the other, and stop it."""
-    with running(query):
-        while replay.append_next():
+def play(replay: Replay, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Start a job on a replay, feed it one portion after the other, and stop it."""
+    with running(start(replay.stream())) as query:
+        while replay.append_portion():
             query.processAllAvailable()

@@ -32,7 +32,10 @@ MISSING_FIELD = "E002"
 UNKNOWN_CURRENCY = "E003"
 UNKNOWN_SOURCE = "E004"
 
+# Topics of the message broker.
 RAW_TOPIC = "payments.raw"
+CDC_TOPIC = "payments.cdc"
+FEED_TOPIC = "payments.processed"
 DEAD_LETTER_TOPIC = "payments.dlq"
 
 
