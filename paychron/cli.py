@@ -31,7 +31,8 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         log, sinks = FileLog(options.source), {}
     job = PaymentHistoryStream(spark, options.store, partial(_dimensions, spark, options), **sinks)
-    with running(job.start(log.read(spark, options.start, options.store), options.every)) as query:
+    messages = log.read(spark, options.start, options.store)
+    with running(job.start(messages, f"{options.every} seconds")) as query:
         if not options.until_caught_up:
             query.awaitTermination()
 
@@ -126,7 +127,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--rates": {**needed, "help": "Parquet table of exchange rates"},
         "--merchants": {**needed, "help": "Parquet table of merchants"},
         "--start": {"choices": START_POSITIONS, "default": "latest", "help": "for the first run"},
-        "--every": {"default": "5 seconds", "help": "time between batches"},
+        "--every": {"type": int, "default": 5, "help": "seconds between batches"},
         "--until-caught-up": {**flag, "help": "stop once the log has been read"},
         "--new-source": {**repeatable, "help": "a source to allow as well"},
         "--new-currency": {**repeatable, "help": "a currency to allow as well"},

@@ -12,7 +12,7 @@ from paychron.operators.enrichment import Dimensions, attach_merchant, normalize
 from paychron.operators.resolving import current_rows
 from paychron.operators.validation import Rule, message_rules, validate
 from paychron.operators.versioning import build_history
-from paychron.schemas import ARRIVAL_ORDER, EVENT_FIELDS, HISTORY
+from paychron.schemas import ARRIVAL_ORDER, EVENT_FIELDS, EVENTS, HISTORY
 from paychron.sources.store import PaymentStore
 from paychron.sources.workspace import materialize, scratch_scope
 from paychron.sources.writing import run_together
@@ -38,9 +38,7 @@ def quarantine(messages: DataFrame, store: PaymentStore) -> None:
     """Split messages into the store's dead letters and its table `valid_events`."""
     with scratch_scope():
         checked = materialize(check_messages(decode_events(messages), keep=["metadata"]))
-        valid = checked.where("is_valid").select(
-            *ARRIVAL_ORDER, *EVENT_FIELDS.names, F.to_json("metadata").alias("metadata")
-        )
+        valid = checked.where("is_valid").withColumn("metadata", F.to_json("metadata")).to(EVENTS)
         run_together(
             store.spark,
             lambda: store.append_dead_letters(to_dead_letters(checked)),

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paychron.operators.ordered import KeyedOrder, position, previous
-from paychron.operators.resolving import VERSION_SUMMARY, resolve_history
+from paychron.operators.ordered import position, previous
+from paychron.operators.resolving import VERSION_FIELDS, by_version
 from paychron.operators.rows import with_key_in
 from paychron.schemas import PAYMENT_KEY, VERSION_KEY
 
@@ -24,19 +24,14 @@ def requested(log: DataFrame, requests: DataFrame) -> DataFrame:
     return with_key_in(log, requests.dropna(subset=PAYMENT_KEY), PAYMENT_KEY)
 
 
-def by_version(log: DataFrame, columns: Sequence[str]) -> KeyedOrder:
-    """The resolved versions of each payment, in ascending order."""
-    return KeyedOrder.of(resolve_history(log, columns), PAYMENT_KEY, ["version"], like=log)
-
-
 def audit_trail(log: DataFrame) -> DataFrame:
     """Every version with its `trail_no`, which differs from `version` where versions are lost."""
-    return by_version(log, VERSION_SUMMARY).scan(trail_no=position()).rows()
+    return by_version(log, VERSION_FIELDS).scan(trail_no=position()).rows()
 
 
 def field_changes(log: DataFrame, fields: Sequence[str] = TRACKED_FIELDS) -> DataFrame:
     """One row per field that differs from the nearest lower version, with both values as text."""
-    versions = by_version(log, [*VERSION_KEY, "effective_from", *fields])
+    versions = by_version(log, ["effective_from", *fields])
     pairs = versions.scan(old=previous(F.struct("version", *fields))).rows()
     values = ", ".join(f"'{name}', string(old.{name}), string({name})" for name in fields)
     return (

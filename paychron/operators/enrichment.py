@@ -110,7 +110,7 @@ def attach_merchant(rows: DataFrame, merchants: DataFrame) -> DataFrame:
 
     Stray characters in the id are ignored for the lookup, but the id stays as it was sent.
     """
-    directory = latest_merchants(merchants).selectExpr(
+    directory = latest_merchants(merchants.where("merchant_id <> ''")).selectExpr(
         "merchant_id AS _clean_id",
         "true AS merchant_found",
         *(f"nullif({name}, '') AS {name}" for name in MERCHANT_FIELDS),

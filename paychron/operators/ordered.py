@@ -116,7 +116,8 @@ class KeyedOrder:
     keys: Sequence[str]
     order: Sequence[str]
     ordinary: DataFrame | None
-    heavy: DataFrame | None
+    heavy: DataFrame | None = None
+    slice_no: Column | None = None
 
     @classmethod
     def of(
@@ -133,13 +134,12 @@ class KeyedOrder:
         """
         cuts = _find_cuts(rows if like is None else like, keys, order)
         if not keys:
-            slice_no = cuts.slice_no if cuts else F.lit(0)
-            return cls(keys, order, None, rows.withColumn("_slice", slice_no))
+            return cls(keys, order, None, rows, cuts.slice_no if cuts else F.lit(0))
         if cuts is None:
-            return cls(keys, order, rows.repartition(*keys), None)
+            return cls(keys, order, rows.repartition(*keys))
         # Every scan reads the heavy rows twice, so they are set apart once.
         heavy = materialize(rows.where(cuts.is_heavy).withColumn("_slice", cuts.slice_no))
-        return cls(keys, order, rows.where(~cuts.is_heavy).repartition(*keys), heavy)
+        return cls(keys, order, rows.where(~cuts.is_heavy).repartition(*keys), heavy, cuts.slice_no)
 
     def scan(self, **steps: Step) -> KeyedOrder:
         """Add one column per step."""
@@ -149,7 +149,10 @@ class KeyedOrder:
         )
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> KeyedOrder:
-        """Apply a change that keeps all columns and never compares rows of different keys."""
+        """Apply a change that keeps the key and order columns and never mixes keys.
+
+        For ordinary keys it needs no further shuffle, even if it groups or ranks within them.
+        """
         return self._apply(change, change)
 
     def where(self, condition: Column | str) -> KeyedOrder:
@@ -173,6 +176,8 @@ class KeyedOrder:
         return {name: step.within(window) for name, step in steps.items()}
 
     def _scan_slices(self, rows: DataFrame, steps: dict[str, Step]) -> DataFrame:
+        if "_slice" not in rows.columns:
+            rows = rows.withColumn("_slice", self.slice_no)
         slice_key = [*self.keys, "_slice"]
         place = F.struct(*self.order)
         summaries = rows.groupBy(*slice_key).agg(

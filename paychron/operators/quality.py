@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from paychron.functions.text import literal_map
 from paychron.functions.times import micros_between, seconds_between
-from paychron.operators.audit import by_version
 from paychron.operators.ordered import greatest_before
-from paychron.operators.resolving import resolve_history, successive_versions
+from paychron.operators.resolving import by_version, resolve_history, successive_versions
 from paychron.operators.rows import union_all, with_key_in
 from paychron.schemas import PAYMENT_KEY, VERSION_KEY
 from paychron.sources.workspace import materialize
@@ -64,9 +63,8 @@ def version_gaps(log: DataFrame, since: Since = None) -> DataFrame:
 
 def interval_gaps(log: DataFrame, since: Since = None) -> DataFrame:
     """DQ-022: closed versions that do not end where the next starts; an overlap is negative."""
-    history = resolve_history(log, [*VERSION_KEY, "effective_from", "effective_to", "processed_at"])
     return (
-        successive_versions(history)
+        successive_versions(log, ["effective_from", "effective_to", "processed_at"])
         .where("effective_to <> next.effective_from")
         .select(
             *VERSION_KEY,
@@ -174,7 +172,7 @@ def coverage_totals(versions: DataFrame) -> DataFrame:
 
 def misplaced_versions(log: DataFrame) -> DataFrame:
     """Payments in which a version starts before a lower one does, and which so need repair."""
-    versions = by_version(log, [*VERSION_KEY, "effective_from"])
+    versions = by_version(log, ["effective_from"])
     setback = seconds_between("effective_from", "latest_start")
     return (
         versions.scan(latest_start=greatest_before("effective_from"))
@@ -227,7 +225,7 @@ def report(
     if since is not None:
         # Once written, the recent rows have a known size, so Spark can broadcast their keys.
         recent = materialize(recent)
-        touched = with_key_in(log, recent, PAYMENT_KEY)
+        touched = materialize(with_key_in(log, recent, PAYMENT_KEY))
         touched_current = with_key_in(current_log, recent, PAYMENT_KEY)
         letters = dead_letters.where(F.col("failed_at_ts") >= F.unix_millis(F.lit(since)))
     # A version's last write is recent if any is, so the recent rows resolve on their own.

@@ -61,12 +61,11 @@ def category_turnover(current_log: DataFrame) -> DataFrame:
 
 def status_transitions(log: DataFrame) -> DataFrame:
     """How often payments move between statuses and how long it takes, backward moves aside."""
-    history = resolve_history(log, [*VERSION_KEY, "status_normalized", "effective_from"])
     seconds = seconds_between("effective_from", "next.effective_from")
     forward = F.when(seconds >= 0, seconds)
     leaving = F.sum("transitions").over(Window.partitionBy("source_system", "from_status"))
     return (
-        successive_versions(history)
+        successive_versions(log, ["status_normalized", "effective_from"])
         .groupBy(
             "source_system",
             F.col("status_normalized").alias("from_status"),

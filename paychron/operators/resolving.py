@@ -6,10 +6,12 @@ row in table order, so the answer never depends on the order of the input.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paychron.operators.ordered import KeyedOrder, following
 from paychron.operators.rows import greatest_per_key, lookup
 from paychron.schemas import CURRENT, HISTORY, PAYMENT_KEY, VERSION_KEY
 
@@ -67,10 +69,16 @@ def upserts(current_log: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def successive_versions(history: DataFrame) -> DataFrame:
-    """Pair each resolved row with the row of version + 1, given as the struct `next`."""
-    earlier_key = [*PAYMENT_KEY, "version - 1 AS version"]
-    return history.join(history.selectExpr(*earlier_key, "struct(*) AS next"), VERSION_KEY)
+def by_version(log: DataFrame, fields: Sequence[str]) -> KeyedOrder:
+    """The resolved versions of each payment in ascending order, with the given fields."""
+    resolve = partial(resolve_history, columns=[*VERSION_KEY, *fields])
+    return KeyedOrder.of(log, PAYMENT_KEY, ["version"]).transform(resolve)
+
+
+def successive_versions(log: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each resolved version that has a version + 1, with that one's fields as the struct `next`."""
+    pairs = by_version(log, fields).scan(next=following(F.struct("version", *fields)))
+    return pairs.rows().where("next.version = version + 1")
 
 
 def _write_ranking(wanted: Sequence[str]) -> list[Column | str]:

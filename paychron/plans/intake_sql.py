@@ -113,7 +113,7 @@ def with_merchant(rows: str) -> str:
         nullif(m.merchant_name, '') AS merchant_name,
         nullif(m.merchant_category, '') AS merchant_category
     FROM {rows} e LEFT JOIN ({LATEST_MERCHANTS}) m
-        ON regexp_replace(e.merchant_id, '[^\pL\pN_-]', '', 'g') = m.merchant_id"""
+        ON regexp_replace(e.merchant_id, '[^\pL\pN_-]', '', 'g') = nullif(m.merchant_id, '')"""
 
 
 def enriched(events: str) -> str:

@@ -3,7 +3,8 @@
 import random
 from collections import defaultdict
 
-from tests.support import HOUR_S, event, in_log
+from paychron.schemas import VERSION_KEY
+from tests.support import HOUR_S, event, in_log, tuples
 
 
 def arrival(record):
@@ -35,14 +36,10 @@ def versions(records):
     )
 
 
-VERSION_COLUMNS = [
-    "payment_id",
-    "source_system",
-    "version",
-    "event_id",
-    "unix_millis(effective_from)",
-    "unix_millis(effective_to)",
-]
+def versions_in(history):
+    """A history in the form that `versions` gives."""
+    times = ["unix_millis(effective_from)", "unix_millis(effective_to)"]
+    return tuples(history, *VERSION_KEY, "event_id", *times, by=VERSION_KEY)
 
 
 def random_events(seed, count=300, hours=120):

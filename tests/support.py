@@ -127,6 +127,12 @@ def sample(metric, seconds, reading, **labels):
     return series | {"sampled_at": at(seconds), "reading": reading} | labels
 
 
+def json_records(folder: Path) -> list[dict]:
+    """The JSON lines under `folder`, in the order of their files."""
+    files = sorted(folder.rglob("part-*.json"))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with the tables of `data_dir` as views."""
     connection = duckdb.connect()
