@@ -31,9 +31,11 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         log, sinks = FileLog(options.source), {}
     job = PaymentHistoryStream(spark, options.store, partial(_dimensions, spark, options), **sinks)
+    if options.adopt:
+        job.adopt_stored_history()
     messages = log.read(spark, options.start, options.store)
     with running(job.start(messages, f"{options.every} seconds")) as query:
-        if not options.until_caught_up:
+        if not options.catch_up:
             query.awaitTermination()
 
 
@@ -70,9 +72,10 @@ def restore(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def repair_late(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a new store with the events from before the watermark in their places."""
-    log = PaymentStore(spark, options.store).history_log()
+    store, dimensions = PaymentStore(spark, options.store), _dimensions(spark, options)
     events = spark.read.schema(schemas.EVENTS).parquet(options.source)
-    repair.repair(log, events, _dimensions(spark, options), options.watermark, options.target)
+    repair.repair(store.history_log(), events, dimensions, options.watermark, options.target)
+    PaymentStore(spark, options.target).take_side_tables(store)
 
 
 def check(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -87,14 +90,16 @@ def check(spark: SparkSession, options: argparse.Namespace) -> None:
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a new store with only the winning history and current rows."""
     store = PaymentStore(spark, options.store)
-    maintenance.compact(store.history_log(), store.current_log(), options.target)
+    compacted = maintenance.compact(store.history_log(), store.current_log(), options.target)
+    compacted.take_side_tables(store)
 
 
 def retain(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write copies of the history and dead letters without expired rows, and print their paths."""
     store = PaymentStore(spark, options.store)
-    copies = maintenance.retain(store.history_log(), store.dead_letters(), options.now, options.target)
-    print(*(copy.path for copy in copies), sep="\n")
+    tables = store.history_log(), store.dead_letters()
+    for copy in maintenance.retain(*tables, options.now, options.target):
+        print(copy.path)
 
 
 def tier(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -128,7 +133,8 @@ def build_parser() -> argparse.ArgumentParser:
         "--merchants": {**needed, "help": "Parquet table of merchants"},
         "--start": {"choices": START_POSITIONS, "default": "latest", "help": "for the first run"},
         "--every": {"type": int, "default": 5, "help": "seconds between batches"},
-        "--until-caught-up": {**flag, "help": "stop once the log has been read"},
+        "--adopt": {**flag, "help": "go on from versions that batch jobs have added to the store"},
+        "--catch-up": {**flag, "help": "stop once the log has been read"},
         "--new-source": {**repeatable, "help": "a source to allow as well"},
         "--new-currency": {**repeatable, "help": "a currency to allow as well"},
         "--watermark": {**needed, "type": _instant, "help": "earlier events count as late"},
@@ -139,7 +145,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--output": {"help": "new folder for the result as Parquet"},
     }
     commands = {
-        stream: "--source --kafka --start --store --rates --merchants --every --until-caught-up",
+        stream: "--source --kafka --store --rates --merchants --start --every --adopt --catch-up",
         rebuild: "--source --kafka --target --rates --merchants",
         ingest_cdc: "--source --target --rates --merchants",
         merge_events: "--source --store --rates --merchants",

@@ -67,13 +67,7 @@ def nested_map(text: Column, key: str, value: Column) -> Column:
     as_variant = F.from_json(text, f"{key} variant")[key]
     is_string = text.contains("\\") & of_type(as_variant, "STRING").isNotNull()
     parsed = F.from_json(F.when(~is_string, value), "map<string,string>")
-
-    def last_of_each_key(entries: Column) -> Column:
-        keys = F.array_distinct(entries["key"])
-        last = F.transform(keys, lambda k: entries[F.array_position(entries["key"], k).cast("int") - 1])
-        return F.map_from_entries(F.when(F.size(keys) < F.size(entries), last).otherwise(entries))
-
-    return F.coalesce(let(F.reverse(F.map_entries(parsed)), last_of_each_key), F.create_map())
+    return F.coalesce(let(F.reverse(F.map_entries(parsed)), _first_of_each_key), F.create_map())
 
 
 def of_type(value: Column, kind: str) -> Column:
@@ -89,4 +83,15 @@ def as_integer(value: Column) -> Column:
 def quote_fraction(text: Column, key: str) -> Column:
     """Quote bare non-integer numbers under `key`, which the parser would read as doubles."""
     number = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-    return F.regexp_replace(text, rf'"{key}"{_SPACE}:{_SPACE}({number})(?=\s*+[,}}])', f'"{key}":"$1"')
+    member = rf'"{key}"{_SPACE}:{_SPACE}({number})(?={_SPACE}[,}}])'
+    return F.regexp_replace(text, member, f'"{key}":"$1"')
+
+
+def _first_of_each_key(entries: Column) -> Column:
+    def first_under(key: Column) -> Column:
+        return F.element_at(entries, F.array_position(entries["key"], key).cast("int"))
+
+    keys = F.array_distinct(entries["key"])
+    has_repeats = F.size(keys) < F.size(entries)
+    unique = F.when(has_repeats, F.transform(keys, first_under)).otherwise(entries)
+    return F.map_from_entries(unique)

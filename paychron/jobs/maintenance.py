@@ -5,7 +5,14 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paychron.functions.times import DAY, from_millis, months_before, start_of_day, utc_month, utc_text
+from paychron.functions.times import (
+    DAY,
+    from_millis,
+    months_before,
+    start_of_day,
+    utc_month,
+    utc_text,
+)
 from paychron.operators.resolving import current_state, resolve_history
 from paychron.schemas import HISTORY, INSTANT, TEXT, VERSION_KEY, record
 from paychron.sources.files import Files, write_once
@@ -73,7 +80,9 @@ class MonthlyCopy:
         files = Files(self._spark, self.path)
         for folder in files.children(self.path):
             folder_month = folder.name.removeprefix("data_month=")
-            if folder_month < month or (folder_month == month and not kept):
+            # Years after 9999 have a plus sign, which would sort them first.
+            is_older = folder_month < month and not folder_month.startswith("+")
+            if is_older or (folder_month == month and not kept):
                 files.remove_own(folder.path)
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from paychron.operators.change_feed import lost_changes
 from paychron.operators.dead_letters import RESUBMISSION_ORDER, recheck
+from paychron.operators.dedupe import first_arrivals
 from paychron.operators.enrichment import Dimensions, enrich
 from paychron.operators.resolving import current_rows, latest_versions, upserts
-from paychron.operators.rows import with_key_not_in
-from paychron.operators.validation import valid_events, validate
-from paychron.operators.versioning import change_rows, extend_log, unseen_events
+from paychron.operators.rows import with_key_in, with_key_not_in
+from paychron.operators.validation import split
+from paychron.operators.versioning import continue_history, heads_of
 from paychron.schemas import ARRIVAL_ORDER, CURRENT, EVENT_KEY
 from paychron.sources.store import PaymentStore
 from paychron.sources.workspace import materialize
@@ -34,10 +35,10 @@ def merge_events(store: PaymentStore, events: DataFrame, dimensions: Dimensions)
 
     Invalid events go to the store's table `rejected_events`.
     """
-    rejected = validate(events).where("NOT is_valid")
+    valid, rejected = split(events)
     versions, _ = run_together(
         store.spark,
-        lambda: merge_enriched(store, enrich(valid_events(events), dimensions)),
+        lambda: merge_enriched(store, enrich(valid, dimensions)),
         lambda: rejected.write.parquet(store.path("rejected_events"), mode="append"),
     )
     return versions
@@ -70,6 +71,8 @@ def merge_enriched(
 ) -> DataFrame:
     """Apply the events whose ids the store has not seen. Merging them again changes nothing.
 
+    The history gets a closing row for each version that ends, and an opening row for the others.
+
     The writes are ordered so that a run which dies between two of them can simply be repeated. Ids
     that made no version go first, since leaving those events out changes no outcome. The history
     follows, and from then on its own event ids mark the rest as seen. Those are noted last, so that
@@ -77,15 +80,17 @@ def merge_enriched(
     """
     log = store.history_log()
     seen = log.select(*EVENT_KEY).unionByName(store.seen_ids())
-    fresh = materialize(unseen_events(events, seen, order))
-    versions = materialize(extend_log(log, fresh, order))
+    # Once written, the batch has a known size, so Spark can spare the far larger tables a shuffle.
+    batch = materialize(first_arrivals(events, order))
+    fresh = with_key_not_in(batch, materialize(with_key_in(seen, batch, EVENT_KEY)), EVENT_KEY)
+    versions = materialize(continue_history(heads_of(log, batch), fresh, order, like=batch))
     opened = versions.where("is_new")
     run_together(
         store.spark,
         lambda: store.append_seen_ids(with_key_not_in(fresh, opened, EVENT_KEY)),
         lambda: store.append_current(current_rows(versions)),
     )
-    store.append_history(change_rows(versions))
+    store.append_history(versions)
     store.append_seen_ids(opened)
     return versions
 

@@ -108,7 +108,7 @@ def gauge_alerts(samples: DataFrame, rules: Sequence[AlertRule] = GAUGE_RULES) -
     heap = (
         usable.where(is_heap)
         .groupBy(*scrape)
-        .agg(*(F.max(F.when(metric == name, F.col("reading"))).alias(name) for name in heap_metrics))
+        .agg(*(F.expr(f"max(reading) FILTER (WHERE metric = '{m}') AS {m}") for m in heap_metrics))
         .where("heap_max_bytes > 0 AND heap_used_bytes IS NOT NULL")
         .selectExpr(
             *scrape, "'heap_used_pct' AS signal", "100 * heap_used_bytes / heap_max_bytes AS value"

@@ -80,7 +80,7 @@ def _as_sent(*more_fields: str) -> StructType:
 
 
 def _typed(sent: Column, text: Column) -> Column:
-    """The `sent` fields of the object in `text` with integer times, or null if they are no event."""
+    """The fields `sent` in the object `text`, with integer times; null if they are no event."""
 
     def with_integer_times(fields: Column) -> Column:
         typed = fields

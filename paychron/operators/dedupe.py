@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paychron.functions.times import micros
 from paychron.operators.ordered import KeyedOrder, previous
-from paychron.operators.rows import first_per_key, lookup, union_all
+from paychron.operators.rows import first_per_key, lookup, union_all, with_key_not_in
 from paychron.schemas import ARRIVAL_ORDER, EVENT_KEY, LOG_POSITION
 from paychron.sources.workspace import materialize
 
@@ -23,6 +23,25 @@ def first_arrivals(events: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> D
     return first_per_key(events, EVENT_KEY, order)
 
 
+def unseen_events(events: DataFrame, seen: DataFrame) -> DataFrame:
+    """The first arrival of each id that `seen` does not list under the same payment."""
+    return with_key_not_in(first_arrivals(events), seen, EVENT_KEY)
+
+
+def conflicting_ids(events: DataFrame) -> DataFrame:
+    """The ids that came with different content. Only their first copy reaches the history."""
+    return (
+        events.groupBy(*EVENT_KEY)
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_distinct("field_hash").alias("contents"),
+            F.min("arrived_at").alias("first_arrived_at"),
+            F.max("arrived_at").alias("last_arrived_at"),
+        )
+        .where("contents > 1")
+    )
+
+
 def judge_repeats(
     events: DataFrame,
     memory: timedelta = ID_MEMORY,

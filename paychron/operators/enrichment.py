@@ -119,7 +119,9 @@ def attach_merchant(rows: DataFrame, merchants: DataFrame) -> DataFrame:
     return named.withColumn("merchant_found", F.isnotnull("merchant_found")).drop("_clean_id")
 
 
-def normalize(events: DataFrame, rates: DataFrame, keep: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+def normalize(
+    events: DataFrame, rates: DataFrame, keep: Sequence[str] = ARRIVAL_ORDER
+) -> DataFrame:
     """All of `enrich` but the merchant lookup, which versioning does not depend on."""
     as_sent = F.when(F.col("currency") == BASE_CURRENCY, F.col("amount"))
     renamed = convert_amounts(normalize_status(events), rates).withColumns(

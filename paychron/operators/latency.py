@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paychron.functions.times import HOUR, MINUTE, period_start, seconds_between, utc_date
+from paychron.functions.times import (
+    HOUR,
+    MINUTE,
+    micros_between,
+    period_start,
+    seconds_between,
+    utc_date,
+)
 from paychron.operators import quantiles
 from paychron.operators.resolving import resolve_history
 
@@ -52,6 +59,22 @@ def daily_percentiles(log: DataFrame) -> DataFrame:
     ).withColumn("sla_met", F.expr(f"p50_s <= {P50_LIMIT_S} AND p99_s <= {P99_LIMIT_S}"))
 
 
+def stage_percentiles(events: DataFrame, log: DataFrame) -> DataFrame:
+    """Where the time goes: in the source, on the way to the log, or from processing to storage."""
+    stamps = events.selectExpr(
+        "source_system",
+        "stack(2, 'source', double(ingestion_ts) - event_ts,"
+        " 'transport', unix_micros(arrived_at) / 1000 - ingestion_ts) AS (stage, took_ms)",
+    )
+    written = (micros_between("processed_ts", "processed_at") / 1000).alias("took_ms")
+    openings = log.where("effective_to IS NULL")
+    steps = stamps.union(openings.select("source_system", F.lit("storage"), written))
+    return quantiles.ranked(steps.where("took_ms >= 0"), ["source_system", "stage"], "took_ms").agg(
+        quantiles.size().alias("measurements"),
+        *(quantiles.nearest_rank(percent).alias(f"p{percent}_ms") for percent in (50, 95, 99)),
+    )
+
+
 def estimated_percentiles(log: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Percentiles per source and overall from mergeable sketches, within `rank_error`."""
     # Merging sketches adds to their error, hence the tenfold margin.

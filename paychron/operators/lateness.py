@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paychron.functions.times import from_millis, shifted
+from paychron.operators.dedupe import unseen_events
 from paychron.operators.ordered import KeyedOrder, following, greatest_before, position
 from paychron.operators.resolving import VERSION_SUMMARY, resolve_history
 from paychron.operators.rows import union_all, with_key_in
-from paychron.operators.versioning import unseen_events
-from paychron.schemas import ARRIVAL_ORDER, HISTORY, PAYMENT_KEY
+from paychron.schemas import ARRIVAL_ORDER, EVENT_KEY, HISTORY, PAYMENT_KEY
 from paychron.sources.workspace import materialize
 
 ALLOWED_LATENESS = timedelta(minutes=10)
@@ -44,7 +44,9 @@ def flag_late(
 
 def late_for_log(events: DataFrame, log: DataFrame, watermark: datetime) -> DataFrame:
     """The enriched events from before the log's watermark that it does not hold yet."""
-    return unseen_events(events.where(F.col("event_ts") < F.lit(watermark)), log)
+    # Once written, the few late events have a known size, so the log need not be shuffled.
+    late = materialize(events.where(F.col("event_ts") < F.lit(watermark)))
+    return unseen_events(late, with_key_in(log, late, EVENT_KEY))
 
 
 def timeline(log: DataFrame, late: DataFrame) -> DataFrame:

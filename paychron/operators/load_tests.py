@@ -46,7 +46,7 @@ def step_stats(sends: DataFrame) -> DataFrame:
 
 
 def sla_report(sends: DataFrame, samples: DataFrame) -> DataFrame:
-    """Judge a ramp by its closing lag and any other run by its latency; no measure is no failure."""
+    """Judge a ramp by its closing lag and other runs by their latency, where that was measured."""
     runs = sends.groupBy(*RUN_KEY).agg(
         F.min("sent_at").alias("started_at"),
         F.max("sent_at").alias("ended_at"),

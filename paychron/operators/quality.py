@@ -10,8 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paychron.functions.text import literal_map
-from paychron.functions.times import micros_between, seconds_between
-from paychron.operators.ordered import greatest_before
+from paychron.functions.times import (
+    HOUR,
+    from_millis,
+    micros_between,
+    period_start,
+    seconds_between,
+)
+from paychron.operators.ordered import greatest_before, previous
 from paychron.operators.resolving import by_version, resolve_history, successive_versions
 from paychron.operators.rows import union_all, with_key_in
 from paychron.schemas import PAYMENT_KEY, VERSION_KEY
@@ -61,6 +67,21 @@ def version_gaps(log: DataFrame, since: Since = None) -> DataFrame:
     )
 
 
+def missing_versions(log: DataFrame) -> DataFrame:
+    """The ranges of version numbers that are lost, which is what a restore has to bring back."""
+    return (
+        by_version(log, [])
+        .scan(stored_below=previous("version"))
+        .rows()
+        .selectExpr(
+            *PAYMENT_KEY,
+            "coalesce(stored_below, 0) + 1 AS first_missing",
+            "version - 1 AS last_missing",
+        )
+        .where("first_missing <= last_missing")
+    )
+
+
 def interval_gaps(log: DataFrame, since: Since = None) -> DataFrame:
     """DQ-022: closed versions that do not end where the next starts; an overlap is negative."""
     return (
@@ -149,6 +170,13 @@ def unknown_statuses(log: DataFrame, since: Since = None) -> DataFrame:
     )
 
 
+def dead_letter_volume(letters: DataFrame, limit: int = MAX_RECENT_DEAD_LETTERS) -> DataFrame:
+    """DQ-030 for every hour: how many messages were rejected, and whether that is too many."""
+    hour = period_start(from_millis("failed_at_ts"), HOUR)
+    counts = letters.groupBy(hour.alias("hour_start")).agg(F.count("*").alias("letters"))
+    return counts.withColumn("over_limit", F.col("letters") > limit)
+
+
 def published_versions(published: DataFrame, log: DataFrame, since: Since = None) -> DataFrame:
     """Every version sent downstream, and whether it `is_stored` in the history."""
     sent = published.groupBy(*VERSION_KEY).agg(

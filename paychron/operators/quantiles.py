@@ -24,7 +24,8 @@ def ranked(
 
     counts = values(rows).groupBy(*keys, "_value").count()
     ordered = KeyedOrder.of(counts, keys, ["_value"], values(rows if like is None else like))
-    return ordered.scan(_rank=running_sum("count"), _size=grand_total("count")).rows().groupBy(*keys)
+    ranks = ordered.scan(_rank=running_sum("count"), _size=grand_total("count"))
+    return ranks.rows().groupBy(*keys)
 
 
 def size() -> Column:

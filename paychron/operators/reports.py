@@ -15,7 +15,7 @@ from paychron.operators.resolving import (
     resolve_history,
     successive_versions,
 )
-from paychron.schemas import VERSION_KEY
+from paychron.schemas import PAYMENT_KEY, VERSION_KEY
 from paychron.vocabulary import BASE_CURRENCY, REPORTABLE_STATUSES
 
 
@@ -81,6 +81,22 @@ def status_transitions(log: DataFrame) -> DataFrame:
     )
 
 
+def history_growth(log: DataFrame) -> DataFrame:
+    """What the payments of each starting month cost in storage: their versions and log rows."""
+    payments = log.groupBy(*PAYMENT_KEY).agg(
+        F.min("event_ts").alias("first_event"),
+        F.count_distinct("version").alias("versions"),
+        F.count("*").alias("log_rows"),
+    )
+    return payments.groupBy(utc_month("first_event").alias("first_month")).agg(
+        F.expr("count(*) AS payments"),
+        F.expr("sum(versions) AS versions"),
+        F.expr("sum(log_rows) AS log_rows"),
+        F.expr("avg(versions) AS versions_per_payment"),
+        F.expr("max(versions) AS most_versions"),
+    )
+
+
 def revaluation(log: DataFrame, rates: DataFrame) -> DataFrame:
     """Stored rouble amounts against a conversion at event time, per currency and month."""
     columns = ["event_ts", "amount_original", "currency_original", "amount_rub"]

@@ -68,7 +68,8 @@ def trailing_rate(counters: DataFrame, labels: Sequence[str], span: timedelta) -
     plus the end of the block before, so two running sums give it. No task sees more than two blocks
     of a series, and nothing is subtracted, so an idle counter gives exactly zero.
     """
-    instants = increases(counters).groupBy(*labels, "sampled_at").agg(F.sum("increase").alias("rise"))
+    rise = F.sum("increase").alias("rise")
+    instants = increases(counters).groupBy(*labels, "sampled_at").agg(rise)
     in_two_blocks = instants.withColumn("ahead", F.explode(F.lit([0, 1]))).withColumns(
         {
             "block": period_no("sampled_at", span) + F.col("ahead"),

@@ -1,5 +1,6 @@
 """How many events come in, and what becomes of them. The input is typed, unvalidated events."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,9 +11,11 @@ from paychron.functions.times import (
     MINUTE,
     SECOND,
     micros,
+    micros_between,
     period_no,
     period_start,
     seconds_between,
+    utc_date,
 )
 from paychron.operators.enrichment import normalize
 from paychron.operators.lateness import flag_late, with_event_instant
@@ -23,6 +26,9 @@ from paychron.schemas import EVENT_KEY, PAYMENT_KEY
 
 MAX_REJECT_PCT = 1
 
+# Watermark delays to compare, in minutes.
+CANDIDATE_LATENESS = (0, 1, 5, 10, 30, 60, 1440)
+
 # 2^14 registers estimate a count with a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -65,6 +71,33 @@ def rates_per_minute(events: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def daily_load(events: DataFrame) -> DataFrame:
+    """Each day's mean rate and its busiest minute, which is what capacity has to be planned for."""
+    minutes = events.groupBy(period_start("arrived_at", MINUTE).alias("minute")).count()
+    return minutes.groupBy(utc_date("minute").alias("arrival_date")).agg(
+        F.expr("sum(count) AS events"),
+        F.expr("sum(count) / 86400 AS mean_per_s"),
+        F.expr("max(count) / 60 AS peak_per_s"),
+        F.expr("min_by(minute, struct(-count, minute)) AS peak_minute"),
+    )
+
+
+def lateness_profile(events: DataFrame, minutes: Sequence[int] = CANDIDATE_LATENESS) -> DataFrame:
+    """How many of each source's valid events would be late under each allowed lateness."""
+    valid = with_event_instant(valid_events(events))
+    behind = micros_between("event_ts", "watermark_at")
+    late = (F.count_if(behind > micros(delay * MINUTE)).alias(str(delay)) for delay in minutes)
+    return (
+        flag_late(valid, lateness=timedelta(0), like=events)
+        .groupBy("source_system")
+        .agg(F.count("*").alias("events"), *late)
+        .unpivot(["source_system", "events"], None, "delay", "late")
+        .selectExpr(
+            "source_system", "int(delay) AS allowed_minutes", "late", "late / events AS late_share"
+        )
+    )
+
+
 def sliding_rates(
     checked: DataFrame, width: timedelta = MINUTE, slide: timedelta = 15 * SECOND
 ) -> DataFrame:

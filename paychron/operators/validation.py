@@ -108,15 +108,14 @@ def structural_rules(vocabulary: Vocabulary = REGISTERED, clock: str = "arrived_
 
 def message_rules(vocabulary: Vocabulary = REGISTERED) -> list[Rule]:
     """The rules for the output of `decode_events`: an unreadable payload fails before all else."""
-    readable = Rule("undecodable", MALFORMED, "DQ-001", F.col("decoded"), "payload cannot be decoded")
-    return [readable, *structural_rules(vocabulary)]
+    return [
+        Rule("undecodable", MALFORMED, "DQ-001", F.col("decoded"), "payload cannot be decoded"),
+        *structural_rules(vocabulary),
+    ]
 
 
 def validate(events: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """Add `is_valid`, and the `failed_rule`, `error_code` and `error_message` of the first failure.
-
-    No row is dropped: filtering on `is_valid` splits the input in two.
-    """
+    """Add `is_valid`, and the first failure's `failed_rule`, `error_code` and `error_message`."""
     rules = structural_rules() if rules is None else rules
     failures = (F.when(rule.passes, None).otherwise(no) for no, rule in enumerate(rules, 1))
     rule_no = F.col("_failed_rule_no")
@@ -140,6 +139,12 @@ def valid_events(events: DataFrame, rules: Sequence[Rule] | None = None) -> Data
     return events.where(passes_all(rules))
 
 
+def split(events: DataFrame, rules: Sequence[Rule] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The valid and the rejected rows of `validate`. Every event is in exactly one of them."""
+    checked = validate(events, rules)
+    return checked.where("is_valid"), checked.where("NOT is_valid")
+
+
 def rule_failures(events: DataFrame, vocabulary: Vocabulary = REGISTERED) -> DataFrame:
     """Count each check's failures per source, so that a first error does not hide the others."""
     rules = structural_rules(vocabulary)

@@ -20,7 +20,7 @@ from paychron.functions.times import MICROSECOND, shifted
 from paychron.operators.dedupe import first_arrivals
 from paychron.operators.ordered import KeyedOrder, following, position, previous, running_sum
 from paychron.operators.resolving import latest_versions
-from paychron.operators.rows import union_all, with_key_in, with_key_not_in
+from paychron.operators.rows import union_all, with_key_in
 from paychron.schemas import (
     ARRIVAL_ORDER,
     EVENT_KEY,
@@ -70,21 +70,9 @@ def continue_history(
     return versions.where("is_new OR effective_to IS NOT NULL")
 
 
-def unseen_events(
-    events: DataFrame, seen: DataFrame, order: Sequence[str] = ARRIVAL_ORDER
-) -> DataFrame:
-    """The first arrival of each id that `seen` does not list under the same payment."""
-    return with_key_not_in(
-        first_arrivals(events, order), with_key_in(seen, events, EVENT_KEY), EVENT_KEY
-    )
-
-
-def extend_log(
-    log: DataFrame, events: DataFrame, order: Sequence[str] = ARRIVAL_ORDER
-) -> DataFrame:
-    """`continue_history` from a stored log, of which only the touched payments are resolved."""
-    heads = latest_versions(with_key_in(log, events, PAYMENT_KEY))
-    return continue_history(heads, events, order)
+def heads_of(log: DataFrame, events: DataFrame) -> DataFrame:
+    """The highest stored version of the payments that `events` touch. No others are resolved."""
+    return latest_versions(with_key_in(log, events, PAYMENT_KEY))
 
 
 def change_rows(versions: DataFrame) -> DataFrame:

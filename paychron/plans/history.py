@@ -10,7 +10,7 @@ from paychron.operators.decoding import decode_events
 from paychron.operators.enrichment import MERCHANT_FIELDS, attach_merchant, normalize
 from paychron.operators.resolving import VERSION_FIELDS, VERSION_SUMMARY, resolve_history
 from paychron.operators.validation import message_rules, valid_events
-from paychron.plans.inputs import LAST_LOAD, read_dimensions
+from paychron.plans.inputs import LAST_LOAD, read_dimensions, read_valid_events
 from paychron.schemas import (
     ARRIVAL_ORDER,
     EVENT_KEY,
@@ -50,6 +50,12 @@ def dedupe_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*LOG_POSITION, *EVENT_KEY, "accepted", "remembered_since")
 
 
+def conflicting_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids that a source reused for other content, which was then dropped as a repeat."""
+    rates = read_table(spark, data_dir, "exchange_rates")
+    return dedupe.conflicting_ids(normalize(read_valid_events(spark, data_dir), rates))
+
+
 def scd2_arrival_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 history of the typed events, numbered in the order in which they arrived."""
     return _history_of_events(spark, data_dir, ARRIVAL_ORDER).select(
@@ -72,7 +78,7 @@ def scd2_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_totals_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw messages to each merchant's payments and roubles per month, at their last version."""
+    """From raw messages to each merchant's payments and roubles per month."""
     rates, merchants = read_dimensions(spark, data_dir)
     decoded = decode_events(read_table(spark, data_dir, "payment_messages"))
     hashed = normalize(valid_events(decoded, message_rules()), rates)
@@ -94,7 +100,8 @@ def ingest_cdc_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the tables from a source database's change envelopes, and read the history."""
     envelopes, root = read_table(spark, data_dir, "cdc_envelopes"), new_folder(spark, "cdc")
     store = load.ingest_envelopes(envelopes, read_dimensions(spark, data_dir), root)
-    return store.history().select(*VERSION_SUMMARY, "merchant_id", "merchant_category", "field_hash")
+    details = ["merchant_id", "merchant_category", "field_hash"]
+    return resolve_history(store.history_log(), [*VERSION_SUMMARY, *details])
 
 
 def merge_event_increment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The results of `history`, in DuckDB SQL over views named like the tables, in a UTC session."""
+"""The results of `history` as DuckDB SQL, for a UTC session with the tables as views."""
 
 from paychron.plans.intake_sql import (
     CDC_EVENTS,
@@ -85,6 +85,11 @@ DEDUPE_WITH_EXPIRY = f"""
     SELECT log_partition, log_offset, {PAYMENT}, event_id, accepted, remembered_since
     FROM {with_expiry(VALID_EVENTS)}"""
 
+CONFLICTING_EVENT_IDS = f"""
+    SELECT {PAYMENT}, event_id, count(*) AS copies, count(DISTINCT field_hash) AS contents,
+        min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at
+    FROM {ENRICHED_EVENTS} GROUP BY ALL HAVING min(field_hash) < max(field_hash)"""
+
 SCD2_ARRIVAL_HISTORY = f"""
     SELECT {SUMMARY_COLUMNS}, merchant_id, merchant_category, is_current, field_hash
     FROM {_ARRIVAL_VERSIONS}"""
@@ -101,7 +106,8 @@ SCD2_CHANGE_LOG = f"""
         0 AS is_current, processed_ts, closed_at AS emitted_at
     FROM history WHERE effective_to IS NOT NULL
     UNION ALL
-    SELECT {SUMMARY_COLUMNS}, merchant_category, 'open', 2 * version - 1, 1, processed_ts, arrived_at
+    SELECT {SUMMARY_COLUMNS}, merchant_category, 'open', 2 * version - 1, 1, processed_ts,
+        arrived_at
     FROM (SELECT * REPLACE (NULL::TIMESTAMPTZ AS effective_to) FROM history)"""
 
 MERCHANT_TOTALS_FROM_MESSAGES = f"""

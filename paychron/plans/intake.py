@@ -35,9 +35,10 @@ def unwrap_cdc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event marked as valid or rejected, with the first rule that it fails."""
-    checked = validation.validate(read_table(spark, data_dir, "payment_events"))
-    return checked.select(*LOG_POSITION, "event_id", "is_valid", "error_code", "failed_rule")
+    """The valid events, and the rejected ones with the first rule that each fails."""
+    valid, rejected = validation.split(read_table(spark, data_dir, "payment_events"))
+    verdict = ["is_valid", "error_code", "failed_rule"]
+    return valid.union(rejected).select(*LOG_POSITION, "event_id", *verdict)
 
 
 def validation_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,8 @@ def convert_to_rub(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_at_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid event's amount in roubles at the rate in force when it happened."""
-    events, rates = read_valid_events(spark, data_dir), read_table(spark, data_dir, "exchange_rates")
+    events = read_valid_events(spark, data_dir)
+    rates = read_table(spark, data_dir, "exchange_rates")
     converted = enrichment.convert_amounts(events, rates, as_of=from_millis("event_ts"))
     return converted.select(*LOG_POSITION, *CONVERSION, "rate_valid_from")
 
@@ -82,12 +84,13 @@ def latest_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid events in the common form, with the hash that detects a change."""
-    enriched = enrichment.enrich(read_valid_events(spark, data_dir), read_dimensions(spark, data_dir))
+    events = read_valid_events(spark, data_dir)
+    enriched = enrichment.enrich(events, read_dimensions(spark, data_dir))
     return enriched.select(*LOG_POSITION, *enrichment.ENRICHED_FIELDS)
 
 
 def enrichment_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """DQ-010 to DQ-012: unmapped statuses, missing rates and unknown merchants per day and source."""
+    """DQ-010 to DQ-012: unmapped statuses, missing rates and unknown merchants, day by day."""
     events = read_valid_events(spark, data_dir)
     return enrichment.enrichment_misses(events, read_dimensions(spark, data_dir))
 

@@ -1,4 +1,4 @@
-"""The results of `intake`, in DuckDB SQL over views named like the tables, in a UTC session.
+"""The results of `intake` as DuckDB SQL, for a UTC session with the tables as views.
 
 Constants are spelled out again instead of imported, so that a slip on either side shows up.
 """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paychron.functions import money
 from paychron.functions.times import from_millis, utc_month
 from paychron.jobs import maintenance, merge
+from paychron.operators import reports
 from paychron.operators.resolving import current_state
 from paychron.operators.rows import union_all
 from paychron.plans.inputs import LAST_LOAD
@@ -98,6 +99,11 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def history_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For capacity planning: payments, versions and log rows by the month a payment began."""
+    return reports.history_growth(read_table(spark, data_dir, "payment_history"))
+
+
 def _before_and_after(name: str, before: DataFrame, after: DataFrame, instant: Column) -> DataFrame:
-    marked = [before.withColumn("is_after", F.lit(False)), after.withColumn("is_after", F.lit(True))]
+    marked = before.selectExpr("*", "false AS is_after"), after.selectExpr("*", "true AS is_after")
     return union_all(marked).withColumns({"table_name": F.lit(name), "at": instant})

@@ -1,4 +1,4 @@
-"""The results of `maintenance`, in DuckDB SQL over views named like the tables, in a UTC session."""
+"""The results of `maintenance` as DuckDB SQL, for a UTC session with the tables as views."""
 
 from paychron.plans.reads_sql import CURRENT_STATE, HIGHEST_VERSION, RESOLVE_HISTORY
 
@@ -78,3 +78,13 @@ TABLE_RANGES = """
         UNION ALL SELECT 'dead_letters', make_timestamptz(failed_at_ts * 1000) FROM dead_letters)
     SELECT table_name, count(*) AS row_count, min(instant) AS oldest_at, max(instant) AS newest_at
     FROM instants GROUP BY 1"""
+
+HISTORY_GROWTH = """
+    WITH payments AS (
+        SELECT strftime(min(event_ts), '%Y-%m') AS first_month, count(DISTINCT version) AS made,
+            count(*) AS written
+        FROM payment_history GROUP BY payment_id, source_system)
+    SELECT first_month, count(*) AS payments, sum(made)::BIGINT AS versions,
+        sum(written)::BIGINT AS log_rows, avg(made) AS versions_per_payment,
+        max(made) AS most_versions
+    FROM payments GROUP BY 1"""

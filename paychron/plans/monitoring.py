@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paychron.operators import alerts, latency, load_tests, series, traffic
+from paychron.plans.inputs import read_valid_events
 from paychron.sources.tables import read_table
 from paychron.sources.workspace import new_folder
 from paychron.sources.writing import saved_as_json
@@ -20,6 +21,16 @@ def throughput_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.rates_per_minute(events, read_table(spark, data_dir, "exchange_rates"))
 
 
+def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For capacity planning: each day's events, mean rate and busiest minute."""
+    return traffic.daily_load(read_table(spark, data_dir, "payment_events"))
+
+
+def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For choosing a watermark: the share of each source's events that each delay would divert."""
+    return traffic.lateness_profile(read_table(spark, data_dir, "payment_events"))
+
+
 def arrival_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of five minutes or more in which no event arrived."""
     return traffic.arrival_gaps(read_table(spark, data_dir, "payment_events"))
@@ -45,6 +56,12 @@ def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.estimated_percentiles(read_table(spark, data_dir, "payment_history"))
 
 
+def latency_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact percentiles of the time spent in the source, in transport and in storage."""
+    log = read_table(spark, data_dir, "payment_history")
+    return latency.stage_percentiles(read_valid_events(spark, data_dir), log)
+
+
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency counts per source, hour and bucket, for the heat map."""
     return latency.histogram(read_table(spark, data_dir, "payment_history"))

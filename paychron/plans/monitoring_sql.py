@@ -1,6 +1,6 @@
-"""The results of `monitoring`, in DuckDB SQL over views named like the tables, in a UTC session."""
+"""The results of `monitoring` as DuckDB SQL, for a UTC session with the tables as views."""
 
-from paychron.plans.history_sql import CLASSIFY_EVENTS, ROUTE_LATE_EVENTS
+from paychron.plans.history_sql import ARRIVAL, CLASSIFY_EVENTS, ROUTE_LATE_EVENTS
 from paychron.plans.intake_sql import VALID_EVENTS
 from paychron.plans.reads_sql import RESOLVE_HISTORY
 
@@ -9,8 +9,8 @@ def _seconds(start: str, end: str) -> str:
     return f"(epoch_us({end}) - epoch_us({start})) / 1e6"
 
 
-def _p99(value: str) -> str:
-    return f"list_sort(list({value}))[(99 * count({value}) + 99) // 100]"
+def _nearest_rank(value: str, percent: int = 99) -> str:
+    return f"list_sort(list({value}))[({percent} * count({value}) + 99) // 100]"
 
 
 def _fired_runs(signals: str, labels: str, peak: str = "max(value) AS peak") -> str:
@@ -49,7 +49,8 @@ _INCREASES = f"""(
         CASE WHEN step IS NULL THEN 0 WHEN step < 0 THEN reading ELSE step END AS increase
     FROM {_SAMPLES})"""
 WORKER_READINGS = f"""(
-    SELECT site, instance, metric, sampled_at, max(reading) AS value FROM {_SAMPLES} GROUP BY ALL)"""
+    SELECT site, instance, metric, sampled_at, max(reading) AS value
+    FROM {_SAMPLES} GROUP BY ALL)"""
 LATENCIES = f"""(
     SELECT source_system, processed_ts, {_seconds("event_ts", "processed_ts")} AS latency
     FROM ({RESOLVE_HISTORY}) WHERE processed_ts >= event_ts)"""
@@ -70,6 +71,24 @@ THROUGHPUT_PER_MINUTE = f"""
         sum(if(NOT is_duplicate, least(version, 2), 0)) / 60 AS processed_per_s
     FROM {_OUTCOMES} LEFT JOIN ({ROUTE_LATE_EVENTS}) USING (log_partition, log_offset) GROUP BY 1"""
 
+DAILY_LOAD = """
+    WITH minutes AS (
+        SELECT date_trunc('minute', arrived_at) AS minute, count(*) AS arrivals
+        FROM payment_events GROUP BY 1)
+    SELECT minute::DATE AS arrival_date, sum(arrivals)::BIGINT AS events,
+        events / 86400 AS mean_per_s, max(arrivals) / 60 AS peak_per_s,
+        first(minute ORDER BY arrivals DESC, minute) AS peak_minute
+    FROM minutes GROUP BY 1"""
+
+LATENESS_PROFILE = f"""
+    WITH delays AS (
+        SELECT source_system, max(event_ts) OVER (ORDER BY {ARRIVAL}) - event_ts AS behind_ms
+        FROM {VALID_EVENTS})
+    SELECT source_system, allowed_minutes,
+        count(*) FILTER (behind_ms > allowed_minutes * 60000) AS late, late / count(*) AS late_share
+    FROM (SELECT *, unnest([0, 1, 5, 10, 30, 60, 1440]) AS allowed_minutes FROM delays)
+    GROUP BY 1, 2"""
+
 ARRIVAL_GAPS = f"""
     SELECT lag(arrived_at) OVER (ORDER BY arrived_at) AS silent_from, arrived_at AS resumed_at,
         {_seconds("silent_from", "resumed_at")} AS silent_s
@@ -83,14 +102,29 @@ EXACT_ACTIVE_PAYMENTS = f"""
 
 LATENCY_GAUGE = f"""
     SELECT source_system, date_trunc('minute', processed_ts) AS minute_start, count(*) AS versions,
-        last(latency ORDER BY processed_ts, latency) AS last_latency_s, max(latency) AS max_latency_s
+        last(latency ORDER BY processed_ts, latency) AS last_latency_s,
+        max(latency) AS max_latency_s
     FROM {LATENCIES} GROUP BY 1, 2"""
 
 LATENCY_PERCENTILES = f"""
     SELECT source_system, processed_ts::DATE AS processed_date, count(*) AS versions,
-        median(latency) AS p50_s, {_p99("latency")} AS p99_s, p50_s <= 5 AND p99_s <= 30 AS sla_met
+        median(latency) AS p50_s, {_nearest_rank("latency")} AS p99_s,
+        p50_s <= 5 AND p99_s <= 30 AS sla_met
     FROM {LATENCIES} GROUP BY 1, 2"""
 
+LATENCY_BY_STAGE = f"""
+    WITH steps (source_system, stage, took) AS (
+        SELECT source_system, 'source', ingestion_ts::DOUBLE - event_ts FROM {VALID_EVENTS}
+        UNION ALL
+        SELECT source_system, 'transport', epoch_us(arrived_at) / 1000 - ingestion_ts
+        FROM {VALID_EVENTS}
+        UNION ALL
+        SELECT source_system, 'storage', (epoch_us(processed_at) - epoch_us(processed_ts)) / 1000
+        FROM payment_history WHERE effective_to IS NULL)
+    SELECT source_system, stage, count(*) AS measurements, {_nearest_rank("took", 50)} AS p50_ms,
+        {_nearest_rank("took", 95)} AS p95_ms, {_nearest_rank("took", 99)} AS p99_ms
+    FROM steps WHERE took >= 0 GROUP BY 1, 2"""
+
 LATENCY_HISTOGRAM = f"""
     WITH bounded AS (
         SELECT *, date_trunc('hour', processed_ts) AS hour_start,
@@ -123,8 +157,8 @@ LAG_RECOVERY = f"""
         FROM ({CONSUMER_LAG})
         WINDOW signal AS (PARTITION BY site, consumer_group, topic ORDER BY sampled_at))
     SELECT site, consumer_group, topic, min(sampled_at) AS started_at,
-        first(sampled_at ORDER BY total_lag DESC, sampled_at) AS peak_at, max(total_lag) AS peak_lag,
-        last(next_at ORDER BY sampled_at) AS cleared_at,
+        first(sampled_at ORDER BY total_lag DESC, sampled_at) AS peak_at,
+        max(total_lag) AS peak_lag, last(next_at ORDER BY sampled_at) AS cleared_at,
         {_seconds("peak_at", "cleared_at")} AS recovery_s,
         coalesce(recovery_s <= 300, false) AS within_target
     FROM numbered WHERE total_lag > 0
@@ -169,13 +203,14 @@ GAUGE_ALERTS = _fired_runs(_GAUGE_SIGNALS, "rule_name, site, instance, severity"
 
 _LAG_SIGNALS = f"""(
     WITH lags AS ({CONSUMER_LAG}),
-    signals (rule_name, severity, threshold, minutes, site, consumer_group, topic, sampled_at, value)
-    AS (
+    signals (rule_name, severity, threshold, minutes, site, consumer_group, topic, sampled_at,
+        value) AS (
         SELECT 'consumer_lag_high', 'warning', 10000, 5, site, consumer_group, topic, sampled_at,
             total_lag
         FROM lags
         UNION ALL
-        SELECT 'dead_letters_growing', 'info', 0, 1, site, consumer_group, topic, sampled_at, max_lag
+        SELECT 'dead_letters_growing', 'info', 0, 1, site, consumer_group, topic, sampled_at,
+            max_lag
         FROM lags WHERE topic = 'payments.dlq'
         UNION ALL
         SELECT 'dead_letters_large', 'warning', 100, 15, site, '', topic, sampled_at, sum(total_lag)
@@ -202,7 +237,7 @@ LOAD_STEP_STATS = f"""
         count(*) FILTER (failed) AS errors, 100 * errors / (events_sent + errors) AS error_pct,
         {_seconds("min(sent_at)", "max(sent_at)")} AS duration_s,
         if(duration_s = 0, 0, events_sent / duration_s) AS rps_actual,
-        coalesce(median(took), 0) AS p50_ms, coalesce({_p99("took")}, 0) AS p99_ms
+        coalesce(median(took), 0) AS p50_ms, coalesce({_nearest_rank("took")}, 0) AS p99_ms
     FROM (SELECT *, if(isfinite(send_ms), send_ms, NULL) AS took FROM load_sends) GROUP BY 1, 2"""
 
 LOAD_TEST_SLA_REPORT = f"""
@@ -213,7 +248,7 @@ LOAD_TEST_SLA_REPORT = f"""
         SELECT run_id, site, scenario, min(sent_at) AS started_at, max(sent_at) AS ended_at,
             count(*) AS events_sent, count(*) FILTER (failed) AS errors,
             100 * errors / (events_sent + if(scenario = 'ramp', 0, errors)) AS error_pct,
-            {_p99("took")} AS e2e_p99_s
+            {_nearest_rank("took")} AS e2e_p99_s
         FROM sends GROUP BY 1, 2, 3),
     measured AS (
         SELECT *, (

@@ -33,6 +33,11 @@ def dq_version_gaps(spark: SparkSession, data_dir: str, now: datetime = LAST_LOA
     return quality.version_gaps(_log(spark, data_dir), now - LOOK_BACK)
 
 
+def dq_missing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The version numbers behind DQ-021: each range that a payment has lost."""
+    return quality.missing_versions(_log(spark, data_dir))
+
+
 def dq_interval_gaps(spark: SparkSession, data_dir: str, now: datetime = LAST_LOAD) -> DataFrame:
     """DQ-022: closed versions that do not end exactly where the next one starts."""
     return quality.interval_gaps(_log(spark, data_dir), now - LOOK_BACK)
@@ -66,6 +71,11 @@ def dq_unknown_status(spark: SparkSession, data_dir: str, now: datetime = LAST_L
     return quality.unknown_statuses(_log(spark, data_dir), now - LOOK_BACK)
 
 
+def dq_dead_letter_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DQ-030 over time: the dead letters of each hour, against the limit of 100."""
+    return quality.dead_letter_volume(read_table(spark, data_dir, "dead_letters"))
+
+
 def dq_coverage(spark: SparkSession, data_dir: str, now: datetime = LAST_LOAD) -> DataFrame:
     """Versions that were published but never stored. The totals are logged and saved."""
     published, log = read_table(spark, data_dir, "published_changes"), _log(spark, data_dir)

@@ -1,4 +1,4 @@
-"""The results of `quality`, in DuckDB SQL over views named like the tables, in a UTC session."""
+"""The results of `quality` as DuckDB SQL, for a UTC session with the tables as views."""
 
 from paychron.plans.reads_sql import RESOLVE_HISTORY
 
@@ -16,6 +16,16 @@ DQ_VERSION_GAPS = f"""
         max(processed_at) >= {_SINCE} AS recent
     FROM payment_history GROUP BY 1, 2 HAVING max_version <> distinct_versions"""
 
+DQ_MISSING_VERSIONS = """
+    WITH expected AS (
+        SELECT payment_id, source_system, unnest(generate_series(1, max(version))) AS version
+        FROM payment_history GROUP BY 1, 2),
+    lost AS (
+        SELECT *, row_number() OVER (PARTITION BY payment_id, source_system ORDER BY version) AS nth
+        FROM expected ANTI JOIN payment_history USING (payment_id, source_system, version))
+    SELECT payment_id, source_system, min(version) AS first_missing, max(version) AS last_missing
+    FROM lost GROUP BY payment_id, source_system, version - nth"""
+
 DQ_INTERVAL_GAPS = f"""
     SELECT payment_id, source_system, version, effective_to,
         lead(effective_from) OVER payment AS next_from,
@@ -66,6 +76,11 @@ DQ_UNKNOWN_STATUS = f"""
         'CANCELLED', 'INITIATED', 'PROCESSING', 'REVERSED')
     GROUP BY 1"""
 
+DQ_DEAD_LETTER_VOLUME = """
+    SELECT date_trunc('hour', make_timestamptz(failed_at_ts * 1000)) AS hour_start,
+        count(*) AS letters, letters > 100 AS over_limit
+    FROM dead_letters GROUP BY 1"""
+
 DQ_COVERAGE = f"""
     SELECT payment_id, source_system, version, count(*) AS records,
         min(published_at) AS first_published_at, bool_or(published_at >= {_SINCE}) AS recent
@@ -99,10 +114,9 @@ DQ_VIOLATION_EXAMPLES = f"""
         UNION ALL
         SELECT 'DQ-023', 5, payment_id, source_system, top_version FROM ({DQ_SINGLE_CURRENT}))
     SELECT check_code,
-        (row_number() OVER (PARTITION BY check_code ORDER BY payment_id, source_system, version))::INT
-            AS example_no,
-        payment_id, source_system, version, count(*) OVER (PARTITION BY check_code) AS violations
-    FROM findings QUALIFY example_no <= shown"""
+        (row_number() OVER (own ORDER BY payment_id, source_system, version))::INT AS example_no,
+        payment_id, source_system, version, count(*) OVER own AS violations
+    FROM findings WINDOW own AS (PARTITION BY check_code) QUALIFY example_no <= shown"""
 
 DQ_REPORT = f"""
     WITH counts (check_code, violations) AS (

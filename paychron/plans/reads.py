@@ -77,7 +77,9 @@ def version_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.field_changes(read_table(spark, data_dir, "payment_history"))
 
 
-def reporting_view(spark: SparkSession, data_dir: str, name: str = "payment_reporting") -> DataFrame:
+def reporting_view(
+    spark: SparkSession, data_dir: str, name: str = "payment_reporting"
+) -> DataFrame:
     """Give SQL users the completed and refunded versions, as the view `name`."""
     reports.reportable(read_table(spark, data_dir, "payment_history")).createOrReplaceTempView(name)
     return spark.table(name)

@@ -1,4 +1,4 @@
-"""The results of `reads`, in DuckDB SQL over views named like the tables, in a UTC session."""
+"""The results of `reads` as DuckDB SQL, for a UTC session with the tables as views."""
 
 
 def greatest_first(columns: str) -> str:

@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed an archived table in its original order and run until it is through."""
+"""The streaming jobs, each fed an archived table in its original order and run to its end."""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -116,13 +116,14 @@ def stream_start_position(
         messages = replay.log.read(spark, start, f"{root}/{start}")
         return running(start_appending(messages, f"{root}/{start}/messages", f"{root}/{start}"))
 
+    def consumed_from(start: str) -> DataFrame:
+        messages = read_folder(spark, f"{root}/{start}/messages", MESSAGES)
+        return messages.withColumn("start_mode", F.lit(start))
+
     replay.append_portion()
     with start_reader("earliest"), start_reader("latest"):
         replay.append_portion()
-    consumed = union_all(
-        read_folder(spark, f"{root}/{start}/messages", MESSAGES).withColumn("start_mode", F.lit(start))
-        for start in START_POSITIONS
-    )
+    consumed = union_all(map(consumed_from, START_POSITIONS))
     return consumed.groupBy("start_mode", "log_partition").agg(
         F.count("*").alias("messages"),
         F.min("log_offset").alias("first_offset"),
@@ -140,7 +141,7 @@ def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_store_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outage drill: store change rows while a write fails halfway, and count what each table has."""
+    """Outage drill: store change rows while a write fails halfway, and count what arrived."""
     splits = [LAST_LOAD - 30 * DAY, LAST_LOAD - DAY]
     root, replay = _replay(spark, data_dir, "payment_history", splits, whole_portions=True)
     store = InterruptedStore(spark, root)
@@ -150,8 +151,9 @@ def stream_store_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*PAYMENT_KEY)
         .agg(F.count("*").alias("versions"), F.count("effective_to").alias("closed_versions"))
     )
-    current = store.current_log().groupBy(*PAYMENT_KEY)
-    return versions.join(current.agg(F.max("version").alias("current_version")), PAYMENT_KEY, "left")
+    highest = F.max("version").alias("current_version")
+    current = store.current_log().groupBy(*PAYMENT_KEY).agg(highest)
+    return versions.join(current, PAYMENT_KEY, "left")
 
 
 def stream_route_late(

@@ -1,4 +1,4 @@
-"""The results of `streams`, in DuckDB SQL over views named like the tables, in a UTC session."""
+"""The results of `streams` as DuckDB SQL, for a UTC session with the tables as views."""
 
 from paychron.plans.history_sql import (
     ARRIVAL,
@@ -25,13 +25,17 @@ _LIVE_VERSIONS = versioned(
 )
 
 _DAILY_BATCHES = f"""(
-    SELECT *, max(event_ts) OVER earlier_batches - 600000 AS watermark,
-        coalesce(event_ts < watermark, false) AS is_late
-    FROM {VALID_EVENTS}
-    WINDOW earlier_batches AS (
-        ORDER BY (arrived_at >= '2026-03-31 12:00:00')::INT
-            + (arrived_at >= '2026-04-01 12:00:00')::INT
-        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
+    WITH batched AS (
+        SELECT *, (arrived_at >= '2026-03-31 12:00:00')::INT
+            + (arrived_at >= '2026-04-01 12:00:00')::INT AS batch_no
+        FROM {VALID_EVENTS}),
+    batches AS (
+        SELECT batch_no, greatest(lag(newest) OVER days, lag(newest, 2) OVER days) - 600000
+            AS watermark
+        FROM (SELECT batch_no, max(event_ts) AS newest FROM batched GROUP BY 1)
+        WINDOW days AS (ORDER BY batch_no))
+    SELECT *, coalesce(event_ts < watermark, false) AS is_late
+    FROM batched JOIN batches USING (batch_no))"""
 
 STREAM_PAYMENT_HISTORY = f"SELECT {FULL_COLUMNS} FROM {_LIVE_VERSIONS}"
 
@@ -77,7 +81,8 @@ STREAM_ROUTE_LATE = f"""
 _ON_TIME = first_copies(enriched(f"(SELECT * FROM {_DAILY_BATCHES} WHERE NOT is_late)"))
 
 STREAM_EVENT_TIME_HISTORY = f"""
-    SELECT {SUMMARY_COLUMNS}, merchant_category FROM {versioned(_ON_TIME, f"event_ts, {ARRIVAL}")}"""
+    SELECT {SUMMARY_COLUMNS}, merchant_category
+    FROM {versioned(_ON_TIME, f"event_ts, {ARRIVAL}")}"""
 
 STREAM_RATE_REFRESH = f"SELECT {CONVERSION_COLUMNS} FROM ({converted(VALID_EVENTS, 'arrived_at')})"
 

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # The legacy default has no statistics, so filters on time could not skip any data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lookups of a hot merchant or payment count on adaptive execution to split the join.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

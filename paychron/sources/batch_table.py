@@ -27,7 +27,7 @@ class BatchTable:
         return self._files.exists(self._folder(batch_id))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        writer = rows.to(self._schema).write
+        writer = rows.selectExpr(*self._schema.names).write
         writer = json_lines(writer) if self._format == "json" else writer.format(self._format)
         write_once(self._spark, writer, self._folder(batch_id))
 

@@ -23,6 +23,8 @@ LETTER_KEY = ["original_topic", "original_partition", "original_offset"]
 PAYMENT_ID_INDEX = {
     "parquet.bloom.filter.enabled#payment_id": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
+    # Parquet omits the filter of a dictionary-encoded column.
+    "parquet.enable.dictionary#payment_id": "false",
 }
 
 
@@ -80,3 +82,8 @@ class PaymentStore:
     def append_dead_letters(self, letters: DataFrame) -> None:
         writer = by_month(letters, "failed_month", from_millis("failed_at_ts"), LETTER_KEY)
         json_lines(writer).save(self.path("dead_letters"), mode="append")
+
+    def take_side_tables(self, predecessor: "PaymentStore") -> None:
+        """Copy the seen ids and dead letters of the store that this one replaces, once each."""
+        self.append_seen_ids(predecessor.seen_ids().distinct())
+        self.append_dead_letters(predecessor.dead_letters().distinct())

@@ -12,18 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paychron.functions.times import shifted
+from paychron.operators.dedupe import unseen_events
 from paychron.operators.enrichment import ENRICHED_FIELDS, Dimensions, enrich
 from paychron.operators.lateness import ALLOWED_LATENESS, against_watermark, with_event_instant
 from paychron.operators.resolving import resolve_history
 from paychron.operators.rows import greatest_per_key, union_all, with_key_in
 from paychron.operators.validation import valid_events
-from paychron.operators.versioning import (
-    VERSION_RANKING,
-    VERSIONS,
-    change_rows,
-    continue_history,
-    unseen_events,
-)
+from paychron.operators.versioning import VERSION_RANKING, VERSIONS, change_rows, continue_history
 from paychron.schemas import (
     ACCEPTED_IDS,
     EPOCH_MILLIS,
@@ -40,7 +35,7 @@ from paychron.sources.batch_table import BatchTable, Journal
 from paychron.sources.store import PaymentStore
 from paychron.sources.workspace import materialize
 from paychron.sources.writing import run_together
-from paychron.streaming.recall import bundle, part, recall
+from paychron.streaming.recall import bundle, bundle_as, part, recall
 from paychron.streaming.running import BACK_TO_BACK, start_batches
 
 ROUTED_EVENTS = record(EVENTS, watermark_at=INSTANT, is_late=FLAG)
@@ -126,7 +121,8 @@ class EventTimeHistoryStream:
         is_due = F.col("event_ts") <= self.router.watermark_after(batch_id)
         heads = _highest(union_all([part(batch, "heads"), _carried_heads(last)]))
         held = pending.where(~is_due)
-        entry = bundle(
+        entry = bundle_as(
+            JOURNAL,
             versions=continue_history(heads, pending.where(is_due), EVENT_ORDER),
             ids=pending,
             held=held,

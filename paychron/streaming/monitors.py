@@ -26,7 +26,7 @@ STATUS_TOTALS = record(source_system=TEXT, status_normalized=TEXT, payments=LONG
 
 
 class ThroughputStream:
-    """Event and reject rates over a sliding minute. Each batch emits the windows that it changed."""
+    """Event and reject rates over a sliding minute. Each batch emits the windows it changed."""
 
     def __init__(self, spark: SparkSession, root: str, partition_lag: timedelta = PARTITION_LAG):
         self.updates = BatchTable(spark, f"{root}/updates", WINDOW_RATES)
@@ -71,7 +71,7 @@ class StatusTotalsStream:
     def _handle(self, moved: DataFrame, batch_id: int) -> None:
         if moved.isEmpty():
             return
-        steps = moved.selectExpr("source_system", "stack(2, 1, latest, -1, counted) AS (sign, state)")
+        steps = moved.selectExpr("*", "stack(2, 1, latest, -1, counted) AS (sign, state)")
         amount = F.coalesce(money.parse_amount("state.amount_rub"), F.lit(0))
         differences = steps.where("state IS NOT NULL").select(
             "source_system",

@@ -8,10 +8,11 @@ Besides the tables of a `PaymentStore`, its root holds:
     checkpoint/           source positions, each payment's open version and the remembered ids
 
 The journal entry is written first, in one atomic step, and all other outputs are derived from it. A
-batch that is replayed after a crash therefore repeats the same rows, even if the rates have changed.
+batch that is replayed after a crash thus repeats the same rows, even if the rates have changed.
 """
 
 import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -48,7 +49,7 @@ from paychron.sources.files import Files
 from paychron.sources.store import PaymentStore
 from paychron.sources.writing import Retry, run_together
 from paychron.streaming.dedupe import drop_repeats
-from paychron.streaming.recall import bundle, part, recall, recall_arrivals
+from paychron.streaming.recall import bundle, bundle_as, part, recall, recall_arrivals
 from paychron.streaming.running import BACK_TO_BACK, checkpoint_of, start_batches
 
 logger = logging.getLogger(__name__)
@@ -105,9 +106,11 @@ class PaymentHistoryStream:
     def start(self, messages: DataFrame, every: str = BACK_TO_BACK) -> StreamingQuery:
         """Start on a stream from `paychron.sources.logs`, or resume from the checkpoint."""
         files = Files(self.store.spark, self.store.root)
-        is_first_run = not files.exists(checkpoint_of(self.store.root))
-        if is_first_run and files.exists(self.store.path("history")):
-            self._adopt_stored_history()
+        if not files.exists(checkpoint_of(self.store.root)):
+            if files.exists(self.store.path("feed")):
+                raise RuntimeError("the checkpoint is gone; compact or rebuild into a new root")
+            if files.exists(self.store.path("history")):
+                self.adopt_stored_history()
         keys, journal = peek_keys(messages), self._journal.read_stream()
         stream = bundle(
             messages=check_messages(decode_events(messages), self._rules, keep=["appended_at"]),
@@ -116,16 +119,19 @@ class PaymentHistoryStream:
         )
         return start_batches(stream, self._handle, self.store.root, every)
 
-    def _adopt_stored_history(self) -> None:
-        """After a rebuild, go on from the stored versions and their recent ids, not from 1."""
-        if not self.counters.read().isEmpty():
-            raise RuntimeError("the checkpoint is gone; compact or rebuild into a new root first")
+    def adopt_stored_history(self) -> None:
+        """Go on from the stored versions and their recent ids.
+
+        The first run on a rebuilt store does this by itself. Call it before resuming if a batch job
+        has added versions while the stream was stopped.
+        """
         log = self.store.history_log()
         heads = latest_versions(log).selectExpr("*", "string(amount_rub) AS amount_text")
         oldest = shifted(log.agg(F.max("processed_ts")).scalar(), -self._id_memory)
         ids = log.selectExpr(*EVENT_KEY, "processed_ts AS arrived_at")
-        entry = bundle(versions=heads, ids=ids.where(F.col("arrived_at") > oldest))
-        self._journal.write(entry, batch_id=-1)
+        entry = bundle_as(JOURNAL, versions=heads, ids=ids.where(F.col("arrived_at") > oldest))
+        # Negative numbers are free, since batches count from 0.
+        self._journal.write(entry, batch_id=-time.time_ns())
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         messages = part(batch, "messages")
@@ -143,7 +149,7 @@ class PaymentHistoryStream:
         accepted = drop_repeats(valid, part(batch, "ids"), self._id_memory)
         enriched = enrich(accepted, self._load_dimensions().narrowed_to(valid))
         versions = continue_history(part(batch, "heads"), enriched, like=valid)
-        return bundle(versions=versions, ids=accepted)
+        return bundle_as(JOURNAL, versions=versions, ids=accepted)
 
     def _publish(self, versions: DataFrame, letters: DataFrame, batch_id: int) -> None:
         changes = change_rows(versions)
@@ -161,7 +167,7 @@ class PaymentHistoryStream:
 def batch_counters(messages: DataFrame, versions: DataFrame, committed_at: datetime) -> DataFrame:
     """Count a batch's outcomes, and time each message from the log to the committed write.
 
-    The percentiles are sketched. The verdict is exact: at most 1% of messages may be over the limit.
+    The percentiles are sketched. The verdict is exact: at most 1% may be over the limit.
     """
     waited = seconds_between("appended_at", F.lit(committed_at)).alias("waited")
     outcomes = union_all([messages.select("is_valid", waited), versions.select("is_new")])

@@ -18,6 +18,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paychron.functions.times import HOUR, SECOND, shifted
 from paychron.operators.rows import union_all
@@ -71,5 +72,10 @@ def bundle(**parts: DataFrame) -> DataFrame:
     return union_all(rows.selectExpr(f"struct(*) AS {name}") for name, rows in parts.items())
 
 
+def bundle_as(schema: StructType, **parts: DataFrame) -> DataFrame:
+    """A bundle with each part cut to the columns that `schema` gives it."""
+    return bundle(**{field.name: parts[field.name].to(field.dataType) for field in schema})
+
+
 def part(bundled: DataFrame, name: str) -> DataFrame:
     return bundled.where(f"{name} IS NOT NULL").select(f"{name}.*")

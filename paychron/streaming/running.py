@@ -29,7 +29,7 @@ def start_batches(
     """Call `handle` with each micro-batch and its number.
 
     The batch is computed once, into a scratch table. That commits the state exactly once, and
-    brings the batch back into the ordinary session, since a stream's own has adaptive execution off.
+    brings the batch back into the ordinary session: a stream's own has adaptive execution off.
     """
     spark = stream.sparkSession
 

@@ -1,13 +1,14 @@
 """Builders of small inputs, and comparisons. All payments, parties and merchants are made up."""
 
 import json
-from collections import Counter
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from paychron import schemas
@@ -145,16 +146,18 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Equal columns and equal rows in any order; doubles are compared to ten digits."""
+    """Equal columns and equal rows in any order. Doubles may differ by the order of summation."""
 
-    def comparable(value):
-        if isinstance(value, float):
-            return float(f"{value:.10g}")
-        return tuple(sorted(value)) if isinstance(value, list) else value
+    def in_order(table):
+        def comparable(value):
+            return sorted(value) if isinstance(value, list) else value
 
-    def counted(table):
-        return Counter(zip(*(map(comparable, column.to_pylist()) for column in table.columns)))
+        rows = zip(*(map(comparable, column.to_pylist()) for column in table.columns))
+        return sorted(rows, key=lambda row: str([v for v in row if not isinstance(v, float)]))
+
+    def tolerant(value):
+        return pytest.approx(value, rel=1e-10) if isinstance(value, float) else value
 
     assert actual.column_names == expected.column_names
-    got, wanted = counted(actual), counted(expected)
-    assert (list(got - wanted)[:3], list(wanted - got)[:3]) == ([], [])
+    for got, wanted in zip_longest(in_order(actual), in_order(expected), fillvalue=()):
+        assert got == tuple(map(tolerant, wanted))

@@ -24,7 +24,7 @@ def test_a_day_in_the_life_of_a_store(spark, tmp_path, command):
     now = f"--now {at(60):%FT%T}"
 
     for line in [
-        "stream --source {tmp}/log --start earliest --every 0 --until-caught-up",
+        "stream --source {tmp}/log --start earliest --every 0 --catch-up",
         "resubmit --new-currency BYN --target {tmp}/uncured",
         "merge-events --source {tmp}/more",
     ]:

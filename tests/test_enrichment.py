@@ -61,8 +61,9 @@ def test_the_quote_in_force_is_found_across_short_and_long_gaps(spark):
     ]
 
     def in_force(row):
-        own = [(q["valid_from"], q["rate_to_rub"]) for q in quotes if q["currency"] == row["currency"]]
-        return max((q for q in own if q[0] <= row["arrived_at"]), default=(None, None))
+        own = [q for q in quotes if q["currency"] == row["currency"]]
+        known = [q for q in own if q["valid_from"] <= row["arrived_at"]]
+        return max(((q["valid_from"], q["rate_to_rub"]) for q in known), default=(None, None))
 
     rates = dimensions(spark, quotes).rates
     quoted = attach_quote_as_of(events(spark, rows), rates, F.col("arrived_at"))

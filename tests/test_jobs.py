@@ -1,7 +1,6 @@
 """The batch jobs that write. Broken payloads and damaged letters are made up for the tests."""
 
 import base64
-import json
 from decimal import Decimal
 
 import duckdb

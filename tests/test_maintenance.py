@@ -33,17 +33,19 @@ def test_rows_expire_at_the_start_of_the_day_on_which_their_term_ends():
 
 def test_retention_rewrites_only_the_month_of_the_cutoff(spark, tmp_path):
     cutoff = maintenance.history_cutoff(NOW)
-    rows = happened_at(spark, [months_before(NOW, 40), cutoff - MICROSECOND, cutoff, NOW])
+    rows = happened_at(spark, [months_before(NOW, 40), cutoff - MICROSECOND, cutoff, NOW, None])
+    rows = rows.withColumn("event_ts", F.expr("coalesce(event_ts, timestamp_seconds(1e12))"))
     copy = maintenance.MonthlyCopy("history", rows, F.col("event_ts"), VERSION_KEY, str(tmp_path))
 
     def files():
-        return {path.parent.name[-7:]: path.name for path in Path(copy.path).glob("*/*.parquet")}
+        paths = Path(copy.path).glob("*/*.parquet")
+        return {path.parent.name.removeprefix("data_month="): path.name for path in paths}
 
     before = files()
     copy.expire_before(cutoff)
     after = files()
-    assert tuples(copy.read(), "event_ts") == [(cutoff,), (NOW,)]
-    assert set(after) == {"2023-03", "2026-03"}
+    assert tuples(copy.read(), "version") == [(2,), (3,), (4,)]
+    assert set(after) == {"2023-03", "2026-03", "+33658-09"}
     assert after["2026-03"] == before["2026-03"]
     copy.expire_before(cutoff)
     assert files() == after

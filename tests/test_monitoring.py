@@ -89,7 +89,8 @@ def test_a_snapshot_ignores_series_that_stopped_reporting(spark):
         *lag_samples({699: 5}),
     ]
     columns = ["report_at", "latency_p50_s", "reject_pct", "insert_errors", "max_lag"]
-    assert tuples(series.snapshot(samples(spark, rows)), *columns) == [(at(1000), 15, None, 0, None)]
+    report = series.snapshot(samples(spark, rows))
+    assert tuples(report, *columns) == [(at(1000), 15, None, 0, None)]
 
 
 def test_a_ramp_is_judged_by_lag_and_other_runs_by_latency(spark):

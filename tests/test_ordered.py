@@ -88,4 +88,5 @@ def test_quantiles_are_exact(spark, either_path):
         assert count == size
         assert median == (group[(size - 1) // 2] + group[size // 2]) / 2
         assert nearest == group[-(-99 * size // 100) - 1]
-        assert interpolated == pytest.approx((group[below] * (100 - share) + group[above] * share) / 100)
+        weighted = group[below] * (100 - share) + group[above] * share
+        assert interpolated == pytest.approx(weighted / 100)

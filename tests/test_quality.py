@@ -66,7 +66,11 @@ def test_every_check_runs_and_counts_its_own_fault(spark, tmp_path):
         (quality.interval_gaps, ["payment_id", "gap_ms"], [("overlap", -0.5)]),
         (quality.several_open_versions, ["payment_id", "highest_open"], [("never closed", 2)]),
         (quality.misplaced_versions, ["payment_id", "max_setback_s"], [("never closed", 50.0)]),
-        (quality.bad_amounts, ["payment_id", "check_code"], [("zero", "DQ-024"), ("zero", "DQ-026")]),
+        (
+            quality.bad_amounts,
+            ["payment_id", "check_code"],
+            [("zero", "DQ-024"), ("zero", "DQ-026")],
+        ),
         (quality.unknown_statuses, ["status_normalized", "row_count"], [("pending", 1)]),
     ],
 )

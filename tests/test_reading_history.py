@@ -112,8 +112,8 @@ def test_a_missing_version_breaks_transitions_but_not_the_audit_trail(spark):
         version(5, 20, status_normalized="FAILED", merchant_id="", amount_rub=None),
     ]
     log = history(spark, rows)
-    moves = tuples(reports.status_transitions(log), "to_status", "backward", "mean_seconds", "share")
-    assert moves == [("FAILED", 1, None, 1.0)]
+    measures = ["to_status", "backward", "mean_seconds", "share"]
+    assert tuples(reports.status_transitions(log), *measures) == [("FAILED", 1, None, 1.0)]
     assert tuples(audit.audit_trail(log), "version", "trail_no") == [(1, 1), (2, 2), (5, 3)]
     columns = ["version", "field_name", "previous_version", "old_value", "new_value"]
     assert tuples(audit.field_changes(log), *columns) == [

@@ -1,4 +1,3 @@
-from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -162,7 +161,8 @@ def test_the_latest_position_is_fixed_by_the_first_run(spark, tmp_path):
 def test_totals_follow_each_payment_from_status_to_status(spark, tmp_path):
     def opened(seconds, payment, number, status, amount):
         key = {"payment_id": payment, "source_system": "ACQUIRING", "version": number}
-        return key | {"status_normalized": status, "amount_rub": amount, "published_at": at(seconds)}
+        content = {"status_normalized": status, "amount_rub": amount}
+        return key | content | {"published_at": at(seconds)}
 
     feed = [
         opened(0, "a", 1, "PENDING", "10"),

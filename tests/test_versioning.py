@@ -4,7 +4,13 @@ import pytest
 
 from paychron.operators.dedupe import ID_MEMORY, judge_repeats
 from paychron.operators.resolving import resolve_history
-from paychron.operators.versioning import build_history, change_rows, classify, extend_log
+from paychron.operators.versioning import (
+    build_history,
+    change_rows,
+    classify,
+    continue_history,
+    heads_of,
+)
 from paychron.schemas import EVENT_ORDER, HISTORY, VERSION_KEY
 from tests import model
 from tests.model import versions_in
@@ -35,8 +41,8 @@ def test_lifecycles(spark):
 
 
 def test_an_overtaken_event_runs_backwards_only_in_arrival_order(spark):
-    sent = [("B", 3), ("A", 0), ("C", 300)]
-    rows = enriched(spark, [event(s, 400 + no, when, status=s) for no, (s, when) in enumerate(sent)])
+    happened = {"B": 3, "A": 0, "C": 300}
+    rows = enriched(spark, [event(name, 400, when, status=name) for name, when in happened.items()])
     columns = ["version", "event_id", "effective_from", "effective_to"]
     assert tuples(build_history(rows), *columns) == [
         (1, "B", at(3), at(0)),
@@ -79,7 +85,8 @@ def test_change_rows_resolve_back_to_the_history(spark):
 
 def test_a_stored_head_is_closed_even_if_it_is_closed_or_stamped_in_the_future(spark):
     log = history(spark, [version(1, 0), version(7, 50, end=60, written=9999)])
-    changes = change_rows(extend_log(log, enriched(spark, [event(arrived=100, happened=40)])))
+    arriving = enriched(spark, [event(arrived=100, happened=40)])
+    changes = change_rows(continue_history(heads_of(log, arriving), arriving))
     merged = resolve_history(log.union(changes.select(*HISTORY.names)))
     assert tuples(merged, "version", "effective_to") == [(1, None), (7, at(40)), (8, None)]
 
