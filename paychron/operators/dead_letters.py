@@ -64,6 +64,7 @@ def count_by_code(letters: DataFrame) -> DataFrame:
     codes = letters.groupBy("error_code").agg(
         F.count("*").alias("letters"), F.count_distinct(*message).alias("messages")
     )
+    # One row per code is left, so the ranking needs no partitions.
     place = F.row_number().over(Window.orderBy(F.desc("letters"), "error_code"))
     return codes.withColumn("rank_no", place.cast("bigint"))
 

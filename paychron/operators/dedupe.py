@@ -14,8 +14,10 @@ from paychron.sources.workspace import materialize
 
 ID_MEMORY = timedelta(hours=24)
 
-# The most copies of one id that are ever gathered into a list.
-MAX_LISTED_COPIES = 100_000
+# About the most copies of one id that are gathered into a list.
+MAX_LISTED_COPIES = 20_000
+# How many of that many copies a sample is meant to hold, enough never to overlook a crowded id.
+SAMPLED_COPIES = 50
 
 
 def first_arrivals(events: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
@@ -55,14 +57,15 @@ def judge_repeats(
     chain of accepted copies is worked out per id and joined back. It is short whatever the number
     of copies: one link per `memory` of log.
 
-    When `events` is costly, pass as `like` the table it is filtered from, to count copies in.
+    When `events` is costly, pass as `like` the table it is filtered from, to be sampled instead.
     """
     if memory <= timedelta(0):
         raise ValueError("the id memory must be positive")
     arrival = F.struct(F.unix_micros("arrived_at").alias("at"), *LOG_POSITION)
     copies = events.select(*EVENT_KEY, arrival.alias("arrival"))
-    counts = (events if like is None else like).groupBy(*EVENT_KEY).count()
-    crowded = counts.where(F.col("count") > max_listed)
+    share = min(1.0, SAMPLED_COPIES / max_listed)
+    sampled = (events if like is None else like).sample(share, seed=1)
+    crowded = sampled.groupBy(*EVENT_KEY).count().where(F.col("count") > share * max_listed)
     if crowded.isEmpty():
         chains = _chains_by_fold(copies, memory)
     else:

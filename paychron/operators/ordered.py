@@ -148,6 +148,15 @@ class KeyedOrder:
             lambda rows: self._scan_slices(rows, steps),
         )
 
+    def scan_by(self, finer_keys: Sequence[str], **steps: Step) -> KeyedOrder:
+        """`scan` within groups that subdivide the keys. Ordinary keys need no further shuffle."""
+
+        def scan_heavy(rows: DataFrame) -> DataFrame:
+            return KeyedOrder.of(rows.drop("_slice"), finer_keys, self.order).scan(**steps).rows()
+
+        within = self._within(steps, finer_keys)
+        return self._apply(lambda rows: rows.withColumns(within), scan_heavy)
+
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> KeyedOrder:
         """Apply a change that keeps the key and order columns and never mixes keys.
 

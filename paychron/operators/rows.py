@@ -40,12 +40,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Spark broadcasts the table if it measures small enough. Otherwise adaptive execution splits the
     partitions of hot keys, but only if both sides come straight from a shuffle and nothing after
-    the join relies on its partitioning. Joining on the keys packed into one value ensures both.
-    Null keys equal each other.
+    the join relies on its partitioning. A null-safe join ensures both, because Spark partitions it
+    by expressions that no aggregate or window shares. So null keys equal each other here.
     """
-    key = F.struct(*keys)
-    packed = table.withColumn("_lookup_key", key).drop(*keys)
-    return rows.join(packed, key == F.col("_lookup_key"), how).drop("_lookup_key")
+    theirs = {key: f"_lookup_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} <=> {theirs[key]}" for key in keys))
+    return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
 def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

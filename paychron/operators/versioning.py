@@ -99,7 +99,6 @@ def change_rows(versions: DataFrame) -> DataFrame:
 
 def classify(events: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Label every event with its `outcome`, and with the payment's `version` after it."""
-    copies = KeyedOrder.of(events, EVENT_KEY, ARRIVAL_ORDER, like).scan(_copy_no=position()).rows()
     is_first, is_duplicate = F.col("_copy_no") == 1, F.col("outcome") != "new_version"
     outcome = (
         F.when(~is_first, "id_duplicate")
@@ -107,7 +106,8 @@ def classify(events: DataFrame, like: DataFrame | None = None) -> DataFrame:
         .otherwise("new_version")
     )
     return (
-        KeyedOrder.of(copies, PAYMENT_KEY, ARRIVAL_ORDER, events if like is None else like)
+        KeyedOrder.of(events, PAYMENT_KEY, ARRIVAL_ORDER, like)
+        .scan_by(EVENT_KEY, _copy_no=position())
         .scan(_last_hash=previous(F.when(is_first, F.col("field_hash"))))
         .transform(lambda rows: rows.withColumn("outcome", outcome))
         .scan(version=running_sum((~is_duplicate).cast("int")))

@@ -47,6 +47,7 @@ from paychron.schemas import (
 from paychron.sources.batch_table import BatchTable, Journal
 from paychron.sources.files import Files
 from paychron.sources.store import PaymentStore
+from paychron.sources.workspace import materialize
 from paychron.sources.writing import Retry, run_together
 from paychron.streaming.dedupe import drop_repeats
 from paychron.streaming.recall import bundle, bundle_as, part, recall, recall_arrivals
@@ -147,9 +148,9 @@ class PaymentHistoryStream:
     def _outcome(self, batch: DataFrame) -> DataFrame:
         valid = part(batch, "messages").where("is_valid")
         accepted = drop_repeats(valid, part(batch, "ids"), self._id_memory)
-        enriched = enrich(accepted, self._load_dimensions().narrowed_to(valid))
-        versions = continue_history(part(batch, "heads"), enriched, like=valid)
-        return bundle_as(JOURNAL, versions=versions, ids=accepted)
+        enriched = materialize(enrich(accepted, self._load_dimensions().narrowed_to(valid)))
+        versions = continue_history(part(batch, "heads"), enriched)
+        return bundle_as(JOURNAL, versions=versions, ids=enriched)
 
     def _publish(self, versions: DataFrame, letters: DataFrame, batch_id: int) -> None:
         changes = change_rows(versions)

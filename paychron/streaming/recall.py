@@ -16,7 +16,7 @@ batch follows the size of the batch and not of the history.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,13 +32,8 @@ def recall(
 ) -> DataFrame:
     """For each key asked about, its greatest entry ever by the `ranking` columns."""
     remembered = entries.select(*keys, F.struct(*ranking).alias("entry"))
-    return (
-        union_all([questions.select(*keys), remembered])
-        .groupBy(*keys)
-        .agg(F.max("entry").alias("entry"))
-        .where("entry IS NOT NULL")
-        .select(*keys, "entry.*")
-    )
+    both = union_all([_stamped(questions.select(*keys)), remembered])
+    return _answers(both.groupBy(*keys)).select(*keys, "entry.*")
 
 
 def recall_arrivals(
@@ -55,16 +50,14 @@ def recall_arrivals(
     this lookup alone, so it never drops a record.
     """
     both_periods = F.explode(F.array("arrived_at", shifted("arrived_at", -memory)))
-    asked = questions.select(*keys, both_periods.alias("clock"))
-    remembered = entries.selectExpr(*keys, "arrived_at AS clock", "arrived_at AS remembered_at")
-    return (
+    asked = _stamped(questions.select(*keys, both_periods.alias("clock")))
+    remembered = entries.selectExpr(*keys, "arrived_at AS clock", "arrived_at AS entry")
+    periods = (
         union_all([asked, remembered])
         .withWatermark("clock", f"{(memory + partition_lag) // SECOND} seconds")
         .groupBy(*keys, F.window("clock", f"{memory // SECOND} seconds"))
-        .agg(F.max("remembered_at").alias("remembered_at"))
-        .where("remembered_at IS NOT NULL")
-        .drop("window")
     )
+    return _answers(periods).selectExpr(*keys, "entry AS remembered_at")
 
 
 def bundle(**parts: DataFrame) -> DataFrame:
@@ -79,3 +72,14 @@ def bundle_as(schema: StructType, **parts: DataFrame) -> DataFrame:
 
 def part(bundled: DataFrame, name: str) -> DataFrame:
     return bundled.where(f"{name} IS NOT NULL").select(f"{name}.*")
+
+
+def _stamped(questions: DataFrame) -> DataFrame:
+    """In a stream the current time is that of the batch, and a replayed batch gets it again."""
+    return questions.withColumn("asked_at", F.current_timestamp())
+
+
+def _answers(keys: GroupedData) -> DataFrame:
+    """The state of the keys that this batch asks about, and not of those it merely updates."""
+    state = keys.agg(F.max("entry").alias("entry"), F.max("asked_at").alias("asked_at"))
+    return state.where("entry IS NOT NULL AND asked_at >= current_timestamp()")
