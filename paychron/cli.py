@@ -15,7 +15,7 @@ from paychron.jobs import load, maintenance, merge, quality, repair
 from paychron.operators.enrichment import Dimensions
 from paychron.plans.catalog import all_plans
 from paychron.session import build_session
-from paychron.sources.logs import START_POSITIONS, FileLog, KafkaLog
+from paychron.sources.logs import START_POSITIONS, FileLog, KafkaLog, note_as_read
 from paychron.sources.store import PaymentStore
 from paychron.streaming.payment_history import PaymentHistoryStream
 from paychron.streaming.running import running
@@ -33,7 +33,7 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job = PaymentHistoryStream(spark, options.store, partial(_dimensions, spark, options), **sinks)
     if options.adopt:
         job.adopt_stored_history()
-    messages = log.read(spark, options.start, options.store)
+    messages = log.read(spark, options.store, options.start)
     with running(job.start(messages, f"{options.every} seconds")) as query:
         if not options.catch_up:
             query.awaitTermination()
@@ -42,7 +42,9 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build a new store from the whole message log, from its earliest position, and check it."""
     log = KafkaLog(options.source) if options.kafka else FileLog(options.source)
-    load.rebuild(log.read_all(spark), _dimensions(spark, options), options.target).show()
+    messages = log.read_all(spark)
+    load.rebuild(messages, _dimensions(spark, options), options.target).show()
+    note_as_read(messages, options.target)
 
 
 def ingest_cdc(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -52,14 +54,14 @@ def ingest_cdc(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def merge_events(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge a batch of typed events into a store."""
+    """Merge a batch of typed events into a store, which may be new."""
     events = spark.read.schema(schemas.EVENTS).parquet(options.source)
     merge.merge_events(PaymentStore(spark, options.store), events, _dimensions(spark, options))
 
 
 def resubmit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the dead letters that new sources or currencies cure; the others go to the target."""
-    store, rest = PaymentStore(spark, options.store), PaymentStore.create(spark, options.target)
+    store, rest = _store(spark, options), PaymentStore.create(spark, options.target)
     vocabulary = REGISTERED.extended(options.new_source, options.new_currency)
     merge.resubmit(store, store.dead_letters(), _dimensions(spark, options), vocabulary, rest)
 
@@ -67,12 +69,12 @@ def resubmit(spark: SparkSession, options: argparse.Namespace) -> None:
 def restore(spark: SparkSession, options: argparse.Namespace) -> None:
     """Put published versions and closings that a store lacks back into it."""
     published = spark.read.schema(schemas.PUBLISHED_CHANGES).parquet(options.source)
-    merge.restore(PaymentStore(spark, options.store), published)
+    merge.restore(_store(spark, options), published)
 
 
 def repair_late(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a new store with the events from before the watermark in their places."""
-    store, dimensions = PaymentStore(spark, options.store), _dimensions(spark, options)
+    store, dimensions = _store(spark, options), _dimensions(spark, options)
     events = spark.read.schema(schemas.EVENTS).parquet(options.source)
     repair.repair(store.history_log(), events, dimensions, options.watermark, options.target)
     PaymentStore(spark, options.target).take_side_tables(store)
@@ -80,7 +82,7 @@ def repair_late(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the quality checks and save the report. Exits with 1 if any check fails."""
-    store = PaymentStore(spark, options.store)
+    store = _store(spark, options)
     tables = store.history_log(), store.current_log(), store.dead_letters()
     verdicts = quality.check_tables(*tables, options.now - options.look_back, options.target)
     verdicts.show()
@@ -89,14 +91,14 @@ def check(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a new store with only the winning history and current rows."""
-    store = PaymentStore(spark, options.store)
+    store = _store(spark, options)
     compacted = maintenance.compact(store.history_log(), store.current_log(), options.target)
     compacted.take_side_tables(store)
 
 
 def retain(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write copies of the history and dead letters without expired rows, and print their paths."""
-    store = PaymentStore(spark, options.store)
+    store = _store(spark, options)
     tables = store.history_log(), store.dead_letters()
     for copy in maintenance.retain(*tables, options.now, options.target):
         print(copy.path)
@@ -104,12 +106,12 @@ def retain(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def tier(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the history split into hot, warm, cold and archive storage."""
-    maintenance.tier(PaymentStore(spark, options.store).history_log(), options.now, options.target)
+    maintenance.tier(_store(spark, options).history_log(), options.now, options.target)
 
 
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the history as the JSON lines that an analytical database loads."""
-    maintenance.export(PaymentStore(spark, options.store).history_log(), options.target)
+    maintenance.export(_store(spark, options).history_log(), options.target)
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -184,6 +186,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def _store(spark: SparkSession, options: argparse.Namespace) -> PaymentStore:
+    return PaymentStore.open(spark, options.store)
+
+
 def _dimensions(spark: SparkSession, options: argparse.Namespace) -> Dimensions:
     return Dimensions(
         spark.read.schema(schemas.EXCHANGE_RATES).parquet(options.rates),

@@ -19,7 +19,7 @@ def token(name: str, salt: str = "") -> Column:
     """A stable stand-in for an identifier. Null and empty text stay as they are."""
     value = F.col(name)
     digest = F.substring(F.sha2(F.concat(F.lit(salt), value), 256), 1, TOKEN_DIGITS)
-    masked = F.concat(F.lit(TOKEN_PREFIX), F.hex(F.unhex(digest)))
+    masked = F.concat(F.lit(TOKEN_PREFIX), F.upper(digest))
     return F.when(value != "", masked).otherwise(value)
 
 

@@ -17,7 +17,7 @@ from paychron.operators.resolving import current_state, resolve_history
 from paychron.schemas import HISTORY, INSTANT, TEXT, VERSION_KEY, record
 from paychron.sources.files import Files, write_once
 from paychron.sources.store import LETTER_KEY, PaymentStore
-from paychron.sources.tables import file_sizes
+from paychron.sources.tables import file_listing
 from paychron.sources.workspace import new_folder
 from paychron.sources.writing import by_month, partitioned, run_together, saved_as_json
 
@@ -145,11 +145,11 @@ def export(log: DataFrame, target: str) -> DataFrame:
 def profile(name: str, rows: DataFrame, instant: Column, path: str) -> DataFrame:
     """One row with the table's row count, time range and size on disk."""
     facts = rows.select(F.lit(1).alias("row"), instant.alias("at"))
-    both = facts.unionByName(file_sizes(rows.sparkSession, path), allowMissingColumns=True)
+    both = facts.unionByName(file_listing(rows.sparkSession, path), allowMissingColumns=True)
     return both.select(
         F.lit(name).alias("table_name"),
         F.count("row").alias("row_count"),
         F.min("at").alias("oldest_at"),
         F.max("at").alias("newest_at"),
-        F.coalesce(F.sum("file_bytes"), F.lit(0)).alias("bytes_on_disk"),
+        F.coalesce(F.sum("length"), F.lit(0)).alias("bytes_on_disk"),
     )

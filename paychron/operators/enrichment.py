@@ -1,6 +1,6 @@
 """Bring valid events into the common form: status, rouble amount, merchant and content hash."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -57,13 +57,15 @@ class Dimensions(NamedTuple):
         return self._replace(merchants=with_key_in(self.merchants, wanted, ["merchant_id"]))
 
 
-def normalize_status(events: DataFrame) -> DataFrame:
+def normalize_status(
+    events: DataFrame, spellings: Mapping[str, Sequence[str | None]] = STATUS_SPELLINGS
+) -> DataFrame:
     """Add `status_normalized` and `is_mapped`. An unknown spelling passes in upper case."""
-    spellings = {
+    by_source = {
         source: literal_map({word: status for word, status in zip(words, STATUSES) if word})
-        for source, words in STATUS_SPELLINGS.items()
+        for source, words in spellings.items()
     }
-    mapped = literal_map(spellings)[F.col("source_system")][F.col("status")]
+    mapped = literal_map(by_source)[F.col("source_system")][F.col("status")]
     return events.withColumns(
         {
             "status_normalized": F.coalesce(mapped, F.upper("status")),
@@ -72,7 +74,12 @@ def normalize_status(events: DataFrame) -> DataFrame:
     )
 
 
-def convert_amounts(events: DataFrame, rates: DataFrame, as_of: Column | None = None) -> DataFrame:
+def convert_amounts(
+    events: DataFrame,
+    rates: DataFrame,
+    as_of: Column | None = None,
+    fallbacks: Mapping[str, str] = FALLBACK_RATES,
+) -> DataFrame:
     """Add `amount_original`, `exchange_rate`, `rate_source`, `rate_valid_from` and `amount_rub`.
 
     The rate is the newest quote, or the one in force at `as_of`. Without a quote it is the fallback
@@ -84,7 +91,7 @@ def convert_amounts(events: DataFrame, rates: DataFrame, as_of: Column | None =
         quoted = attach_quote_as_of(events, rates, as_of)
     currency, quote = F.col("currency"), F.col("quote")
     is_base, one = currency == BASE_CURRENCY, F.lit(1).cast(RATE)
-    fallback = literal_map(FALLBACK_RATES)[currency].cast(RATE)
+    fallback = literal_map(fallbacks)[currency].cast(RATE)
     rated = quoted.withColumns(
         {
             "amount_original": money.parse_amount("amount"),

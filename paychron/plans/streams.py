@@ -67,7 +67,7 @@ def live_latency_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job, and read each batch's throughput and its latency from log to commit."""
     root, replay = _replay(spark, data_dir, "payment_messages")
     job = PaymentHistoryStream(spark, root, partial(read_dimensions, spark, data_dir))
-    with running(job.start(replay.stream())) as query:
+    with running(replay.start(job.start)) as query:
         # One batch at a time, so that the job is timed and not a backlog made by the replay.
         while replay.append_files(replay.log.files_per_batch):
             query.processAllAvailable()
@@ -83,7 +83,7 @@ def resume_payment_stream(
     def run_next_portion() -> PaymentHistoryStream:
         job = PaymentHistoryStream(spark, root, partial(read_dimensions, spark, data_dir))
         replay.append_portion()
-        with running(job.start(replay.stream())):
+        with running(replay.start(job.start)):
             return job
 
     stored = run_next_portion().store.history_log().groupBy(*PAYMENT_KEY)
@@ -113,7 +113,7 @@ def stream_start_position(
     root, replay = _replay(spark, data_dir, "payment_messages", [started_at])
 
     def start_reader(start: str):
-        messages = replay.log.read(spark, start, f"{root}/{start}")
+        messages = replay.log.read(spark, f"{root}/{start}", start)
         return running(start_appending(messages, f"{root}/{start}/messages", f"{root}/{start}"))
 
     def consumed_from(start: str) -> DataFrame:
@@ -182,7 +182,7 @@ def stream_rate_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     root, replay = _replay(spark, data_dir, "payment_events", DAILY)
     rates, known = read_table(spark, data_dir, "exchange_rates"), f"{root}/rates"
     job = ConversionStream(spark, root, partial(read_folder, spark, known, EXCHANGE_RATES))
-    with running(job.start(replay.stream())) as query:
+    with running(replay.start(job.start)) as query:
         for portion in range(len(DAILY) + 1):
             published = rates.where(portion_no("valid_from", DAILY) == portion)
             published.write.parquet(known, mode="append")

@@ -1,57 +1,79 @@
-"""Message logs as streams: a Kafka topic, or a folder to which Parquet files are added.
+"""Message logs: a Kafka topic, or a folder to which Parquet files are added.
 
 Both give each record's position and arrival time, and `appended_at`, the wall-clock time at which
-it could first be read. The start position counts only for a job's first run; after that the job
-continues from its checkpoint.
+it could first be read.
+
+A job reads on from its checkpoint if it has one, and otherwise from the end of what is noted as
+read in its root. Only if there is neither does the start position count.
 """
 
+import json
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paychron.schemas import MESSAGES
-from paychron.sources.files import Files
+from paychron.schemas import INSTANT, LONG, MESSAGES, record
+from paychron.sources.files import Files, write_once
+from paychron.sources.tables import file_listing, read_folder
 from paychron.vocabulary import RAW_TOPIC
 
 START_POSITIONS = ("latest", "earliest")
 
+_POSITIONS = record(log_partition=LONG, log_offset=LONG, appended_at=INSTANT)
+
+
+def checkpoint_of(job_root: str) -> str:
+    return f"{job_root}/checkpoint"
+
+
+def has_run(spark: SparkSession, job_root: str) -> bool:
+    return Files(spark, job_root).exists(checkpoint_of(job_root))
+
+
+def note_as_read(records: DataFrame, job_root: str) -> None:
+    """Have the job's first run begin right after `records`, as it must after a rebuild."""
+    ends = records.groupBy("log_partition").agg(
+        F.max("log_offset").alias("log_offset"), F.max("appended_at").alias("appended_at")
+    )
+    write_once(records.sparkSession, ends.write.format("parquet"), f"{job_root}/already_read")
+
 
 @dataclass(frozen=True)
 class FileLog:
-    """Files are read in the order of their modification times."""
+    """Files are read in the order of their modification times, which must rise as they appear."""
 
     folder: str
     schema: StructType = field(default_factory=lambda: MESSAGES)
     files_per_batch: int | None = 1000
 
-    def read(self, spark: SparkSession, start: str = "latest", job_root: str = "") -> DataFrame:
+    def read(self, spark: SparkSession, job_root: str, start: str = "latest") -> DataFrame:
+        """What the job at `job_root` has yet to read, as a stream."""
         _check_start(start)
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        if start == "latest" and not has_run(spark, job_root):
+            present = file_listing(spark, self.folder).selectExpr("modificationTime AS appended_at")
+            note_as_read(present.to(_POSITIONS), job_root)
+        (end,) = _already_read(spark, job_root).agg(F.max(F.unix_micros("appended_at"))).first()
+        records = self.read_from_start(spark)
+        if end is None:
+            return records
+        return records.where(F.col("appended_at") > F.timestamp_micros(F.lit(end)))
+
+    def read_from_start(self, spark: SparkSession) -> DataFrame:
+        reader = spark.readStream.schema(self.schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        appended_at = F.col("_metadata.file_modification_time")
-        records = reader.parquet(self.folder)
-        if start == "latest":
-            end_of_log = F.timestamp_millis(F.lit(self._first_start(spark, job_root)))
-            records = records.where(appended_at > end_of_log)
-        return records.withColumn("appended_at", appended_at)
+        return self._load(reader)
 
     def read_all(self, spark: SparkSession) -> DataFrame:
         """The whole log as one batch."""
-        return spark.read.schema(self.schema).parquet(self.folder, recursiveFileLookup=True)
+        return self._load(spark.read.schema(self.schema))
 
-    def _first_start(self, spark: SparkSession, job_root: str) -> int:
-        """The time of the log's newest file when the job first ran, which is noted for restarts."""
-        if not job_root:
-            raise ValueError("starting from the latest position needs the job's root folder")
-        notes, folder = Files(spark, job_root), f"{job_root}/started_after"
-        if not notes.children(folder):
-            listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            newest = listing.load(self.folder).agg(F.max(F.unix_millis("modificationTime")))
-            notes.make_folder(f"{folder}/{newest.first()[0] or 0}")
-        return int(notes.children(folder)[0].name)
+    def _load(self, reader) -> DataFrame:
+        records = reader.parquet(self.folder, recursiveFileLookup=True)
+        return records.withColumn("appended_at", F.col("_metadata.file_modification_time"))
 
 
 @dataclass(frozen=True)
@@ -62,27 +84,32 @@ class KafkaLog:
     topic: str = RAW_TOPIC
     records_per_batch: int = 10_000_000
 
-    def read(self, spark: SparkSession, start: str = "latest", job_root: str = "") -> DataFrame:
-        return from_kafka(spark.readStream.format("kafka").options(**self.options(start)).load())
+    def read(self, spark: SparkSession, job_root: str, start: str = "latest") -> DataFrame:
+        """What the job at `job_root` has yet to read, as a stream."""
+        reader = spark.readStream.option("maxOffsetsPerTrigger", self.records_per_batch)
+        return self._load(reader, starting_offsets(spark, job_root, self.topic, start))
 
     def read_all(self, spark: SparkSession) -> DataFrame:
-        """All that the topic retains, as one batch."""
-        return from_kafka(spark.read.format("kafka").options(**self.options("earliest")).load())
-
-    def options(self, start: str) -> dict[str, str]:
-        _check_start(start)
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.topic,
-            "startingOffsets": start,
-            "maxOffsetsPerTrigger": str(self.records_per_batch),
-        }
+        """All that the topic holds now, as one batch that is the same however often it is read."""
+        return self._load(spark.read.option("endingTimestamp", time.time_ns() // 10**6), "earliest")
 
     def publish(self, rows: DataFrame, key: str) -> None:
         """Send each row as one JSON record, at least once."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
         to_kafka(rows, key).write.format("kafka").options(**options).save()
 
+    def _load(self, reader, offsets: str) -> DataFrame:
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic}
+        return from_kafka(reader.format("kafka").load(startingOffsets=offsets, **options))
+
+
+def starting_offsets(spark: SparkSession, job_root: str, topic: str, start: str) -> str:
+    """The Kafka source's option of that name. The noted ends are one row per partition."""
+    _check_start(start)
+    ends = _already_read(spark, job_root).collect()
+    offsets = {end.log_partition: end.log_offset + 1 for end in ends}
+    return json.dumps({topic: offsets}) if offsets else start
+
 
 def from_kafka(records: DataFrame) -> DataFrame:
     return records.selectExpr(
@@ -100,6 +127,10 @@ def to_kafka(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(F.col(key).cast("string").alias("key"), value.alias("value"))
 
 
+def _already_read(spark: SparkSession, job_root: str) -> DataFrame:
+    return read_folder(spark, f"{job_root}/already_read", _POSITIONS)
+
+
 def _check_start(start: str) -> None:
     if start not in START_POSITIONS:
         raise ValueError(f"start must be one of {START_POSITIONS}, not {start!r}")

@@ -1,14 +1,15 @@
-"""Feeding an archived table to a streaming job in its original order, for backfills and drills."""
+"""Feeding an archived table to a streaming job in its original order, for trials and drills."""
 
 import math
 import time
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from paychron.schemas import ARRIVAL_ORDER
 from paychron.sources.files import Entry, Files
@@ -46,17 +47,28 @@ class Replay:
 
         cores = self._spark.sparkContext.defaultParallelism
         self.log = FileLog(f"{folder}/log", rows.schema, None if whole_portions else cores)
+        full_files = math.ceil(rows.count() / ROWS_PER_FILE)
+        self._useful_partitions = max(cores, full_files)
         if not whole_portions:
-            file_count = max(2 * cores, math.ceil(rows.count() / ROWS_PER_FILE))
-            rows = rows.repartitionByRange(file_count, *order)
+            rows = rows.repartitionByRange(max(2 * cores, full_files), *order)
         portions = rows.withColumn("portion", portion_no(order[0], splits))
-        portions.write.partitionBy("portion").parquet(self._waiting)
+        portions.write.option("maxRecordsPerFile", 0).partitionBy("portion").parquet(self._waiting)
         self._portions = deque(self._files_of(portion) for portion in range(len(splits) + 1))
         self._files.make_folder(self.log.folder)
 
-    def stream(self) -> DataFrame:
-        """The log from its start."""
-        return self.log.read(self._spark, start="earliest")
+    def start(self, job: Callable[[DataFrame], StreamingQuery]) -> StreamingQuery:
+        """Start `job` on the log, with no more state partitions than the replay can keep busy.
+
+        A stream commits every partition in every batch and never merges them. It takes their number
+        from the session as it starts, so the setting is lowered for just that moment.
+        """
+        conf, setting = self._spark.conf, "spark.sql.shuffle.partitions"
+        configured = conf.get(setting)
+        conf.set(setting, min(int(configured), self._useful_partitions))
+        try:
+            return job(self.log.read_from_start(self._spark))
+        finally:
+            conf.set(setting, configured)
 
     def append_portion(self) -> bool:
         """Append the rest of the next portion. False if none was left."""

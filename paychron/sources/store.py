@@ -40,9 +40,20 @@ class PaymentStore:
             raise FileExistsError(f"{root} is not empty")
         return cls(spark, root)
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "PaymentStore":
+        """An existing store. A mistyped root must not pass for an empty, faultless history."""
+        store = cls(spark, root)
+        if not store.has("history"):
+            raise FileNotFoundError(f"{root} holds no history")
+        return store
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def has(self, name: str) -> bool:
+        return Files(self.spark, self.root).exists(self.path(name))
+
     def history_log(self) -> DataFrame:
         """The unresolved rows. A filter on `event_month` prunes whole folders."""
         return read_folder(self.spark, self.path("history"), record(HISTORY, event_month=TEXT))

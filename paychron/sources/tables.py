@@ -44,7 +44,7 @@ def read_folder(
     return spark.read.schema(schema).format(file_format).load(path)
 
 
-def file_sizes(spark: SparkSession, path: str) -> DataFrame:
-    """One `file_bytes` row per data file, from the listing alone."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return listing.select(F.col("length").alias("file_bytes"))
+def file_listing(spark: SparkSession, path: str) -> DataFrame:
+    """The `length` and `modificationTime` of each data file. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select("length", "modificationTime")

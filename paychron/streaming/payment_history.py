@@ -45,13 +45,13 @@ from paychron.schemas import (
     record,
 )
 from paychron.sources.batch_table import BatchTable, Journal
-from paychron.sources.files import Files
+from paychron.sources.logs import has_run
 from paychron.sources.store import PaymentStore
 from paychron.sources.workspace import materialize
 from paychron.sources.writing import Retry, run_together
 from paychron.streaming.dedupe import drop_repeats
 from paychron.streaming.recall import bundle, bundle_as, part, recall, recall_arrivals
-from paychron.streaming.running import BACK_TO_BACK, checkpoint_of, start_batches
+from paychron.streaming.running import BACK_TO_BACK, start_batches
 
 logger = logging.getLogger(__name__)
 
@@ -106,15 +106,15 @@ class PaymentHistoryStream:
 
     def start(self, messages: DataFrame, every: str = BACK_TO_BACK) -> StreamingQuery:
         """Start on a stream from `paychron.sources.logs`, or resume from the checkpoint."""
-        files = Files(self.store.spark, self.store.root)
-        if not files.exists(checkpoint_of(self.store.root)):
-            if files.exists(self.store.path("feed")):
+        if not has_run(self.store.spark, self.store.root):
+            if self.store.has("feed"):
                 raise RuntimeError("the checkpoint is gone; compact or rebuild into a new root")
-            if files.exists(self.store.path("history")):
+            if self.store.has("history"):
                 self.adopt_stored_history()
         keys, journal = peek_keys(messages), self._journal.read_stream()
+        checked = check_messages(decode_events(messages), self._rules, keep=["appended_at"])
         stream = bundle(
-            messages=check_messages(decode_events(messages), self._rules, keep=["appended_at"]),
+            messages=checked.withColumn("read_at", F.current_timestamp()),
             heads=recall(keys, part(journal, "versions"), PAYMENT_KEY, VERSION_RANKING),
             ids=recall_arrivals(keys, part(journal, "ids"), EVENT_KEY, self._id_memory),
         )
@@ -171,13 +171,14 @@ def batch_counters(messages: DataFrame, versions: DataFrame, committed_at: datet
     The percentiles are sketched. The verdict is exact: at most 1% may be over the limit.
     """
     waited = seconds_between("appended_at", F.lit(committed_at)).alias("waited")
-    outcomes = union_all([messages.select("is_valid", waited), versions.select("is_new")])
+    worked = seconds_between("read_at", F.lit(committed_at)).alias("worked")
+    outcomes = union_all([messages.select("is_valid", waited, worked), versions.select("is_new")])
     return outcomes.selectExpr(
         "count(is_valid) AS messages",
         "count_if(NOT is_valid) AS rejected",
         "count_if(is_valid) - count_if(is_new) AS duplicates",
         "count_if(is_new) AS new_versions",
-        "try_divide(count(is_valid), max(waited)) AS messages_per_s",
+        "try_divide(count(is_valid), max(worked)) AS messages_per_s",
         "percentile_approx(waited, 0.5) AS latency_p50_s",
         "percentile_approx(waited, 0.99) AS latency_p99_s",
         "max(waited) AS latency_max_s",

@@ -10,16 +10,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from paychron.sources.logs import checkpoint_of
 from paychron.sources.replay import Replay
 from paychron.sources.workspace import materialize, scratch_scope
 
 BACK_TO_BACK = "0 seconds"
 
 
-def checkpoint_of(root: str) -> str:
-    return f"{root}/checkpoint"
-
-
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -59,8 +56,8 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
-def play(replay: Replay, start: Callable[[DataFrame], StreamingQuery]) -> None:
+def play(replay: Replay, job: Callable[[DataFrame], StreamingQuery]) -> None:
     """Start a job on a replay, feed it one portion after the other, and stop it."""
-    with running(start(replay.stream())) as query:
+    with running(replay.start(job)) as query:
         while replay.append_portion():
             query.processAllAvailable()

@@ -19,12 +19,16 @@ def command(spark, data_root, tmp_path):
 
 def test_a_day_in_the_life_of_a_store(spark, tmp_path, command):
     sent = [event("e1"), event("e2", 5, status="SETTLED"), event("e3", 9, currency="BYN")]
-    frame(spark, schemas.MESSAGES, map(message, in_log(sent))).write.parquet(f"{tmp_path}/log")
+    log = frame(spark, schemas.MESSAGES, map(message, in_log(sent)))
     events(spark, [event("e4", 20, status="REVERSED")]).write.parquet(f"{tmp_path}/more")
     now = f"--now {at(60):%FT%T}"
 
+    log.where("log_offset = 0").write.parquet(f"{tmp_path}/log")
+    assert command("rebuild --source {tmp}/log --target {tmp}/live {dimensions}") == 0
+    # These arrive after the rebuild but before the stream starts.
+    log.where("log_offset > 0").write.parquet(f"{tmp_path}/log", mode="append")
     for line in [
-        "stream --source {tmp}/log --start earliest --every 0 --catch-up",
+        "stream --source {tmp}/log --every 0 --catch-up",
         "resubmit --new-currency BYN --target {tmp}/uncured",
         "merge-events --source {tmp}/more",
     ]:
@@ -45,3 +49,8 @@ def test_any_plan_can_be_run_by_name(spark, tmp_path, command):
     assert spark.read.parquet(f"{tmp_path}/codes").count() > 0
     with pytest.raises(SystemExit):
         command("run no_such_plan --data {data}")
+
+
+def test_a_mistyped_store_does_not_pass_the_checks(command):
+    with pytest.raises(FileNotFoundError):
+        command("check --store {tmp}/nowhere --target {tmp}/report")

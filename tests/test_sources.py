@@ -8,7 +8,7 @@ import pytest
 from paychron.schemas import LONG, MESSAGES, record
 from paychron.sources import writing
 from paychron.sources.batch_table import BatchTable, Journal
-from paychron.sources.logs import KafkaLog, from_kafka, to_kafka
+from paychron.sources.logs import from_kafka, note_as_read, starting_offsets, to_kafka
 from paychron.sources.workspace import materialize, scratch_scope, shared_root
 from tests.support import tuples
 
@@ -82,7 +82,13 @@ def test_kafka_records_map_to_messages_and_back(spark):
     }
 
 
-def test_the_start_position_is_checked():
-    assert KafkaLog("broker.example").options("earliest")["startingOffsets"] == "earliest"
+def test_a_topic_is_read_from_the_end_of_what_a_rebuild_covered(spark, tmp_path):
+    root = str(tmp_path)
+    assert starting_offsets(spark, root, "topic", "earliest") == "earliest"
     with pytest.raises(ValueError):
-        KafkaLog("broker.example").options("yesterday")
+        starting_offsets(spark, root, "topic", "yesterday")
+    columns = ["id % 2 AS log_partition", "id AS log_offset", "now() AS appended_at"]
+    note_as_read(spark.range(5).selectExpr(*columns), root)
+    assert json.loads(starting_offsets(spark, root, "topic", "latest")) == {
+        "topic": {"0": 5, "1": 4}
+    }

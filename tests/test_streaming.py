@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from paychron import schemas
 from paychron.jobs.merge import copy_history
 from paychron.operators.dedupe import ID_MEMORY
+from paychron.sources.batch_table import Journal
 from paychron.sources.replay import Replay
 from paychron.sources.writing import Retry
 from paychron.streaming.alerts import AlertStream
@@ -98,14 +99,18 @@ def test_the_main_job_goes_on_from_a_rebuilt_store(spark, tmp_path):
     ]
 
 
-def test_expired_ids_leave_the_state(spark, tmp_path):
+def test_ids_outlive_their_journal_and_a_restart_until_they_expire(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Journal, "KEPT_ENTRIES", 1)
     sent = [event(f"old-{no}") for no in range(20)]
     sent += [event("again", arrived=hour * HOUR_S) for hour in [0, 14, 24, 47, 200]]
-    replay = in_batches(events(spark, sent), tmp_path, [1, 30 * HOUR_S])
-    job = DedupeStream(spark, str(tmp_path / "job"))
-    with running(job.start(replay.stream())) as query:
-        while replay.append_portion():
-            query.processAllAvailable()
+    replay = in_batches(events(spark, [*sent, event("other", arrived=1)]), tmp_path, [1, 2])
+    for portions in (2, 1):
+        job = DedupeStream(spark, str(tmp_path / "job"))
+        with running(replay.start(job.start)) as query:
+            for _ in range(portions):
+                replay.append_portion()
+                query.processAllAvailable()
+        assert not (tmp_path / "job" / "journal" / "batch_id=0").exists()
 
     passed = values(job.accepted.read().where("event_id = 'again'"), "arrived_at")
     assert passed == [at(hour * HOUR_S) for hour in [0, 24, 200]]
@@ -149,13 +154,15 @@ def test_a_batch_whose_writes_all_fail_is_not_lost(spark, tmp_path):
     assert tuples(store.current(), "version") == [(2,)]
 
 
-def test_the_latest_position_is_fixed_by_the_first_run(spark, tmp_path):
+@pytest.mark.parametrize("first, consumed", [("latest", [1, 2]), ("earliest", [0, 1, 2])])
+def test_the_start_position_counts_only_for_the_first_run(spark, tmp_path, first, consumed):
     replay = in_batches(messages(spark, [event(arrived=t) for t in range(3)]), tmp_path, [1, 2])
     root, target = str(tmp_path / "job"), str(tmp_path / "consumed")
-    while replay.append_portion():
-        with running(start_appending(replay.log.read(spark, job_root=root), target, root)):
+    for start in [first, "latest", "earliest"]:
+        replay.append_portion()
+        with running(start_appending(replay.log.read(spark, root, start), target, root)):
             pass
-    assert values(spark.read.parquet(target), "log_offset") == [1, 2]
+    assert values(spark.read.parquet(target), "log_offset") == consumed
 
 
 def test_totals_follow_each_payment_from_status_to_status(spark, tmp_path):
