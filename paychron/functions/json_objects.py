@@ -4,7 +4,7 @@
 trailing junk, and it cannot tell a missing key from a null.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from paychron.functions.expressions import let
 from paychron.schemas import TEXT, record
 
 _SPACE = r"[ \t\r\n]*+"
@@ -22,11 +23,6 @@ _STRICT = {
 }
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, evaluating `value` once however often `use` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def parse_object(text: Column, schema: StructType) -> Column:
     """The object's fields, or null unless `text` is exactly one well-formed object.
 

@@ -78,6 +78,8 @@ def sustained_breaches(
     `signals` has the labels, `signal`, `sampled_at` and `value`. For `like`, see `KeyedOrder.of`.
     """
     keys = ["rule_name", *labels]
+    if like is not None:
+        like = like.withColumn("rule_name", F.explode(F.lit([rule.name for rule in rules])))
     samples = KeyedOrder.of(apply_rules(signals, rules), keys, ["sampled_at"], like)
     return (
         mark_runs(samples)
@@ -135,7 +137,8 @@ def lag_alerts(samples: DataFrame, rules: Sequence[AlertRule] = LAG_RULES) -> Da
             ("dead_letter_total_lag", all_groups, "total_lag"),
         ]
     )
-    like = series.committed_offsets(samples).drop("consumer_group")
+    own_and_all = F.expr("explode(array(consumer_group, ''))")
+    like = series.committed_offsets(samples).withColumn("consumer_group", own_and_all)
     return sustained_breaches(signals, series.LAG_KEY, rules, like)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from paychron.functions import json_objects as js
+from paychron.functions.expressions import let
 from paychron.functions.text import from_base64, to_base64
 from paychron.functions.times import from_millis
 from paychron.operators.decoding import decode_events
@@ -42,7 +43,7 @@ def with_payload(letters: DataFrame) -> DataFrame:
 def readable_letters(letters: DataFrame) -> DataFrame:
     """The letters as a table to query, with the event id where the payload states one."""
     sent = js.parse_object(F.col("payload"), record(event_id=VariantType()))
-    event_id = js.let(sent, lambda fields: js.of_type(fields["event_id"], "STRING"))
+    event_id = let(sent, lambda fields: js.of_type(fields["event_id"], "STRING"))
     return with_payload(letters).select(
         event_id.alias("event_id"),
         "payload",

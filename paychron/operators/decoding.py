@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
 from paychron.functions import json_objects as js
+from paychron.functions.expressions import let
 from paychron.operators.rows import evaluated_once
 from paychron.schemas import EVENT_FIELDS, EVENT_KEY, TEXT, record
 
@@ -71,7 +72,7 @@ def open_envelopes(envelopes: DataFrame) -> DataFrame:
 
 def _parse(text: Column, layout: StructType) -> Column:
     """Parse `text`, keeping every digit of an amount that was sent as a bare number."""
-    return js.let(js.quote_fraction(text, "amount"), lambda exact: js.parse_object(exact, layout))
+    return let(js.quote_fraction(text, "amount"), lambda exact: js.parse_object(exact, layout))
 
 
 def _as_sent(*more_fields: str) -> StructType:
@@ -92,7 +93,7 @@ def _typed(sent: Column, text: Column) -> Column:
         has_times = event["event_ts"].isNotNull() & event["ingestion_ts"].isNotNull()
         return F.when(has_times & js.has_keys(text, event, REQUIRED_KEYS), event)
 
-    return js.let(js.let(sent, with_integer_times), if_complete)
+    return let(let(sent, with_integer_times), if_complete)
 
 
 def _with_fields(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paychron.functions.times import micros
+from paychron.functions.times import micros, period_no
 from paychron.operators.ordered import KeyedOrder, previous
 from paychron.operators.rows import first_per_key, lookup, union_all, with_key_not_in
 from paychron.schemas import ARRIVAL_ORDER, EVENT_KEY, LOG_POSITION
@@ -67,18 +67,28 @@ def judge_repeats(
     sampled = (events if like is None else like).sample(share, seed=1)
     crowded = sampled.groupBy(*EVENT_KEY).count().where(F.col("count") > share * max_listed)
     if crowded.isEmpty():
-        chains = _chains_by_fold(copies, memory)
+        links = _links_by_fold(copies, memory)
     else:
         crowded = materialize(crowded)
-        chains = _chains_by_fold(lookup(copies, crowded, EVENT_KEY, "left_anti"), memory).union(
-            _chains_by_doubling(lookup(copies, crowded, EVENT_KEY, "left_semi"), memory)
+        links = _links_by_fold(lookup(copies, crowded, EVENT_KEY, "left_anti"), memory).union(
+            _links_by_doubling(lookup(copies, crowded, EVENT_KEY, "left_semi"), memory)
         )
-    link = F.coalesce(F.array_max(F.filter("_chain", lambda link: link <= arrival)), arrival)
-    verdict = {"accepted": link == arrival, "remembered_since": F.timestamp_micros(link["at"])}
-    return lookup(events, chains, EVENT_KEY).withColumns(verdict).drop("_chain")
+
+    # A link counts in its own period of `memory` and in the next, so an event meets at most two.
+    own_period = period_no(F.timestamp_micros("link.at"), memory)
+    nearby = (
+        links.withColumn("_period", F.explode(F.array(own_period, own_period + 1)))
+        .groupBy(*EVENT_KEY, "_period")
+        .agg(F.collect_list("link").alias("_links"))
+    )
+    last = F.coalesce(F.array_max(F.filter("_links", lambda link: link <= arrival)), arrival)
+    verdict = {"accepted": last == arrival, "remembered_since": F.timestamp_micros(last["at"])}
+    placed = events.withColumn("_period", period_no("arrived_at", memory))
+    judged = lookup(placed, nearby, [*EVENT_KEY, "_period"]).withColumns(verdict)
+    return judged.drop("_period", "_links")
 
 
-def _chains_by_fold(copies: DataFrame, memory: timedelta) -> DataFrame:
+def _links_by_fold(copies: DataFrame, memory: timedelta) -> DataFrame:
     """Walk through each id's sorted arrivals. Ids that came once, the bulk, need no chain."""
 
     def extend(chain: Column, arrival: Column) -> Column:
@@ -86,16 +96,17 @@ def _chains_by_fold(copies: DataFrame, memory: timedelta) -> DataFrame:
         return F.when(expired, F.concat(chain, F.array(arrival))).otherwise(chain)
 
     arrivals = F.col("arrivals")
+    chain = F.aggregate(arrivals, F.slice(arrivals, 1, 1), extend)
     return (
         copies.groupBy(*EVENT_KEY)
         .agg(F.sort_array(F.collect_list("arrival")).alias("arrivals"))
         .where(F.size(arrivals) > 1)
-        .select(*EVENT_KEY, F.aggregate(arrivals, F.slice(arrivals, 1, 1), extend).alias("_chain"))
+        .select(*EVENT_KEY, F.explode(chain).alias("link"))
     )
 
 
-def _chains_by_doubling(copies: DataFrame, memory: timedelta) -> DataFrame:
-    """The same chains for ids with too many copies for one task, by pointer doubling.
+def _links_by_doubling(copies: DataFrame, memory: timedelta) -> DataFrame:
+    """The same links for ids with too many copies for one task, by pointer doubling.
 
     Every instant points to the first one a whole memory later. Each pass follows the pointers from
     the links found so far and then doubles their reach, so three years of log take eleven passes.
@@ -124,8 +135,5 @@ def _chains_by_doubling(copies: DataFrame, memory: timedelta) -> DataFrame:
         halfway = pointers.selectExpr(*EVENT_KEY, "at AS origin", "target AS at")
         doubled = lookup(halfway, pointers, instant_key, "inner")
         pointers = materialize(doubled.selectExpr(*EVENT_KEY, "origin AS at", "target"))
-    return (
-        lookup(instants, links, instant_key, "left_semi")
-        .groupBy(*EVENT_KEY)
-        .agg(F.collect_list("arrival").alias("_chain"))
-    )
+    accepted = lookup(instants, links, instant_key, "left_semi")
+    return accepted.selectExpr(*EVENT_KEY, "arrival AS link")

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paychron.functions import money
-from paychron.functions.text import content_hash, literal_map, token
+from paychron.functions.expressions import literal_map
+from paychron.functions.text import content_hash, token
 from paychron.functions.times import from_millis, utc_date
 from paychron.operators.rates import attach_latest_quote, attach_quote_as_of
 from paychron.operators.rows import greatest_per_key, lookup, with_key_in

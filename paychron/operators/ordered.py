@@ -17,6 +17,7 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from paychron.functions.expressions import count_at_most
 from paychron.sources.workspace import materialize
 
 # A key with fewer rows than this session setting is never worth cutting.
@@ -24,7 +25,7 @@ MIN_SLICE_ROWS_SETTING = "spark.paychron.minSliceRows"
 MIN_SLICE_ROWS = 20_000
 SLICES_PER_TASK = 4
 # Bounds the sample, the list of cuts and the broadcast summaries. Beyond it, slices grow instead.
-MAX_SLICES = 10_000
+MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 20
 
 
@@ -130,7 +131,7 @@ class KeyedOrder:
         """Look for heavy keys, which runs Spark jobs.
 
         When `rows` is costly, pass as `like` the table it comes from, to be sampled in its place.
-        That needs some of the key columns and the leading order columns.
+        That needs the key columns and the leading order columns.
         """
         cuts = _find_cuts(rows if like is None else like, keys, order)
         if not keys:
@@ -225,7 +226,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
     # Text is left out of the points, so that their size is bounded as well as their number.
     types = dict(rows.dtypes)
     leading = takewhile(lambda name: types.get(name, "string") != "string", order)
-    key_hash = F.xxhash64(F.lit(0), *(key for key in keys if key in types))
+    key_hash = F.xxhash64(F.lit(0), *keys)
     point = F.struct(key_hash.alias("key_hash"), *leading)
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     sample = rows.select(point.alias("point")).sample(stride / slice_rows, seed=1)
@@ -241,15 +242,5 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
     constant = F.from_json(F.lit(cuts_json), cuts.schema["cuts"].dataType)
     return _Cuts(
         is_heavy=key_hash.isin(heavy_hashes),
-        slice_no=_count_at_most(constant, cut_count, point),
+        slice_no=count_at_most(constant, cut_count, point),
     )
-
-
-def _count_at_most(sorted_values: Column, size: int, value: Column) -> Column:
-    """How many of the values are at most `value`, by binary search."""
-
-    def advance(count: Column, step: Column) -> Column:
-        return count + F.when(F.get(sorted_values, count + step - 1) <= value, step).otherwise(0)
-
-    steps = [2**bit for bit in reversed(range(size.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)

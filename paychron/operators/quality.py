@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paychron.functions.text import literal_map
+from paychron.functions.expressions import literal_map
 from paychron.functions.times import (
     HOUR,
     from_millis,

@@ -4,10 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paychron.functions.times import DAY, period_no
-from paychron.operators.rows import greatest_per_key
+from paychron.operators.rows import greatest_per_key, lookup
 
 # A quote that holds for more days than this is matched by its range instead of day by day.
-LONG_QUOTE_DAYS = 62
+LONG_QUOTE_DAYS = 31
+
+# There are few currencies, so a shuffle by currency would leave most of a cluster idle. A rate
+# table up to this size is broadcast; for a larger one Spark picks the join and splits it.
+MAX_BROADCAST_QUOTES = 50_000
 
 
 def latest_rates(rates: DataFrame) -> DataFrame:
@@ -20,7 +24,7 @@ def attach_latest_quote(rows: DataFrame, rates: DataFrame) -> DataFrame:
     quotes = latest_rates(rates).selectExpr(
         "currency", "rate_to_rub AS quote", "valid_from AS quoted_at"
     )
-    return rows.join(quotes, "currency", "left")
+    return lookup(rows, F.broadcast(quotes) if _is_small(rates) else quotes, ["currency"])
 
 
 def attach_quote_as_of(
@@ -43,6 +47,8 @@ def attach_quote_as_of(
         F.col("_quote").alias("_short"), F.explode(F.sequence(first_day, last_day)).alias("_day")
     )
     long = quotes.where(~is_short).select(F.col("_quote").alias("_long"))
+    if _is_small(rates):
+        short, long = F.broadcast(short), F.broadcast(long)
 
     def in_force(name: str) -> Column:
         quote = F.col(name)
@@ -59,3 +65,7 @@ def attach_quote_as_of(
         .withColumns({"quote": found["rate_to_rub"], "quoted_at": found["valid_from"]})
         .drop("_short", "_day", "_long")
     )
+
+
+def _is_small(rates: DataFrame) -> bool:
+    return rates.count() <= MAX_BROADCAST_QUOTES

@@ -11,6 +11,8 @@ SETTINGS = {
     # Lookups of a hot merchant or payment count on adaptive execution to split the join.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark otherwise reports average block sizes, which hide the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The main stream keeps a row per payment for ever, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -2,6 +2,7 @@ import hashlib
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from paychron.operators.enrichment import (
@@ -47,7 +48,10 @@ def test_conversion_takes_the_newest_rate_then_a_fallback_then_one(spark):
     ]
 
 
-def test_the_quote_in_force_is_found_across_short_and_long_gaps(spark):
+@pytest.mark.parametrize("limit", [100, 0], ids=["broadcast", "too large to broadcast"])
+def test_the_quote_in_force_is_found_across_all_gaps(spark, settings, monkeypatch, limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("paychron.operators.rates.MAX_BROADCAST_QUOTES", limit)
     rng = random.Random(3)
     days = [-400, -399.5, -100, -3, -2, -1.75, -1.5, 0, 70, 2_000_000]
     quotes = [

@@ -87,16 +87,26 @@ def test_a_batch_that_failed_halfway_is_repeated_unchanged_and_rates_refresh(spa
     assert tuples(job.store.dead_letters().distinct(), "original_offset") == [(3,)]
 
 
-def test_the_main_job_goes_on_from_a_rebuilt_store(spark, tmp_path):
-    copy_history(history(spark, [version(1, 0, end=5), version(2, 5)]), str(tmp_path / "job"))
-    sent = [event("PAY-1/1", arrived=8, status="resent"), event("new", arrived=9)]
-    job = PaymentHistoryStream(spark, str(tmp_path / "job"), lambda: dimensions(spark))
-    play(in_batches(messages(spark, sent), tmp_path, []), job.start)
-    assert tuples(job.store.history(), "version", "event_id", "effective_to") == [
-        (1, "PAY-1/1", at(5)),
-        (2, "PAY-1/2", at(9)),
-        (3, "new", None),
-    ]
+def test_the_main_job_goes_on_from_versions_that_batch_jobs_stored(spark, tmp_path):
+    store = copy_history(history(spark, [version(1, 0)]), str(tmp_path / "job"))
+    sent = [event("PAY-1/1", arrived=8, status="resent"), event("new", 9), event("newer", 30)]
+    replay = in_batches(messages(spark, sent), tmp_path, [30])
+    job = PaymentHistoryStream(spark, store.root, lambda: dimensions(spark))
+    with running(replay.start(job.start)):
+        replay.append_portion()
+
+    store.append_history(history(spark, [version(3, 20)]))
+    job.adopt_stored_history()
+    play(replay, job.start)
+    ids = values(store.history(), "event_id", by=["version"])
+    assert ids == ["PAY-1/1", "new", "PAY-1/3", "newer"]
+
+
+def test_the_main_job_refuses_to_number_its_batches_anew_over_old_outputs(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    job = PaymentHistoryStream(spark, str(tmp_path), lambda: dimensions(spark))
+    with pytest.raises(RuntimeError, match="checkpoint is gone"):
+        job.start(messages(spark, []))
 
 
 def test_ids_outlive_their_journal_and_a_restart_until_they_expire(spark, tmp_path, monkeypatch):
