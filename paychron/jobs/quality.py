@@ -16,7 +16,7 @@ LOOK_BACK = timedelta(minutes=60)
 
 
 class ChecksFailed(RuntimeError):
-    pass
+    """Names each failed check with its number of violations."""
 
 
 def check_tables(

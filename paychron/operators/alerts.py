@@ -18,6 +18,8 @@ RUN_TIMES = ["started_at", "fired_at", "ended_at"]
 
 
 class AlertRule(NamedTuple):
+    """Fires once `signal` has been strictly above `threshold`, or below it, for `duration`."""
+
     name: str
     signal: str
     threshold: float

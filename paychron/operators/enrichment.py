@@ -49,6 +49,8 @@ PERSONAL_IDS = ("payer_id", "payee_id", "card_token")
 
 
 class Dimensions(NamedTuple):
+    """The rate and merchant tables as stored, with all their revisions."""
+
     rates: DataFrame
     merchants: DataFrame
 

@@ -28,6 +28,8 @@ MAX_EVENT_AGE = timedelta(days=30)
 
 @dataclass(frozen=True, eq=False)
 class Rule:
+    """A condition on an event, and how its failure is reported."""
+
     name: str
     error_code: str
     # The quality check under which failures are counted.

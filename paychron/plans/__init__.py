@@ -1,8 +1,8 @@
 """Ready-made queries and jobs over a data folder, each a function of (spark, data_dir).
 
 A plan reads its tables, wires operators or a job together and returns a DataFrame. Plans that write
-do so in a new folder under `spark.checkpoint.dir` and return what they read back; the data folder
-is never changed.
+do so in a new folder under `spark.checkpoint.dir`, which they leave in place; the data folder is
+never changed.
 
 Beside each module, MODULE_sql.py states the same results in plain DuckDB SQL, as a second opinion.
 """

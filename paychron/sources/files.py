@@ -14,6 +14,8 @@ class Entry(NamedTuple):
 
 
 class Files:
+    """The file system that holds `location`."""
+
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())

@@ -29,6 +29,8 @@ PAYMENT_ID_INDEX = {
 
 
 class PaymentStore:
+    """Reads and appends to the tables under `root`. It takes one writing job at a time."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")

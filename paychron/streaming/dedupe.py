@@ -34,6 +34,8 @@ def drop_repeats(events: DataFrame, recalled: DataFrame, memory: timedelta) -> D
 
 
 class DedupeStream:
+    """Writes the events that pass to `accepted`. The remembered ids are checkpointed state."""
+
     def __init__(self, spark: SparkSession, root: str, memory: timedelta = ID_MEMORY):
         self.accepted = BatchTable(spark, f"{root}/accepted", EVENTS)
         self._journal = Journal(spark, f"{root}/journal", ACCEPTED_IDS)
