@@ -26,6 +26,18 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, for readers that do not know Hadoop's default file system."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def create(self, path: str, content: bytes) -> None:
+        """Write a small new file."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def children(self, folder: str) -> list[Entry]:
         """The folder's entries by name, without the hidden ones that Spark's readers skip too."""
         if not self.exists(folder):
