@@ -10,19 +10,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from paychron import schemas
-from paychron.functions.times import MINUTE
+from paychron.functions.times import HOUR, MINUTE
 from paychron.jobs import load, maintenance, merge, quality, repair
+from paychron.operators import audit, reports
+from paychron.operators.dedupe import ID_MEMORY
 from paychron.operators.enrichment import Dimensions
+from paychron.operators.lateness import ALLOWED_LATENESS
 from paychron.plans.catalog import all_plans
 from paychron.session import build_session
-from paychron.sources.logs import START_POSITIONS, FileLog, KafkaLog, note_as_read
+from paychron.sources.logs import START_POSITIONS, FileLog, KafkaLog
 from paychron.sources.store import PaymentStore
+from paychron.sources.tables import Overlay
 from paychron.streaming.payment_history import PaymentHistoryStream
 from paychron.streaming.running import running
 from paychron.vocabulary import DEAD_LETTER_TOPIC, FEED_TOPIC, REGISTERED
 
 logger = logging.getLogger(__name__)
 
+SHOWN_ROWS = 100
+
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the main job, or resume it from the checkpoint in its store."""
@@ -30,7 +36,14 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
         log, sinks = KafkaLog(options.source), _kafka_sinks(options.source)
     else:
         log, sinks = FileLog(options.source), {}
-    job = PaymentHistoryStream(spark, options.store, partial(_dimensions, spark, options), **sinks)
+    job = PaymentHistoryStream(
+        spark,
+        options.store,
+        partial(_dimensions, spark, options),
+        id_memory=options.id_memory,
+        divert_after=options.lateness if options.divert_late else None,
+        **sinks,
+    )
     if options.adopt:
         job.adopt_stored_history()
     messages = log.read(spark, options.store, options.start)
@@ -40,11 +53,13 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Build a new store from the whole message log, from its earliest position, and check it."""
+    """Build a new store from the whole message log and check it. Exits with 1 if a check fails."""
     log = KafkaLog(options.source) if options.kafka else FileLog(options.source)
     messages = log.read_all(spark)
-    load.rebuild(messages, _dimensions(spark, options), options.target).show()
-    note_as_read(messages, options.target)
+    verdicts = load.rebuild(messages, _dimensions(spark, options), options.target)
+    log.note_as_read(messages, options.target)
+    verdicts.show()
+    quality.require_passed(verdicts)
 
 
 def ingest_cdc(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -68,8 +83,21 @@ def resubmit(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def restore(spark: SparkSession, options: argparse.Namespace) -> None:
     """Put published versions and closings that a store lacks back into it."""
-    published = spark.read.schema(schemas.PUBLISHED_CHANGES).parquet(options.source)
-    merge.restore(_store(spark, options), published)
+    store = PaymentStore(spark, options.store)
+    if options.feed:
+        published = spark.read.schema(schemas.PUBLISHED_CHANGES).parquet(options.feed)
+    elif store.has("feed"):
+        published = store.published()
+    else:
+        raise FileNotFoundError(f"{options.store} holds no feed")
+    merge.restore(store, published)
+
+
+def correct_late(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Put the events that the stream diverted in their places in its own tables."""
+    store = _store(spark, options)
+    replaced = repair.correct(store, store.late.read(), _dimensions(spark, options))
+    logger.info("inserted %d late events", replaced.where("old_version IS NULL").count())
 
 
 def repair_late(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -82,9 +110,10 @@ def repair_late(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the quality checks and save the report. Exits with 1 if any check fails."""
-    store = _store(spark, options)
-    tables = store.history_log(), store.current_log(), store.dead_letters()
-    verdicts = quality.check_tables(*tables, options.now - options.look_back, options.target)
+    store, since = _store(spark, options).committed(), options.now - options.look_back
+    # A store's current table is a log, so it is checked as its readers see it.
+    tables = store.whole_log(), store.current(), store.dead_letters(since)
+    verdicts = quality.check_tables(*tables, since, options.target)
     verdicts.show()
     quality.require_passed(verdicts)
 
@@ -97,11 +126,10 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def retain(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write copies of the history and dead letters without expired rows, and print their paths."""
+    """Archive expired history, drop expired dead letters, and print the files that this retired."""
     store = _store(spark, options)
-    tables = store.history_log(), store.dead_letters()
-    for copy in maintenance.retain(*tables, options.now, options.target):
-        print(copy.path)
+    for file in maintenance.retain(store, options.now):
+        print(store.path(file))
 
 
 def tier(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -114,13 +142,30 @@ def export(spark: SparkSession, options: argparse.Namespace) -> None:
     maintenance.export(_store(spark, options).history_log(), options.target)
 
 
+def lookup(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Read one payment: its current row, its trail and its state at an instant."""
+    store = _store(spark, options).committed()
+    question = options.payment_id, options.source_system, options.as_of
+    _deliver(audit.one_payment(store.history_log(), store.current_log(), *question), options)
+
+
+def merchant_totals(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give one merchant's payments and roubles in a period, by day and in total."""
+    log = _store(spark, options).committed().history_log()
+    _deliver(reports.merchant_period(log, options.merchant, options.since, options.until), options)
+
+
+def status_report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Reconcile a store's history, current table and feed by status, even while a stream runs."""
+    store = _store(spark, options).committed()
+    tables = store.whole_log(), store.current_log(), store.published()
+    _deliver(reports.status_reconciliation(*tables), options)
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run one of the ready-made plans over a data folder, and show or save its result."""
-    result = all_plans()[options.plan](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    """Run a ready-made plan over a data folder, a store's committed tables, or both."""
+    tables = _store(spark, options).committed().tables() if options.store else {}
+    _deliver(all_plans()[options.plan](spark, Overlay(tables, options.data)), options)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -135,7 +180,17 @@ def build_parser() -> argparse.ArgumentParser:
         "--merchants": {**needed, "help": "Parquet table of merchants"},
         "--start": {"choices": START_POSITIONS, "default": "latest", "help": "for the first run"},
         "--every": {"type": int, "default": 5, "help": "seconds between batches"},
-        "--adopt": {**flag, "help": "go on from versions that batch jobs have added to the store"},
+        "--adopt": {**flag, "help": "go on from tables that were put into the store by hand"},
+        "--id-memory": {"type": _hours, "default": ID_MEMORY, "help": "in hours"},
+        "--divert-late": {**flag, "help": "set late events aside for correct-late"},
+        "--lateness": {"type": _minutes, "default": ALLOWED_LATENESS, "help": "in minutes"},
+        "--feed": {"help": "Parquet table of published changes; by default the store's own feed"},
+        "--payment-id": needed,
+        "--source-system": needed,
+        "--as-of": {"type": _instant, "default": datetime.now(UTC), "help": "an instant, in UTC"},
+        "--merchant": {**needed, "help": "the merchant's id"},
+        "--since": {**needed, "type": _instant, "help": "start of the period, included"},
+        "--until": {**needed, "type": _instant, "help": "end of the period, not included"},
         "--catch-up": {**flag, "help": "stop once the log has been read"},
         "--new-source": {**repeatable, "help": "a source to allow as well"},
         "--new-currency": {**repeatable, "help": "a currency to allow as well"},
@@ -143,23 +198,28 @@ def build_parser() -> argparse.ArgumentParser:
         "--now": {"type": _instant, "default": datetime.now(UTC), "help": "the clock, in UTC"},
         "--look-back": {"type": _minutes, "default": quality.LOOK_BACK, "help": "in minutes"},
         "plan": {"choices": sorted(all_plans()), "metavar": "PLAN", "help": "%(choices)s"},
-        "--data": {**needed, "help": "folder of the input tables"},
+        "--data": {"help": "folder of the input tables"},
         "--output": {"help": "new folder for the result as Parquet"},
     }
     commands = {
-        stream: "--source --kafka --store --rates --merchants --start --every --adopt --catch-up",
+        stream: "--source --kafka --store --rates --merchants --start --every --adopt --catch-up"
+        " --id-memory --divert-late --lateness",
         rebuild: "--source --kafka --target --rates --merchants",
         ingest_cdc: "--source --target --rates --merchants",
         merge_events: "--source --store --rates --merchants",
         resubmit: "--store --target --rates --merchants --new-source --new-currency",
-        restore: "--source --store",
+        restore: "--store --feed",
+        correct_late: "--store --rates --merchants",
         repair_late: "--source --store --target --rates --merchants --watermark",
         check: "--store --target --now --look-back",
         compact: "--store --target",
-        retain: "--store --target --now",
+        retain: "--store --now",
         tier: "--store --target --now",
         export: "--store --target",
-        run: "plan --data --output",
+        lookup: "--store --payment-id --source-system --as-of --output",
+        merchant_totals: "--store --merchant --since --until --output",
+        status_report: "--store --output",
+        run: "plan --data --store --output",
     }
     parser = argparse.ArgumentParser(prog="python -m paychron", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -168,7 +228,8 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(command=command)
         for argument in names.split():
-            subparser.add_argument(argument, **arguments[argument])
+            added = subparser.add_argument(argument, **arguments[argument])
+            added.required &= (command, argument) != (run, "--store")
     return parser
 
 
@@ -190,6 +251,13 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> PaymentStore:
     return PaymentStore.open(spark, options.store)
 
 
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(SHOWN_ROWS, truncate=False)
+
+
 def _dimensions(spark: SparkSession, options: argparse.Namespace) -> Dimensions:
     return Dimensions(
         spark.read.schema(schemas.EXCHANGE_RATES).parquet(options.rates),
@@ -212,3 +280,7 @@ def _instant(text: str) -> datetime:
 
 def _minutes(text: str) -> timedelta:
     return float(text) * MINUTE
+
+
+def _hours(text: str) -> timedelta:
+    return float(text) * HOUR

@@ -1,21 +1,24 @@
 """Strict reading of JSON objects with Spark's own parser.
 
 `from_json` alone is too forgiving for a payment: it accepts single quotes, an enclosing array and
-trailing junk, and it cannot tell a missing key from a null.
+trailing junk, it cannot tell a missing key from a null, and it passes fractions through doubles.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from paychron.functions.expressions import let
 from paychron.schemas import TEXT, record
 
 _SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_TEXT_MAP = MapType(TEXT, TEXT)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -50,6 +53,33 @@ def parse_object(text: Column, schema: StructType) -> Column:
     return let(F.from_json(F.concat(*before, text, *after), layout, _STRICT), enclosed)
 
 
+def parse_exactly(text: Column, schema: StructType) -> Column:
+    """As `parse_object`, with every number in a text field spelled as it was sent."""
+    return _keeping_digits(text, schema, lambda tagged: parse_object(tagged, schema))
+
+
+def value_types(text: Column) -> Column:
+    """The top-level keys of a well-formed object, each with the JSON type of its last value.
+
+    A number without point and exponent is an 'integer', whatever its size.
+    """
+    emptied = _replace_values(text, _STRING, F.lit('""'))
+    plain = _replace_values(emptied, _FRACTION, F.lit("0.5"))
+
+    def type_of(_key: Column, value: Column) -> Column:
+        return (
+            F.when(value.isNull(), "null")
+            .when(value == "", "string")
+            .when(value == "0.5", "number")
+            .when(value.isin("true", "false"), "boolean")
+            .when(value.startswith("{"), "object")
+            .when(value.startswith("["), "array")
+            .otherwise("integer")
+        )
+
+    return F.transform_values(_entries(plain), type_of)
+
+
 def has_keys(text: Column, fields: Column, keys: Sequence[str]) -> Column:
     """Whether the object has all `keys`. Its text is parsed again only if one of them is null."""
     all_filled = reduce(and_, (fields[key].isNotNull() for key in keys))
@@ -62,8 +92,8 @@ def nested_map(text: Column, key: str, value: Column) -> Column:
     # A string that spells an object has the same text as the object, but cannot do without escapes.
     as_variant = F.from_json(text, f"{key} variant")[key]
     is_string = text.contains("\\") & of_type(as_variant, "STRING").isNotNull()
-    parsed = F.from_json(F.when(~is_string, value), "map<string,string>")
-    return F.coalesce(let(F.reverse(F.map_entries(parsed)), _first_of_each_key), F.create_map())
+    entries = F.when(~is_string, _keeping_digits(value, _TEXT_MAP, _entries))
+    return F.coalesce(entries, F.create_map())
 
 
 def of_type(value: Column, kind: str) -> Column:
@@ -76,11 +106,40 @@ def as_integer(value: Column) -> Column:
     return F.when(value.rlike(r"\A-?[0-9]++\z"), value.try_cast("bigint"))
 
 
-def quote_fraction(text: Column, key: str) -> Column:
-    """Quote bare non-integer numbers under `key`, which the parser would read as doubles."""
-    number = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-    member = rf'"{key}"{_SPACE}:{_SPACE}({number})(?={_SPACE}[,}}])'
-    return F.regexp_replace(text, member, f'"{key}":"$1"')
+def _replace_values(text: Column, value: str, replacement: Column) -> Column:
+    """Replace the values that match, at any depth, and nothing inside a string or a key."""
+    wanted = rf"(?:{value})(?={_SPACE}[,}}\]])"
+    skipped = rf'(?:[^"0-9-]++|(?!{wanted})(?:{_STRING}|[-+.0-9eE]++))*+'
+    pattern = rf"\G(?<before>{skipped})(?<value>{wanted})"
+    return F.regexp_replace(text, F.lit(pattern), F.concat(F.lit("${before}"), replacement))
+
+
+def _keeping_digits(text: Column, kind: DataType, parse: Callable[[Column], Column]) -> Column:
+    """Carries the numbers that the parser would respell through it as tagged strings.
+
+    The tag holds the text's own hash, so no text can forge it.
+    """
+    tag, quote = F.concat(F.lit("#"), F.xxhash64(text).cast("string"), F.lit("#")), F.lit('"')
+    opening, closing = F.concat(quote, tag), F.concat(tag, quote)
+
+    def untagged(value: Column, kind: DataType) -> Column:
+        if isinstance(kind, StructType):
+            fields = (untagged(value[f.name], f.dataType).alias(f.name) for f in kind)
+            return F.when(value.isNotNull(), F.struct(*fields))
+        if isinstance(kind, MapType):
+            return F.transform_values(value, lambda _, inner: untagged(inner, kind.valueType))
+        return reduce(F.replace, [opening, closing, tag], value) if kind == TEXT else value
+
+    def parsed(tagged: Column) -> Column:
+        return let(parse(tagged), lambda v: F.when(tagged == text, v).otherwise(untagged(v, kind)))
+
+    as_string = F.concat(opening, F.lit("${value}"), closing)
+    return let(_replace_values(text, f"{_FRACTION}|-0", as_string), parsed)
+
+
+def _entries(text: Column) -> Column:
+    """An object as a map to text, with the last value of a repeated key."""
+    return let(F.reverse(F.map_entries(F.from_json(text, _TEXT_MAP))), _first_of_each_key)
 
 
 def _first_of_each_key(entries: Column) -> Column:

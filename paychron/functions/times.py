@@ -19,6 +19,10 @@ def micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
+def from_epoch_micros(offset: int | None) -> datetime | None:
+    return None if offset is None else datetime.fromtimestamp(0, UTC) + offset * MICROSECOND
+
+
 def from_millis(name: str) -> Column:
     """The instant of a column of epoch milliseconds, or null if no timestamp can hold it."""
     millis = F.col(name)

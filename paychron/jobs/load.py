@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paychron.jobs.quality import check_tables
+from paychron.jobs.quality import LOOK_BACK, check_tables
 from paychron.operators.dead_letters import to_dead_letters
 from paychron.operators.decoding import decode_events, open_envelopes
 from paychron.operators.enrichment import Dimensions, attach_merchant, normalize
 from paychron.operators.resolving import current_rows
+from paychron.operators.rows import summary_of
 from paychron.operators.validation import Rule, message_rules, validate
 from paychron.operators.versioning import build_history
-from paychron.schemas import ARRIVAL_ORDER, EVENT_FIELDS, EVENTS, HISTORY
+from paychron.schemas import ARRIVAL_ORDER, EVENT_FIELDS, EVENT_KEY, EVENTS, SPELLED_HISTORY
 from paychron.sources.store import PaymentStore
 from paychron.sources.workspace import materialize, scratch_scope
 from paychron.sources.writing import run_together
@@ -49,10 +50,12 @@ def quarantine(messages: DataFrame, store: PaymentStore) -> None:
 def rebuild(messages: DataFrame, dimensions: Dimensions, root: str) -> DataFrame:
     """Build a new store at `root` from the start of the log, and return its quality verdicts.
 
-    A replay sees the whole log at once, so event ids never expire in it.
+    A replay sees the whole log at once, so event ids never expire in it. The checks cover all
+    rows, except that the hourly limit on dead letters is held against the log's last hour.
     """
     store = _load(decode_events(messages), dimensions, root, RAW_TOPIC)
-    tables = store.history_log(), store.current_log(), store.dead_letters()
+    end = summary_of(messages, end=F.max("arrived_at"))["end"]
+    tables = store.history_log(), store.current_log(), store.dead_letters(end and end - LOOK_BACK)
     return check_tables(*tables, since=None, target=store.path("quality_report"))
 
 
@@ -68,11 +71,13 @@ def _load(decoded: DataFrame, dimensions: Dimensions, root: str, topic: str) ->
         valid = checked.where("is_valid")
         versions = build_history(normalize(valid, dimensions.rates), like=valid)
         named = attach_merchant(versions, dimensions.merchants)
-        history = materialize(named.selectExpr(*HISTORY.names))
+        history = materialize(named.selectExpr(*SPELLED_HISTORY.names))
+        accepted = valid.groupBy(*EVENT_KEY).agg(F.min("arrived_at").alias("arrived_at"))
         run_together(
             store.spark,
             lambda: store.append_history(history),
             lambda: store.append_current(current_rows(history)),
+            lambda: store.seen_ids.append(accepted),
             lambda: store.append_dead_letters(to_dead_letters(checked, topic)),
         )
     return store

@@ -1,4 +1,4 @@
-"""Compaction, retention, tiering and export. None of them changes or removes its input."""
+"""Compaction, retention, tiering and export. Only retention changes the store that it is given."""
 
 from datetime import UTC, datetime, timedelta
 
@@ -13,13 +13,12 @@ from paychron.functions.times import (
     utc_month,
     utc_text,
 )
-from paychron.operators.resolving import current_state, resolve_history
-from paychron.schemas import HISTORY, INSTANT, TEXT, VERSION_KEY, record
-from paychron.sources.files import Files, write_once
-from paychron.sources.store import LETTER_KEY, PaymentStore
+from paychron.operators.resolving import current_state, resolve_history, with_amount_text
+from paychron.schemas import HISTORY, INSTANT, SPELLED_HISTORY, VERSION_KEY
+from paychron.sources.files import write_once
+from paychron.sources.store import PaymentStore
 from paychron.sources.tables import file_listing
-from paychron.sources.workspace import new_folder
-from paychron.sources.writing import by_month, partitioned, run_together, saved_as_json
+from paychron.sources.writing import partitioned, run_together, saved_as_json
 
 HISTORY_TERM_MONTHS = 36
 DEAD_LETTER_TERM = timedelta(days=30)
@@ -34,7 +33,7 @@ def compact(log: DataFrame, current_log: DataFrame, root: str) -> PaymentStore:
     store = PaymentStore.create(log.sparkSession, root)
     run_together(
         store.spark,
-        lambda: store.append_history(resolve_history(log)),
+        lambda: store.append_history(resolve_history(with_amount_text(log), SPELLED_HISTORY.names)),
         lambda: store.append_current(current_state(current_log)),
     )
     return store
@@ -49,60 +48,36 @@ def letter_cutoff(now: datetime) -> datetime:
     return start_of_day(now) - DEAD_LETTER_TERM + DAY
 
 
-class MonthlyCopy:
-    """A copy of a table, split by the month of `instant`, from which old rows can be removed.
+def retain(store: PaymentStore, now: datetime) -> list[str]:
+    """Move expired history rows to the store's archive, and drop expired dead letters.
 
-    It lives in a new folder that it names itself, so it can never remove anyone else's files.
+    Each row is judged alone. Only the files that hold an expired row are rewritten, and only the
+    months up to the cutoff are searched for them. Returns the files that were retired.
     """
-
-    def __init__(
-        self, name: str, rows: DataFrame, instant: Column, order: list[str], parent: str | None
-    ):
-        self._spark = rows.sparkSession
-        self._schema = record(rows.schema, data_month=TEXT)
-        self._order = order
-        self.instant = instant
-        self.path = new_folder(self._spark, name, parent)
-        by_month(rows, "data_month", instant, order).parquet(self.path)
-
-    def read(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self.path)
-
-    def expire_before(self, cutoff: datetime) -> None:
-        """Drop older months whole and rewrite only the cutoff's own, if it has expired rows."""
-        month = f"{cutoff.astimezone(UTC):%Y-%m}"
-        boundary = self.read().where(F.col("data_month") == month)
-        is_kept = self.instant >= F.lit(cutoff)
-        kept, expired = boundary.agg(F.count_if(is_kept), F.count_if(~is_kept)).first()
-        if kept and expired:
-            writer = partitioned(boundary.where(is_kept), ["data_month"], self._order)
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        files = Files(self._spark, self.path)
-        for folder in files.children(self.path):
-            folder_month = folder.name.removeprefix("data_month=")
-            # Years after 9999 have a plus sign, which would sort them first.
-            is_older = folder_month < month and not folder_month.startswith("+")
-            if is_older or (folder_month == month and not kept):
-                files.remove_own(folder.path)
-
-
-def retain(
-    log: DataFrame, letters: DataFrame, now: datetime, parent: str | None = None
-) -> list[MonthlyCopy]:
-    """Copies of the history and of the dead letters, without the rows whose term has ended."""
-
-    def retained(name, rows, instant, order, cutoff) -> MonthlyCopy:
-        copy = MonthlyCopy(name, rows, instant, order, parent)
-        copy.expire_before(cutoff)
-        return copy
-
-    history, failed_at = log.selectExpr(*HISTORY.names), from_millis("failed_at_ts")
-    return run_together(
-        log.sparkSession,
-        lambda: retained("history", history, F.col("event_ts"), VERSION_KEY, history_cutoff(now)),
-        lambda: retained("dead-letters", letters, failed_at, LETTER_KEY, letter_cutoff(now)),
+    history_from, letters_from = history_cutoff(now), letter_cutoff(now)
+    is_old_row = (F.col("event_month") <= f"{history_from:%Y-%m}") & (
+        F.col("event_ts") < F.lit(history_from)
+    )
+    is_old_letter = (F.col("failed_month") <= f"{letters_from:%Y-%m}") & (
+        from_millis("failed_at_ts") < F.lit(letters_from)
     )
 
+    def expire_history() -> list[str]:
+        if files := store.files_with("history", lambda rows: rows.where(is_old_row)):
+            rows = store.rows_in("history", files)
+            store.append_archive(rows.where(is_old_row))
+            store.append_history(rows.where(~is_old_row))
+            store.retire(files)
+        return files
+
+    def expire_letters() -> list[str]:
+        if files := store.files_with("dead_letters", lambda rows: rows.where(is_old_letter)):
+            store.append_dead_letters(store.rows_in("dead_letters", files).where(~is_old_letter))
+            store.retire(files)
+        return files
+
+    return sum(run_together(store.spark, expire_history, expire_letters), [])
+
 
 def tier(log: DataFrame, now: datetime, root: str) -> DataFrame:
     """Store every row under its tier as of `now` and its event month, and read the result back.
@@ -118,8 +93,8 @@ def tier(log: DataFrame, now: datetime, root: str) -> DataFrame:
         {"tier": F.coalesce(*tiers, F.lit(ARCHIVE)), "event_month": utc_month("event_ts")}
     )
     target = f"{root}/{now:%Y%m%dT%H%M%S}"
-    writer = partitioned(placed, ["tier", "event_month"], VERSION_KEY).format("parquet")
-    write_once(log.sparkSession, writer, target)
+    writer = partitioned(placed, ["tier", "event_month"], VERSION_KEY)
+    write_once(log.sparkSession, writer.parquet, target)
     return log.sparkSession.read.schema(placed.schema).parquet(target)
 
 

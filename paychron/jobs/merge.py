@@ -9,9 +9,9 @@ from paychron.operators.dead_letters import RESUBMISSION_ORDER, recheck
 from paychron.operators.dedupe import first_arrivals
 from paychron.operators.enrichment import Dimensions, enrich
 from paychron.operators.resolving import current_rows, latest_versions, upserts
-from paychron.operators.rows import with_key_in, with_key_not_in
+from paychron.operators.rows import stored_with_key_in, with_key_not_in
 from paychron.operators.validation import split
-from paychron.operators.versioning import continue_history, heads_of
+from paychron.operators.versioning import change_rows, continue_history, heads_of
 from paychron.schemas import ARRIVAL_ORDER, CURRENT, EVENT_KEY
 from paychron.sources.store import PaymentStore
 from paychron.sources.workspace import materialize
@@ -71,33 +71,37 @@ def merge_enriched(
 ) -> DataFrame:
     """Apply the events whose ids the store has not seen. Merging them again changes nothing.
 
-    The history gets a closing row for each version that ends, and an opening row for the others.
+    The history gets a closing row for each version that ends and an opening row for the others, and
+    the feed gets every opening and closing.
 
     The writes are ordered so that a run which dies between two of them can simply be repeated. Ids
     that made no version go first, since leaving those events out changes no outcome. The history
-    follows, and from then on its own event ids mark the rest as seen. Those are noted last, so that
-    they outlive the retention of the history.
+    follows, and from then on its own event ids mark the rest as seen.
     """
-    log = store.history_log()
-    seen = log.select(*EVENT_KEY).unionByName(store.seen_ids())
+    log = store.whole_log()
+    seen = log.select(*EVENT_KEY).union(store.seen_ids.read().select(*EVENT_KEY))
     # Once written, the batch has a known size, so Spark can spare the far larger tables a shuffle.
     batch = materialize(first_arrivals(events, order))
-    fresh = with_key_not_in(batch, materialize(with_key_in(seen, batch, EVENT_KEY)), EVENT_KEY)
+    repeats = materialize(stored_with_key_in(seen, batch, EVENT_KEY))
+    fresh = with_key_not_in(batch, repeats, EVENT_KEY)
     versions = materialize(continue_history(heads_of(log, batch), fresh, order, like=batch))
     opened = versions.where("is_new")
+    store.hand_over(is_changed=True)
     run_together(
         store.spark,
-        lambda: store.append_seen_ids(with_key_not_in(fresh, opened, EVENT_KEY)),
+        lambda: store.seen_ids.append(with_key_not_in(fresh, opened, EVENT_KEY)),
         lambda: store.append_current(current_rows(versions)),
+        lambda: store.publish(change_rows(versions)),
     )
     store.append_history(versions)
-    store.append_seen_ids(opened)
+    store.seen_ids.append(opened)
     return versions
 
 
 def restore(store: PaymentStore, published: DataFrame) -> DataFrame:
     """Put back what was published but is missing from the history, and return those rows."""
-    restored = materialize(lost_changes(published, store.history_log()))
+    restored = materialize(lost_changes(published, store.whole_log()))
+    store.hand_over(is_changed=True)
     store.append_current(current_rows(restored))
     store.append_history(restored)
     return restored

@@ -1,15 +1,21 @@
-"""The two ways to deal with events that arrived behind the watermark of a stored history."""
+"""The ways to deal with events that arrived behind the watermark of a stored history."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from paychron.functions.times import MICROSECOND
 from paychron.jobs.merge import copy_history
+from paychron.operators.dedupe import unseen_events
 from paychron.operators.enrichment import Dimensions, enrich, normalize
 from paychron.operators.lateness import insert_late, late_for_log
-from paychron.operators.rows import with_key_not_in
+from paychron.operators.resolving import current_rows, with_amount_text
+from paychron.operators.rows import stored_with_key_in, stored_with_key_not_in, summary_of
 from paychron.operators.validation import valid_events
-from paychron.schemas import HISTORY, PAYMENT_KEY
+from paychron.operators.versioning import change_rows
+from paychron.schemas import EVENT_KEY, PAYMENT_KEY, SPELLED_HISTORY
+from paychron.sources.store import PaymentStore
 from paychron.sources.workspace import materialize
 
 
@@ -33,6 +39,40 @@ def repair(
     """
     late = materialize(late_for_log(enrich(valid_events(events), dimensions), log, watermark))
     replacements = materialize(insert_late(log, late))
-    untouched = with_key_not_in(log.selectExpr(*HISTORY.names), late, PAYMENT_KEY)
+    stored = with_amount_text(log).selectExpr(*SPELLED_HISTORY.names)
+    untouched = stored_with_key_not_in(stored, late, PAYMENT_KEY)
     copy_history(untouched.unionByName(replacements.drop("old_version")), root)
     return replacements
+
+
+def correct(store: PaymentStore, late_events: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Repair a store in place with valid events, such as those that its stream diverted.
+
+    Only the files that hold a touched payment are rewritten. The new rows are stamped to outrank
+    the old ones, so readers are right even before those files are retired, and they are published
+    anew. Events whose id is a version already are skipped, so the job can be repeated at any time.
+    Returns the replacement rows, each with its `old_version`.
+    """
+    log = store.whole_log()
+    known = stored_with_key_in(log, late_events, EVENT_KEY)
+    late = materialize(enrich(unseen_events(late_events, known), dimensions))
+    replacements = materialize(insert_late(log, late))
+    last_write = summary_of(replacements, at=F.max("processed_at"))["at"]
+    if last_write is None:
+        return replacements
+    replacements = replacements.withColumn("processed_at", F.lit(last_write + MICROSECOND))
+
+    def touched(rows: DataFrame) -> DataFrame:
+        return stored_with_key_in(rows, late, PAYMENT_KEY)
+
+    old = {table: store.files_with(table, touched) for table in ("history", "current")}
+    others = {
+        table: stored_with_key_not_in(store.rows_in(table, files), late, PAYMENT_KEY)
+        for table, files in old.items()
+    }
+    store.hand_over(is_changed=True)
+    store.publish(change_rows(replacements.selectExpr("*", "true AS is_new", "NULL AS closed_at")))
+    store.append_current(others["current"].unionByName(current_rows(replacements)))
+    store.append_history(others["history"].unionByName(replacements, allowMissingColumns=True))
+    store.retire(old["history"] + old["current"])
+    return replacements

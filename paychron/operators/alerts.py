@@ -11,6 +11,7 @@ from paychron.functions.times import MINUTE, micros, micros_between
 from paychron.operators import series
 from paychron.operators.ordered import KeyedOrder, previous
 from paychron.operators.rows import lookup, union_all
+from paychron.sources.workspace import materialize
 from paychron.vocabulary import DEAD_LETTER_TOPIC
 
 WORKER = ["site", "instance"]
@@ -124,7 +125,7 @@ def gauge_alerts(samples: DataFrame, rules: Sequence[AlertRule] = GAUGE_RULES) -
 
 def lag_alerts(samples: DataFrame, rules: Sequence[AlertRule] = LAG_RULES) -> DataFrame:
     """Alerts on consumer lag and on unread dead letters, per group and summed over the groups."""
-    lags = series.consumer_lag(samples)
+    lags = materialize(series.consumer_lag(samples))
     letters = lags.where(F.col("topic") == DEAD_LETTER_TOPIC)
     all_groups = (
         letters.groupBy("site", "topic", "sampled_at")
@@ -140,7 +141,7 @@ def lag_alerts(samples: DataFrame, rules: Sequence[AlertRule] = LAG_RULES) -> Da
         ]
     )
     own_and_all = F.expr("explode(array(consumer_group, ''))")
-    like = series.committed_offsets(samples).withColumn("consumer_group", own_and_all)
+    like = lags.withColumn("consumer_group", own_and_all)
     return sustained_breaches(signals, series.LAG_KEY, rules, like)
 
 

@@ -1,14 +1,17 @@
 """What auditors read: the payments they ask about, and what changed between versions."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paychron.operators.ordered import position, previous
-from paychron.operators.resolving import VERSION_FIELDS, by_version
-from paychron.operators.rows import with_key_in
+from paychron.operators.point_in_time import state_as_of
+from paychron.operators.resolving import VERSION_FIELDS, by_version, current_state, resolve_history
+from paychron.operators.rows import stored_with_key_in, union_all
 from paychron.schemas import PAYMENT_KEY, VERSION_KEY
+from paychron.sources.workspace import materialize
 
 TRACKED_FIELDS = (
     "status_normalized",
@@ -21,7 +24,25 @@ TRACKED_FIELDS = (
 
 def requested(log: DataFrame, requests: DataFrame) -> DataFrame:
     """The log rows of the payments named in `requests`. Apply it before resolving."""
-    return with_key_in(log, requests.dropna(subset=PAYMENT_KEY), PAYMENT_KEY)
+    return stored_with_key_in(log, requests.dropna(subset=PAYMENT_KEY), PAYMENT_KEY)
+
+
+def one_payment(
+    log: DataFrame, current_log: DataFrame, payment_id: str, source_system: str, as_of: datetime
+) -> DataFrame:
+    """A payment's rows by `section`: its 'current' row, its whole 'trail' and its state 'as_of'.
+
+    The id reaches the scans, which skip what their statistics and bloom filters rule out. Months
+    cannot be skipped: a version's last write may lie in any of them.
+    """
+    is_wanted = (F.col("payment_id") == payment_id) & (F.col("source_system") == source_system)
+    trail = materialize(resolve_history(log.where(is_wanted)))
+    sections = {
+        "trail": trail,
+        "current": current_state(current_log.where(is_wanted)),
+        "as_of": state_as_of(trail, as_of),
+    }
+    return union_all(rows.selectExpr(f"'{n}' AS section", "*") for n, rows in sections.items())
 
 
 def audit_trail(log: DataFrame) -> DataFrame:

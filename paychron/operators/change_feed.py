@@ -6,17 +6,21 @@ from pyspark.sql import functions as F
 from paychron.functions.money import parse_amount
 from paychron.functions.times import MICROSECOND, from_millis, shifted
 from paychron.operators.resolving import resolve_history
-from paychron.operators.rows import greatest_per_key, with_key_in
-from paychron.schemas import FEED_RECORD, HISTORY, VERSION_KEY
+from paychron.operators.rows import greatest_per_key, stored_with_key_in
+from paychron.schemas import FEED_RECORD, HISTORY, PAYMENT_KEY, VERSION_KEY
 
 _TIMES = ("event_ts", "effective_from", "effective_to")
 
+# So many consecutive versions of one payment are written by one task.
+VERSIONS_IN_ORDER = 20_000
+
 
 def feed_records(changes: DataFrame) -> DataFrame:
     """The records in the order of their payments' changes: each closing before the next opening."""
     wire = {name: F.unix_millis(name) for name in _TIMES} | {"amount_rub": F.col("amount_text")}
     records = changes.withColumns(wire).selectExpr(*FEED_RECORD.names)
-    return records.orderBy(*VERSION_KEY, "effective_to")
+    run = F.expr(f"(version + int(effective_to IS NOT NULL)) div {VERSIONS_IN_ORDER}")
+    return records.repartition(*PAYMENT_KEY, run).sortWithinPartitions(*VERSION_KEY, "effective_to")
 
 
 def lost_changes(published: DataFrame, log: DataFrame) -> DataFrame:
@@ -28,7 +32,7 @@ def lost_changes(published: DataFrame, log: DataFrame) -> DataFrame:
     content = [name for name in FEED_RECORD.names if name not in VERSION_KEY]
     ranking = [F.isnotnull("effective_to").alias("is_closing"), "published_at", *content]
     records = greatest_per_key(published, VERSION_KEY, ranking)
-    stored = resolve_history(with_key_in(log, published, VERSION_KEY))
+    stored = resolve_history(stored_with_key_in(log, published, VERSION_KEY))
     lost = records.join(
         stored.selectExpr(*VERSION_KEY, "struct(*) AS stored"), VERSION_KEY, "left"
     ).where("stored IS NULL OR (stored.effective_to IS NULL AND is_closing)")
@@ -45,9 +49,10 @@ def lost_changes(published: DataFrame, log: DataFrame) -> DataFrame:
         | {name: F.coalesce(row[name], value) for name, value in stand_ins.items()}
         | {name: from_millis(name) for name in _TIMES}
         | {
+            "amount_text": F.col("amount_rub"),
             "amount_rub": parse_amount("amount_rub"),
             "is_current": (~F.col("is_closing")).cast("int"),
             "processed_at": F.greatest("published_at", shifted(row["processed_at"], MICROSECOND)),
             "action": F.when(row.isNull(), "insert").otherwise("close"),
         }
-    ).selectExpr(*HISTORY.names, "action")
+    ).selectExpr(*HISTORY.names, "amount_text", "action")

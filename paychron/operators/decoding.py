@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType, VariantType
 from paychron.functions import json_objects as js
 from paychron.functions.expressions import let
 from paychron.operators.rows import evaluated_once
-from paychron.schemas import EVENT_FIELDS, EVENT_KEY, TEXT, record
+from paychron.schemas import EVENT_FIELDS, TEXT, record
 
 OPTIONAL_KEYS = ("payer_id", "payee_id", "merchant_id", "card_token")
 REQUIRED_KEYS = tuple(name for name in EVENT_FIELDS.names if name not in OPTIONAL_KEYS)
@@ -23,13 +23,14 @@ def decode_events(messages: DataFrame, added_fields: Sequence[str] = ()) -> Data
     """Add the event fields, `metadata` and `decoded` to every message.
 
     A `payload` decodes if it is one strict JSON object with all required keys and two integer
-    times. Otherwise every field is null; no payload makes the job fail.
+    times. Otherwise every field is null; no payload makes the job fail. A text field that was sent
+    as anything but a string gets its JSON text, with every number spelled as it was sent.
 
     The schema evolves only by gaining optional text fields. Name them in `added_fields`, oldest
     first, to read them too and to get a `schema_version`: 1, plus the place of the newest one sent.
     """
     text, event = F.col("payload"), F.col("_event")
-    sent = _parse(text, _as_sent("metadata", *added_fields))
+    sent = js.parse_exactly(text, _as_sent("metadata", *added_fields))
     rows = evaluated_once(messages, _event=_typed(sent, text))
 
     derived = {"metadata": js.nested_map(text, "metadata", event["metadata"])}
@@ -42,15 +43,6 @@ def decode_events(messages: DataFrame, added_fields: Sequence[str] = ()) -> Data
     return _with_fields(rows).withColumns(if_decoded).drop("_event")
 
 
-def peek_keys(messages: DataFrame) -> DataFrame:
-    """The event key and arrival of each message, at a fraction of the cost of decoding it.
-
-    Every message that decodes gets its right key here, and some that do not get one too.
-    """
-    keys = F.from_json("payload", record(**dict.fromkeys(EVENT_KEY, TEXT)))
-    return evaluated_once(messages, keys=keys).select("arrived_at", "keys.*").dropna()
-
-
 def open_envelopes(envelopes: DataFrame) -> DataFrame:
     """Decode the `after` image of each change envelope, adding `op` and `ts_ms`.
 
@@ -59,7 +51,7 @@ def open_envelopes(envelopes: DataFrame) -> DataFrame:
     """
     text, envelope = F.col("payload"), F.col("_envelope")
     layout = record(op=TEXT, ts_ms=VariantType(), after=_as_sent())
-    parsed = _parse(text, layout)
+    parsed = js.parse_exactly(text, layout)
     is_write = envelope["op"].isin(*WRITE_OPERATIONS)
     writes = evaluated_once(envelopes.where(text.isNotNull()), _envelope=parsed).where(
         is_write | envelope["op"].isNull()
@@ -70,11 +62,6 @@ def open_envelopes(envelopes: DataFrame) -> DataFrame:
     return _with_fields(rows).withColumns(details).drop("_envelope", "_event")
 
 
-def _parse(text: Column, layout: StructType) -> Column:
-    """Parse `text`, keeping every digit of an amount that was sent as a bare number."""
-    return let(js.quote_fraction(text, "amount"), lambda exact: js.parse_object(exact, layout))
-
-
 def _as_sent(*more_fields: str) -> StructType:
     """Every field is first read as text, so that a time may be bare or quoted."""
     return record(**dict.fromkeys([*EVENT_FIELDS.names, *more_fields], TEXT))

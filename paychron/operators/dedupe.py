@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paychron.functions.times import micros, period_no
-from paychron.operators.ordered import KeyedOrder, previous
+from paychron.operators.ordered import KeyedOrder, heavy_key_test, previous
 from paychron.operators.rows import first_per_key, lookup, union_all, with_key_not_in
 from paychron.schemas import ARRIVAL_ORDER, EVENT_KEY, LOG_POSITION
 from paychron.sources.workspace import materialize
@@ -64,15 +64,16 @@ def judge_repeats(
     arrival = F.struct(F.unix_micros("arrived_at").alias("at"), *LOG_POSITION)
     copies = events.select(*EVENT_KEY, arrival.alias("arrival"))
     share = min(1.0, SAMPLED_COPIES / max_listed)
-    sampled = (events if like is None else like).sample(share, seed=1)
+    like = events if like is None else like
+    sampled = like.sample(share, seed=1)
     crowded = sampled.groupBy(*EVENT_KEY).count().where(F.col("count") > share * max_listed)
     if crowded.isEmpty():
-        links = _links_by_fold(copies, memory)
+        is_heavy, links = None, _links_by_fold(copies, memory)
     else:
-        crowded = materialize(crowded)
-        links = _links_by_fold(lookup(copies, crowded, EVENT_KEY, "left_anti"), memory).union(
-            _links_by_doubling(lookup(copies, crowded, EVENT_KEY, "left_semi"), memory)
-        )
+        is_heavy, crowded = heavy_key_test(like, EVENT_KEY), materialize(crowded)
+        few = lookup(copies, crowded, EVENT_KEY, "left_anti", is_heavy)
+        many = lookup(copies, crowded, EVENT_KEY, "left_semi", is_heavy)
+        links = _links_by_fold(few, memory).union(_links_by_doubling(many, memory))
 
     # A link counts in its own period of `memory` and in the next, so an event meets at most two.
     own_period = period_no(F.timestamp_micros("link.at"), memory)
@@ -84,8 +85,8 @@ def judge_repeats(
     last = F.coalesce(F.array_max(F.filter("_links", lambda link: link <= arrival)), arrival)
     verdict = {"accepted": last == arrival, "remembered_since": F.timestamp_micros(last["at"])}
     placed = events.withColumn("_period", period_no("arrived_at", memory))
-    judged = lookup(placed, nearby, [*EVENT_KEY, "_period"]).withColumns(verdict)
-    return judged.drop("_period", "_links")
+    judged = lookup(placed, nearby, [*EVENT_KEY, "_period"], is_heavy=is_heavy)
+    return judged.withColumns(verdict).drop("_period", "_links")
 
 
 def _links_by_fold(copies: DataFrame, memory: timedelta) -> DataFrame:

@@ -111,7 +111,12 @@ def convert_amounts(
 
 
 def latest_merchants(merchants: DataFrame) -> DataFrame:
-    """The newest revision of each merchant, so that a lookup cannot multiply events."""
+    """The newest revision of each merchant, so that a lookup cannot multiply events.
+
+    A directory without `valid_from` has no revisions and stands as it is.
+    """
+    if "valid_from" not in merchants.columns:
+        return merchants
     return greatest_per_key(merchants, ["merchant_id"], ["valid_from", *MERCHANT_FIELDS])
 
 
@@ -122,11 +127,16 @@ def attach_merchant(rows: DataFrame, merchants: DataFrame) -> DataFrame:
     """
     directory = latest_merchants(merchants.where("merchant_id <> ''")).selectExpr(
         "merchant_id AS _clean_id",
+        "0L AS _spread",
         "true AS merchant_found",
         *(f"nullif({name}, '') AS {name}" for name in MERCHANT_FIELDS),
     )
-    named = lookup(rows.withColumn("_clean_id", _clean_merchant_id()), directory, ["_clean_id"])
-    return named.withColumn("merchant_found", F.isnotnull("merchant_found")).drop("_clean_id")
+    # Events without a merchant match nothing wherever they go, so they need not meet in one task.
+    place = F.col("log_offset") if "log_offset" in rows.columns else F.lit(0)
+    spread = F.when(F.col("merchant_id") != "", 0).otherwise(place).cast("long")
+    key = {"_clean_id": _clean_merchant_id(), "_spread": spread}
+    named = lookup(rows.withColumns(key), directory, list(key))
+    return named.withColumn("merchant_found", F.isnotnull("merchant_found")).drop(*key)
 
 
 def normalize(

@@ -15,6 +15,8 @@ from paychron.functions.times import (
 )
 from paychron.operators import quantiles
 from paychron.operators.resolving import resolve_history
+from paychron.schemas import VERSION_KEY
+from paychron.sources.workspace import materialize
 
 # The service level, in seconds.
 P50_LIMIT_S = 5
@@ -45,13 +47,9 @@ def gauge(log: DataFrame) -> DataFrame:
 
 def daily_percentiles(log: DataFrame) -> DataFrame:
     """Exact percentiles per source and day, judged against the service level."""
-    day = {"processed_date": utc_date("processed_ts")}
-    ranks = quantiles.ranked(
-        version_latencies(log).withColumns(day),
-        ["source_system", *day],
-        "latency_s",
-        like=_with_latency(log).withColumns(day),
-    )
+    day = utc_date("processed_ts").alias("processed_date")
+    latencies = materialize(version_latencies(log).select("source_system", day, "latency_s"))
+    ranks = quantiles.ranked(latencies, ["source_system", "processed_date"], "latency_s")
     return ranks.agg(
         quantiles.size().alias("versions"),
         quantiles.median().alias("p50_s"),
@@ -60,19 +58,35 @@ def daily_percentiles(log: DataFrame) -> DataFrame:
 
 
 def stage_percentiles(events: DataFrame, log: DataFrame) -> DataFrame:
-    """Where the time goes: in the source, on the way to the log, or from processing to storage."""
+    """Where the time goes: in the source, on the way to the log, or from processing to storage.
+
+    Storage is timed to each version's first opening write. This library's own jobs stamp rows with
+    their processing time and report the time of their writes in their counters instead.
+    """
     stamps = events.selectExpr(
         "source_system",
         "stack(2, 'source', double(ingestion_ts) - event_ts,"
         " 'transport', unix_micros(arrived_at) / 1000 - ingestion_ts) AS (stage, took_ms)",
     )
-    written = (micros_between("processed_ts", "processed_at") / 1000).alias("took_ms")
-    openings = log.where("effective_to IS NULL")
+    first_write = F.min(F.struct("processed_at", "processed_ts")).alias("first")
+    openings = log.where("effective_to IS NULL").groupBy(*VERSION_KEY).agg(first_write)
+    written = micros_between("first.processed_ts", "first.processed_at") / 1000
     steps = stamps.union(openings.select("source_system", F.lit("storage"), written))
-    return quantiles.ranked(steps.where("took_ms >= 0"), ["source_system", "stage"], "took_ms").agg(
-        quantiles.size().alias("measurements"),
-        *(quantiles.nearest_rank(percent).alias(f"p{percent}_ms") for percent in (50, 95, 99)),
+    return _duration_percentiles(steps, ["source_system", "stage"])
+
+
+def span_percentiles(spans: DataFrame) -> DataFrame:
+    """Exact percentiles of each stage of the job per hour, with the slowest one marked.
+
+    A span counts once, in the hour in which it starts, unless it has no end or ends before that.
+    """
+    steps = spans.distinct().select(
+        period_start("started_at", HOUR).alias("hour_start"),
+        F.lower("stage").alias("stage"),
+        (micros_between("started_at", "ended_at") / 1000).alias("took_ms"),
     )
+    is_slowest = F.col("p99_ms") == F.max("p99_ms").over(Window.partitionBy("hour_start"))
+    return _duration_percentiles(steps, ["hour_start", "stage"]).withColumn("slowest", is_slowest)
 
 
 def estimated_percentiles(log: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -125,3 +139,10 @@ def histogram(log: DataFrame, bounds: Sequence[float] = BUCKET_BOUNDS_S) -> Data
 def _with_latency(rows: DataFrame) -> DataFrame:
     latency = seconds_between("event_ts", "processed_ts")
     return rows.withColumn("latency_s", latency).where("latency_s >= 0")
+
+
+def _duration_percentiles(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return quantiles.ranked(materialize(steps.where("took_ms >= 0")), keys, "took_ms").agg(
+        quantiles.size().alias("measurements"),
+        *(quantiles.nearest_rank(percent).alias(f"p{percent}_ms") for percent in (50, 95, 99)),
+    )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from paychron.functions.times import from_millis, shifted
 from paychron.operators.dedupe import unseen_events
 from paychron.operators.ordered import KeyedOrder, following, greatest_before, position
-from paychron.operators.resolving import VERSION_SUMMARY, resolve_history
-from paychron.operators.rows import union_all, with_key_in
-from paychron.schemas import ARRIVAL_ORDER, EVENT_KEY, HISTORY, PAYMENT_KEY
+from paychron.operators.resolving import VERSION_SUMMARY, resolve_history, with_amount_text
+from paychron.operators.rows import stored_with_key_in, union_all
+from paychron.schemas import ARRIVAL_ORDER, EVENT_KEY, PAYMENT_KEY, SPELLED_HISTORY, VERSION_KEY
 from paychron.sources.workspace import materialize
 
 ALLOWED_LATENESS = timedelta(minutes=10)
@@ -46,7 +46,7 @@ def late_for_log(events: DataFrame, log: DataFrame, watermark: datetime) -> Data
     """The enriched events from before the log's watermark that it does not hold yet."""
     # Once written, the few late events have a known size, so the log need not be shuffled.
     late = materialize(events.where(F.col("event_ts") < F.lit(watermark)))
-    return unseen_events(late, with_key_in(log, late, EVENT_KEY))
+    return unseen_events(late, stored_with_key_in(log, late, EVENT_KEY))
 
 
 def timeline(log: DataFrame, late: DataFrame) -> DataFrame:
@@ -63,7 +63,8 @@ def insert_late(log: DataFrame, late: DataFrame) -> DataFrame:
     An event goes right after the highest stored version that starts at or before it. Then the
     versions are numbered afresh and each ends where the next one starts.
     """
-    rows = materialize(_together(resolve_history(with_key_in(log, late, PAYMENT_KEY)), late))
+    touched = with_amount_text(stored_with_key_in(log, late, PAYMENT_KEY))
+    rows = materialize(_together(resolve_history(touched, SPELLED_HISTORY.names), late))
     anchored = (
         KeyedOrder.of(rows, PAYMENT_KEY, _TIMELINE_ORDER)
         .scan(anchor=greatest_before("version"))
@@ -77,7 +78,15 @@ def insert_late(log: DataFrame, late: DataFrame) -> DataFrame:
         .scan(version=position(), effective_to=following("effective_from"))
         .rows()
         .withColumn("is_current", F.isnull("effective_to").cast("int"))
-        .selectExpr(*HISTORY.names, "old_version")
+        .selectExpr(*SPELLED_HISTORY.names, "old_version")
+    )
+
+
+def with_former_numbers(history: DataFrame, replacements: DataFrame) -> DataFrame:
+    """A repaired history with `old_version`, which is null for the events that were inserted."""
+    renumbered = replacements.selectExpr(*VERSION_KEY, "old_version", "true AS is_replaced")
+    return history.join(renumbered, VERSION_KEY, "left").selectExpr(
+        *history.columns, "if(is_replaced, old_version, version) AS old_version"
     )
 
 

@@ -127,13 +127,14 @@ class KeyedOrder:
         keys: Sequence[str],
         order: Sequence[str],
         like: DataFrame | None = None,
+        row_count: int | None = None,
     ) -> KeyedOrder:
         """Look for heavy keys, which runs Spark jobs.
 
         When `rows` is costly, pass as `like` the table it comes from, to be sampled in its place.
-        That needs the key columns and the leading order columns.
+        That needs the key columns and the leading order columns. A known `row_count` saves a job.
         """
-        cuts = _find_cuts(rows if like is None else like, keys, order)
+        cuts = _find_cuts(rows if like is None else like, keys, order, row_count)
         if not keys:
             return cls(keys, order, None, rows, cuts.slice_no if cuts else F.lit(0))
         if cuts is None:
@@ -213,12 +214,22 @@ class _Cuts:
     slice_no: Column
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+def heavy_key_test(
+    rows: DataFrame, keys: Sequence[str], row_count: int | None = None
+) -> Column | None:
+    """A condition on `keys` for those that a sample of `rows` finds heavy, if there are any."""
+    cuts = _find_cuts(rows, keys, [], row_count)
+    return None if cuts is None else cuts.is_heavy
+
+
+def _find_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None
+) -> _Cuts | None:
     """Cut a sorted sample at even steps, and keep the cuts that follow a whole slice of one key."""
     conf = rows.sparkSession.conf
     slices = min(MAX_SLICES, SLICES_PER_TASK * int(conf.get("spark.sql.shuffle.partitions")))
     least = int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))) if keys else 1
-    row_count = rows.count()
+    row_count = rows.count() if row_count is None else row_count
     slice_rows = max(least, row_count // slices + 1)
     if row_count <= slice_rows:
         return None
@@ -226,8 +237,10 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
     # Text is left out of the points, so that their size is bounded as well as their number.
     types = dict(rows.dtypes)
     leading = takewhile(lambda name: types.get(name, "string") != "string", order)
+    # The cuts travel as JSON, which would drop the microseconds of an instant.
+    exact = (F.unix_micros(n).alias(n) if types[n] == "timestamp" else n for n in leading)
     key_hash = F.xxhash64(F.lit(0), *keys)
-    point = F.struct(key_hash.alias("key_hash"), *leading)
+    point = F.struct(key_hash.alias("key_hash"), *exact)
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     sample = rows.select(point.alias("point")).sample(stride / slice_rows, seed=1)
     cuts = sample.agg(F.sort_array(F.collect_list("point")).alias("points")).selectExpr(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paychron.functions import money
 from paychron.functions.times import MICROSECOND, shifted, utc_date
-from paychron.operators.ordered import KeyedOrder, grand_total, running_sum
+from paychron.operators.ordered import KeyedOrder, grand_total, heavy_key_test, running_sum
 from paychron.operators.rows import greatest_per_key, lookup, union_all
 from paychron.schemas import PAYMENT_KEY, VERSION_KEY
 from paychron.sources.workspace import materialize
@@ -66,7 +66,8 @@ def answer_requests(requests: DataFrame, history: DataFrame) -> DataFrame:
         *question_key, "level", "shiftright(asked_so_far - 1, level) AS block"
     )
     answers = greatest_per_key(lookup(probes, blocks, block_key, "inner"), question_key, ["answer"])
-    return lookup(requests, answers, question_key).selectExpr(
+    is_heavy = heavy_key_test(requests, question_key)
+    return lookup(requests, answers, question_key, is_heavy=is_heavy).selectExpr(
         *requests.columns, "answer IS NOT NULL AS found", "answer.*"
     )
 

@@ -18,8 +18,13 @@ from paychron.functions.times import (
     seconds_between,
 )
 from paychron.operators.ordered import greatest_before, previous
-from paychron.operators.resolving import by_version, resolve_history, successive_versions
-from paychron.operators.rows import union_all, with_key_in
+from paychron.operators.resolving import (
+    by_version,
+    columns_to_resolve,
+    resolve_history,
+    successive_versions,
+)
+from paychron.operators.rows import stored_with_key_in, union_all
 from paychron.schemas import PAYMENT_KEY, VERSION_KEY
 from paychron.sources.workspace import materialize
 from paychron.vocabulary import ACCEPTED_STATUSES
@@ -32,6 +37,9 @@ MAX_RECENT_DEAD_LETTERS = 100
 # How many example payments to show for each structural check.
 EXAMPLE_COUNTS = {"DQ-021": 5, "DQ-022": 10, "DQ-023": 5}
 
+_NOT_POSITIVE = "amount_rub <= 0"
+_ZERO_RATE = "exchange_rate = 0 AND amount_original > 0"
+
 
 def duplicate_events(log: DataFrame, since: Since = None) -> DataFrame:
     """DQ-020: event ids that made more than one version, in any payments."""
@@ -132,9 +140,8 @@ def several_open_versions(log: DataFrame) -> DataFrame:
 
 def bad_amounts(log: DataFrame, since: Since = None) -> DataFrame:
     """DQ-024: log rows whose rouble amount is not positive. DQ-026: those converted at zero."""
-    not_positive, zero_rate = "amount_rub <= 0", "exchange_rate = 0 AND amount_original > 0"
-    codes = f"array(if({not_positive}, 'DQ-024', NULL), if({zero_rate}, 'DQ-026', NULL))"
-    return log.where(f"{not_positive} OR {zero_rate}").select(
+    codes = f"array(if({_NOT_POSITIVE}, 'DQ-024', NULL), if({_ZERO_RATE}, 'DQ-026', NULL))"
+    return log.where(f"{_NOT_POSITIVE} OR {_ZERO_RATE}").select(
         F.expr(f"explode(array_compact({codes})) AS check_code"),
         *VERSION_KEY,
         "amount_original",
@@ -226,7 +233,7 @@ def violation_examples(log: DataFrame, current_log: DataFrame) -> DataFrame:
     violations = union_all(
         rows.selectExpr(f"'{code}' AS check_code", *PAYMENT_KEY, f"{version} AS version")
         for code, rows, version in findings
-    )
+    ).transform(materialize)
     place = F.row_number().over(Window.partitionBy("check_code").orderBy(*VERSION_KEY))
     examples = (
         violations.withColumn("example_no", place)
@@ -248,34 +255,46 @@ def report(
     Only payments with a recent row are examined, but with all their rows: a version from before the
     look-back is not a gap.
     """
-    recent = log.where(_written_from(since))
-    touched, touched_current, letters = log, current_log, dead_letters
+    recent = log.where(_written_from(since)).select(*columns_to_resolve(["exchange_rate"]))
+    touched, letters = log.select(*columns_to_resolve(["effective_to"])), dead_letters
     if since is not None:
         # Once written, the recent rows have a known size, so Spark can broadcast their keys.
         recent = materialize(recent)
-        touched = materialize(with_key_in(log, recent, PAYMENT_KEY))
-        touched_current = with_key_in(current_log, recent, PAYMENT_KEY)
+        touched = materialize(stored_with_key_in(touched, recent, PAYMENT_KEY))
         letters = dead_letters.where(F.col("failed_at_ts") >= F.unix_millis(F.lit(since)))
     # A version's last write is recent if any is, so the recent rows resolve on their own.
     opened = resolve_history(recent, ["event_id", "effective_to"]).where("effective_to IS NULL")
-    amounts = bad_amounts(recent, since)
-    checks = [
-        ("DQ-020", opened, "count(*) - count(DISTINCT event_id)", 0),
-        ("DQ-021", version_gaps(touched, since), "count(*)", 0),
-        ("DQ-022", interval_gaps(touched, since), "count_if(recent)", 0),
-        ("DQ-023", current_log.groupBy(*PAYMENT_KEY).count(), "count_if(count > 1)", 0),
-        ("DQ-024", amounts, "count_if(check_code = 'DQ-024')", 0),
-        ("DQ-025", current_mismatches(touched, touched_current, since), "count(*)", 0),
-        ("DQ-026", amounts, "count_if(check_code = 'DQ-026')", 0),
-        ("DQ-027", unknown_statuses(recent, since), "coalesce(sum(row_count), 0)", 0),
-        ("DQ-030", letters, "count(*)", MAX_RECENT_DEAD_LETTERS),
+    stored_versions = touched.select(*VERSION_KEY).distinct()
+    payments = (
+        union_all([stored_versions, current_log.selectExpr(*PAYMENT_KEY, "version AS current")])
+        .groupBy(*PAYMENT_KEY)
+        .agg(
+            F.expr("max(version) <> count(version) AS has_gaps"),
+            F.expr("count(current) > 1 AS has_several"),
+            F.expr("count(version) > 0 AND NOT max(version) <=> max(current) AS is_mismatched"),
+        )
+    )
+    by_payment = {"DQ-021": "has_gaps", "DQ-023": "has_several", "DQ-025": "is_mismatched"}
+    by_row = {
+        "DQ-024": F.expr(_NOT_POSITIVE),
+        "DQ-026": F.expr(_ZERO_RATE),
+        "DQ-027": ~F.col("status_normalized").isin(*ACCEPTED_STATUSES),
+    }
+    passes = [
+        (opened, {"DQ-020": F.count("*") - F.count_distinct("event_id")}),
+        (payments, {code: F.count_if(fails) for code, fails in by_payment.items()}),
+        (interval_gaps(touched, since), {"DQ-022": F.count_if("recent")}),
+        (recent, {code: F.count_if(fails) for code, fails in by_row.items()}),
+        (letters, {"DQ-030": F.count("*")}),
     ]
-    verdicts = union_all(
-        rows.selectExpr(
-            f"'{code}' AS check_code", f"{count} AS violations", f"{count} <= {allowed} AS passed"
+    counts = union_all(
+        rows.agg(literal_map(checks).alias("found")).selectExpr(
+            "explode(found) AS (check_code, violations)"
         )
-        for code, rows, count, allowed in checks
+        for rows, checks in passes
     )
+    allowed = F.when(F.col("check_code") == "DQ-030", MAX_RECENT_DEAD_LETTERS).otherwise(0)
+    verdicts = counts.withColumn("passed", F.col("violations") <= allowed)
     return verdicts.selectExpr(
         "sort_array(collect_list(struct(*))) AS verdicts", "count_if(NOT passed) AS failed_checks"
     ).selectExpr("inline(verdicts)", "failed_checks")

@@ -14,16 +14,20 @@ LONG_QUOTE_DAYS = 31
 MAX_BROADCAST_QUOTES = 50_000
 
 
-def latest_rates(rates: DataFrame) -> DataFrame:
-    """The newest quote of each currency, even one from the future."""
-    return greatest_per_key(rates, ["currency"], ["valid_from", "rate_to_rub"])
+def newest_quotes(rates: DataFrame) -> DataFrame:
+    """The newest `quote` of each currency, even one from the future, and its `quoted_at`."""
+    newest = greatest_per_key(rates, ["currency"], ["valid_from", "rate_to_rub"])
+    return newest.selectExpr("currency", "rate_to_rub AS quote", "valid_from AS quoted_at")
 
 
 def attach_latest_quote(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add the newest `quote` of the row's currency and its `quoted_at`; null if there is none."""
-    quotes = latest_rates(rates).selectExpr(
-        "currency", "rate_to_rub AS quote", "valid_from AS quoted_at"
-    )
+    """Add the newest `quote` of the row's currency and its `quoted_at`; null if there is none.
+
+    `rates` is the rate table, or a stored copy of its `newest_quotes`, whose size Spark knows.
+    """
+    if "quote" in rates.columns:
+        return lookup(rows, rates, ["currency"])
+    quotes = newest_quotes(rates)
     return lookup(rows, F.broadcast(quotes) if _is_small(rates) else quotes, ["currency"])
 
 

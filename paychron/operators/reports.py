@@ -1,7 +1,7 @@
 """Business reports over the stored logs. Each resolves its log first and filters afterwards."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ from paychron.operators.resolving import (
     resolve_history,
     successive_versions,
 )
-from paychron.schemas import PAYMENT_KEY, VERSION_KEY
+from paychron.operators.rows import greatest_per_key, stored_with_key_in, union_all
+from paychron.schemas import PAYMENT_KEY, TOTAL, VERSION_KEY
+from paychron.sources.workspace import materialize
 from paychron.vocabulary import BASE_CURRENCY, REPORTABLE_STATUSES
 
 
@@ -41,6 +43,71 @@ def merchant_totals(history: DataFrame) -> DataFrame:
     )
 
 
+def merchant_period(log: DataFrame, merchant_id: str, start: datetime, end: datetime) -> DataFrame:
+    """One merchant's open versions and roubles per day from `start` up to `end`, and in total.
+
+    The merchant and the period reach the scan that finds the candidate rows. A row of any merchant
+    or month can supersede one, but only if it was not written earlier, which prunes the second
+    scan.
+    """
+    event_ts, is_open = F.col("event_ts"), F.col("effective_to").isNull()
+    in_period = (event_ts >= F.lit(start)) & (event_ts < F.lit(end))
+    is_wanted = (F.col("merchant_id") == merchant_id) & in_period & is_open
+    candidates = log.where(is_wanted)
+    if "event_month" in log.columns:
+        months = (f"{instant.astimezone(UTC):%Y-%m}" for instant in (start, end))
+        candidates = candidates.where(F.col("event_month").between(*months))
+    candidates = materialize(candidates.select(*VERSION_KEY, "processed_at"))
+    (first_write,) = candidates.agg(F.min(F.unix_micros("processed_at"))).first()
+    since = F.timestamp_micros(F.lit(first_write).cast("long"))
+    rivals = stored_with_key_in(log.where(F.col("processed_at") >= since), candidates, VERSION_KEY)
+
+    days = (
+        resolve_history(rivals, ["event_ts", "effective_to", "amount_rub", "merchant_id"])
+        .where(is_wanted)
+        .groupBy("merchant_id", utc_date("event_ts").alias("event_date"))
+        .agg(F.count("*").alias("open_versions"), money.total("amount_rub").alias("total_rub"))
+    )
+    period = Window.partitionBy("merchant_id")
+    return days.withColumns(
+        {
+            "period_versions": F.sum("open_versions").over(period),
+            "period_rub": F.sum("total_rub").over(period).cast(TOTAL),
+        }
+    )
+
+
+def status_reconciliation(
+    log: DataFrame, current_log: DataFrame, published: DataFrame
+) -> DataFrame:
+    """Payments and roubles per status, as the current table, the history and the feed tell them.
+
+    In a sound store `payments`, `open_versions` and `feed_payments` agree, and so do the two sums.
+    """
+    status = ["source_system", "status_normalized"]
+    newest = ["version", "published_at", "status_normalized", "amount_rub"]
+    states = greatest_per_key(published.where("effective_to IS NULL"), PAYMENT_KEY, newest)
+    tellings = {
+        "current": current_state(current_log, [*status, "amount_rub"]),
+        "history": resolve_history(log, [*status, "effective_to"]),
+        "feed": states.select(*status, money.parse_amount("amount_rub").alias("amount_rub")),
+    }
+    told = union_all(rows.withColumn("table", F.lit(name)) for name, rows in tellings.items())
+    in_current, in_history, in_feed = (F.col("table") == name for name in tellings)
+
+    def roubles(is_counted: Column) -> Column:
+        return money.total(F.coalesce(F.when(is_counted, F.col("amount_rub")), F.lit(0)))
+
+    return told.groupBy(*status).agg(
+        F.count_if(in_current).alias("payments"),
+        roubles(in_current).alias("total_rub"),
+        F.count_if(in_history).alias("versions"),
+        F.count_if(in_history & F.isnull("effective_to")).alias("open_versions"),
+        F.count_if(in_feed).alias("feed_payments"),
+        roubles(in_feed).alias("feed_rub"),
+    )
+
+
 def category_turnover(current_log: DataFrame) -> DataFrame:
     """Payments, roubles and distinct payers per day, merchant category and status."""
     columns = ["status_normalized", "event_ts", "amount_rub", "payer_id", "merchant_category"]

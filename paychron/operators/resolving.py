@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paychron.operators.ordered import KeyedOrder, following
 from paychron.operators.rows import greatest_per_key, lookup
-from paychron.schemas import CURRENT, HISTORY, PAYMENT_KEY, VERSION_KEY
+from paychron.schemas import CURRENT, HISTORY, PAYMENT_KEY, SPELLED_HISTORY, VERSION_KEY
 
 # What most readers want to know about a version.
 VERSION_FIELDS = [
@@ -27,6 +27,12 @@ VERSION_FIELDS = [
 VERSION_SUMMARY = [*VERSION_KEY, *VERSION_FIELDS]
 
 
+def with_amount_text(log: DataFrame) -> DataFrame:
+    """History rows with `amount_text`: as it was published if that is stored, else four places."""
+    stored = [name for name in log.columns if name == "amount_text"]
+    return log.withColumn("amount_text", F.coalesce(*stored, F.col("amount_rub").cast("string")))
+
+
 def resolve_history(log: DataFrame, columns: Sequence[str] = HISTORY.names) -> DataFrame:
     """One row per version: the last one written, and a closed row before an open one."""
     return greatest_per_key(log, VERSION_KEY, _write_ranking(columns)).selectExpr(*columns)
@@ -81,8 +87,14 @@ def successive_versions(log: DataFrame, fields: Sequence[str]) -> DataFrame:
     return pairs.rows().where("next.version = version + 1")
 
 
+def columns_to_resolve(wanted: Sequence[str]) -> list[str]:
+    """All that `resolve_history` reads of a log to give the `wanted` columns."""
+    settled = [*VERSION_KEY, "processed_at"]
+    return [*settled, *_tie_breakers(HISTORY.names, settled, [*wanted, "effective_to"])]
+
+
 def _write_ranking(wanted: Sequence[str]) -> list[Column | str]:
-    rest = _tie_breakers(HISTORY.names, [*VERSION_KEY, "processed_at"], wanted)
+    rest = _tie_breakers(SPELLED_HISTORY.names, [*VERSION_KEY, "processed_at"], wanted)
     return ["processed_at", F.isnotnull("effective_to").alias("_closed"), *rest]
 
 

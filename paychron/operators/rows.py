@@ -6,6 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paychron.functions.times import from_epoch_micros
+from paychron.operators.ordered import heavy_key_test
+
+# Over how many join keys the rows of one heavy key are dealt at most.
+MAX_SALTS = 1024
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames; a column that a frame lacks is null in its rows."""
@@ -18,6 +24,14 @@ def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline_outer(F.array(values)))
 
 
+def summary_of(rows: DataFrame, **measures: Column) -> dict:
+    """Aggregates as Python values, with instants in UTC whatever the machine's time zone."""
+    summary = rows.agg(*(measure.alias(name) for name, measure in measures.items()))
+    instants = [name for name, kind in summary.dtypes if kind == "timestamp"]
+    values = summary.withColumns({name: F.unix_micros(name) for name in instants}).first().asDict()
+    return values | {name: from_epoch_micros(values[name]) for name in instants}
+
+
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], ranking: Sequence[Column | str]
 ) -> DataFrame:
@@ -35,14 +49,28 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    is_heavy: Column | None = None,
+) -> DataFrame:
     """Join `rows` to a `table` that has one row per key, however skewed `rows` is.
 
-    Spark broadcasts the table if it measures small enough. Otherwise adaptive execution splits the
-    partitions of hot keys, but only if both sides come straight from a shuffle and nothing after
-    the join relies on its partitioning. A null-safe join ensures both, because Spark partitions it
-    by expressions that no aggregate or window shares. So null keys equal each other here.
+    Spark broadcasts the table if it measures small enough. Otherwise the keys that `is_heavy` picks
+    are salted with the partition that a row comes from, which a recomputed task gives again.
+
+    Adaptive execution splits any other large partition, but only if both sides come straight from a
+    shuffle and nothing after the join relies on its partitioning. A null-safe join ensures both,
+    because Spark partitions it by expressions that no aggregate or window shares. So null keys
+    equal each other here.
     """
+    if is_heavy is not None:
+        salts = F.when(is_heavy, MAX_SALTS).otherwise(1)
+        dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return lookup(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
     theirs = {key: f"_lookup_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {theirs[key]}" for key in keys))
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
@@ -54,3 +82,14 @@ def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
 
 def with_key_not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
+def stored_with_key_in(
+    stored: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """`with_key_in` for a table that is cheap to sample, so that its heavy keys can be salted."""
+    return lookup(stored, others.select(*keys).distinct(), keys, how, heavy_key_test(stored, keys))
+
+
+def stored_with_key_not_in(stored: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return stored_with_key_in(stored, others, keys, "left_anti")

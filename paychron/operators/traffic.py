@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paychron.functions.times import (
+    DAY,
     HOUR,
     MINUTE,
     SECOND,
@@ -20,9 +21,10 @@ from paychron.functions.times import (
 from paychron.operators.enrichment import normalize
 from paychron.operators.lateness import flag_late, with_event_instant
 from paychron.operators.rows import union_all
-from paychron.operators.validation import valid_events, validate
+from paychron.operators.validation import passes_all, valid_events
 from paychron.operators.versioning import NEEDED_COLUMNS, build_history
-from paychron.schemas import EVENT_KEY, PAYMENT_KEY
+from paychron.schemas import ARRIVAL_ORDER, EVENT_KEY, PAYMENT_KEY
+from paychron.sources.workspace import materialize
 
 MAX_REJECT_PCT = 1
 
@@ -35,7 +37,7 @@ SKETCH_BITS = 14
 
 def hourly_counters(events: DataFrame, rates: DataFrame) -> DataFrame:
     """Account for every event of each hour as rejected, duplicate or new version."""
-    outcomes = union_all([_verdicts(events), _new_versions(events, rates)])
+    outcomes = _outcomes(_judged(events, rates))
     return (
         outcomes.groupBy(period_start("arrived_at", HOUR).alias("hour_start"))
         .agg(
@@ -55,10 +57,9 @@ def hourly_counters(events: DataFrame, rates: DataFrame) -> DataFrame:
 
 def rates_per_minute(events: DataFrame, rates: DataFrame) -> DataFrame:
     """Raw, rejected, late, versioned and published records per second, for each minute."""
-    lateness = flag_late(with_event_instant(valid_events(events)), like=events)
-    outcomes = union_all(
-        [_verdicts(events), lateness.select("arrived_at", "is_late"), _new_versions(events, rates)]
-    )
+    judged = _judged(events, rates)
+    lateness = flag_late(judged.where("is_valid"))
+    outcomes = union_all([_outcomes(judged), lateness.select("arrived_at", "is_late")])
     counts = {
         "raw": "count(is_valid)",
         "dead_letter": "count_if(NOT is_valid)",
@@ -72,14 +73,30 @@ def rates_per_minute(events: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def daily_load(events: DataFrame) -> DataFrame:
-    """Each day's mean rate and its busiest minute, which is what capacity has to be planned for."""
+    """Each day's mean rate and its busiest minute, which is what capacity has to be planned for.
+
+    The mean is over `covered_s`: the part of the day between the feed's first and last minute.
+    """
     minutes = events.groupBy(period_start("arrived_at", MINUTE).alias("minute")).count()
-    return minutes.groupBy(utc_date("minute").alias("arrival_date")).agg(
+    days = minutes.groupBy(utc_date("minute").alias("arrival_date")).agg(
         F.expr("sum(count) AS events"),
-        F.expr("sum(count) / 86400 AS mean_per_s"),
+        F.expr("min(unix_seconds(minute)) AS first_s"),
+        F.expr("max(unix_seconds(minute)) + 60 AS last_s"),
         F.expr("max(count) / 60 AS peak_per_s"),
         F.expr("min_by(minute, struct(-count, minute)) AS peak_minute"),
     )
+    all_days, day_s = Window.partitionBy(), DAY // SECOND
+    midnight = F.unix_date("arrival_date").cast("long") * day_s
+    start = F.greatest(midnight, F.min("first_s").over(all_days))
+    end = F.least(midnight + day_s, F.max("last_s").over(all_days))
+    return days.withColumn("covered_s", end - start).selectExpr(
+        "arrival_date",
+        "events",
+        "covered_s",
+        "events / covered_s AS mean_per_s",
+        "peak_per_s",
+        "peak_minute",
+    )
 
 
 def lateness_profile(events: DataFrame, minutes: Sequence[int] = CANDIDATE_LATENESS) -> DataFrame:
@@ -98,14 +115,12 @@ def lateness_profile(events: DataFrame, minutes: Sequence[int] = CANDIDATE_LATEN
     )
 
 
-def sliding_rates(
-    checked: DataFrame, width: timedelta = MINUTE, slide: timedelta = 15 * SECOND
-) -> DataFrame:
-    """Event and reject rates per sliding window over validated events, in batch or as a stream."""
-    window = F.window("arrived_at", f"{width // SECOND} seconds", f"{slide // SECOND} seconds")
+def sliding_rates(counts: DataFrame, width: timedelta, slide: timedelta) -> DataFrame:
+    """Event and reject rates per sliding window, from any number of rows of `slide_counts`."""
+    window = F.window("slide_start", f"{width // SECOND} seconds", f"{slide // SECOND} seconds")
     return (
-        checked.groupBy(window)
-        .agg(F.expr("count(*) AS events"), F.expr("count_if(NOT is_valid) AS rejected"))
+        counts.groupBy(window)
+        .agg(F.expr("sum(events) AS events"), F.expr("sum(rejected) AS rejected"))
         .selectExpr(
             "window.start AS window_start",
             "events",
@@ -116,6 +131,13 @@ def sliding_rates(
     )
 
 
+def slide_counts(checked: DataFrame, slide: timedelta) -> DataFrame:
+    """Validated events and rejects per step of a sliding window. Counts of batches add up."""
+    return checked.groupBy(period_start("arrived_at", slide).alias("slide_start")).agg(
+        F.expr("count(*) AS events"), F.expr("count_if(NOT is_valid) AS rejected")
+    )
+
+
 def arrival_gaps(events: DataFrame, shortest: timedelta = 5 * MINUTE) -> DataFrame:
     """The periods of at least `shortest` in which nothing arrived.
 
@@ -165,10 +187,13 @@ def active_payments(events: DataFrame, hours: int = 24) -> DataFrame:
     )
 
 
-def _verdicts(events: DataFrame) -> DataFrame:
-    return validate(events).select("arrived_at", "is_valid")
+def _judged(events: DataFrame, rates: DataFrame) -> DataFrame:
+    """Validates and hashes once, into a narrow table for the passes that follow."""
+    flagged = events.withColumn("is_valid", passes_all().eqNullSafe(True))
+    hashed = normalize(flagged, rates, keep=[*ARRIVAL_ORDER, "is_valid"])
+    return materialize(hashed.select(*NEEDED_COLUMNS, "is_valid"))
 
 
-def _new_versions(events: DataFrame, rates: DataFrame) -> DataFrame:
-    hashed = normalize(valid_events(events), rates).select(*NEEDED_COLUMNS)
-    return build_history(hashed, like=events).select("arrived_at", "version")
+def _outcomes(judged: DataFrame) -> DataFrame:
+    versions = build_history(judged.where("is_valid")).select("arrived_at", "version")
+    return union_all([judged.select("arrived_at", "is_valid"), versions])

@@ -19,16 +19,15 @@ from pyspark.sql import functions as F
 from paychron.functions.times import MICROSECOND, shifted
 from paychron.operators.dedupe import first_arrivals
 from paychron.operators.ordered import KeyedOrder, following, position, previous, running_sum
-from paychron.operators.resolving import latest_versions
-from paychron.operators.rows import union_all, with_key_in
+from paychron.operators.resolving import latest_versions, with_amount_text
+from paychron.operators.rows import stored_with_key_in, union_all
 from paychron.schemas import (
     ARRIVAL_ORDER,
     EVENT_KEY,
     FLAG,
-    HISTORY,
     INSTANT,
     PAYMENT_KEY,
-    TEXT,
+    SPELLED_HISTORY,
     VERSION_KEY,
     record,
     without,
@@ -36,7 +35,7 @@ from paychron.schemas import (
 
 # What versioning reads of an event. Any other columns are passed through.
 NEEDED_COLUMNS = [*EVENT_KEY, *ARRIVAL_ORDER, "event_ts", "processed_ts", "field_hash"]
-VERSIONS = record(HISTORY, amount_text=TEXT, is_new=FLAG, closed_at=INSTANT)
+VERSIONS = record(SPELLED_HISTORY, is_new=FLAG, closed_at=INSTANT)
 # Compared in this order, the greatest row of a payment is its highest version.
 VERSION_RANKING = ["version", *without(VERSIONS, *VERSION_KEY).names]
 
@@ -58,21 +57,24 @@ def continue_history(
     events: DataFrame,
     order: Sequence[str] = ARRIVAL_ORDER,
     like: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Number events that are free of repeated ids on from each payment's highest version.
 
-    Returns the new versions and the `heads` that they close.
+    Returns the new versions and the `heads` that they close. For `like` and `row_count`, see
+    `KeyedOrder.of`.
     """
     stored = heads.withColumns({"is_new": F.lit(False), "_advance": F.col("version")})
     rows = union_all([stored.drop("version"), _as_openings(events)])
     like = (events if like is None else like).withColumn("is_new", F.lit(True))
-    versions = _number_changes(KeyedOrder.of(rows, PAYMENT_KEY, ["is_new", *order], like))
-    return versions.where("is_new OR effective_to IS NOT NULL")
+    payments = KeyedOrder.of(rows, PAYMENT_KEY, ["is_new", *order], like, row_count)
+    return _number_changes(payments).where("is_new OR effective_to IS NOT NULL")
 
 
 def heads_of(log: DataFrame, events: DataFrame) -> DataFrame:
     """The highest stored version of the payments that `events` touch. No others are resolved."""
-    return latest_versions(with_key_in(log, events, PAYMENT_KEY))
+    touched = stored_with_key_in(log, events, PAYMENT_KEY)
+    return latest_versions(with_amount_text(touched), SPELLED_HISTORY.names)
 
 
 def change_rows(versions: DataFrame) -> DataFrame:

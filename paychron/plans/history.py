@@ -15,6 +15,7 @@ from paychron.schemas import (
     ARRIVAL_ORDER,
     EVENT_KEY,
     EVENT_ORDER,
+    FEED_RECORD,
     HISTORY,
     LOG_POSITION,
     PAYMENT_KEY,
@@ -23,11 +24,16 @@ from paychron.schemas import (
 )
 from paychron.sources.store import PaymentStore
 from paychron.sources.tables import read_table
-from paychron.sources.workspace import materialize, new_folder
+from paychron.sources.workspace import materialize, new_folder, scratch_scope
 from paychron.sources.writing import saved_by_flag
 from paychron.vocabulary import REGISTERED, Vocabulary
 
 FULL_VERSION = without(HISTORY, "processed_at").names
+FEED_ROW = [
+    *VERSION_KEY,
+    "effective_to IS NOT NULL AS is_closing",
+    *without(FEED_RECORD, *VERSION_KEY).names,
+]
 ROUTED_EVENT = [*LOG_POSITION, "event_id", "payment_id", "event_ts", "watermark_at", "is_late"]
 STORED_WATERMARK = LAST_LOAD - lateness.ALLOWED_LATENESS
 
@@ -126,6 +132,18 @@ def replay_dead_letters(
     return touched.where("is_new").select(*VERSION_SUMMARY, "currency_original")
 
 
+def publish_batch_changes(
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary = EXTENDED_VOCABULARY
+) -> DataFrame:
+    """Resubmit dead letters and then merge events into one store, and read what both published."""
+    store, dimensions = _copy_of_history(spark, data_dir, "feed"), read_dimensions(spark, data_dir)
+    letters = read_table(spark, data_dir, "dead_letters")
+    with scratch_scope():
+        merge.resubmit(store, letters, dimensions, vocabulary, store)
+        merge.merge_events(store, read_table(spark, data_dir, "payment_events"), dimensions)
+    return store.published().selectExpr(*FEED_ROW)
+
+
 def restore_from_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """After an outage, put published versions and closings back into a copy of the history."""
     store = _copy_of_history(spark, data_dir, "restore")
@@ -161,12 +179,8 @@ def repair_late_history(
     log = read_table(spark, data_dir, "payment_history")
     events, root = read_table(spark, data_dir, "payment_events"), new_folder(spark, "repair")
     replaced = repair.repair(log, events, read_dimensions(spark, data_dir), watermark, root)
-    renumbering = replaced.selectExpr(*VERSION_KEY, "old_version", "true AS is_replaced")
-    return (
-        resolve_history(PaymentStore(spark, root).history_log(), VERSION_SUMMARY)
-        .join(renumbering, VERSION_KEY, "left")
-        .selectExpr(*VERSION_SUMMARY, "if(is_replaced, old_version, version) AS old_version")
-    )
+    history = resolve_history(PaymentStore(spark, root).history_log(), VERSION_SUMMARY)
+    return lateness.with_former_numbers(history, replaced)
 
 
 def _history_of_events(spark: SparkSession, data_dir: str, order: list[str]) -> DataFrame:

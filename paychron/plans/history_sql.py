@@ -27,7 +27,7 @@ def first_copies(events: str, order: str = ARRIVAL) -> str:
     QUALIFY row_number() OVER (PARTITION BY {PAYMENT}, event_id ORDER BY {order}) = 1)"""
 
 
-def with_expiry(events: str) -> str:
+def with_expiry(events: str, hours: int = 24) -> str:
     """`events` with `accepted` and `remembered_since`, by a walk from copy to copy."""
     return f"""(
     WITH RECURSIVE copies AS MATERIALIZED (
@@ -38,7 +38,7 @@ def with_expiry(events: str) -> str:
         FROM copies WHERE copy_no = 1
         UNION ALL
         SELECT {PAYMENT}, event_id, copies.copy_no,
-            arrived_at >= remembered_since + INTERVAL 24 HOUR AS expired,
+            arrived_at >= remembered_since + INTERVAL {hours} HOUR AS expired,
             if(expired, arrived_at, remembered_since)
         FROM walk JOIN copies USING ({PAYMENT}, event_id) WHERE copies.copy_no = walk.copy_no + 1)
     SELECT * FROM copies JOIN walk USING ({PAYMENT}, event_id, copy_no))"""
@@ -59,6 +59,31 @@ def versioned(events: str, order: str = ARRIVAL, stored: str = "WHERE false") ->
     FROM changes WINDOW payment AS (PARTITION BY {PAYMENT} ORDER BY {order}))"""
 
 
+def repaired(history: str, late: str, details: str = "") -> str:
+    """The resolved `history` with the `late` events in their places."""
+    return f"""
+    WITH history AS MATERIALIZED ({history}),
+    together AS (
+        SELECT *, version AS place, false AS inserted FROM history
+        UNION ALL BY NAME
+        SELECT *, event_ts AS effective_from, true AS inserted, (
+            SELECT max(version) FROM history h
+            WHERE h.payment_id = e.payment_id AND h.source_system = e.source_system
+                AND h.effective_from <= e.event_ts) AS place
+        FROM {late} e),
+    renumbered AS (
+        SELECT *, bool_or(inserted) OVER (PARTITION BY {PAYMENT}) AS touched,
+            row_number() OVER payment AS new_version, lead(effective_from) OVER payment AS new_end
+        FROM together
+        WINDOW payment AS (PARTITION BY {PAYMENT}
+            ORDER BY place NULLS FIRST, inserted, event_ts, {ARRIVAL}))
+    SELECT {PAYMENT}, if(touched, new_version, version) AS version, event_id, event_type,
+        status_normalized, amount_rub, effective_from,
+        if(touched, new_end, effective_to) AS effective_to, {details}
+        renumbered.version AS old_version
+    FROM renumbered"""
+
+
 def _not_stored(events: str) -> str:
     return f"(SELECT * FROM {events} ANTI JOIN payment_history USING ({PAYMENT}, event_id))"
 
@@ -121,8 +146,10 @@ INGEST_CDC_HISTORY = f"""
     SELECT {SUMMARY_COLUMNS}, merchant_id, merchant_category, field_hash
     FROM {versioned(first_copies(enriched(valid(CDC_EVENTS))))}"""
 
+MERGED_VERSIONS = versioned(_not_stored(first_copies(ENRICHED_EVENTS)), stored="")
+
 MERGE_EVENT_INCREMENT = f"""
-    WITH added AS {versioned(_not_stored(first_copies(ENRICHED_EVENTS)), stored="")},
+    WITH added AS {MERGED_VERSIONS},
     closings AS (
         SELECT {PAYMENT}, head AS version, effective_from AS closed_at
         FROM added WHERE added.version = head + 1),
@@ -145,6 +172,30 @@ REPLAY_DEAD_LETTERS = f"""
     SELECT {SUMMARY_COLUMNS}, currency_original
     FROM {versioned(_RESUBMITTED, _LETTER_ORDER, stored="")}"""
 
+_LETTERS_THEN_EVENTS = f"""(
+    SELECT *, 1 AS job_no FROM {enriched(_CURED)}
+    UNION ALL BY NAME
+    SELECT *, 2 AS job_no FROM {ENRICHED_EVENTS})"""
+_JOB_ORDER = f"job_no, {_LETTER_ORDER}"
+_UNSEEN = _not_stored(first_copies(_LETTERS_THEN_EVENTS, _JOB_ORDER))
+
+PUBLISH_BATCH_CHANGES = f"""
+    WITH added AS MATERIALIZED {versioned(_UNSEEN, _JOB_ORDER, stored="")},
+    closings AS (
+        SELECT {PAYMENT}, head AS version, effective_from AS closed_at
+        FROM added WHERE added.version = head + 1),
+    records AS (
+        SELECT *, amount_rub::VARCHAR AS amount_text
+        FROM ({RESOLVE_HISTORY}) JOIN closings USING ({PAYMENT}, version)
+        UNION ALL BY NAME
+        SELECT * FROM added
+        UNION ALL BY NAME
+        SELECT *, effective_to AS closed_at FROM added WHERE effective_to IS NOT NULL)
+    SELECT {PAYMENT}, version, closed_at IS NOT NULL AS is_closing, event_type, status_normalized,
+        epoch_us(event_ts) // 1000 AS event_ts, epoch_us(effective_from) // 1000 AS effective_from,
+        epoch_ms(closed_at) AS effective_to, amount_text AS amount_rub, merchant_category
+    FROM records"""
+
 _BEST_RECORD = greatest_first("""effective_to IS NOT NULL, published_at, event_type,
     status_normalized, event_ts, effective_from, effective_to, amount_rub, merchant_category""")
 
@@ -181,23 +232,4 @@ HISTORY_WITH_LATE = f"""
         effective_to
     FROM together"""
 
-REPAIR_LATE_HISTORY = f"""
-    WITH history AS ({RESOLVE_HISTORY}),
-    together AS (
-        SELECT *, version AS place, false AS is_late FROM history
-        UNION ALL BY NAME
-        SELECT *, event_ts AS effective_from, true AS is_late, (
-            SELECT max(version) FROM history h
-            WHERE h.payment_id = e.payment_id AND h.source_system = e.source_system
-                AND h.effective_from <= e.event_ts) AS place
-        FROM {_LATE_EVENTS} e),
-    renumbered AS (
-        SELECT *, bool_or(is_late) OVER (PARTITION BY {PAYMENT}) AS touched,
-            row_number() OVER payment AS new_version, lead(effective_from) OVER payment AS new_end
-        FROM together
-        WINDOW payment AS (PARTITION BY {PAYMENT}
-            ORDER BY place NULLS FIRST, is_late, event_ts, {ARRIVAL}))
-    SELECT {PAYMENT}, if(touched, new_version, version) AS version, event_id, event_type,
-        status_normalized, amount_rub, effective_from,
-        if(touched, new_end, effective_to) AS effective_to, renumbered.version AS old_version
-    FROM renumbered"""
+REPAIR_LATE_HISTORY = repaired(RESOLVE_HISTORY, _LATE_EVENTS)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paychron.functions.times import from_millis
 from paychron.jobs import load
-from paychron.operators import dead_letters, decoding, enrichment, validation
+from paychron.operators import dead_letters, decoding, drift, enrichment, validation
 from paychron.plans.inputs import read_dimensions, read_valid_events
 from paychron.schemas import EVENT_FIELDS, LOG_POSITION, PAYMENT_KEY
 from paychron.sources.store import PaymentStore
 from paychron.sources.tables import read_table
 from paychron.sources.workspace import new_folder
-from paychron.sources.writing import by_month
+from paychron.sources.writing import by_month, saved_by_flag
 
 CONVERSION = ["currency", "amount_original", "exchange_rate", "rate_source", "amount_rub"]
 
@@ -28,6 +28,11 @@ def decode_evolved_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select(*LOG_POSITION, "event_id", *PAYMENT_KEY, "schema_version", "channel")
 
 
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields each source added, removed or retyped during a week of messages, and when."""
+    return drift.schema_drift(read_table(spark, data_dir, "week_messages"))
+
+
 def unwrap_cdc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events inside a source database's insert and update envelopes."""
     opened = decoding.open_envelopes(read_table(spark, data_dir, "cdc_envelopes"))
@@ -35,10 +40,10 @@ def unwrap_cdc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid events, and the rejected ones with the first rule that each fails."""
-    valid, rejected = validation.split(read_table(spark, data_dir, "payment_events"))
-    verdict = ["is_valid", "error_code", "failed_rule"]
-    return valid.union(rejected).select(*LOG_POSITION, "event_id", *verdict)
+    """Write apart the valid events and the rejected ones, with the first rule that each fails."""
+    checked = validation.validate(read_table(spark, data_dir, "payment_events"))
+    verdicts = checked.select(*LOG_POSITION, "event_id", "is_valid", "error_code", "failed_rule")
+    return saved_by_flag(verdicts, "is_valid", new_folder(spark, "validated"))
 
 
 def validation_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:

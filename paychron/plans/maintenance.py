@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paychron.functions import money
-from paychron.functions.times import from_millis, utc_month
+from paychron.functions.times import DAY, from_millis, utc_month
 from paychron.jobs import maintenance, merge
 from paychron.operators import reports
-from paychron.operators.resolving import current_state
+from paychron.operators.resolving import VERSION_SUMMARY, current_state, resolve_history
 from paychron.operators.rows import union_all
-from paychron.plans.inputs import LAST_LOAD
+from paychron.plans.inputs import LAST_LOAD, read_dimensions
 from paychron.schemas import PAYMENT_KEY, VERSION_KEY
 from paychron.sources.store import PaymentStore
 from paychron.sources.tables import read_table, table_path
-from paychron.sources.workspace import new_folder
+from paychron.sources.workspace import new_folder, scratch_scope
+from paychron.sources.writing import run_together
 
 
 def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +53,19 @@ def upsert_current_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_retention(spark: SparkSession, data_dir: str, now: datetime = LAST_LOAD) -> DataFrame:
     """Drop history after three years and dead letters after 30 days, and count both per month."""
-    names = ["payment_history", "dead_letters"]
-    tables = [read_table(spark, data_dir, name) for name in names]
+    log = read_table(spark, data_dir, "payment_history")
+    letters = read_table(spark, data_dir, "dead_letters")
+    store = PaymentStore.working_copy(spark, "retention")
+    run_together(
+        spark, lambda: store.append_history(log), lambda: store.append_dead_letters(letters)
+    )
+    maintenance.retain(store, now)
+    failed_at = from_millis("failed_at_ts")
     rows = union_all(
-        _before_and_after(name, table, copy.read(), copy.instant)
-        for name, table, copy in zip(names, tables, maintenance.retain(*tables, now))
+        [
+            _before_and_after("payment_history", log, store.history_log(), F.col("event_ts")),
+            _before_and_after("dead_letters", letters, store.dead_letters(), failed_at),
+        ]
     )
     return rows.groupBy("table_name", utc_month("at").alias("data_month")).agg(
         F.expr("count_if(is_after) AS rows_kept"),
@@ -65,6 +74,31 @@ def apply_retention(spark: SparkSession, data_dir: str, now: datetime = LAST_LOA
     )
 
 
+def retain_live_store(
+    spark: SparkSession, data_dir: str, now: datetime = LAST_LOAD + 2 * DAY
+) -> DataFrame:
+    """Merge the events before and after `now` into a store, with retention after each.
+
+    Returns its history and its archive, which together are the history of a single merge.
+    """
+    store = PaymentStore.working_copy(spark, "live-retention")
+    run_together(
+        spark,
+        lambda: store.append_history(read_table(spark, data_dir, "payment_history")),
+        lambda: store.append_current(read_table(spark, data_dir, "payment_current")),
+        lambda: store.append_dead_letters(read_table(spark, data_dir, "dead_letters")),
+    )
+    events, is_early = read_table(spark, data_dir, "payment_events"), F.col("arrived_at") < now
+    for increment in (events.where(is_early), events.where(~is_early)):
+        with scratch_scope():
+            merge.merge_events(store, increment, read_dimensions(spark, data_dir))
+        maintenance.retain(store, now)
+    return union_all(
+        resolve_history(log, [*VERSION_SUMMARY, "event_ts"]).withColumn("is_archived", F.lit(flag))
+        for flag, log in [(False, store.history_log()), (True, store.archive_log())]
+    )
+
+
 def tier_history(spark: SparkSession, data_dir: str, now: datetime = LAST_LOAD) -> DataFrame:
     """Spread the history over hot, warm, cold and archive storage, and describe each part."""
     log = read_table(spark, data_dir, "payment_history")

@@ -1,6 +1,13 @@
 """The results of `maintenance` as DuckDB SQL, for a UTC session with the tables as views."""
 
-from paychron.plans.reads_sql import CURRENT_STATE, HIGHEST_VERSION, RESOLVE_HISTORY
+from paychron.plans.history_sql import MERGED_VERSIONS, PAYMENT
+from paychron.plans.reads_sql import (
+    CURRENT_STATE,
+    HIGHEST_VERSION,
+    LAST_WRITE,
+    RESOLVE_HISTORY,
+    SUMMARY_COLUMNS,
+)
 
 
 def _compacted(table: str, winners: str) -> str:
@@ -88,3 +95,19 @@ HISTORY_GROWTH = """
         sum(written)::BIGINT AS log_rows, avg(made) AS versions_per_payment,
         max(made) AS most_versions
     FROM payments GROUP BY 1"""
+
+RETAIN_LIVE_STORE = f"""
+    WITH added AS MATERIALIZED {MERGED_VERSIONS},
+    closings AS (
+        SELECT {PAYMENT}, head AS version, effective_from AS closed_at
+        FROM added WHERE added.version = head + 1),
+    written AS (
+        SELECT *, false AS is_merged FROM payment_history
+        UNION ALL BY NAME
+        SELECT * REPLACE (closed_at AS effective_to), true AS is_merged
+        FROM ({RESOLVE_HISTORY}) JOIN closings USING ({PAYMENT}, version)
+        UNION ALL BY NAME
+        SELECT *, true AS is_merged FROM added)
+    SELECT {SUMMARY_COLUMNS}, event_ts, event_ts < '2023-04-02' AS is_archived FROM written
+    QUALIFY row_number() OVER (
+        PARTITION BY {PAYMENT}, version, is_archived ORDER BY is_merged DESC, {LAST_WRITE}) = 1"""

@@ -62,6 +62,11 @@ def latency_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.stage_percentiles(read_valid_events(spark, data_dir), log)
 
 
+def slowest_job_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the traces: how long each stage of the job takes per hour, and which is the slowest."""
+    return latency.span_percentiles(read_table(spark, data_dir, "stage_spans"))
+
+
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency counts per source, hour and bucket, for the heat map."""
     return latency.histogram(read_table(spark, data_dir, "payment_history"))

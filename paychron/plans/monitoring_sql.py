@@ -73,10 +73,14 @@ THROUGHPUT_PER_MINUTE = f"""
 
 DAILY_LOAD = """
     WITH minutes AS (
-        SELECT date_trunc('minute', arrived_at) AS minute, count(*) AS arrivals
+        SELECT date_trunc('minute', arrived_at) AS minute, count(*) AS arrivals,
+            min(epoch(minute)) OVER () AS first_s, max(epoch(minute)) OVER () + 60 AS last_s
         FROM payment_events GROUP BY 1)
     SELECT minute::DATE AS arrival_date, sum(arrivals)::BIGINT AS events,
-        events / 86400 AS mean_per_s, max(arrivals) / 60 AS peak_per_s,
+        (least(epoch(arrival_date) + 86400, max(last_s))
+            - greatest(epoch(arrival_date), min(first_s)))::BIGINT
+            AS covered_s,
+        events / covered_s AS mean_per_s, max(arrivals) / 60 AS peak_per_s,
         first(minute ORDER BY arrivals DESC, minute) AS peak_minute
     FROM minutes GROUP BY 1"""
 
@@ -120,11 +124,24 @@ LATENCY_BY_STAGE = f"""
         FROM {VALID_EVENTS}
         UNION ALL
         SELECT source_system, 'storage', (epoch_us(processed_at) - epoch_us(processed_ts)) / 1000
-        FROM payment_history WHERE effective_to IS NULL)
+        FROM payment_history WHERE effective_to IS NULL
+        QUALIFY row_number() OVER (PARTITION BY payment_id, source_system, version
+            ORDER BY processed_at, processed_ts) = 1)
     SELECT source_system, stage, count(*) AS measurements, {_nearest_rank("took", 50)} AS p50_ms,
         {_nearest_rank("took", 95)} AS p95_ms, {_nearest_rank("took", 99)} AS p99_ms
     FROM steps WHERE took >= 0 GROUP BY 1, 2"""
 
+SLOWEST_JOB_STAGES = f"""
+    WITH steps AS (
+        SELECT DISTINCT span_id, date_trunc('hour', started_at) AS hour_start,
+            lower(stage) AS stage, (epoch_us(ended_at) - epoch_us(started_at)) / 1000 AS took
+        FROM stage_spans),
+    stages AS (
+        SELECT hour_start, stage, count(*) AS measurements, {_nearest_rank("took", 50)} AS p50_ms,
+            {_nearest_rank("took", 95)} AS p95_ms, {_nearest_rank("took", 99)} AS p99_ms
+        FROM steps WHERE took >= 0 GROUP BY 1, 2)
+    SELECT *, p99_ms = max(p99_ms) OVER (PARTITION BY hour_start) AS slowest FROM stages"""
+
 LATENCY_HISTOGRAM = f"""
     WITH bounded AS (
         SELECT *, date_trunc('hour', processed_ts) AS hour_start,

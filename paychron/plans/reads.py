@@ -8,7 +8,7 @@ from paychron.functions.times import MINUTE, start_of_day
 from paychron.operators import audit, point_in_time, reports, resolving
 from paychron.operators.resolving import VERSION_SUMMARY
 from paychron.plans.inputs import LAST_LOAD
-from paychron.schemas import VERSION_KEY
+from paychron.schemas import PAYMENT_KEY, VERSION_KEY
 from paychron.sources.tables import read_table
 
 FIRST_MONTH = datetime(2022, 10, 1, tzinfo=UTC)
@@ -51,6 +51,16 @@ def lookup_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolving.current_state(asked, [*VERSION_KEY, *event, *amounts, "merchant_id"])
 
 
+def lookup_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first complete audit request's payment: its current row, trail and state at the time."""
+    requests = read_table(spark, data_dir, "audit_requests").dropna().orderBy("request_id")
+    asked = requests.select(*PAYMENT_KEY, "as_of").limit(1).toArrow()
+    question = next(iter(asked.to_pylist()), dict.fromkeys(asked.column_names))
+    tables = (read_table(spark, data_dir, name) for name in ("payment_history", "payment_current"))
+    details = ["event_ts", "amount_original", "currency_original", "merchant_id"]
+    return audit.one_payment(*tables, **question).select("section", *VERSION_SUMMARY, *details)
+
+
 def state_as_of(
     spark: SparkSession, data_dir: str, instant: datetime = LAST_LOAD - 30 * MINUTE
 ) -> DataFrame:
@@ -92,6 +102,18 @@ def merchant_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.merchant_totals(resolving.resolve_history(log, columns))
 
 
+def merchant_period_totals(
+    spark: SparkSession,
+    data_dir: str,
+    merchant_id: str = "MCH-00000000",
+    start: datetime = datetime(2026, 2, 1, tzinfo=UTC),
+    end: datetime = start_of_day(LAST_LOAD),
+) -> DataFrame:
+    """One merchant's open versions and roubles in a period, by day and in total."""
+    log = read_table(spark, data_dir, "payment_history")
+    return reports.merchant_period(log, merchant_id, start, end)
+
+
 def daily_category_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current payments by day, merchant category and status, for dashboards."""
     return reports.category_turnover(read_table(spark, data_dir, "payment_current"))

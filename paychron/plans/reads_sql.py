@@ -8,7 +8,7 @@ def greatest_first(columns: str) -> str:
 _KEY_FIRST = "payment_id, source_system, version, * EXCLUDE (payment_id, source_system, version)"
 _AMOUNTS_AND_PARTIES = """amount_original, currency_original, amount_rub, exchange_rate, payer_id,
     payee_id, merchant_id, merchant_name, merchant_category, card_token, is_current"""
-_LAST_WRITE = greatest_first(f"""processed_at, effective_to IS NOT NULL, event_id, event_type,
+LAST_WRITE = greatest_first(f"""processed_at, effective_to IS NOT NULL, event_id, event_type,
     status_normalized, event_ts, effective_from, effective_to, processed_ts, {_AMOUNTS_AND_PARTIES},
     field_hash""")
 HIGHEST_VERSION = greatest_first(
@@ -20,7 +20,7 @@ SUMMARY_COLUMNS = """payment_id, source_system, version, event_id, event_type, s
 RESOLVE_HISTORY = f"""
     SELECT {_KEY_FIRST} FROM payment_history
     QUALIFY row_number()
-        OVER (PARTITION BY payment_id, source_system, version ORDER BY {_LAST_WRITE}) = 1"""
+        OVER (PARTITION BY payment_id, source_system, version ORDER BY {LAST_WRITE}) = 1"""
 
 CURRENT_STATE = f"""
     SELECT {_KEY_FIRST} FROM payment_current
@@ -133,3 +133,30 @@ RATE_REVALUATION = f"""
     FROM latest ASOF LEFT JOIN quotes ON currency = currency_original AND event_ts >= valid_from
     WHERE currency_original <> 'RUB' AND amount_original IS NOT NULL AND amount_rub IS NOT NULL
     GROUP BY 1, 2"""
+
+LOOKUP_PAYMENT = f"""
+    WITH asked AS (
+        SELECT * FROM audit_requests WHERE COLUMNS(*) IS NOT NULL ORDER BY request_id LIMIT 1),
+    trail AS (SELECT * FROM ({RESOLVE_HISTORY}) JOIN asked USING (payment_id, source_system)),
+    sections AS (
+        SELECT 'trail' AS section, * FROM trail
+        UNION ALL BY NAME
+        SELECT 'current' AS section, *
+        FROM ({CURRENT_STATE}) JOIN asked USING (payment_id, source_system)
+        UNION ALL BY NAME
+        SELECT 'as_of' AS section, * FROM trail
+        WHERE effective_from <= as_of AND coalesce(effective_to > as_of, true) {_TOP_VERSION})
+    SELECT section, {SUMMARY_COLUMNS}, event_ts, amount_original, currency_original, merchant_id
+    FROM sections"""
+
+MERCHANT_PERIOD_TOTALS = f"""
+    WITH days AS (
+        SELECT merchant_id, event_ts::DATE AS event_date, count(*) AS open_versions,
+            sum(amount_rub)::DECIMAL(28, 4) AS total_rub
+        FROM ({RESOLVE_HISTORY})
+        WHERE effective_to IS NULL AND merchant_id = 'MCH-00000000'
+            AND event_ts >= '2026-02-01' AND event_ts < '2026-03-30'
+        GROUP BY 1, 2)
+    SELECT *, (sum(open_versions) OVER ())::BIGINT AS period_versions,
+        (sum(total_rub) OVER ())::DECIMAL(28, 4) AS period_rub
+    FROM days"""

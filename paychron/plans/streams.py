@@ -1,31 +1,33 @@
 """The streaming jobs, each fed an archived table in its original order and run to its end."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paychron.functions.times import DAY
+from paychron.functions.times import DAY, HOUR
+from paychron.jobs import load, repair
+from paychron.operators.lateness import ALLOWED_LATENESS, with_former_numbers
+from paychron.operators.reports import status_reconciliation
 from paychron.operators.resolving import VERSION_SUMMARY, current_state, resolve_history
 from paychron.operators.rows import union_all
-from paychron.plans.history import FULL_VERSION, ROUTED_EVENT
+from paychron.plans.history import FEED_ROW, FULL_VERSION, ROUTED_EVENT
 from paychron.plans.inputs import LAST_LOAD, read_dimensions
 from paychron.plans.intake import CONVERSION
 from paychron.schemas import (
     ARRIVAL_ORDER,
     EVENT_KEY,
     EXCHANGE_RATES,
-    FEED_RECORD,
     LOG_POSITION,
     MESSAGES,
     PAYMENT_KEY,
     VERSION_KEY,
-    without,
 )
 from paychron.sources.logs import START_POSITIONS
 from paychron.sources.replay import Replay, portion_no
+from paychron.sources.store import PaymentStore
 from paychron.sources.tables import read_folder, read_table
 from paychron.sources.workspace import materialize, new_folder
 from paychron.streaming.alerts import AlertStream
@@ -39,6 +41,7 @@ from paychron.streaming.storing import InterruptedStore, store_changes
 
 ORIGINAL_ORDER = {
     "payment_messages": ARRIVAL_ORDER,
+    "week_messages": ARRIVAL_ORDER,
     "payment_events": ARRIVAL_ORDER,
     "payment_history": ["processed_at"],
     "published_changes": ["published_at"],
@@ -49,6 +52,7 @@ ORIGINAL_ORDER = {
 DAILY = (LAST_LOAD + DAY, LAST_LOAD + 2 * DAY)
 MIDWAY = datetime(2026, 4, 1, tzinfo=UTC)
 STOP_AT = datetime(2026, 3, 31, 15, tzinfo=UTC)
+REBUILT_AT = datetime(2026, 4, 5, 12, tzinfo=UTC)
 
 
 def stream_payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,20 +62,66 @@ def stream_payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job, and read the opening and closing records that it published."""
-    feed = _run_main_job(spark, data_dir).feed.read()
-    content = without(FEED_RECORD, *VERSION_KEY).names
-    return feed.selectExpr(*VERSION_KEY, "effective_to IS NOT NULL AS is_closing", *content)
+    return _run_main_job(spark, data_dir).store.published().selectExpr(*FEED_ROW)
 
 
 def live_latency_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main job, and read each batch's throughput and its latency from log to commit."""
-    root, replay = _replay(spark, data_dir, "payment_messages")
-    job = PaymentHistoryStream(spark, root, partial(read_dimensions, spark, data_dir))
+    """Run the main job, and read each batch's throughput and its latency from log to commit.
+
+    The whole table joins the log at once, so later batches show how long a backlog waits.
+    """
+    counters = _run_main_job(spark, data_dir).store.counters.read()
+    return counters.selectExpr("batch_id", "* EXCEPT (batch_id)")
+
+
+def live_store_report(
+    spark: SparkSession, data_dir: str, report_at: Sequence[datetime] = DAILY
+) -> DataFrame:
+    """Reconcile the tables and feed of the running main job by status, daily and at the end."""
+    root, replay = _replay(spark, data_dir, "payment_messages", report_at)
+    job, reports = PaymentHistoryStream(spark, root, partial(read_dimensions, spark, data_dir)), []
     with running(replay.start(job.start)) as query:
-        # One batch at a time, so that the job is timed and not a backlog made by the replay.
-        while replay.append_files(replay.log.files_per_batch):
+        while replay.append_portion():
             query.processAllAvailable()
-    return job.counters.read().selectExpr("batch_id", "* EXCEPT (batch_id)")
+            view = PaymentStore(spark, root).committed()
+            report = status_reconciliation(view.history_log(), view.current_log(), view.published())
+            reports.append(materialize(report.selectExpr(f"{len(reports) + 1} AS report_no", "*")))
+    return union_all(reports)
+
+
+def stream_from_rebuilt_tables(
+    spark: SparkSession, data_dir: str, rebuilt_at: datetime = REBUILT_AT
+) -> DataFrame:
+    """Rebuild the tables from a week's log so far, and let the main job go on from them."""
+    root, replay = _replay(spark, data_dir, "week_messages", [rebuilt_at])
+    replay.append_portion()
+    so_far = replay.log.read_all(spark)
+    load.rebuild(so_far, read_dimensions(spark, data_dir), root)
+    replay.log.note_as_read(so_far, root)
+
+    job = PaymentHistoryStream(spark, root, partial(read_dimensions, spark, data_dir))
+    replay.append_portion()
+    with running(replay.start(job.start, root)):
+        pass
+    return job.store.history().selectExpr(*FULL_VERSION)
+
+
+def stream_with_late_correction(
+    spark: SparkSession,
+    data_dir: str,
+    id_memory: timedelta = 12 * HOUR,
+    lateness: timedelta = ALLOWED_LATENESS,
+    batch_ends: Sequence[datetime] = DAILY,
+) -> DataFrame:
+    """Run the main job with late events diverted, then put those in their places in batch."""
+    _, replay = _replay(spark, data_dir, "payment_messages", batch_ends, whole_portions=True)
+    store = PaymentStore.working_copy(spark, "corrected")
+    dimensions = partial(read_dimensions, spark, data_dir)
+    options = {"id_memory": id_memory, "divert_after": lateness}
+    play(replay, PaymentHistoryStream(spark, store.root, dimensions, **options).start)
+    replaced = repair.correct(store, store.late.read(), dimensions())
+    columns = [*VERSION_SUMMARY, "merchant_category", "field_hash"]
+    return with_former_numbers(resolve_history(store.history_log(), columns), replaced)
 
 
 def resume_payment_stream(
@@ -174,7 +224,8 @@ def stream_event_time_history(
     root, replay = _replay(spark, data_dir, "payment_events", batch_ends, whole_portions=True)
     job = EventTimeHistoryStream(spark, root, partial(read_dimensions, spark, data_dir))
     play(replay, job.start)
-    return job.history().select(*VERSION_SUMMARY, "merchant_category")
+    job.finish()
+    return job.store.history().select(*VERSION_SUMMARY, "merchant_category")
 
 
 def stream_rate_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

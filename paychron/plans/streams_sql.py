@@ -5,6 +5,7 @@ from paychron.plans.history_sql import (
     FULL_COLUMNS,
     PAYMENT,
     first_copies,
+    repaired,
     versioned,
     with_expiry,
 )
@@ -24,11 +25,13 @@ _LIVE_VERSIONS = versioned(
     enriched(f"(SELECT * FROM {with_expiry(valid(DECODED_MESSAGES))} WHERE accepted)")
 )
 
-_DAILY_BATCHES = f"""(
+
+def _in_daily_batches(events: str) -> str:
+    return f"""(
     WITH batched AS (
         SELECT *, (arrived_at >= '2026-03-31 12:00:00')::INT
             + (arrived_at >= '2026-04-01 12:00:00')::INT AS batch_no
-        FROM {VALID_EVENTS}),
+        FROM {events}),
     batches AS (
         SELECT batch_no, greatest(lag(newest) OVER days, lag(newest, 2) OVER days) - 600000
             AS watermark
@@ -37,6 +40,9 @@ _DAILY_BATCHES = f"""(
     SELECT *, coalesce(event_ts < watermark, false) AS is_late
     FROM batched JOIN batches USING (batch_no))"""
 
+
+_DAILY_BATCHES = _in_daily_batches(VALID_EVENTS)
+
 STREAM_PAYMENT_HISTORY = f"SELECT {FULL_COLUMNS} FROM {_LIVE_VERSIONS}"
 
 PUBLISH_CHANGE_FEED = f"""
@@ -47,6 +53,28 @@ PUBLISH_CHANGE_FEED = f"""
     FROM (SELECT *, unnest([false, true]) AS is_closing FROM {_LIVE_VERSIONS})
     WHERE is_current = 0 OR NOT is_closing"""
 
+LIVE_STORE_REPORT = f"""
+    WITH reports (report_no, until) AS (
+        VALUES (1, '2026-03-31 12:00:00'), (2, '2026-04-01 12:00:00'), (3, '9999-01-01')),
+    known AS (
+        SELECT *, version = max(version) OVER (PARTITION BY report_no, {PAYMENT}) AS is_open
+        FROM {_LIVE_VERSIONS} JOIN reports ON arrived_at < until::TIMESTAMPTZ)
+    SELECT report_no, source_system, status_normalized, count(*) FILTER (is_open) AS payments,
+        coalesce(sum(amount_rub) FILTER (is_open), 0)::DECIMAL(28, 4) AS total_rub,
+        count(*) AS versions, payments AS open_versions, payments AS feed_payments,
+        total_rub AS feed_rub
+    FROM known GROUP BY 1, 2, 3"""
+
+_ROUTED_MESSAGES = _in_daily_batches(valid(DECODED_MESSAGES))
+_PUNCTUAL = with_expiry(f"(SELECT * FROM {_ROUTED_MESSAGES} WHERE NOT is_late)", hours=12)
+_DIVERTED = first_copies(enriched(f"(SELECT * FROM {_ROUTED_MESSAGES} WHERE is_late)"))
+
+STREAM_WITH_LATE_CORRECTION = repaired(
+    f"SELECT * FROM {versioned(enriched(f'(SELECT * FROM {_PUNCTUAL} WHERE accepted)'))}",
+    f"(SELECT * FROM {_DIVERTED} ANTI JOIN history USING ({PAYMENT}, event_id))",
+    details="merchant_category, field_hash,",
+)
+
 RESUME_PAYMENT_STREAM = f"""
     SELECT {PAYMENT}, version, event_type, status_normalized, event_ts, amount_rub,
         version AS history_versions, 1::BIGINT AS open_versions,

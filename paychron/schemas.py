@@ -95,8 +95,9 @@ HISTORY = record(
 CURRENT = without(
     HISTORY, "event_id", "effective_from", "effective_to", "field_hash", "processed_at"
 )
-SEEN_IDS = record(payment_id=TEXT, source_system=TEXT, event_id=TEXT)
-ACCEPTED_IDS = record(SEEN_IDS, arrived_at=INSTANT)
+# With the rouble amount as it was published, which the version's closing record has to repeat.
+SPELLED_HISTORY = record(HISTORY, amount_text=TEXT)
+ACCEPTED_IDS = record(payment_id=TEXT, source_system=TEXT, event_id=TEXT, arrived_at=INSTANT)
 
 FEED_RECORD = record(
     payment_id=TEXT,
@@ -122,6 +123,24 @@ DEAD_LETTERS = record(
     original_payload_b64=TEXT,
 )
 
+# What became of the messages of one micro-batch. A message waits until its batch begins, and its
+# latency runs until the batch is committed.
+COUNTERS = record(
+    committed_at=INSTANT,
+    messages=LONG,
+    rejected=LONG,
+    late=LONG,
+    duplicates=LONG,
+    new_versions=LONG,
+    messages_per_s=DOUBLE,
+    waiting_max_s=DOUBLE,
+    working_s=DOUBLE,
+    latency_p50_s=DOUBLE,
+    latency_p99_s=DOUBLE,
+    latency_max_s=DOUBLE,
+    sla_met=FLAG,
+)
+
 AUDIT_REQUESTS = record(request_id=LONG, payment_id=TEXT, source_system=TEXT, as_of=INSTANT)
 
 MERCHANTS = record(merchant_id=TEXT, merchant_name=TEXT, merchant_category=TEXT, valid_from=INSTANT)
@@ -142,3 +161,4 @@ LOAD_SENDS = record(
     failed=FLAG,
     processed_at=INSTANT,
 )
+STAGE_SPANS = record(span_id=LONG, trace_id=LONG, stage=TEXT, started_at=INSTANT, ended_at=INSTANT)

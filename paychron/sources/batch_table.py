@@ -1,6 +1,8 @@
 """An output of a stream that holds each micro-batch exactly once."""
 
+import json
 from collections import deque
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +12,8 @@ from paychron.sources.files import Files, write_once
 from paychron.sources.tables import no_rows, read_folder
 from paychron.sources.writing import json_lines
 
+_NOTE = "note.json"
+
 
 class BatchTable:
     """One folder `batch_id=N` per micro-batch. If a batch is replayed, its first write stands."""
@@ -29,7 +33,23 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         writer = rows.selectExpr(*self._schema.names).write
         writer = json_lines(writer) if self._format == "json" else writer.format(self._format)
-        write_once(self._spark, writer, self._folder(batch_id))
+        self._write_once(writer.save, batch_id)
+
+    def write_note(self, note: dict, batch_id: int) -> None:
+        """A batch of one JSON record, which takes no Spark job to write or to read."""
+        line = f"{json.dumps(note)}\n".encode()
+        self._write_once(lambda folder: self._files.create(f"{folder}/{_NOTE}", line), batch_id)
+
+    def last_note(self, before: int | None = None) -> dict:
+        """The newest note, or the newest one below `before`; empty if there is none."""
+        last = self.last_id(before)
+        return {} if last is None else json.loads(self._files.read(f"{self._folder(last)}/{_NOTE}"))
+
+    def last_id(self, before: int | None = None) -> int | None:
+        if before is not None and self.holds(before - 1):
+            return before - 1
+        written = (int(entry.name.partition("=")[2]) for entry in self._files.children(self._path))
+        return max((no for no in written if before is None or no < before), default=None)
 
     def read(self) -> DataFrame:
         """All rows, with their `batch_id`."""
@@ -41,10 +61,7 @@ class BatchTable:
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The newest batch, or the newest one below `before`."""
-        if before is not None and self.holds(before - 1):
-            return self.read_batch(before - 1)
-        written = (int(entry.name.partition("=")[2]) for entry in self._files.children(self._path))
-        last = max((no for no in written if before is None or no < before), default=None)
+        last = self.last_id(before)
         return no_rows(self._spark, self._schema) if last is None else self.read_batch(last)
 
     def read_stream(self) -> DataFrame:
@@ -52,6 +69,9 @@ class BatchTable:
         reader = self._spark.readStream.schema(self._schema).format(self._format)
         return reader.option("recursiveFileLookup", True).load(self._path)
 
+    def _write_once(self, save: Callable[[str], None], batch_id: int) -> None:
+        write_once(self._spark, save, self._folder(batch_id))
+
     def _folder(self, batch_id: int) -> str:
         return f"{self._path}/batch_id={batch_id}"
 
@@ -68,10 +88,10 @@ class Journal(BatchTable):
         super().__init__(spark, path, schema)
         self._written: deque[str] = deque()
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def _write_once(self, save: Callable[[str], None], batch_id: int) -> None:
         if self.holds(batch_id):
             return
-        super().write(rows, batch_id)
+        super()._write_once(save, batch_id)
         self._written.append(self._folder(batch_id))
         if len(self._written) > self.KEPT_ENTRIES:
             self._files.remove_own(self._written.popleft())

@@ -1,9 +1,10 @@
 """Folder operations on any file system that the session's Hadoop configuration can reach."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
@@ -23,6 +24,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
@@ -38,6 +43,14 @@ class Files:
         finally:
             stream.close()
 
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def children(self, folder: str) -> list[Entry]:
         """The folder's entries by name, without the hidden ones that Spark's readers skip too."""
         if not self.exists(folder):
@@ -65,14 +78,14 @@ class Files:
             self._fs.delete(self._path(path), True)
 
 
-def write_once(spark: SparkSession, writer: DataFrameWriter, target: str) -> None:
-    """Save to `target` unless it exists, so that a repeated run adds nothing.
+def write_once(spark: SparkSession, save: Callable[[str], None], target: str) -> None:
+    """Have `save` make the folder `target` unless it exists, so that a repeated run adds nothing.
 
-    The rows go to a hidden folder that is renamed when complete, so readers see all of them or
+    The files go to a hidden folder that is renamed when complete, so readers see all of them or
     none. Like a streaming checkpoint, this needs a file system with atomic renames.
     """
     files = Files(spark, target)
     if not files.exists(target):
         attempt = f"{target.rstrip('/').rpartition('/')[0]}/_attempt-{uuid4().hex}"
-        writer.save(attempt)
+        save(attempt)
         files.rename(attempt, target)

@@ -3,26 +3,27 @@
 Both give each record's position and arrival time, and `appended_at`, the wall-clock time at which
 it could first be read.
 
-A job reads on from its checkpoint if it has one, and otherwise from the end of what is noted as
-read in its root. Only if there is neither does the start position count.
+A job reads on from its checkpoint if it has one, and otherwise skips exactly what is noted as read
+in its root: a folder's files, or a topic's offsets. Only if there is neither does the start
+position count.
 """
 
 import json
 import time
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paychron.schemas import INSTANT, LONG, MESSAGES, record
+from paychron.schemas import LONG, MESSAGES, TEXT, record
 from paychron.sources.files import Files, write_once
-from paychron.sources.tables import file_listing, read_folder
+from paychron.sources.tables import read_folder
 from paychron.vocabulary import RAW_TOPIC
 
 START_POSITIONS = ("latest", "earliest")
 
-_POSITIONS = record(log_partition=LONG, log_offset=LONG, appended_at=INSTANT)
+_POSITIONS = record(log_partition=LONG, log_offset=LONG, log_file=TEXT)
 
 
 def checkpoint_of(job_root: str) -> str:
@@ -33,17 +34,9 @@ def has_run(spark: SparkSession, job_root: str) -> bool:
     return Files(spark, job_root).exists(checkpoint_of(job_root))
 
 
-def note_as_read(records: DataFrame, job_root: str) -> None:
-    """Have the job's first run begin right after `records`, as it must after a rebuild."""
-    ends = records.groupBy("log_partition").agg(
-        F.max("log_offset").alias("log_offset"), F.max("appended_at").alias("appended_at")
-    )
-    write_once(records.sparkSession, ends.write.format("parquet"), f"{job_root}/already_read")
-
-
 @dataclass(frozen=True)
 class FileLog:
-    """Files are read in the order of their modification times, which must rise as they appear."""
+    """Every file is read once. Waiting ones are taken in the order of their modification."""
 
     folder: str
     schema: StructType = field(default_factory=lambda: MESSAGES)
@@ -53,16 +46,20 @@ class FileLog:
         """What the job at `job_root` has yet to read, as a stream."""
         _check_start(start)
         if start == "latest" and not has_run(spark, job_root):
-            present = file_listing(spark, self.folder).selectExpr("modificationTime AS appended_at")
-            note_as_read(present.to(_POSITIONS), job_root)
-        (end,) = _already_read(spark, job_root).agg(F.max(F.unix_micros("appended_at"))).first()
+            present = spark.read.format("binaryFile").load(self.folder, recursiveFileLookup=True)
+            self.note_as_read(present.select(_log_file()), job_root)
         records = self.read_from_start(spark)
-        if end is None:
+        if not Files(spark, job_root).exists(_notes_of(job_root)):
             return records
-        return records.where(F.col("appended_at") > F.timestamp_micros(F.lit(end)))
+        return records.join(_already_read(spark, job_root), "log_file", "left_anti")
+
+    def note_as_read(self, records: DataFrame, job_root: str) -> None:
+        """Have the job skip the files of `records`, as it must after a rebuild."""
+        _note_as_read(records.select("log_file").distinct(), job_root)
 
     def read_from_start(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(self.schema)
+        # By default Spark would ignore a file that is a week older than the newest it has seen.
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return self._load(reader)
@@ -73,7 +70,8 @@ class FileLog:
 
     def _load(self, reader) -> DataFrame:
         records = reader.parquet(self.folder, recursiveFileLookup=True)
-        return records.withColumn("appended_at", F.col("_metadata.file_modification_time"))
+        appended_at = F.col("_metadata.file_modification_time").alias("appended_at")
+        return records.select("*", appended_at, _log_file())
 
 
 @dataclass(frozen=True)
@@ -93,6 +91,11 @@ class KafkaLog:
         """All that the topic holds now, as one batch that is the same however often it is read."""
         return self._load(spark.read.option("endingTimestamp", time.time_ns() // 10**6), "earliest")
 
+    def note_as_read(self, records: DataFrame, job_root: str) -> None:
+        """Have the job's first run begin right after `records`, as it must after a rebuild."""
+        ends = records.groupBy("log_partition").agg(F.max("log_offset").alias("log_offset"))
+        _note_as_read(ends, job_root)
+
     def publish(self, rows: DataFrame, key: str) -> None:
         """Send each row as one JSON record, at least once."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
@@ -127,8 +130,21 @@ def to_kafka(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(F.col(key).cast("string").alias("key"), value.alias("value"))
 
 
+def _log_file() -> Column:
+    """A record's file, without the scheme, which batch and streaming readers spell differently."""
+    return F.regexp_replace("_metadata.file_path", "^[^/]*/+", "").alias("log_file")
+
+
+def _notes_of(job_root: str) -> str:
+    return f"{job_root}/already_read"
+
+
+def _note_as_read(positions: DataFrame, job_root: str) -> None:
+    write_once(positions.sparkSession, positions.write.parquet, _notes_of(job_root))
+
+
 def _already_read(spark: SparkSession, job_root: str) -> DataFrame:
-    return read_folder(spark, f"{job_root}/already_read", _POSITIONS)
+    return read_folder(spark, _notes_of(job_root), _POSITIONS)
 
 
 def _check_start(start: str) -> None:

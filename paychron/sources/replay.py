@@ -56,39 +56,33 @@ class Replay:
         self._portions = deque(self._files_of(portion) for portion in range(len(splits) + 1))
         self._files.make_folder(self.log.folder)
 
-    def start(self, job: Callable[[DataFrame], StreamingQuery]) -> StreamingQuery:
-        """Start `job` on the log, with no more state partitions than the replay can keep busy.
+    def start(
+        self, job: Callable[[DataFrame], StreamingQuery], job_root: str | None = None
+    ) -> StreamingQuery:
+        """Start `job` on the log, skipping what is noted as read in `job_root` if that is given.
 
-        A stream commits every partition in every batch and never merges them. It takes their number
-        from the session as it starts, so the setting is lowered for just that moment.
+        A stream commits every state partition in every batch and never merges them. So the job runs
+        in a session of its own, with no more partitions than the replay can keep busy.
         """
-        conf, setting = self._spark.conf, "spark.sql.shuffle.partitions"
-        configured = conf.get(setting)
-        conf.set(setting, min(int(configured), self._useful_partitions))
-        try:
-            return job(self.log.read_from_start(self._spark))
-        finally:
-            conf.set(setting, configured)
+        settings, session = self._spark.conf.getAll, self._spark.newSession()
+        configured = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        settings["spark.sql.shuffle.partitions"] = str(min(configured, self._useful_partitions))
+        for name, value in settings.items() - session.conf.getAll.items():
+            session.conf.set(name, value)
+        if job_root is None:
+            return job(self.log.read_from_start(session))
+        return job(self.log.read(session, job_root, "earliest"))
 
     def append_portion(self) -> bool:
-        """Append the rest of the next portion. False if none was left."""
-        return bool(self._portions) and self.append_files(len(self._portions[0]))
-
-    def append_files(self, count: int) -> bool:
-        """Append up to `count` files of the next portion, which a reader sees all at once."""
+        """Append the next portion, which a reader sees all at once. False if none was left."""
         if not self._portions:
             return False
-        portion = self._portions.popleft()
-        if portion[count:]:
-            self._portions.appendleft(portion[count:])
-        if portion:
-            name = uuid4().hex
-            self._files.make_folder(f"{self._waiting}/{name}")
-            for file in portion[:count]:
+        if portion := self._portions.popleft():
+            for file in portion:
                 self._last_modified_ms = max(self._last_modified_ms + 1, time.time_ns() // 10**6)
                 self._files.set_modified(file.path, self._last_modified_ms)
-                self._files.rename(file.path, f"{self._waiting}/{name}/{file.name}")
-            self._files.rename(f"{self._waiting}/{name}", f"{self.log.folder}/{name}")
+            folder = portion[0].path.rpartition("/")[0]
+            self._files.rename(folder, f"{self.log.folder}/{uuid4().hex}")
         return True
 
     def _files_of(self, portion: int) -> list[Entry]:

@@ -1,30 +1,68 @@
 """The tables of one payment history, as plain append-only folders under one root.
 
     history/event_month=yyyy-MM/        Parquet; every opening and closing row
+    archive/event_month=yyyy-MM/        Parquet; the history rows whose term has ended
     current/                            Parquet; every opening row
-    seen_ids/                           Parquet; the event ids that batch merges have handled
+    seen_ids/arrival_date=yyyy-MM-dd/   Parquet; the event ids that any job has accepted
     dead_letters/failed_month=yyyy-MM/  JSON lines
+    feed/batch_id=N/                    JSON lines; the published changes, N < 0 from batch jobs
+    late/batch_id=N/                    Parquet; the valid events that a stream diverted
+    counters/batch_id=N/                a stream's counts, written last: they commit its batch
+    handovers/, retired/                notes from one job to the next
 
 Writes are at least once. The readers resolve repeats, so a write can always be tried again.
+
+Rows are taken out by appending what is to stay of their files and retiring those. No reader here
+opens a retired file again, and the store's owner may delete it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+from collections.abc import Callable, Sequence
+from copy import copy
+from datetime import UTC, datetime
+from urllib.parse import unquote
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paychron.functions.times import from_millis
-from paychron.operators.resolving import current_rows, current_state, resolve_history
-from paychron.schemas import CURRENT, DEAD_LETTERS, HISTORY, SEEN_IDS, TEXT, VERSION_KEY, record
-from paychron.sources.files import Files
-from paychron.sources.tables import read_folder
-from paychron.sources.writing import by_month, json_lines
+from paychron.operators.change_feed import feed_records
+from paychron.operators.resolving import (
+    current_rows,
+    current_state,
+    resolve_history,
+    with_amount_text,
+)
+from paychron.schemas import (
+    COUNTERS,
+    CURRENT,
+    DEAD_LETTERS,
+    EVENTS,
+    FEED_RECORD,
+    LONG,
+    PUBLISHED_CHANGES,
+    SPELLED_HISTORY,
+    TEXT,
+    VERSION_KEY,
+    record,
+    without,
+)
+from paychron.sources.batch_table import BatchTable
+from paychron.sources.files import Files, write_once
+from paychron.sources.seen_ids import SeenIds
+from paychron.sources.tables import no_rows, read_folder
+from paychron.sources.workspace import new_folder
+from paychron.sources.writing import INDEXES, by_month, json_lines
 
 LETTER_KEY = ["original_topic", "original_partition", "original_offset"]
 
-# Lets a lookup by payment id skip row groups. The filters are sized to what each group holds.
-PAYMENT_ID_INDEX = {
-    "parquet.bloom.filter.enabled#payment_id": "true",
-    "parquet.bloom.filter.adaptive.enabled": "true",
-    # Parquet omits the filter of a dictionary-encoded column.
-    "parquet.enable.dictionary#payment_id": "false",
+_MONTHLY_HISTORY = record(SPELLED_HISTORY, batch_id=LONG, event_month=TEXT)
+_TABLES = {
+    "history": (_MONTHLY_HISTORY, "parquet"),
+    "archive": (_MONTHLY_HISTORY, "parquet"),
+    "current": (record(CURRENT, batch_id=LONG), "parquet"),
+    "dead_letters": (record(DEAD_LETTERS, failed_month=TEXT), "json"),
 }
 
 
@@ -34,6 +72,14 @@ class PaymentStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.seen_ids = SeenIds(spark, self.path("seen_ids"))
+        self.feed = BatchTable(spark, self.path("feed"), FEED_RECORD, "json")
+        self.late = BatchTable(spark, self.path("late"), without(EVENTS, "metadata"))
+        self.counters = BatchTable(spark, self.path("counters"), COUNTERS, "json")
+        self._handovers = BatchTable(spark, self.path("handovers"), record(), "json")
+        self._files = Files(spark, root)
+        self._last_batch: int | None = None
+        self._is_working_copy = False
 
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> "PaymentStore":
@@ -50,53 +96,164 @@ class PaymentStore:
             raise FileNotFoundError(f"{root} holds no history")
         return store
 
+    @classmethod
+    def working_copy(cls, spark: SparkSession, purpose: str) -> "PaymentStore":
+        """An empty store in a folder that this run makes, and whose retired files it so deletes."""
+        store = cls(spark, new_folder(spark, purpose))
+        store._is_working_copy = True
+        return store
+
+    def committed(self) -> "PaymentStore":
+        """For reading beside a running stream: without any batch that it has not committed yet."""
+        view, last = copy(self), self.counters.last_id()
+        view._last_batch = -1 if last is None else last
+        return view
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def has(self, name: str) -> bool:
-        return Files(self.spark, self.root).exists(self.path(name))
+        return self._files.exists(self.path(name))
 
     def history_log(self) -> DataFrame:
         """The unresolved rows. A filter on `event_month` prunes whole folders."""
-        return read_folder(self.spark, self.path("history"), record(HISTORY, event_month=TEXT))
+        return self._rows("history").drop("file")
 
     def history(self) -> DataFrame:
         return resolve_history(self.history_log())
 
+    def archive_log(self) -> DataFrame:
+        return self._rows("archive").drop("file")
+
+    def whole_log(self) -> DataFrame:
+        """The history with its archive. Jobs decide by this, so retention changes no decision."""
+        log = self.history_log()
+        return log.union(self.archive_log()) if self.has("archive") else log
+
     def current_log(self) -> DataFrame:
-        return read_folder(self.spark, self.path("current"), CURRENT)
+        return self._rows("current").drop("file")
 
     def current(self) -> DataFrame:
         return current_state(self.current_log())
 
-    def seen_ids(self) -> DataFrame:
-        return read_folder(self.spark, self.path("seen_ids"), SEEN_IDS)
+    def dead_letters(self, since: datetime | None = None) -> DataFrame:
+        """All letters, or those that failed from `since` on, for which older months stay unread."""
+        letters = self._rows("dead_letters")
+        if since is not None:
+            letters = letters.where(F.col("failed_month") >= f"{since.astimezone(UTC):%Y-%m}")
+            letters = letters.where(F.col("failed_at_ts") >= F.unix_millis(F.lit(since)))
+        return letters.select(*DEAD_LETTERS.names)
+
+    def published(self) -> DataFrame:
+        """The feed's records, with the time at which their file was written as `published_at`."""
+        if self.feed.last_id() is None:
+            return no_rows(self.spark, PUBLISHED_CHANGES)
+        return _with_publication_time(self._committed_rows(self.feed.read()))
+
+    def published_stream(self) -> DataFrame:
+        return _with_publication_time(self.feed.read_stream())
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The store's tables under the names by which the plans read them."""
+        return {
+            "payment_history": self.history_log(),
+            "payment_current": self.current_log(),
+            "dead_letters": self.dead_letters(),
+            "published_changes": self.published(),
+        }
 
-    def dead_letters(self) -> DataFrame:
-        letters = read_folder(self.spark, self.path("dead_letters"), DEAD_LETTERS, "json")
-        return letters.drop("failed_month")
+    def append_history(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        self._append_by_month("history", rows, batch_id)
 
-    def append_history(self, rows: DataFrame) -> None:
-        writer = by_month(rows.selectExpr(*HISTORY.names), "event_month", "event_ts", VERSION_KEY)
-        writer.options(**PAYMENT_ID_INDEX).parquet(self.path("history"), mode="append")
+    def append_archive(self, rows: DataFrame) -> None:
+        self._append_by_month("archive", rows, None)
 
-    def append_current(self, rows: DataFrame) -> None:
+    def append_current(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Not split by time: a payment's rows must meet to be resolved, whatever their months."""
-        ordered = rows.selectExpr(*CURRENT.names).sortWithinPartitions(*VERSION_KEY)
-        ordered.write.options(**PAYMENT_ID_INDEX).parquet(self.path("current"), mode="append")
+        stored = rows.selectExpr(*CURRENT.names).withColumn("batch_id", F.lit(batch_id).cast(LONG))
+        writer = stored.sortWithinPartitions(*VERSION_KEY).write.options(**INDEXES)
+        writer.parquet(self.path("current"), mode="append")
 
     def append_changes(self, changes: DataFrame) -> None:
         self.append_history(changes)
         self.append_current(current_rows(changes))
 
-    def append_seen_ids(self, events: DataFrame) -> None:
-        events.select(*SEEN_IDS.names).write.parquet(self.path("seen_ids"), mode="append")
-
-    def append_dead_letters(self, letters: DataFrame) -> None:
-        writer = by_month(letters, "failed_month", from_millis("failed_at_ts"), LETTER_KEY)
+    def append_dead_letters(self, letters: DataFrame, in_place: bool = False) -> None:
+        failed_at, rows = from_millis("failed_at_ts"), letters.selectExpr(*DEAD_LETTERS.names)
+        writer = by_month(rows, "failed_month", failed_at, LETTER_KEY, in_place)
         json_lines(writer).save(self.path("dead_letters"), mode="append")
 
+    def publish(self, changes: DataFrame) -> None:
+        """Add a batch job's opening and closing rows to the feed."""
+        self.feed.write(feed_records(changes), batch_id=-time.time_ns())
+
+    def hand_over(self, **note) -> None:
+        """Leave a note for the next writing job, in place of the last one."""
+        last = self._handovers.last_id()
+        self._handovers.write_note(note, 0 if last is None else last + 1)
+
+    def handed_over(self) -> dict:
+        return self._handovers.last_note()
+
+    def files_with(self, table: str, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The files of a table in which `pick` finds rows, as paths below the root."""
+        return [row.file for row in pick(self._rows(table)).select("file").distinct().collect()]
+
+    def rows_in(self, table: str, files: Sequence[str]) -> DataFrame:
+        return self._rows(table).where(_is_among(files)).drop("file")
+
+    def retire(self, files: Sequence[str]) -> None:
+        """Take files out of their tables, all in one step."""
+
+        def save(folder: str) -> None:
+            self._files.create(f"{folder}/files.txt", "".join(f"{f}\n" for f in files).encode())
+
+        if files:
+            write_once(self.spark, save, self.path(f"retired/{uuid4().hex}"))
+        if self._is_working_copy:
+            for file in files:
+                self._files.remove_own(self.path(unquote(file)))
+
+    def retired_files(self) -> list[str]:
+        lists = (f"{entry.path}/files.txt" for entry in self._files.children(self.path("retired")))
+        return [file for path in lists for file in self._files.read(path).decode().splitlines()]
+
     def take_side_tables(self, predecessor: "PaymentStore") -> None:
-        """Copy the seen ids and dead letters of the store that this one replaces, once each."""
-        self.append_seen_ids(predecessor.seen_ids().distinct())
+        """Copy the seen ids, dead letters and archive of the store that this one replaces."""
+        self.seen_ids.append(predecessor.seen_ids.read().distinct())
         self.append_dead_letters(predecessor.dead_letters().distinct())
+        if predecessor.has("archive"):
+            self.append_archive(predecessor.archive_log())
+
+    def _append_by_month(self, table: str, rows: DataFrame, batch_id: int | None) -> None:
+        stored = with_amount_text(rows).selectExpr(*SPELLED_HISTORY.names)
+        stored = stored.withColumn("batch_id", F.lit(batch_id).cast(LONG))
+        writer = by_month(stored, "event_month", "event_ts", VERSION_KEY, batch_id is not None)
+        writer.options(**INDEXES).parquet(self.path(table), mode="append")
+
+    def _rows(self, table: str) -> DataFrame:
+        """A table's rows, each with its `file`. Filters on that prune the listing."""
+        schema, file_format = _TABLES[table]
+        if not self.has(table):
+            return no_rows(self.spark, record(schema, file=TEXT)).drop("batch_id")
+        file = F.substring_index("_metadata.file_path", "/", -2 if table == "current" else -3)
+        rows = read_folder(self.spark, self.path(table), schema, file_format)
+        rows = rows.select(*schema.names, file.alias("file"))
+        if retired := [name for name in self.retired_files() if name.startswith(f"{table}/")]:
+            rows = rows.where(~_is_among(retired))
+        return self._committed_rows(rows).drop("batch_id")
+
+    def _committed_rows(self, rows: DataFrame) -> DataFrame:
+        if self._last_batch is None or "batch_id" not in rows.columns:
+            return rows
+        return rows.where(f"batch_id IS NULL OR batch_id <= {self._last_batch}")
+
+
+def _is_among(files: Sequence[str]) -> Column:
+    # As SQL text, a long list takes one call into the JVM instead of one per item.
+    return F.expr(f"file IN ({', '.join(map(repr, files))})") if files else F.lit(False)
+
+
+def _with_publication_time(records: DataFrame) -> DataFrame:
+    written_at = F.col("_metadata.file_modification_time")
+    return records.select(*FEED_RECORD.names, written_at.alias("published_at"))

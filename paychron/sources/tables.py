@@ -1,5 +1,8 @@
 """The input tables, each a Parquet file or folder called NAME.parquet in one data folder."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,6 +13,7 @@ from paychron.sources.files import Files
 SCHEMAS = {
     "payment_events": schemas.EVENTS,
     "payment_messages": schemas.MESSAGES,
+    "week_messages": schemas.MESSAGES,
     "cdc_envelopes": schemas.CDC_ENVELOPES,
     "payment_history": schemas.HISTORY,
     "payment_current": schemas.CURRENT,
@@ -20,14 +24,29 @@ SCHEMAS = {
     "exchange_rates": schemas.EXCHANGE_RATES,
     "metric_samples": schemas.METRIC_SAMPLES,
     "load_sends": schemas.LOAD_SENDS,
+    "stage_spans": schemas.STAGE_SPANS,
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
+@dataclass(frozen=True)
+class Overlay:
+    """Stands in for a data folder: a store's `tables`, and a `folder` for all others."""
+
+    tables: Mapping[str, DataFrame]
+    folder: str | None = None
+
+
+def table_path(data_dir: str | Overlay, name: str) -> str:
+    if isinstance(data_dir, Overlay):
+        if data_dir.folder is None or name in data_dir.tables:
+            raise FileNotFoundError(f"this plan needs the table {name} in a data folder")
+        data_dir = data_dir.folder
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str | Overlay, name: str) -> DataFrame:
+    if isinstance(data_dir, Overlay) and name in data_dir.tables:
+        return data_dir.tables[name].select(*SCHEMAS[name].names)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -18,22 +18,39 @@ logger = logging.getLogger(__name__)
 # Spark's default for JSON would drop the microseconds.
 INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-
-def partitioned(rows: DataFrame, folders: Sequence[str], order: Sequence[str]) -> DataFrameWriter:
+# Bloom filters, sized to each row group, that let a lookup by these columns skip groups. Parquet
+# omits the filter of a dictionary-encoded column, and writers in one JVM share that setting, so all
+# tables that are written side by side take the same options.
+INDEXED_COLUMNS = ("payment_id", "merchant_id", "payer_id")
+INDEXES = {
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    **{f"parquet.bloom.filter.enabled#{name}": "true" for name in INDEXED_COLUMNS},
+    **{f"parquet.enable.dictionary#{name}": "false" for name in INDEXED_COLUMNS},
+}
+
+
+def partitioned(
+    rows: DataFrame, folders: Sequence[str], order: Sequence[str], in_place: bool = False
+) -> DataFrameWriter:
     """A writer of one folder per value of `folders`, each in `order` across its files.
 
     Ranges spread a busy month over many tasks and leave a quiet one in a single file. Copies of one
     row are told apart by the partition they come from, which a recomputed task gives again.
+
+    A micro-batch has only a folder or two. With `in_place` nothing is sampled or shuffled, and
+    each file is in order by itself.
     """
     layout = [*folders, *order]
-    ranges = rows.withColumn("_from", F.spark_partition_id()).repartitionByRange(*layout, "_from")
-    return ranges.drop("_from").sortWithinPartitions(*layout).write.partitionBy(*folders)
+    if not in_place:
+        marked = rows.withColumn("_from", F.spark_partition_id())
+        rows = marked.repartitionByRange(*layout, "_from").drop("_from")
+    return rows.sortWithinPartitions(*layout).write.partitionBy(*folders)
 
 
 def by_month(
-    rows: DataFrame, name: str, instant: Column | str, order: Sequence[str]
+    rows: DataFrame, name: str, instant: Column | str, order: Sequence[str], in_place: bool = False
 ) -> DataFrameWriter:
-    return partitioned(rows.withColumn(name, utc_month(instant)), [name], order)
+    return partitioned(rows.withColumn(name, utc_month(instant)), [name], order, in_place)
 
 
 def json_lines(writer: DataFrameWriter) -> DataFrameWriter:

@@ -1,19 +1,23 @@
 """Live alerting on gauges: one notice when an alert fires and one when it resolves."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paychron.operators import series
 from paychron.operators.alerts import HIGH_LATENCY, WORKER, AlertRule, apply_rules, mark_runs
-from paychron.operators.ordered import KeyedOrder, previous
+from paychron.operators.ordered import KeyedOrder, heavy_key_test, previous
 from paychron.operators.rows import greatest_per_key, lookup, union_all
-from paychron.schemas import DOUBLE, INSTANT, TEXT, record
+from paychron.schemas import DOUBLE, INSTANT, METRIC_SAMPLES, TEXT, record
 from paychron.sources.batch_table import BatchTable, Journal
 from paychron.sources.writing import run_together
 from paychron.streaming.recall import bundle, part, recall
 from paychron.streaming.running import BACK_TO_BACK, start_batches
 
+logger = logging.getLogger(__name__)
+
 WORKERS = record(site=TEXT, instance=TEXT)
 NOTICES = record(WORKERS, started_at=INSTANT, state=TEXT, notified_at=INSTANT, reading=DOUBLE)
 # All that is remembered of a worker: its last sample, and the start of the run that it was in.
@@ -23,12 +27,13 @@ LAST_SAMPLE = record(sampled_at=INSTANT, value=DOUBLE, started_at=INSTANT)
 class AlertStream:
     """Applies one gauge rule to a stream of samples, with the same runs as the batch alerts.
 
-    Samples should come in time order. One that is not newer than its worker's last is ignored,
-    because notices cannot be taken back.
+    Samples should come in time order. One that is not newer than its worker's last changes no
+    run, because notices cannot be taken back. It goes to `ignored` and is counted in the log.
     """
 
     def __init__(self, spark: SparkSession, root: str, rule: AlertRule = HIGH_LATENCY):
         self.notices = BatchTable(spark, f"{root}/notices", NOTICES)
+        self.ignored = BatchTable(spark, f"{root}/ignored", METRIC_SAMPLES)
         self._journal = Journal(spark, f"{root}/journal", record(WORKERS, LAST_SAMPLE))
         self._spark = spark
         self._root = root
@@ -43,9 +48,10 @@ class AlertStream:
         samples, last = part(batch, "samples"), part(batch, "last")
         if samples.isEmpty():
             return
+        known = last.selectExpr(*WORKER, "sampled_at AS known_until")
+        placed = lookup(samples, known, WORKER, is_heavy=heavy_key_test(samples, WORKER))
         new = (
-            lookup(samples, last.selectExpr(*WORKER, "sampled_at AS known_until"), WORKER)
-            .where("known_until IS NULL OR sampled_at > known_until")
+            placed.where("known_until IS NULL OR sampled_at > known_until")
             .groupBy(*WORKER, "sampled_at")
             .agg(F.max("reading").alias("value"))
             .selectExpr("*", "sampled_at AS started_at", "true AS is_new")
@@ -58,8 +64,14 @@ class AlertStream:
             self._spark,
             lambda: self.notices.write(_notices(marked), batch_id),
             lambda: self._journal.write(newest, batch_id),
+            lambda: self._set_aside(placed.where("sampled_at <= known_until"), batch_id),
         )
 
+    def _set_aside(self, samples: DataFrame, batch_id: int) -> None:
+        if count := samples.count():
+            self.ignored.write(samples, batch_id)
+            logger.warning("batch %d: %d samples came too late to count", batch_id, count)
+
 
 def _notices(marked: KeyedOrder) -> DataFrame:
     """A notice wherever a sample is firing and the one before it was not, or the other way."""

@@ -6,50 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paychron.functions.times import micros, micros_between
-from paychron.operators.dedupe import ID_MEMORY, first_arrivals, judge_repeats
-from paychron.operators.rows import lookup
+from paychron.operators.dedupe import ID_MEMORY
+from paychron.operators.rows import summary_of
 from paychron.operators.validation import valid_events
-from paychron.schemas import ACCEPTED_IDS, EVENT_KEY, EVENTS
+from paychron.schemas import ACCEPTED_IDS, EVENTS, record
 from paychron.sources.batch_table import BatchTable, Journal
-from paychron.streaming.recall import bundle, part, recall_arrivals
+from paychron.sources.seen_ids import SeenIds
+from paychron.sources.writing import run_together
+from paychron.streaming.clocks import Clocks
+from paychron.streaming.id_memory import Arrivals, IdMemory
+from paychron.streaming.recall import bundle, part
 from paychron.streaming.running import BACK_TO_BACK, start_batches
 
 
-def drop_repeats(events: DataFrame, recalled: DataFrame, memory: timedelta) -> DataFrame:
-    """The events of a batch that neither the `recalled` ids nor its own earlier events rule out."""
-    last_accepted = recalled.groupBy(*EVENT_KEY).agg(F.max("remembered_at").alias("remembered_at"))
-    is_remembered = micros_between("remembered_at", "arrived_at") < micros(memory)
-    forgotten = (
-        lookup(events, last_accepted, EVENT_KEY)
-        .where(~is_remembered.eqNullSafe(True))
-        .drop("remembered_at")
-    )
-    # Only while a job catches up can a batch be long enough for an id to expire inside it.
-    (span,) = events.agg(micros_between(F.min("arrived_at"), F.max("arrived_at"))).first()
-    if span is None or span < micros(memory):
-        return first_arrivals(forgotten)
-    judged = judge_repeats(forgotten, memory, like=events)
-    return judged.where("accepted").drop("accepted", "remembered_since")
-
-
 class DedupeStream:
     """Writes the events that pass to `accepted`. The remembered ids are checkpointed state."""
 
     def __init__(self, spark: SparkSession, root: str, memory: timedelta = ID_MEMORY):
         self.accepted = BatchTable(spark, f"{root}/accepted", EVENTS)
         self._journal = Journal(spark, f"{root}/journal", ACCEPTED_IDS)
+        self._clocks = Clocks(Journal(spark, f"{root}/clocks", record()))
+        self._memory = IdMemory(SeenIds(spark, f"{root}/seen_ids"), memory)
         self._root = root
-        self._memory = memory
 
     def start(self, events: DataFrame, every: str = BACK_TO_BACK) -> StreamingQuery:
-        ids = recall_arrivals(events, self._journal.read_stream(), EVENT_KEY, self._memory)
-        stream = bundle(events=valid_events(events), ids=ids)
+        valid = valid_events(events)
+        stream = bundle(events=valid, ids=self._memory.recall(valid, self._journal.read_stream()))
         return start_batches(stream, self._handle, self._root, every)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         events = part(batch, "events")
-        if events.isEmpty():
+        arrivals = Arrivals.of(summary_of(events, **Arrivals.measures(F.lit(True))))
+        if arrivals.n_valid == 0:
             return
-        self.accepted.write(drop_repeats(events, part(batch, "ids"), self._memory), batch_id)
-        self._journal.write(self.accepted.read_batch(batch_id), batch_id)
+        newest = self._clocks.before(batch_id).get("arrival")
+        passed = self._memory.drop_repeats(events, arrivals, part(batch, "ids"), newest)
+        self.accepted.write(passed, batch_id)
+        accepted = self.accepted.read_batch(batch_id)
+        run_together(
+            batch.sparkSession,
+            lambda: self._journal.write(accepted, batch_id),
+            lambda: self._memory.stored.append(accepted, in_place=True),
+        )
+        self._clocks.advance(batch_id, {}, arrival=arrivals.last)

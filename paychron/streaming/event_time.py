@@ -95,6 +95,8 @@ class EventTimeHistoryStream:
         self._load_dimensions = load_dimensions
 
     def start(self, events: DataFrame, every: str = BACK_TO_BACK) -> StreamingQuery:
+        if self.store.handed_over().get("is_finished"):
+            raise RuntimeError("the held events have been stored; this history takes no more")
         valid, journal = valid_events(events), self._journal.read_stream()
         stream = bundle(
             events=valid,
@@ -105,9 +107,16 @@ class EventTimeHistoryStream:
 
     def history(self) -> DataFrame:
         """The stored history, continued with the held events as if nothing more were to come."""
+        return resolve_history(union_all([self.store.history_log(), self._held_versions()]))
+
+    def finish(self) -> None:
+        """Once the input has ended and the stream is stopped, store the held events too."""
+        self.store.hand_over(is_finished=True)
+        self.store.append_changes(materialize(change_rows(self._held_versions())))
+
+    def _held_versions(self) -> DataFrame:
         last = self._journal.read_last()
-        rest = continue_history(_highest(_carried_heads(last)), part(last, "held"), EVENT_ORDER)
-        return resolve_history(union_all([self.store.history_log(), rest]))
+        return continue_history(_highest(_carried_heads(last)), part(last, "held"), EVENT_ORDER)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         events = part(batch, "events")

@@ -7,18 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paychron.functions import money
-from paychron.functions.times import SECOND
-from paychron.operators.rows import greatest_per_key, union_all
-from paychron.operators.traffic import sliding_rates
+from paychron.functions.times import MINUTE, SECOND
+from paychron.operators.rows import union_all
+from paychron.operators.traffic import slide_counts, sliding_rates
 from paychron.operators.validation import validate
-from paychron.schemas import DOUBLE, INSTANT, LONG, PAYMENT_KEY, TEXT, TOTAL, record
+from paychron.schemas import INSTANT, LONG, PAYMENT_KEY, TEXT, TOTAL, record
 from paychron.sources.batch_table import BatchTable, Journal
-from paychron.streaming.recall import PARTITION_LAG
 from paychron.streaming.running import BACK_TO_BACK, start_batches
 
-WINDOW_RATES = record(
-    window_start=INSTANT, events=LONG, rejected=LONG, events_per_s=DOUBLE, reject_ratio=DOUBLE
-)
+SLIDE_COUNTS = record(slide_start=INSTANT, events=LONG, rejected=LONG)
 # A payment is in the greatest of its states, comparing the fields in this order.
 PAYMENT_STATE = record(version=LONG, published_at=INSTANT, status_normalized=TEXT, amount_rub=TEXT)
 COUNTED_STATES = record(payment_id=TEXT, source_system=TEXT, counted=PAYMENT_STATE)
@@ -26,22 +23,36 @@ STATUS_TOTALS = record(source_system=TEXT, status_normalized=TEXT, payments=LONG
 
 
 class ThroughputStream:
-    """Event and reject rates over a sliding minute. Each batch emits the windows it changed."""
+    """Event and reject rates over a sliding window.
 
-    def __init__(self, spark: SparkSession, root: str, partition_lag: timedelta = PARTITION_LAG):
-        self.updates = BatchTable(spark, f"{root}/updates", WINDOW_RATES)
+    Each batch emits what it adds to the windows, and reading sums that up. There is no watermark
+    and no state, so a row counts however far its partition lags.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        width: timedelta = MINUTE,
+        slide: timedelta = 15 * SECOND,
+    ):
+        if width % slide:
+            raise ValueError("the width must be a multiple of the slide")
+        self.counts = BatchTable(spark, f"{root}/counts", SLIDE_COUNTS)
         self._root = root
-        self._partition_lag = partition_lag
+        self._width = width
+        self._slide = slide
 
     def start(self, events: DataFrame, every: str = BACK_TO_BACK) -> StreamingQuery:
-        delay = f"{self._partition_lag // SECOND} seconds"
-        windows = sliding_rates(validate(events).withWatermark("arrived_at", delay))
-        return start_batches(windows, self.updates.write, self._root, every)
+        def add(batch: DataFrame, batch_id: int) -> None:
+            self.counts.write(slide_counts(batch, self._slide), batch_id)
+
+        verdicts = validate(events).select("arrived_at", "is_valid")
+        return start_batches(verdicts, add, self._root, every)
 
     def windows(self) -> DataFrame:
-        """The latest values of every window."""
-        key, *values = WINDOW_RATES.names
-        return greatest_per_key(self.updates.read(), [key], ["batch_id", *values]).drop("batch_id")
+        """The values of every window as of the last batch."""
+        return sliding_rates(self.counts.read(), self._width, self._slide)
 
 
 class StatusTotalsStream:

@@ -2,8 +2,6 @@
 
 Besides the tables of a `PaymentStore`, its root holds:
 
-    feed/batch_id=N/      JSON lines; one record per opening and closing, exactly once
-    counters/batch_id=N/  what became of the batch's messages, and how long they took
     journal/batch_id=N/   the batch's versions and accepted ids
     checkpoint/           source positions, each payment's open version and the remembered ids
 
@@ -17,57 +15,44 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paychron.functions.times import seconds_between, shifted
+from paychron.functions.times import from_millis
 from paychron.jobs.load import check_messages
 from paychron.operators.change_feed import feed_records
 from paychron.operators.dead_letters import to_dead_letters
-from paychron.operators.decoding import decode_events, peek_keys
+from paychron.operators.decoding import decode_events
 from paychron.operators.dedupe import ID_MEMORY
 from paychron.operators.enrichment import Dimensions, enrich
 from paychron.operators.latency import P99_LIMIT_S
-from paychron.operators.resolving import current_rows, latest_versions
-from paychron.operators.rows import union_all
+from paychron.operators.resolving import current_rows, latest_versions, with_amount_text
+from paychron.operators.rows import summary_of, with_key_not_in
 from paychron.operators.validation import Rule
 from paychron.operators.versioning import VERSION_RANKING, VERSIONS, change_rows, continue_history
 from paychron.schemas import (
     ACCEPTED_IDS,
-    DOUBLE,
     EVENT_KEY,
-    FEED_RECORD,
-    FLAG,
-    INSTANT,
-    LONG,
+    LOG_POSITION,
     PAYMENT_KEY,
+    SPELLED_HISTORY,
     record,
 )
-from paychron.sources.batch_table import BatchTable, Journal
+from paychron.sources.batch_table import Journal
 from paychron.sources.logs import has_run
 from paychron.sources.store import PaymentStore
-from paychron.sources.workspace import materialize
+from paychron.sources.workspace import materialize, scratch_scope
 from paychron.sources.writing import Retry, run_together
-from paychron.streaming.dedupe import drop_repeats
-from paychron.streaming.recall import bundle, bundle_as, part, recall, recall_arrivals
+from paychron.streaming.clocks import Clocks
+from paychron.streaming.dimensions import REFRESH_EVERY, DimensionSnapshot
+from paychron.streaming.id_memory import Arrivals, IdMemory
+from paychron.streaming.recall import bundle, bundle_as, part, recall, shared
 from paychron.streaming.running import BACK_TO_BACK, start_batches
 
 logger = logging.getLogger(__name__)
 
 JOURNAL = record(versions=VERSIONS, ids=ACCEPTED_IDS)
-COUNTERS = record(
-    committed_at=INSTANT,
-    messages=LONG,
-    rejected=LONG,
-    duplicates=LONG,
-    new_versions=LONG,
-    messages_per_s=DOUBLE,
-    latency_p50_s=DOUBLE,
-    latency_p99_s=DOUBLE,
-    latency_max_s=DOUBLE,
-    sla_met=FLAG,
-)
 
 Sink = Callable[[DataFrame], None]
 
@@ -75,8 +60,10 @@ Sink = Callable[[DataFrame], None]
 class PaymentHistoryStream:
     """The job over one root folder.
 
-    `load_dimensions` is called for every batch, because a DataFrame keeps the file listing it was
-    created with. The three kinds of sinks get their rows at least once, for brokers and databases.
+    `load_dimensions` is called anew after `refresh_every`, because a DataFrame keeps the file
+    listing it was created with. With `divert_after`, valid events that are further than that behind
+    the newest event time of earlier batches go to the store's `late` table and leave no other
+    trace. The three kinds of sinks get their rows at least once, for brokers and databases.
     """
 
     def __init__(
@@ -87,100 +74,154 @@ class PaymentHistoryStream:
         *,
         rules: Sequence[Rule] | None = None,
         id_memory: timedelta = ID_MEMORY,
+        divert_after: timedelta | None = None,
+        refresh_every: timedelta = REFRESH_EVERY,
         retry: Retry = Retry(),
         change_sinks: Sequence[Sink] = (),
         feed_sinks: Sequence[Sink] = (),
         dead_letter_sinks: Sequence[Sink] = (),
     ):
         self.store = PaymentStore(spark, root)
-        self.feed = BatchTable(spark, self.store.path("feed"), FEED_RECORD, "json")
-        self.counters = BatchTable(spark, self.store.path("counters"), COUNTERS)
         self._journal = Journal(spark, self.store.path("journal"), JOURNAL)
-        self._load_dimensions = load_dimensions
+        self._clocks = Clocks(self.store.counters)
+        self._memory = IdMemory(self.store.seen_ids, id_memory)
+        self._dimensions = DimensionSnapshot(load_dimensions, refresh_every)
+        self._adopted_until: datetime | None = None
         self._rules = rules
-        self._id_memory = id_memory
+        self._divert_after = divert_after
         self._retry = retry
-        self._change_sinks = [self.store.append_history, *change_sinks]
+        self._change_sinks = change_sinks
         self._feed_sinks = feed_sinks
-        self._dead_letter_sinks = [self.store.append_dead_letters, *dead_letter_sinks]
+        self._dead_letter_sinks = dead_letter_sinks
 
     def start(self, messages: DataFrame, every: str = BACK_TO_BACK) -> StreamingQuery:
-        """Start on a stream from `paychron.sources.logs`, or resume from the checkpoint."""
-        if not has_run(self.store.spark, self.store.root):
-            if self.store.has("feed"):
-                raise RuntimeError("the checkpoint is gone; compact or rebuild into a new root")
-            if self.store.has("history"):
-                self.adopt_stored_history()
-        keys, journal = peek_keys(messages), self._journal.read_stream()
+        """Start on a stream from `paychron.sources.logs`, or resume from the checkpoint.
+
+        Whatever a rebuild or another batch job has written to the store is adopted first.
+        """
+        is_first_run = not has_run(self.store.spark, self.store.root)
+        if is_first_run and self.store.has("counters"):
+            raise RuntimeError("the checkpoint is gone; compact or rebuild into a new root")
+        if self.store.handed_over().get("is_changed") or is_first_run and self.store.has("history"):
+            self.adopt_stored_history()
+        if until := self.store.handed_over().get("adopted_until"):
+            self._adopted_until = datetime.fromisoformat(until)
+
         checked = check_messages(decode_events(messages), self._rules, keep=["appended_at"])
+        checked = shared(checked, LOG_POSITION)
+        valid, journal = checked.where("is_valid"), self._journal.read_stream()
         stream = bundle(
             messages=checked.withColumn("read_at", F.current_timestamp()),
-            heads=recall(keys, part(journal, "versions"), PAYMENT_KEY, VERSION_RANKING),
-            ids=recall_arrivals(keys, part(journal, "ids"), EVENT_KEY, self._id_memory),
+            heads=recall(valid, part(journal, "versions"), PAYMENT_KEY, VERSION_RANKING),
+            ids=self._memory.recall(valid, part(journal, "ids")),
         )
         return start_batches(stream, self._handle, self.store.root, every)
 
     def adopt_stored_history(self) -> None:
-        """Go on from the stored versions and their recent ids.
-
-        The first run on a rebuilt store does this by itself. Call it before resuming if a batch job
-        has added versions while the stream was stopped.
-        """
-        log = self.store.history_log()
-        heads = latest_versions(log).selectExpr("*", "string(amount_rub) AS amount_text")
-        oldest = shifted(log.agg(F.max("processed_ts")).scalar(), -self._id_memory)
-        ids = log.selectExpr(*EVENT_KEY, "processed_ts AS arrived_at")
-        entry = bundle_as(JOURNAL, versions=heads, ids=ids.where(F.col("arrived_at") > oldest))
-        # Negative numbers are free, since batches count from 0.
-        self._journal.write(entry, batch_id=-time.time_ns())
+        """Go on from the stored versions and ids, including those that made no version."""
+        log, seen = with_amount_text(self.store.whole_log()), self.store.seen_ids
+        in_history = log.selectExpr(*EVENT_KEY, "processed_ts AS arrived_at").distinct()
+        with scratch_scope():
+            seen.append(materialize(with_key_not_in(in_history, seen.read(), EVENT_KEY)))
+        newest = summary_of(seen.read(), newest=F.max("arrived_at"))["newest"]
+        if newest is not None:
+            heads = latest_versions(log, SPELLED_HISTORY.names)
+            entry = bundle_as(JOURNAL, versions=heads, ids=self._memory.for_state(newest))
+            # Negative numbers are free, since batches count from 0.
+            self._journal.write(entry, batch_id=-time.time_ns())
+        self.store.hand_over(adopted_until=newest and newest.isoformat())
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        messages = part(batch, "messages")
-        if messages.isEmpty():
+        messages, is_valid = part(batch, "messages"), F.col("is_valid")
+        clocks = self._clocks.before(batch_id)
+        is_late = F.lit(False)
+        if self._divert_after is not None and "event" in clocks:
+            is_late = from_millis("event_ts") < F.lit(clocks["event"] - self._divert_after)
+        facts = _facts_of(messages, is_late)
+        if facts["messages"] == 0:
             return
-        self._retry.run(self._journal.write, self._outcome(batch), batch_id)
-        versions = part(self._journal.read_batch(batch_id), "versions")
-        self._publish(versions, to_dead_letters(messages), batch_id)
-        self.counters.write(batch_counters(messages, versions, datetime.now(UTC)), batch_id)
-        if logger.isEnabledFor(logging.INFO):
-            logger.info("batch %d: %s", batch_id, self.counters.read_batch(batch_id).first())
-
-    def _outcome(self, batch: DataFrame) -> DataFrame:
-        valid = part(batch, "messages").where("is_valid")
-        accepted = drop_repeats(valid, part(batch, "ids"), self._id_memory)
-        enriched = materialize(enrich(accepted, self._load_dimensions().narrowed_to(valid)))
-        versions = continue_history(part(batch, "heads"), enriched)
+
+        newest = max(filter(None, [clocks.get("arrival"), self._adopted_until]), default=None)
+        if not self._journal.holds(batch_id):
+            on_time = messages.where(is_valid & ~is_late)
+            outcome = self._outcome(batch, on_time, Arrivals.of(facts), newest)
+            self._retry.run(self._journal.write, outcome, batch_id)
+        entry = self._journal.read_batch(batch_id)
+        writes = self._writes_of_versions(entry, batch_id)
+        if facts["messages"] > facts["n_valid"]:
+            letters = to_dead_letters(messages)
+            writes.append(partial(self.store.append_dead_letters, letters, in_place=True))
+            writes += [partial(sink, letters) for sink in self._dead_letter_sinks]
+        if facts["late"]:
+            late = messages.where(is_valid & is_late)
+            writes.append(partial(self.store.late.write, late, batch_id))
+        retried = (partial(self._retry.run, write) for write in writes)
+        opened = part(entry, "versions").where("is_new")
+        new_versions, *_ = run_together(self.store.spark, opened.count, *retried)
+
+        counters = batch_counters(facts, new_versions, datetime.now(UTC))
+        self._clocks.advance(batch_id, counters, arrival=facts["last"], event=facts["newest_event"])
+        logger.info("batch %d: %s", batch_id, counters)
+
+    def _outcome(
+        self, batch: DataFrame, events: DataFrame, arrivals: Arrivals, newest: datetime | None
+    ) -> DataFrame:
+        accepted = self._memory.drop_repeats(events, arrivals, part(batch, "ids"), newest)
+        enriched = materialize(enrich(accepted, self._dimensions.for_batch(events)))
+        versions = continue_history(part(batch, "heads"), enriched, row_count=arrivals.n_valid)
         return bundle_as(JOURNAL, versions=versions, ids=enriched)
 
-    def _publish(self, versions: DataFrame, letters: DataFrame, batch_id: int) -> None:
+    def _writes_of_versions(self, entry: DataFrame, batch_id: int) -> list[Callable[[], None]]:
+        store, versions = self.store, part(entry, "versions")
         changes = change_rows(versions)
-        records = feed_records(changes)
-        writes = [
-            *((sink, changes) for sink in self._change_sinks),
-            (self.store.append_current, current_rows(versions)),
-            (self.feed.write, records, batch_id),
-            *((sink, records) for sink in self._feed_sinks),
-            *((sink, letters) for sink in self._dead_letter_sinks),
+        return [
+            lambda: store.append_history(changes, batch_id),
+            lambda: store.append_current(current_rows(versions), batch_id),
+            lambda: store.seen_ids.append(part(entry, "ids"), in_place=True),
+            lambda: store.feed.write(feed_records(changes), batch_id),
+            *(partial(sink, changes) for sink in self._change_sinks),
+            *(partial(sink, feed_records(changes)) for sink in self._feed_sinks),
         ]
-        run_together(self.store.spark, *(partial(self._retry.run, *write) for write in writes))
 
 
-def batch_counters(messages: DataFrame, versions: DataFrame, committed_at: datetime) -> DataFrame:
-    """Count a batch's outcomes, and time each message from the log to the committed write.
-
-    The percentiles are sketched. The verdict is exact: at most 1% may be over the limit.
-    """
-    waited = seconds_between("appended_at", F.lit(committed_at)).alias("waited")
-    worked = seconds_between("read_at", F.lit(committed_at)).alias("worked")
-    outcomes = union_all([messages.select("is_valid", waited, worked), versions.select("is_new")])
-    return outcomes.selectExpr(
-        "count(is_valid) AS messages",
-        "count_if(NOT is_valid) AS rejected",
-        "count_if(is_valid) - count_if(is_new) AS duplicates",
-        "count_if(is_new) AS new_versions",
-        "try_divide(count(is_valid), max(worked)) AS messages_per_s",
-        "percentile_approx(waited, 0.5) AS latency_p50_s",
-        "percentile_approx(waited, 0.99) AS latency_p99_s",
-        "max(waited) AS latency_max_s",
-        f"100 * count_if(waited > {P99_LIMIT_S}) <= count(waited) AS sla_met",
-    ).withColumn("committed_at", F.lit(committed_at))
+def _facts_of(messages: DataFrame, is_late: Column) -> dict:
+    """All that the job needs to know about a batch, in one pass."""
+    is_valid = F.col("is_valid")
+
+    def appended_before(share: float) -> Column:
+        newest_first = -F.unix_micros("appended_at")
+        return F.timestamp_micros(-F.percentile_approx(newest_first, share))
+
+    return summary_of(
+        messages,
+        **Arrivals.measures(is_valid),
+        messages=F.count("*"),
+        late=F.count_if(is_valid & is_late),
+        newest_event=F.max(F.when(is_valid, from_millis("event_ts"))),
+        read_at=F.max("read_at"),
+        appended_p50=appended_before(0.5),
+        appended_p99=appended_before(0.99),
+        appended_max=F.min("appended_at"),
+    )
+
+
+def batch_counters(facts: dict, new_versions: int, committed_at: datetime) -> dict:
+    """A batch's outcomes, and the sketched times from the log to the committed write."""
+    working_s = (committed_at - facts["read_at"]).total_seconds()
+    latencies = {
+        f"latency_{name}_s": (committed_at - facts[f"appended_{name}"]).total_seconds()
+        for name in ("p50", "p99", "max")
+    }
+    return {
+        "committed_at": committed_at.isoformat(),
+        "messages": facts["messages"],
+        "rejected": facts["messages"] - facts["n_valid"],
+        "late": facts["late"],
+        "duplicates": facts["n_valid"] - facts["late"] - new_versions,
+        "new_versions": new_versions,
+        "messages_per_s": facts["messages"] / working_s,
+        "waiting_max_s": (facts["read_at"] - facts["appended_max"]).total_seconds(),
+        "working_s": working_s,
+        **latencies,
+        "sla_met": latencies["latency_p99_s"] <= P99_LIMIT_S,
+    }

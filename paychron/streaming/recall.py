@@ -14,50 +14,31 @@ batch follows the size of the batch and not of the history.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paychron.functions.times import HOUR, SECOND, shifted
 from paychron.operators.rows import union_all
 
-# How far one partition of a log may lag behind the others and still find its expiring entries.
-PARTITION_LAG = HOUR
-
 
 def recall(
     questions: DataFrame, entries: DataFrame, keys: Sequence[str], ranking: Sequence[str]
 ) -> DataFrame:
     """For each key asked about, its greatest entry ever by the `ranking` columns."""
     remembered = entries.select(*keys, F.struct(*ranking).alias("entry"))
-    both = union_all([_stamped(questions.select(*keys)), remembered])
-    return _answers(both.groupBy(*keys)).select(*keys, "entry.*")
+    both = union_all([stamped(questions.select(*keys)), remembered])
+    return answers(both.groupBy(*keys)).select(*keys, "entry.*")
 
 
-def recall_arrivals(
-    questions: DataFrame,
-    entries: DataFrame,
-    keys: Sequence[str],
-    memory: timedelta,
-    partition_lag: timedelta = PARTITION_LAG,
-) -> DataFrame:
-    """For each key asked about, the `remembered_at` of its entries from about the last `memory`.
+def shared(stream: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """A costly stream that several parts of a bundle can use while it is read and computed once.
 
-    State is kept per key and period of that length, on the clock `arrived_at`. A question looks
-    into its own period and the one before, and the watermark evicts the older ones. It applies to
-    this lookup alone, so it never drops a record.
+    Spark reuses a shuffle that is the same for all its readers. Observing the whole row keeps their
+    different filters and columns from being pushed below it.
     """
-    both_periods = F.explode(F.array("arrived_at", shifted("arrived_at", -memory)))
-    asked = _stamped(questions.select(*keys, both_periods.alias("clock")))
-    remembered = entries.selectExpr(*keys, "arrived_at AS clock", "arrived_at AS entry")
-    periods = (
-        union_all([asked, remembered])
-        .withWatermark("clock", f"{(memory + partition_lag) // SECOND} seconds")
-        .groupBy(*keys, F.window("clock", f"{memory // SECOND} seconds"))
-    )
-    return _answers(periods).selectExpr(*keys, "entry AS remembered_at")
+    dealt = stream.selectExpr("struct(*) AS row").repartition(*(f"row.{n}" for n in spread_by))
+    return dealt.observe("shared", F.count("row").alias("rows")).select("row.*")
 
 
 def bundle(**parts: DataFrame) -> DataFrame:
@@ -74,12 +55,12 @@ def part(bundled: DataFrame, name: str) -> DataFrame:
     return bundled.where(f"{name} IS NOT NULL").select(f"{name}.*")
 
 
-def _stamped(questions: DataFrame) -> DataFrame:
+def stamped(questions: DataFrame) -> DataFrame:
     """In a stream the current time is that of the batch, and a replayed batch gets it again."""
     return questions.withColumn("asked_at", F.current_timestamp())
 
 
-def _answers(keys: GroupedData) -> DataFrame:
+def answers(keys: GroupedData) -> DataFrame:
     """The state of the keys that this batch asks about, and not of those it merely updates."""
     state = keys.agg(F.max("entry").alias("entry"), F.max("asked_at").alias("asked_at"))
     return state.where("entry IS NOT NULL AND asked_at >= current_timestamp()")

@@ -2,6 +2,8 @@ import pytest
 
 from paychron import cli, schemas
 from paychron.sources.store import PaymentStore
+from paychron.streaming.monitors import StatusTotalsStream
+from paychron.streaming.running import running
 from tests.support import at, event, events, frame, in_log, json_records, message, tuples
 
 
@@ -17,31 +19,82 @@ def command(spark, data_root, tmp_path):
     return run
 
 
-def test_a_day_in_the_life_of_a_store(spark, tmp_path, command):
+def test_the_life_of_a_store(spark, tmp_path, command):
+    def on_store(line, code=0):
+        assert command(line + " --store {tmp}/live") == code
+
+    def merge(name, record):
+        events(spark, [record]).write.parquet(f"{tmp_path}/{name}")
+        on_store(f"merge-events --source {{tmp}}/{name} {{dimensions}}")
+
+    def shown(line, *columns):
+        name = line.split()[0]
+        on_store(f"{line} --output {{tmp}}/{name}")
+        return tuples(spark.read.parquet(f"{tmp_path}/{name}"), *columns)
+
     sent = [event("e1"), event("e2", 5, status="SETTLED"), event("e3", 9, currency="BYN")]
     log = frame(spark, schemas.MESSAGES, map(message, in_log(sent)))
-    events(spark, [event("e4", 20, status="REVERSED")]).write.parquet(f"{tmp_path}/more")
-    now = f"--now {at(60):%FT%T}"
+    store, years_later = PaymentStore(spark, f"{tmp_path}/live"), 4 * 365 * 86400
+    now = f"--now {at(years_later):%FT%T}"
 
     log.where("log_offset = 0").write.parquet(f"{tmp_path}/log")
     assert command("rebuild --source {tmp}/log --target {tmp}/live {dimensions}") == 0
+    rebuilt = store.files_with("history", lambda rows: rows)
     # These arrive after the rebuild but before the stream starts.
     log.where("log_offset > 0").write.parquet(f"{tmp_path}/log", mode="append")
-    for line in [
-        "stream --source {tmp}/log --every 0 --catch-up",
-        "resubmit --new-currency BYN --target {tmp}/uncured",
-        "merge-events --source {tmp}/more",
-    ]:
-        assert command(line + " --store {tmp}/live {dimensions}") == 0
-    # Until it is compacted, the current table has a row for every version.
-    assert command("check --store {tmp}/live --target {tmp}/failed " + now) == 1
-    assert command("compact --store {tmp}/live --target {tmp}/compact") == 0
-    for name in ["check " + now, "tier " + now, "retain " + now, "export"]:
+    on_store("stream --source {tmp}/log --every 0 --catch-up {dimensions}")
+    on_store("resubmit --new-currency BYN --target {tmp}/uncured {dimensions}")
+    merge("more", event("e4", 20, status="REVERSED"))
+    assert tuples(store.history(), "version", "event_id") == [(n, f"e{n}") for n in range(1, 5)]
+    on_store(f"check --target {{tmp}}/sound --now {at(60):%FT%T}")
+
+    # A made-up outage: all that followed the rebuild is lost, and comes back from the feed.
+    store.retire(sorted(set(store.files_with("history", lambda rows: rows)) - set(rebuilt)))
+    on_store(f"check --target {{tmp}}/damaged --now {at(60):%FT%T}", code=1)
+    on_store("restore")
+    ends = [(1, at(5)), (2, at(9)), (3, at(20)), (4, None)]
+    assert tuples(store.history(), "version", "effective_to") == ends
+
+    on_store(f"retain {now}")
+    assert store.history_log().isEmpty() and store.dead_letters().isEmpty()
+    merge("last", event("e5", years_later, status="VOID", merchant_id="M"))
+    on_store(f"check --target {{tmp}}/later {now}")
+    statuses = shown("status-report", "status_normalized", "payments", "feed_payments")
+    assert statuses[0] == ("CANCELLED", 1, 1)
+    question = f"lookup --payment-id PAY-1 --source-system ACQUIRING --as-of {at(99):%FT%T}"
+    sections = [("as_of", 4), ("current", 5), ("trail", 4), ("trail", 5)]
+    assert shown(question, "section", "version") == sections
+    period = "merchant-totals --merchant M --since 2030-01-01 --until 2031-01-01"
+    assert shown(period, "period_rub") == [(1500,)]
+    assert shown("run current_state", "version") == [(5,)]
+
+    totals = StatusTotalsStream(spark, f"{tmp_path}/totals")
+    with running(totals.start(store.published_stream())):
+        pass
+    assert tuples(totals.totals.read_last(), "status_normalized", "payments") == [("CANCELLED", 1)]
+
+    on_store("compact --target {tmp}/compact")
+    for name in ["check " + now, "tier " + now, "export"]:
         assert command(name + " --store {tmp}/compact --target {tmp}/" + name.split()[0]) == 0
+    assert len(json_records(tmp_path / "export")) == 2
+
+
+def test_diverted_events_are_corrected_and_the_stream_numbers_on(spark, tmp_path, command):
+    sent = [event("e1", 900), event("late", 901, 0, status="B"), event("e2", 902, status="C")]
+    log = frame(spark, schemas.MESSAGES, map(message, in_log(sent)))
+    stream = "stream --source {tmp}/log --start earliest --every 0 --catch-up --divert-late"
+    for offset, line in [(0, stream), (1, stream), (-1, "correct-late"), (2, stream)]:
+        log.where(f"log_offset = {offset}").write.parquet(f"{tmp_path}/log", mode="append")
+        assert command(line + " --store {tmp}/live {dimensions}") == 0
+    store = PaymentStore(spark, f"{tmp_path}/live")
+    assert tuples(store.history(), "version", "event_id") == [(1, "late"), (2, "e1"), (3, "e2")]
+    assert tuples(store.counters.read(), "late", by=["batch_id"]) == [(0,), (1,), (0,)]
+
 
-    store = PaymentStore(spark, f"{tmp_path}/compact")
-    assert tuples(store.history_log(), "version", "event_id") == [(n, f"e{n}") for n in range(1, 5)]
-    assert len(json_records(tmp_path / "export")) == 4
+def test_a_rebuild_whose_checks_fail_says_so(spark, tmp_path, command):
+    log = frame(spark, schemas.MESSAGES, map(message, in_log([event(status="unheard of")])))
+    log.write.parquet(f"{tmp_path}/log")
+    assert command("rebuild --source {tmp}/log --target {tmp}/live {dimensions}") == 1
 
 
 def test_any_plan_can_be_run_by_name(spark, tmp_path, command):

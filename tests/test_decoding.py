@@ -7,7 +7,8 @@ import re
 import pytest
 
 from paychron import schemas
-from paychron.operators.decoding import REQUIRED_KEYS, decode_events, open_envelopes, peek_keys
+from paychron.operators.decoding import REQUIRED_KEYS, decode_events, open_envelopes
+from paychron.operators.drift import schema_drift
 from tests.support import at, event, frame, in_log, payload, tuples, values
 
 GOOD = payload(event())
@@ -76,6 +77,35 @@ def test_values_keep_their_text(spark):
     assert tuples(rows, "decoded", "amount", by=["log_offset"]) == [(True, v) for _, v in cases]
 
 
+# Members as sent, and the field and text that each gives.
+BARE_NUMBERS = [
+    (r'"amount":1500.00', "amount", "1500.00"),
+    (r'"amount":12345678901234.5678', "amount", "12345678901234.5678"),
+    ('"amount": 1.50, "amount": 2.50E+2 ', "amount", "2.50E+2"),
+    ('"merchant_id":12345678.90', "merchant_id", "12345678.90"),
+    ('"merchant_id":-0', "merchant_id", "-0"),
+    ('"payer_id": {"amount": 1.5}', "payer_id", '{"amount":1.5}'),
+    ('"payer_id": [ 1.10 , "2.0]" ]', "payer_id", '[1.10,"2.0]"]'),
+    (r'"x": "\\", "payer_id": "\"a\":1.0,", "amount": 1.0', "payer_id", '"a":1.0,'),
+]
+
+
+@pytest.mark.parametrize(
+    "read, around", [(decode_events, "%s"), (open_envelopes, '{"op":"c","after":%s}')]
+)
+def test_bare_numbers_keep_their_digits_under_any_key_and_at_any_depth(spark, read, around):
+    sent = messages(spark, [around % with_members(members) for members, _, _ in BARE_NUMBERS])
+    rows = read(sent).orderBy("log_offset").collect()
+    for row, (_, name, text) in zip(rows, BARE_NUMBERS, strict=True):
+        assert row[name] == text
+
+
+def test_a_very_long_payload_decodes(spark):
+    note = json.dumps('"\\' * 200_000)
+    sent = with_members(f'"x": [{"1.0, {}, " * 50_000}0], "note": {note}, "amount": 7.70')
+    assert values(decode_events(messages(spark, [sent])), "amount") == ["7.70"]
+
+
 def test_times_may_be_bare_or_quoted(spark):
     sent = [with_members(f'"event_ts": {time}') for time in ['"17"', "-5", 2**63 - 1]]
     assert values(decode_events(messages(spark, sent)), "event_ts") == [17, -5, 2**63 - 1]
@@ -85,6 +115,7 @@ def test_metadata_is_empty_unless_it_is_an_object(spark):
     cases = [
         ('{"a": "1", "b": 2, "c": null, "a": "3"}', {"a": "3", "b": "2", "c": None}),
         (r'{"к": {"d": "x"}}', {"к": '{"d":"x"}'}),
+        ('{"fee":{"amount":1.5}, "big": 1e400}', {"fee": '{"amount":1.5}', "big": "1e400"}),
         ("null", {}),
         ('[{"a": "1"}]', {}),
         (r'"{\"a\": \"1\"}"', {}),
@@ -139,9 +170,6 @@ def test_damaged_payloads_are_judged_like_a_strict_parser_does(spark, seed):
         (True, sent["event_id"], sent["status"]) if sent else (False, None, None)
         for sent in expected
     ]
-    keys = ["arrived_at", *schemas.EVENT_KEY]
-    decoded_keys = tuples(decode_events(rows).where("decoded"), *keys)
-    assert set(decoded_keys) <= set(tuples(peek_keys(rows), *keys))
 
 
 def test_envelopes_give_events_only_for_readable_inserts_and_updates(spark):
@@ -167,3 +195,27 @@ def test_envelopes_give_events_only_for_readable_inserts_and_updates(spark):
         ("u", None, None),
         ("c", None, "NEW"),
     ]
+
+
+def test_drift_is_judged_by_the_last_value_of_each_top_level_key(spark):
+    sent = [
+        with_members(r'"amount": 15, "channel": "1.5", "metadata": {"amount": 1.5}'),
+        with_members(f'"amount": 1e2, "event_ts": "5", "payer_id": null, "ingestion_ts": {10**30}'),
+        with_members('"metadata": "{}", "status": [], "currency": true, "source_system": "NEW"'),
+        without_key("status"),
+        GOOD + " junk",
+    ]
+    report = schema_drift(messages(spark, sent))
+    departures = report.where("verdict <> 'conforms'")
+    assert tuples(departures, "source_group", "field_name", "json_type", "verdict") == [
+        ("ACQUIRING", "amount", "integer", "retyped"),
+        ("ACQUIRING", "amount", "number", "retyped"),
+        ("ACQUIRING", "channel", "string", "added"),
+        ("ACQUIRING", "event_ts", "string", "retyped"),
+        ("ACQUIRING", "status", "absent", "removed"),
+        ("OTHER", "currency", "boolean", "retyped"),
+        ("OTHER", "metadata", "string", "retyped"),
+        ("OTHER", "status", "array", "retyped"),
+    ]
+    ids = report.where("field_name = 'event_id' AND source_group = 'ACQUIRING'")
+    assert tuples(ids, "messages", "first_seen_at", "last_seen_at") == [(3, at(0), at(3))]

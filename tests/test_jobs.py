@@ -82,7 +82,8 @@ def test_rebuild_writes_an_ordered_indexed_history_and_never_replaces_a_store(sp
     stored = duckdb.sql(f"SELECT payment_id, source_system, version FROM {files}").fetchall()
     assert stored == sorted(stored)
     indexed = f"FROM parquet_metadata({files}) WHERE bloom_filter_offset IS NOT NULL"
-    assert duckdb.sql(f"SELECT DISTINCT path_in_schema {indexed}").fetchall() == [("payment_id",)]
+    columns = duckdb.sql(f"SELECT DISTINCT path_in_schema {indexed} ORDER BY 1").fetchall()
+    assert columns == [("merchant_id",), ("payer_id",), ("payment_id",)]
     with pytest.raises(FileExistsError):
         load.rebuild(messages, dimensions(spark), str(tmp_path))
 
@@ -109,6 +110,22 @@ def test_increments_equal_one_merge_even_if_one_dies_halfway_or_is_repeated(
     assert spark.read.parquet(store.path("rejected_events")).count() == 1
 
 
+def test_a_database_load_writes_every_table_and_a_merge_knows_its_ids(spark, tmp_path):
+    sent = [event("e1"), event("e2", 5), event("e3", 9, status="SETTLED"), event("e4", amount="0")]
+    changes = [row | {"payload": f'{{"op": "u", "after": {payload(row)}}}'} for row in sent]
+    deletion = event() | {"payload": '{"op": "d", "after": null}'}
+    envelopes = frame(spark, schemas.CDC_ENVELOPES, in_log([*changes, deletion]))
+    store = load.ingest_envelopes(envelopes, dimensions(spark), str(tmp_path))
+
+    stored = tuples(store.history_log(), "version", "event_id", "effective_to", "event_month")
+    assert stored == [(1, "e1", at(9), "2026-03"), (2, "e3", None, "2026-03")]
+    assert tuples(store.current_log(), "version", "status_normalized") == [(2, "COMPLETED")]
+    origins = tuples(store.dead_letters(), "original_topic", "original_offset")
+    assert origins == [("payments.cdc", 3)]
+    assert merge.merge_events(store, events(spark, [event("e2", 20)]), dimensions(spark)).isEmpty()
+    assert store.published().isEmpty()
+
+
 def test_cured_letters_are_merged_once_and_all_others_stay_in_quarantine(spark, tmp_path):
     def rejected(offset, code, **fields):
         return letter(offset, code, payload(event(**fields)).encode())
@@ -179,3 +196,27 @@ def test_a_repair_replaces_only_touched_payments_and_only_once(spark, tmp_path):
     assert tuples(store.current(), "payment_id", "version") == [("PAY-1", 2), ("other", 3)]
     again = str(tmp_path / "twice")
     assert repair.repair(store.history_log(), late, dimensions(spark), at(100), again).isEmpty()
+
+
+def test_a_correction_rewrites_only_the_files_of_touched_payments_and_only_once(spark, tmp_path):
+    store = PaymentStore.create(spark, str(tmp_path))
+    store.append_changes(history(spark, [version(1, 0, payment_id="other")]))
+    others_files = set(store.files_with("history", lambda rows: rows))
+    rows = [version(1, 10), version(1, 10, end=30), version(5, 30)]
+    store.append_changes(history(spark, [*rows, version(1, 0, payment_id="near")]))
+    late = events(spark, [event("late", arrived=25, happened=20), event("PAY-1/5", 900, 1)])
+
+    replaced = repair.correct(store, late, dimensions(spark))
+    assert tuples(replaced, "version", "old_version") == [(1, 1), (2, None), (3, 5)]
+    assert tuples(store.history_log(), "payment_id", "version", "event_id", "effective_to") == [
+        ("PAY-1", 1, "PAY-1/1", at(20)),
+        ("PAY-1", 2, "late", at(30)),
+        ("PAY-1", 3, "PAY-1/5", None),
+        ("near", 1, "near/1", None),
+        ("other", 1, "other/1", None),
+    ]
+    assert tuples(store.current_log(), "payment_id", "version")[:2] == [("PAY-1", 3), ("near", 1)]
+    retired = store.retired_files()
+    assert others_files.isdisjoint(retired) and all((tmp_path / file).exists() for file in retired)
+    assert repair.correct(store, late, dimensions(spark)).isEmpty()
+    assert store.retired_files() == retired

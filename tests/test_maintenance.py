@@ -1,13 +1,16 @@
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
 from paychron.functions.times import MICROSECOND, months_before
 from paychron.jobs import maintenance
-from paychron.schemas import VERSION_KEY
-from tests.support import history, json_records, tuples, values, version
+from paychron.schemas import DEAD_LETTERS
+from paychron.sources.store import PaymentStore
+from tests.support import frame, history, json_records, tuples, values, version
 
 NOW = datetime(2026, 3, 30, 12, tzinfo=UTC)
 
@@ -31,24 +34,31 @@ def test_rows_expire_at_the_start_of_the_day_on_which_their_term_ends():
     assert maintenance.letter_cutoff(NOW) == datetime(2026, 3, 1, tzinfo=UTC)
 
 
-def test_retention_rewrites_only_the_month_of_the_cutoff(spark, tmp_path):
+@pytest.mark.parametrize("is_working_copy", [False, True])
+def test_retention_rewrites_only_files_with_expired_rows(spark, tmp_path, is_working_copy):
     cutoff = maintenance.history_cutoff(NOW)
     rows = happened_at(spark, [months_before(NOW, 40), cutoff - MICROSECOND, cutoff, NOW, None])
     rows = rows.withColumn("event_ts", F.expr("coalesce(event_ts, timestamp_seconds(1e12))"))
-    copy = maintenance.MonthlyCopy("history", rows, F.col("event_ts"), VERSION_KEY, str(tmp_path))
+    first_kept = int(maintenance.letter_cutoff(NOW).timestamp()) * 1000
+    letters = [{"failed_at_ts": first_kept + step} for step in (-1, 0)]
+    given = PaymentStore(spark, str(tmp_path))
+    store = PaymentStore.working_copy(spark, "test") if is_working_copy else given
+    store.append_history(rows)
+    store.append_dead_letters(frame(spark, DEAD_LETTERS, letters))
 
     def files():
-        paths = Path(copy.path).glob("*/*.parquet")
-        return {path.parent.name.removeprefix("data_month="): path.name for path in paths}
+        root = Path(urlparse(store.root).path)
+        return {str(path.relative_to(root)) for path in root.glob("*/*/part-*")}
 
     before = files()
-    copy.expire_before(cutoff)
+    retired = set(maintenance.retain(store, NOW))
     after = files()
-    assert tuples(copy.read(), "version") == [(2,), (3,), (4,)]
-    assert set(after) == {"2023-03", "2026-03", "+33658-09"}
-    assert after["2026-03"] == before["2026-03"]
-    copy.expire_before(cutoff)
-    assert files() == after
+    assert tuples(store.history_log(), "version") == [(2,), (3,), (4,)]
+    assert tuples(store.archive_log(), "version", "field_hash") == [(0, "hash-0"), (1, "hash-1")]
+    assert tuples(store.dead_letters(), "failed_at_ts") == [(first_kept,)]
+    assert {file.split("/")[1][-7:] for file in retired} == {"2022-11", "2023-03", "2026-02"}
+    assert before - after == (retired if is_working_copy else set())
+    assert maintenance.retain(store, NOW) == [] and files() == after
 
 
 def test_rows_change_tier_at_exactly_their_age_and_a_second_run_adds_none(spark, tmp_path):

@@ -57,7 +57,8 @@ def test_steps_equal_a_walk_through_each_key(spark, either_path, keys):
 
 
 def test_a_key_with_a_third_of_the_rows_is_cut_evenly_even_within_one_instant(spark):
-    rows = spark.range(300_000).selectExpr("id", "if(id % 3 = 0, -1, id div 4) AS key", "0 AS time")
+    rows = spark.range(300_000).selectExpr("id", "if(id % 3 = 0, -1, id div 4) AS key")
+    rows = rows.withColumn("time", F.timestamp_micros(F.lit(1_000_500)))
     split = KeyedOrder.of(rows, ["key"], ["time", "id"])
     slices = [size for (size,) in tuples(split.heavy.groupBy("key", "_slice").count(), "count")]
     assert sum(slices) == 100_000

@@ -3,10 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from paychron.operators import audit, reports
 from paychron.operators.enrichment import attach_merchant
-from paychron.plans import history, intake, monitoring, reads
+from paychron.plans import history, intake, monitoring, quality, reads
+from paychron.schemas import DEAD_LETTERS
+from paychron.sources.store import PaymentStore
+from tests import support
+from tests.support import at, version
 
 
 @pytest.fixture
@@ -18,6 +24,26 @@ def explained(capsys):
     return explain
 
 
+@pytest.fixture
+def plans_of(explained, monkeypatch, settings):
+    """The plans of a result and of all the tables that were written on the way to it."""
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+
+    def plans(build):
+        written, write = [], DataFrameWriter.parquet
+
+        def watched(writer, *arguments, **options):
+            written.append(explained(writer._df))
+            write(writer, *arguments, **options)
+
+        with monkeypatch.context() as watch:
+            watch.setattr(DataFrameWriter, "parquet", watched)
+            result = build()
+        return "".join([*written, explained(result)])
+
+    return plans
+
+
 @pytest.fixture
 def data_dir(data_root):
     return str(data_root / "sf0.001")
@@ -73,3 +99,34 @@ def test_the_join_of_a_hot_merchant_is_split_when_nothing_is_broadcast(spark, se
     named = attach_merchant(rows, merchants).agg(F.count("merchant_name"), F.max("event_id"))
     assert named.collect()[0][0] == 60_000
     assert "skew=true" in explained(named)
+
+
+@pytest.mark.parametrize(
+    "plan, scans",
+    [
+        (intake.validate_events, {"payment_events": 1}),
+        (monitoring.throughput_per_minute, {"payment_events": 1}),
+        (monitoring.latency_percentiles, {"payment_history": 1}),
+        (monitoring.lag_alerts, {"metric_samples": 2}),
+        (quality.dq_violation_examples, {"payment_history": 2, "payment_current": 1}),
+    ],
+)
+def test_input_tables_are_not_scanned_again(spark, data_dir, plans_of, plan, scans):
+    plans = plans_of(lambda: plan(spark, data_dir))
+    assert {table: plans.count(f"/{table}.parquet") for table in scans} == scans
+
+
+def test_selective_reads_reach_the_scans_of_a_store(spark, tmp_path, plans_of):
+    store = PaymentStore.create(spark, str(tmp_path))
+    store.append_changes(support.history(spark, [version(1, 0, merchant_id="M")]))
+    store.append_dead_letters(support.frame(spark, DEAD_LETTERS, [{"failed_at_ts": 0}]))
+    log, current = store.history_log(), store.current_log()
+
+    by_id = plans_of(lambda: audit.one_payment(log, current, "PAY-1", "ACQUIRING", at(1)))
+    assert by_id.count("EqualTo(payment_id,PAY-1)") == 2
+    by_merchant = plans_of(lambda: reports.merchant_period(log, "M", at(0), at(1)))
+    assert "EqualTo(merchant_id,M)" in by_merchant
+    assert "GreaterThanOrEqual(processed_at," in by_merchant
+    assert re.search(r"PartitionFilters: [^]]*event_month", by_merchant)
+    recent_letters = plans_of(lambda: store.dead_letters(at(0)))
+    assert re.search(r"PartitionFilters: [^]]*failed_month", recent_letters)

@@ -20,6 +20,9 @@ WITHOUT_EXACT_RESULT = {
     "live_latency_monitor",
 }
 
+# DuckDB respells numbers and takes the first of repeated keys, so these are compared with Python.
+WITHOUT_SQL = WITHOUT_EXACT_RESULT | {"schema_drift_report", "stream_from_rebuilt_tables"}
+
 # Plans that take another path when one key is heavy.
 ORDER_DEPENDENT = [
     "classify_events",
@@ -40,6 +43,8 @@ ORDER_DEPENDENT = [
     "lag_alerts",
     "detect_stalls",
     "load_step_stats",
+    "lookup_current",
+    "dq_report",
 ]
 
 # Made-up damage, applied to every third row: one stuck payment, one busy series and one long run.
@@ -96,7 +101,7 @@ def skewed_dir(data_dir, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name", [name for name in PLANS if name not in WITHOUT_EXACT_RESULT])
+@pytest.mark.parametrize("name", [name for name in PLANS if name not in WITHOUT_SQL])
 def test_plan_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(spark, data_dir, name)
 
@@ -144,7 +149,8 @@ def test_live_monitor_accounts_for_every_message(spark, data_dir):
         ("new_versions", sql_of("stream_payment_history")),
     ]:
         assert sum(batch[counter] for batch in batches) == len(connection.sql(rows))
-    assert len(batches) > 1
+    first, *_, last = sorted(batches)
+    assert last.waiting_max_s > first.working_s
     for batch in batches:
         assert batch.messages == batch.rejected + batch.duplicates + batch.new_versions
         assert 0 < batch.latency_p50_s <= batch.latency_p99_s <= batch.latency_max_s

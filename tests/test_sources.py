@@ -8,7 +8,7 @@ import pytest
 from paychron.schemas import LONG, MESSAGES, record
 from paychron.sources import writing
 from paychron.sources.batch_table import BatchTable, Journal
-from paychron.sources.logs import from_kafka, note_as_read, starting_offsets, to_kafka
+from paychron.sources.logs import KafkaLog, from_kafka, starting_offsets, to_kafka
 from paychron.sources.workspace import materialize, scratch_scope, shared_root
 from tests.support import tuples
 
@@ -25,6 +25,15 @@ def test_a_replayed_batch_keeps_its_first_write(spark, tmp_path):
     assert last == [[(100,)], [(20,)], []]
 
 
+def test_a_note_is_written_once_and_is_a_record_like_any_other(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "notes"), NUMBERS, "json")
+    assert table.last_note() == {}
+    for batch_id, number in [(1, 10), (4, 40), (4, 41)]:
+        table.write_note({"id": number}, batch_id)
+    assert [table.last_note(before) for before in (None, 4)] == [{"id": 40}, {"id": 10}]
+    assert tuples(table.read(), "batch_id", "id") == [(1, 10), (4, 40)]
+
+
 def test_a_journal_removes_only_its_own_old_entries(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Journal, "KEPT_ENTRIES", 2)
     Journal(spark, str(tmp_path), NUMBERS).write(spark.range(1), 0)
@@ -88,7 +97,7 @@ def test_a_topic_is_read_from_the_end_of_what_a_rebuild_covered(spark, tmp_path)
     with pytest.raises(ValueError):
         starting_offsets(spark, root, "topic", "yesterday")
     columns = ["id % 2 AS log_partition", "id AS log_offset", "now() AS appended_at"]
-    note_as_read(spark.range(5).selectExpr(*columns), root)
+    KafkaLog("unused").note_as_read(spark.range(5).selectExpr(*columns), root)
     assert json.loads(starting_offsets(spark, root, "topic", "latest")) == {
         "topic": {"0": 5, "1": 4}
     }

@@ -1,18 +1,24 @@
+import os
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from paychron import schemas
-from paychron.jobs.merge import copy_history
+from paychron.jobs.load import rebuild
+from paychron.jobs.merge import copy_history, merge_events
 from paychron.operators.dedupe import ID_MEMORY
 from paychron.sources.batch_table import Journal
+from paychron.sources.logs import FileLog
 from paychron.sources.replay import Replay
 from paychron.sources.writing import Retry
 from paychron.streaming.alerts import AlertStream
+from paychron.streaming.conversion import ConversionStream
 from paychron.streaming.dedupe import DedupeStream
 from paychron.streaming.event_time import EventTimeHistoryStream
-from paychron.streaming.monitors import StatusTotalsStream
+from paychron.streaming.monitors import StatusTotalsStream, ThroughputStream
 from paychron.streaming.payment_history import PaymentHistoryStream
 from paychron.streaming.running import play, running, start_appending
 from paychron.streaming.storing import InterruptedStore, store_changes
@@ -54,7 +60,66 @@ def test_the_main_job_equals_the_rules_applied_one_by_one(spark, tmp_path, small
 
     expected = model.versions(model.accepted(records, ID_MEMORY))
     assert versions_in(job.store.history()) == expected
-    assert job.feed.read().count() == 2 * len(expected) - job.store.current().count()
+    assert job.store.published().count() == 2 * len(expected) - job.store.current().count()
+
+
+def with_a_lagging_partition(hours_behind):
+    """Repeats around the 24-hour limit, and for each event the hour in which a stream gets it."""
+    slow = [(0, "a"), (1, "b"), (23.6, "a"), (24, "a"), (24.5, "b"), (47, "a")]
+    sent = [
+        event(name, hour * HOUR_S, status=str(hour), log_partition=1, hour=hour + hours_behind)
+        for hour, name in slow
+    ]
+    for hour in [0, 2, 23, 25, 49, 52, 73, 75, 120]:
+        fast = event("c", hour * HOUR_S, status=str(hour), payment_id="PAY-2")
+        sent.append(fast | {"hour": hour})
+    return in_log(sent)
+
+
+def as_delivered(rows, records, tmp_path, hours_behind):
+    """A replay in the order of the records' `hour`, with the slow repeats in later batches."""
+    hours = F.lit([float(record["hour"]) for record in records])
+    hour = F.get(hours, F.col("log_offset").cast("int"))
+    delivered = F.timestamp_seconds(at(0).timestamp() + hour * HOUR_S)
+    splits = [(hour + hours_behind) * HOUR_S for hour in (23.5, 24.4)]
+    return in_batches(rows.withColumn("delivered_at", delivered), tmp_path, splits, "delivered_at")
+
+
+@pytest.mark.parametrize("hours_behind", [2, 50])
+def test_a_lagging_partition_changes_no_result(spark, tmp_path, hours_behind):
+    records = with_a_lagging_partition(hours_behind)
+    accepted = model.accepted(records, ID_MEMORY)
+    main = PaymentHistoryStream(spark, str(tmp_path / "main"), lambda: dimensions(spark))
+    dedupe = DedupeStream(spark, str(tmp_path / "dedupe"))
+    traffic = ThroughputStream(spark, str(tmp_path / "traffic"))
+    for no, (job, table) in enumerate([(main, messages), (dedupe, events), (traffic, events)]):
+        replay = as_delivered(table(spark, records), records, tmp_path / str(no), hours_behind)
+        play(replay, job.start)
+
+    assert versions_in(main.store.history()) == model.versions(accepted)
+    assert values(dedupe.accepted.read(), "log_offset") == sorted(r["log_offset"] for r in accepted)
+    assert traffic.windows().agg(F.sum("events")).first()[0] == 4 * len(records)
+
+
+def test_an_id_that_made_no_version_is_known_across_every_handover(spark, tmp_path):
+    def resent(seconds, *ids):
+        return [event(name, seconds, status="would make a version") for name in ids]
+
+    root, rates = str(tmp_path / "job"), dimensions(spark)
+    rebuild(messages(spark, [event("e1"), event("rebuilt", 1)]), rates, root)
+    live = [event("streamed", 2), event("e2", 3, status="SETTLED"), *resent(4, "rebuilt")]
+    replay = in_batches(messages(spark, live + resent(9, "merged")), tmp_path, [9])
+    job = PaymentHistoryStream(spark, root, lambda: rates)
+    with running(replay.start(job.start)) as query:
+        replay.append_portion()
+    batch = [event("merged", 5, status="SETTLED"), *resent(6, "rebuilt", "streamed")]
+    merge_events(job.store, events(spark, batch), rates)
+    play(replay, job.start)
+
+    assert values(job.store.history(), "event_id", by=["version"]) == ["e1", "e2"]
+    assert tuples(job.store.published(), "version", "amount_rub") == [(1, "1500.0"), (2, "1500.0")]
+    read = (source for progress in query.recentProgress for source in progress.sources)
+    assert sum(s.numInputRows for s in read if "replay" in s.description) == len(live)
 
 
 def test_a_batch_that_failed_halfway_is_repeated_unchanged_and_rates_refresh(spark, tmp_path):
@@ -68,6 +133,9 @@ def test_a_batch_that_failed_halfway_is_repeated_unchanged_and_rates_refresh(spa
     with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
         play(replay, job_at("2", retry=Retry(attempts=1), feed_sinks=[lambda rows: 1 / 0]).start)
     job = job_at("3")
+    assert not job.store.history_log().isEmpty()
+    tables = job.store.committed().tables()
+    assert all(rows.isEmpty() for name, rows in tables.items() if name != "dead_letters")
     play(replay, job.start)
 
     assert tuples(job.store.history(), "version", "amount_rub", "effective_to") == [
@@ -103,7 +171,7 @@ def test_the_main_job_goes_on_from_versions_that_batch_jobs_stored(spark, tmp_pa
 
 
 def test_the_main_job_refuses_to_number_its_batches_anew_over_old_outputs(spark, tmp_path):
-    (tmp_path / "feed").mkdir()
+    (tmp_path / "counters").mkdir()
     job = PaymentHistoryStream(spark, str(tmp_path), lambda: dimensions(spark))
     with pytest.raises(RuntimeError, match="checkpoint is gone"):
         job.start(messages(spark, []))
@@ -147,6 +215,10 @@ def test_events_are_held_until_the_watermark_passes_and_late_ones_leave_no_trace
     assert values(job.store.history(), "event_id", by=["version"]) == released
     final = values(job.history(), "event_id", by=["payment_id", "version"])
     assert final == [*released, "late", "releases the others"]
+    job.finish()
+    assert values(job.store.history(), "event_id", by=["payment_id", "version"]) == final
+    with pytest.raises(RuntimeError, match="no more"):
+        job.start(events(spark, []))
 
 
 def test_a_batch_whose_writes_all_fail_is_not_lost(spark, tmp_path):
@@ -175,6 +247,45 @@ def test_the_start_position_counts_only_for_the_first_run(spark, tmp_path, first
     assert values(spark.read.parquet(target), "log_offset") == consumed
 
 
+def test_a_file_that_is_renamed_into_the_log_is_read_however_old_it_is(spark, tmp_path):
+    rows = messages(spark, [event(), event()])
+    rows.where("log_offset = 0").write.parquet(str(tmp_path / "staged"))
+    rows.where("log_offset = 1").write.parquet(str(tmp_path / "log" / "present"))
+    for file in (tmp_path / "staged").iterdir():
+        os.utime(file, (0, at(-400 * 86400).timestamp()))
+    root, target = str(tmp_path / "job"), str(tmp_path / "consumed")
+    latest = FileLog(str(tmp_path / "log")).read(spark, root)
+    with running(start_appending(latest, target, root)) as query:
+        query.processAllAvailable()
+        (tmp_path / "staged").rename(tmp_path / "log" / "renamed")
+    assert values(spark.read.parquet(target), "log_offset") == [0]
+
+
+def test_windows_add_up_over_batches(spark, tmp_path):
+    sent = [event(arrived=0), event(arrived=14, amount="0"), event(arrived=15), event(arrived=60)]
+    job = ThroughputStream(spark, str(tmp_path / "job"))
+    play(in_batches(events(spark, sent), tmp_path, [10]), job.start)
+    counts = [(2, 1), (3, 1), (3, 1), (3, 1), (2, 0), (1, 0), (1, 0), (1, 0)]
+    assert tuples(job.windows(), "window_start", "events", "rejected", "events_per_s") == [
+        (at(start), n, rejected, n / 60) for start, (n, rejected) in zip(range(-45, 75, 15), counts)
+    ]
+
+
+def test_running_jobs_pick_up_new_rates(spark, tmp_path):
+    sent = [event(f"e{no}", arrived=no, currency="USD", amount="2") for no in range(2)]
+
+    def rising():
+        return (dimensions(spark, [quote("USD", rate)]) for rate in ("3", "5")).__next__
+
+    load_rates = rising()
+    plain = ConversionStream(spark, str(tmp_path / "plain"), lambda: load_rates().rates)
+    play(in_batches(events(spark, sent), tmp_path / "1", [1]), plain.start)
+    assert values(plain.converted.read(), "amount_rub") == [6, 10]
+    main = PaymentHistoryStream(spark, str(tmp_path / "main"), rising(), refresh_every=timedelta())
+    play(in_batches(messages(spark, sent), tmp_path / "2", [1]), main.start)
+    assert values(main.store.history(), "amount_rub", by=["version"]) == [6, 10]
+
+
 def test_totals_follow_each_payment_from_status_to_status(spark, tmp_path):
     def opened(seconds, payment, number, status, amount):
         key = {"payment_id": payment, "source_system": "ACQUIRING", "version": number}
@@ -212,3 +323,12 @@ def test_alerts_notify_once_although_their_runs_span_batches(spark, tmp_path):
         (at(1101), "firing", at(801), 37),
         (at(1200), "resolved", at(801), 30),
     ]
+
+
+def test_a_sample_that_comes_too_late_for_the_alerts_is_kept_aside(spark, tmp_path):
+    rows = [sample("e2e_latency_seconds", seconds, 40.0) for seconds in (100, 50)]
+    samples = frame(spark, schemas.METRIC_SAMPLES, rows)
+    delivered = F.when(F.col("sampled_at") == at(50), at(200)).otherwise(at(100))
+    job = AlertStream(spark, str(tmp_path / "job"))
+    play(in_batches(samples.withColumn("sent", delivered), tmp_path, [150], "sent"), job.start)
+    assert tuples(job.ignored.read(), "sampled_at") == [(at(50),)]
