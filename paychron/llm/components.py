@@ -82,8 +82,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             ).distinct()
         )
         upwards = select_as(links, node=neighbour, neighbour=node)
-        measures = F.least(node, F.min(neighbour)).alias("component_id"), F.count("*").alias("degree")
-        nodes = materialize(links.union(upwards).groupBy("node").agg(*measures))
+        smallest = F.least(node, F.min(neighbour)).alias("component_id")
+        by_node = links.union(upwards).groupBy("node")
+        nodes = materialize(by_node.agg(smallest, F.count("*").alias("degree")))
         if nodes.where((least < node) & (F.col("degree") > 1)).isEmpty():
             return nodes.drop("degree")
         moving = upwards if moves_larger else links

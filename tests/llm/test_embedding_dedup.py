@@ -46,7 +46,7 @@ def test_links_and_components_equal_brute_force(spark, tile_rows):
 @pytest.mark.parametrize("tile_rows", [2048, 100])
 def test_pairs_at_the_threshold_are_found_as_often_as_calibrated(spark, tile_rows):
     chance, search = np.random.default_rng(2), CollisionSearch(recall=0.9, tile_rows=tile_rows)
-    pairs = [(first, turned(chance, first, 0.980001)) for first in chance.standard_normal((700, 64))]
+    pairs = [(one, turned(chance, one, 0.980001)) for one in chance.standard_normal((700, 64))]
     rows = [(n, vector.tolist(), 0) for n, vector in enumerate(np.concatenate(pairs))]
     assert search.min_collisions > CollisionSearch().min_collisions
     assert 0.9 <= np.mean([n_links for _, n_links, _, _ in linked(spark, rows, search)]) < 1

@@ -70,7 +70,8 @@ def test_the_threshold_itself_links_and_a_hot_class_is_salted(spark, monkeypatch
     monkeypatch.setattr(frames, "MIN_SALTED_ROWS", 10)
     texts = [prose(1, 84), prose(1, 104), prose(2, 83), prose(2, 104), *[prose(3, 20)] * 60]
     found = tuples(jaccard_components(documents(spark, texts)), *RESULT)
-    assert found[:5] == [(0, 80, 1, 0), (1, 100, 1, 0), (2, 79, 0, 2), (3, 100, 0, 3), (4, 16, 59, 4)]
+    assert found[:4] == [(0, 80, 1, 0), (1, 100, 1, 0), (2, 79, 0, 2), (3, 100, 0, 3)]
+    assert found[-1] == (63, 16, 59, 4)
     assert found == brute_force(texts)
 
 

@@ -18,8 +18,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
         9: "",
         None: prose(10, 20),
     }
-    ids, sources = [*texts, 2], ["a", "b", None] * 4
-    table = documents(spark, [*texts.values(), texts[2]], ids, lang=["en", None] * 6, source=sources)
+    ids, langs, sources = [*texts, 2], ["en", None] * 6, ["a", "b", None] * 4
+    table = documents(spark, [*texts.values(), texts[2]], ids, lang=langs, source=sources)
     docs, after = with_clashing_columns(table), {}
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES:

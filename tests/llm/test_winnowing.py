@@ -49,10 +49,12 @@ def test_ties_go_to_the_right(spark):
 def test_a_passage_of_the_guaranteed_length_is_always_found_in_its_place(spark):
     chance, length = random.Random(1), GRAM + WINDOW - 1
     offsets = [(chance.randrange(30), chance.randrange(30)) for _ in range(100)]
-    pairs = [
-        [f"{prose(f'{n}{side}', at)} {prose(n, length)} {prose(f'{side}{n}', 9)}" for side, at in ends]
-        for n, ends in enumerate(zip("ab", pair) for pair in offsets)
-    ]
+
+    def embedded(passage_no, at):
+        before, after = prose(chance.random(), at), prose(chance.random(), 9)
+        return f"{before} {prose(passage_no, length)} {after}"
+
+    pairs = [(embedded(no, here), embedded(no, there)) for no, (here, there) in enumerate(offsets)]
     for row, (here, there) in zip(compared(spark, pairs), offsets):
         assert row["matches"]
         for match in row["matches"]:
@@ -69,7 +71,8 @@ def test_likeness_ignores_form_and_falls_with_the_edit(spark):
         ("", "word"),
         ("今日は天気が良いので公園を散歩しました", "昨日も今日は天気が良いので公園を散歩しました"),
     ]
-    same, edited, other, empty, one_empty, unspaced = (r["likeness"] for r in compared(spark, pairs))
+    rows = compared(spark, pairs)
+    same, edited, other, empty, one_empty, unspaced = (row["likeness"] for row in rows)
     assert (same, other, empty, one_empty) == (1, 0, 1, 0)
     assert 0.4 < edited < 0.6 and unspaced > 0
 
