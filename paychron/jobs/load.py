@@ -1,6 +1,7 @@
 """Loading a whole raw log in one batch: for disaster recovery, backfills and database feeds."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,19 +54,23 @@ def rebuild(messages: DataFrame, dimensions: Dimensions, root: str) -> DataFrame
     A replay sees the whole log at once, so event ids never expire in it. The checks cover all
     rows, except that the hourly limit on dead letters is held against the log's last hour.
     """
-    store = _load(decode_events(messages), dimensions, root, RAW_TOPIC)
-    end = summary_of(messages, end=F.max("arrived_at"))["end"]
+    store = PaymentStore.create(messages.sparkSession, root)
+    end = _load(decode_events(messages), dimensions, store, RAW_TOPIC)
     tables = store.history_log(), store.current_log(), store.dead_letters(end and end - LOOK_BACK)
     return check_tables(*tables, since=None, target=store.path("quality_report"))
 
 
 def ingest_envelopes(envelopes: DataFrame, dimensions: Dimensions, root: str) -> PaymentStore:
     """Build a new store at `root` from a database's inserts and updates. Deletes close nothing."""
-    return _load(open_envelopes(envelopes), dimensions, root, CDC_TOPIC)
+    store = PaymentStore.create(envelopes.sparkSession, root)
+    _load(open_envelopes(envelopes), dimensions, store, CDC_TOPIC)
+    return store
 
 
-def _load(decoded: DataFrame, dimensions: Dimensions, root: str, topic: str) -> PaymentStore:
-    store = PaymentStore.create(decoded.sparkSession, root)
+def _load(
+    decoded: DataFrame, dimensions: Dimensions, store: PaymentStore, topic: str
+) -> datetime | None:
+    """Fill an empty store, and return when the last message arrived."""
     with scratch_scope():
         checked = materialize(check_messages(decoded))
         valid = checked.where("is_valid")
@@ -73,11 +78,12 @@ def _load(decoded: DataFrame, dimensions: Dimensions, root: str, topic: str) ->
         named = attach_merchant(versions, dimensions.merchants)
         history = materialize(named.selectExpr(*SPELLED_HISTORY.names))
         accepted = valid.groupBy(*EVENT_KEY).agg(F.min("arrived_at").alias("arrived_at"))
-        run_together(
+        summary, *_ = run_together(
             store.spark,
+            lambda: summary_of(checked, end=F.max("arrived_at")),
             lambda: store.append_history(history),
             lambda: store.append_current(current_rows(history)),
             lambda: store.seen_ids.append(accepted),
             lambda: store.append_dead_letters(to_dead_letters(checked, topic)),
         )
-    return store
+    return summary["end"]

@@ -211,8 +211,7 @@ class PaymentStore:
         if files:
             write_once(self.spark, save, self.path(f"retired/{uuid4().hex}"))
         if self._is_working_copy:
-            for file in files:
-                self._files.remove_own(self.path(unquote(file)))
+            self._remove_listed(self.root, {self.path(unquote(file)) for file in files})
 
     def retired_files(self) -> list[str]:
         lists = (f"{entry.path}/files.txt" for entry in self._files.children(self.path("retired")))
@@ -225,6 +224,14 @@ class PaymentStore:
         if predecessor.has("archive"):
             self.append_archive(predecessor.archive_log())
 
+    def _remove_listed(self, folder: str, paths: set[str]) -> None:
+        """Goes by the folder's own listing, so that nothing outside of it can be removed."""
+        for entry in self._files.children(folder):
+            if not entry.is_folder and entry.path in paths:
+                self._files.remove_own(entry.path)
+            elif entry.is_folder and any(path.startswith(f"{entry.path}/") for path in paths):
+                self._remove_listed(entry.path, paths)
+
     def _append_by_month(self, table: str, rows: DataFrame, batch_id: int | None) -> None:
         stored = with_amount_text(rows).selectExpr(*SPELLED_HISTORY.names)
         stored = stored.withColumn("batch_id", F.lit(batch_id).cast(LONG))

@@ -25,7 +25,9 @@ class DimensionSnapshot:
     def __init__(self, load: Callable[[], Dimensions], refresh_every: timedelta = REFRESH_EVERY):
         self._load = load
         self._refresh_every_s = refresh_every.total_seconds()
+        self._copy: Dimensions | None = None
         self._folder: str | None = None
+        self._is_small = False
         self._stale_at = float("-inf")
 
     def for_batch(self, events: DataFrame) -> Dimensions:

@@ -57,7 +57,8 @@ class IdMemory:
         before, and the one in which a faster partition may already be. The watermark applies to
         this lookup alone, so it never drops a record.
         """
-        clocks = (shifted("arrived_at", step) for step in (-self.span, timedelta(), self.usual_lag))
+        steps = -self.span, timedelta(), min(self.span, self.usual_lag)
+        clocks = (shifted("arrived_at", step) for step in steps)
         asked = stamped(events.select(*EVENT_KEY, F.explode(F.array(*clocks)).alias("clock")))
         entries = accepted.selectExpr(*EVENT_KEY, "arrived_at AS clock", "arrived_at AS entry")
         periods = (
