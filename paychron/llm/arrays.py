@@ -61,6 +61,11 @@ def from_raw_bytes(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
 
 
+def as_packed_uint32(lists: pa.Array) -> pa.Array:
+    """Each list as one binary value of little-endian unsigned 32-bit integers."""
+    return from_raw_bytes(flat(lists).astype("<u4"), 4 * list_sizes(lists)).cast(pa.binary())
+
+
 def bounded_ranges(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of rows that hold at most `limit` items, or else a single row."""
     start = 0

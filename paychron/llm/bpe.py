@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from paychron.llm.arrays import as_lists, bounded_ranges, list_sizes, offsets_of, text_slices
+from paychron.llm.arrays import (
+    as_lists,
+    as_packed_uint32,
+    bounded_ranges,
+    list_sizes,
+    offsets_of,
+    text_slices,
+)
 from paychron.llm.runtime import ship_package
 
 # How byte-level tokenizers cut a text into pieces, with places for the letters and the digits.
@@ -52,14 +59,26 @@ class BpeCodec:
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                for texts in text_slices(batch, _SLICE):
-                    encoded = [Encoder(shared.value).run(text) for text in texts.to_pylist()]
-                    sizes = [len(ids) // 4 for ids in encoded]
-                    yield as_lists(np.frombuffer(b"".join(encoded), np.int32), sizes)
+            return map(_as_id_lists, _encoded_slices(shared.value, batches))
 
         return encode(text)
 
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A text's `token_ids` and their `decoded` text, in one Python process instead of two.
+
+        With `packed`, the ids are one binary value of little-endian unsigned 32-bit integers.
+        """
+        shared = self._vocabulary
+
+        @F.arrow_udf(f"token_ids {'binary' if packed else 'array<int>'}, decoded string")
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for rows in _encoded_slices(shared.value, batches):
+                ids, texts = _as_id_lists(rows), _decoded(shared.value, rows)
+                columns = [as_packed_uint32(ids) if packed else ids, texts]
+                yield pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
+
+        return round_trip(text)
+
     def decode(self, token_ids: Column | str) -> Column:
         """The text of token ids. Null and unknown ids give nothing; broken UTF-8 gives U+FFFD."""
         shared = self._vocabulary
@@ -71,7 +90,7 @@ class BpeCodec:
                 ids = batch.flatten().fill_null(-1).to_numpy()
                 for start, stop in bounded_ranges(offsets, _SLICE):
                     rows = (ids[offsets[row] : offsets[row + 1]] for row in range(start, stop))
-                    yield pa.array([Decoder(shared.value).run(row) for row in rows], pa.string())
+                    yield _decoded(shared.value, rows)
 
         return decode(token_ids)
 
@@ -256,6 +275,22 @@ class Decoder:
         return self._utf8.decode(b"".join(self._spellings[known].tolist()), is_last)
 
 
+def _encoded_slices(
+    vocabulary: Vocabulary, batches: Iterator[pa.Array]
+) -> Iterator[list[np.ndarray]]:
+    for batch in batches:
+        for texts in text_slices(batch, _SLICE):
+            yield [np.frombuffer(Encoder(vocabulary).run(t), np.int32) for t in texts.to_pylist()]
+
+
+def _as_id_lists(rows: list[np.ndarray]) -> pa.ListArray:
+    return as_lists(np.concatenate(rows), [len(ids) for ids in rows])
+
+
+def _decoded(vocabulary: Vocabulary, rows: Iterable[np.ndarray]) -> pa.Array:
+    return pa.array([Decoder(vocabulary).run(ids) for ids in rows], pa.string())
+
+
 def _is_plain_byte_level(config: dict) -> bool:
     model, cutter = config["model"], config["pre_tokenizer"] or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

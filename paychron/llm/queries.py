@@ -3,7 +3,6 @@
 Texts and token ids are reported as digests, so that results stay small and can be compared.
 """
 
-import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -41,13 +40,13 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     codec = BpeCodec(spark, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
-    encoded = select_as(read_documents(spark, data_dir), "doc_id", ids=codec.encode("text"))
+    trip = codec.round_trip("text", packed=True)
     return select_as(
-        encoded,
+        select_as(read_documents(spark, data_dir), "doc_id", trip=trip),
         "doc_id",
-        n_tokens=F.size("ids").cast("long"),
-        ids_sha256=F.arrow_udf(_sha256_of_ids, "string")("ids"),
-        decoded_sha256=F.sha2(codec.decode("ids"), 256),
+        n_tokens=(F.octet_length("trip.token_ids") / 4).cast("long"),
+        ids_sha256=F.sha2("trip.token_ids", 256),
+        decoded_sha256=F.sha2("trip.decoded", 256),
     )
 
 
@@ -138,10 +137,5 @@ def _as_uint32(lists: pa.Array) -> Iterator[np.ndarray]:
     return (ids[start:stop].astype("<u4") for start, stop in zip(offsets, offsets[1:]))
 
 
-def _sha256_of_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for lists in batches:
-        yield pa.array([hashlib.sha256(ids).hexdigest() for ids in _as_uint32(lists)], pa.string())
-
-
 def _crc32_of_ids(lists: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(ids) for ids in _as_uint32(lists)], pa.int64())

@@ -108,7 +108,9 @@ def test_a_table_makes_the_round_trip(spark, library):
     texts = [*AWKWARD, *AWKWARD, prose(1, 400_000, 500)]
     codec = BpeCodec(spark, tokenizer_path(BYTE_TOKENIZER))
     docs = with_clashing_columns(documents(spark, texts)).withColumn("ids", codec.encode("text"))
-    rows = records(docs.withColumn("back", codec.decode("ids")))
+    both_ways = {"back": codec.decode("ids"), "trip": codec.round_trip("text")}
+    rows = records(docs.withColumns(both_ways))
+    assert all(row["trip"] == {"token_ids": row["ids"], "decoded": row["back"]} for row in rows)
     assert [row["ids"] for row in rows] == [library.encode(text or "").ids for text in texts]
     assert [row["back"] for row in rows] == [text or "" for text in texts]
     assert documents(spark, []).select(codec.encode("text")).count() == 0
