@@ -55,12 +55,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `token_ids`, and whether decoding them gives its text back (null as empty)."""
     codec = BpeCodec(spark, tokenizer_path(BYTE_TOKENIZER))
-    encoded = select_as(docs, "doc_id", "lang", "source", "text", token_ids=codec.encode("text"))
+    described = "doc_id", "lang", "source"
     return select_as(
-        encoded,
-        *("doc_id", "lang", "source", "token_ids"),
-        n_tokens=F.size("token_ids").cast("long"),
-        round_trips=codec.decode("token_ids") == F.coalesce("text", F.lit("")),
+        select_as(docs, *described, "text", trip=codec.round_trip("text")),
+        *described,
+        token_ids=F.col("trip.token_ids"),
+        n_tokens=F.size("trip.token_ids").cast("long"),
+        round_trips=F.col("trip.decoded") == F.coalesce("text", F.lit("")),
     )
 
 
