@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from paychron.llm.arrays import (
@@ -65,9 +66,9 @@ def remove_repeated_passages(
     answers = questions.groupBy("part").applyInArrow(
         _held_earlier, "block int, part int, window array<int>"
     )
-    results = StructType.fromDDL(_RESULTS)
-    schema = StructType([rows.schema["row"], *results])
-    return unpacked(blocks.apply(partial(_cut_block, width), schema, answers), *results.names)
+    row, results = rows.schema["row"], StructType.fromDDL(_RESULTS)
+    cut_block = partial(_cut_block, width, to_arrow_type(row.dataType))
+    return unpacked(blocks.apply(cut_block, StructType([row, *results]), answers), *results.names)
 
 
 class _BlockWindows:
@@ -141,7 +142,9 @@ def _held_earlier(questions: pa.Table) -> pa.Table:
     return questions.select(["block", "part"]).append_column("window", answers)
 
 
-def _cut_block(width: int, _block: int, rows: pa.Table, mail: pa.Table) -> pa.Table:
+def _cut_block(
+    width: int, row_type: pa.DataType, _block: int, rows: pa.Table, mail: pa.Table
+) -> pa.Table:
     windows = _BlockWindows(rows, width)
     words = windows.words
     texts, starts, stops = _spans(words, windows.repeats(gather(mail, "window")), width)
@@ -150,7 +153,8 @@ def _cut_block(width: int, _block: int, rows: pa.Table, mail: pa.Table) -> pa.Ta
     has_text = pc.struct_field(rows["row"], "text").is_valid()
     return pa.table(
         {
-            "row": rows["row"],
+            # Instants come labelled with the session's time zone, but must go back as UTC.
+            "row": rows["row"].cast(row_type),
             "n_words": words.counts,
             "n_removed": np.bincount(texts, stops - starts, len(rows)).astype(np.int64),
             "removed_spans": as_lists(spans, np.bincount(texts, minlength=len(rows))),

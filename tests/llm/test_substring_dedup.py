@@ -53,6 +53,12 @@ def test_equal_ids_spare_each_other_and_rows_without_one_come_last(spark):
     assert {(row["block"], row["a.b"]) for row in rows} == {("mine", "mine")}
 
 
+def test_other_columns_of_any_type_pass_unchanged(spark):
+    extras = ["timestamp_micros(5) AS at", "map('k', array(1.50)) AS nested", "NULL AS nothing"]
+    docs = documents(spark, ["a b", "a b"]).selectExpr("int(doc_id)", "text", *extras)
+    assert records(remove_repeated_passages(docs, width=2).select(*docs.columns)) == records(docs)
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["too short"]])
 def test_tables_without_windows_pass_unchanged(spark, texts):
     rows = records(remove_repeated_passages(documents(spark, texts)))
