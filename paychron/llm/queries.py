@@ -3,15 +3,9 @@
 Texts and token ids are reported as digests, so that results stay small and can be compared.
 """
 
-import zlib
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paychron.llm.arrays import flat, list_sizes, offsets_of
 from paychron.llm.bpe import BpeCodec
 from paychron.llm.embedding_dedup import embedding_components
 from paychron.llm.frames import select_as, words_of
@@ -120,22 +114,13 @@ def token_files(
     write_token_files(read_documents(spark, data_dir), target, tokenizer, end_id)
     Files(spark, target).remove_own(target, at_exit=True)
     return select_as(
-        read_token_files(spark, target),
+        read_token_files(spark, target, packed=True),
         *("doc_id", "start"),
-        n_tokens=F.size("token_ids").cast("long"),
-        ids_crc32=F.arrow_udf(_crc32_of_ids, "long")("token_ids"),
+        n_tokens=(F.octet_length("token_ids") / 4).cast("long"),
+        ids_crc32=F.crc32("token_ids"),
     )
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's group of near duplicates within its label, at a cosine of 0.98."""
     return embedding_components(spark.read.parquet(table_path(data_dir, "embeddings")))
-
-
-def _as_uint32(lists: pa.Array) -> Iterator[np.ndarray]:
-    ids, offsets = flat(lists), offsets_of(list_sizes(lists))
-    return (ids[start:stop].astype("<u4") for start, stop in zip(offsets, offsets[1:]))
-
-
-def _crc32_of_ids(lists: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(ids) for ids in _as_uint32(lists)], pa.int64())

@@ -27,7 +27,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paychron.llm.arrays import as_lists, bounded_ranges, flat, list_sizes, numbers, text_slices
+from paychron.llm.arrays import (
+    as_lists,
+    as_packed_uint32,
+    bounded_ranges,
+    flat,
+    list_sizes,
+    numbers,
+    text_slices,
+)
 from paychron.llm.frames import select_as
 from paychron.llm.runtime import ship_package
 from paychron.sources.files import Files
@@ -76,10 +84,11 @@ def write_token_files(
     return spark.read.parquet(f"{target}/manifest")
 
 
-def read_token_files(spark: SparkSession, source: str) -> DataFrame:
+def read_token_files(spark: SparkSession, source: str, packed: bool = False) -> DataFrame:
     """Each stored document's `doc_id`, `start` in the whole corpus, and `token_ids`.
 
     Files on a mounted file system are memory-mapped; from other stores they are read in ranges.
+    With `packed`, the ids are one binary value of little-endian unsigned 32-bit integers.
     """
     ship_package(spark)
     source = Files(spark, source).qualified(source)
@@ -87,14 +96,15 @@ def read_token_files(spark: SparkSession, source: str) -> DataFrame:
     def read(manifests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for manifest in manifests:
             for part in manifest.to_pylist():
-                yield from _read_part(source, part)
+                yield from _read_part(source, part, packed)
 
     manifest = spark.read.parquet(f"{source}/manifest")
     each_alone = manifest.repartitionByRange(max(manifest.count(), 1), "part")
-    return each_alone.mapInArrow(read, "doc_id long, start long, token_ids array<int>")
+    kind = "binary" if packed else "array<int>"
+    return each_alone.mapInArrow(read, f"doc_id long, start long, token_ids {kind}")
 
 
-def _read_part(source: str, part: dict) -> Iterator[pa.RecordBatch]:
+def _read_part(source: str, part: dict, packed: bool) -> Iterator[pa.RecordBatch]:
     files, folder = _parts_folder(source)
     stem, width = f"{folder}/{part['name']}", part["id_bytes"]
     with (
@@ -107,12 +117,12 @@ def _read_part(source: str, part: dict) -> Iterator[pa.RecordBatch]:
         for first, stop in bounded_ranges(offsets, _TOKENS_AT_ONCE):
             sizes = np.diff(offsets[first : stop + 1])
             ids = np.frombuffer(tokens.read_buffer(int(sizes.sum()) * width), f"<u{width}")
-            names = doc_ids[first:stop].copy()
+            names, lists = doc_ids[first:stop].copy(), as_lists(ids.astype(np.int32), sizes)
             yield pa.record_batch(
                 {
                     "doc_id": pa.array(names, mask=names == _NO_ID),
                     "start": offsets[first:stop] + part["token_base"],
-                    "token_ids": as_lists(ids.astype(np.int32), sizes),
+                    "token_ids": as_packed_uint32(lists) if packed else lists,
                 }
             )
 
@@ -155,6 +165,7 @@ class _PartWriter:
                     tokens.write(np.insert(ids, np.cumsum(sizes), self.end_id))
                     offsets.write((n_tokens + np.cumsum(sizes + 1)).astype("<u8"))
                     n_tokens += len(ids) + len(sizes)
+                    pa.default_memory_pool().release_unused()
         yield pa.record_batch(
             {
                 "part": pa.array([part], pa.int32()),
