@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -129,7 +130,8 @@ def _read_part(source: str, part: dict, packed: bool) -> Iterator[pa.RecordBatch
 
 def _parts_folder(root: str) -> tuple[FileSystem, str]:
     # Arrow has another name for Hadoop's S3 scheme.
-    files, path = FileSystem.from_uri(f"{root}/parts".replace("s3a://", "s3://", 1))
+    uri = quote(f"{root}/parts", safe=":/@").replace("s3a://", "s3://", 1)
+    files, path = FileSystem.from_uri(uri)
     return LocalFileSystem(use_mmap=True) if isinstance(files, LocalFileSystem) else files, path
 
 

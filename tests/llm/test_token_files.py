@@ -16,7 +16,7 @@ def test_files_hold_the_ids_of_the_library_in_id_order(spark, settings, tmp_path
     texts = ["no id", "twin a", "twin b", "twin b", *AWKWARD, "a ́b", prose(1, 20_000, 900)]
     ids = [None, -5, -5, -5, *range(0, 7 * (len(texts) - 4), 7)]
     docs = with_clashing_columns(documents(spark, texts[::-1], ids[::-1]))
-    target, library = tmp_path / "tokens", Tokenizer.from_file(str(tokenizer_path(name)))
+    target, library = tmp_path / "run #1", Tokenizer.from_file(str(tokenizer_path(name)))
     wanted = [library.encode(t or "", add_special_tokens=False).ids + [end_id] for t in texts]
     starts = [0, *accumulate(map(len, wanted))]
 
