@@ -6,6 +6,8 @@ positional filters of Xiao et al., Efficient Similarity Joins for Near Duplicate
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,8 +91,7 @@ def _places(words: Column, phrases: Mapping[str, str]) -> Column:
 
     def places_of(phrase: list[str], label: str) -> Column:
         def stands_at(start: Column) -> Column:
-            is_whole = F.slice(words, start + 1, len(phrase)) == F.lit(phrase)
-            return (F.get(words, start) == phrase[0]) & is_whole
+            return reduce(and_, (F.get(words, start + n) == word for n, word in enumerate(phrase)))
 
         def place(start: Column) -> Column:
             return F.struct(start.cast("long").alias("start"), F.lit(label).alias("label"))

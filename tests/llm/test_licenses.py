@@ -40,7 +40,7 @@ def test_the_filters_lose_no_match(spark, min_percent):
         return " ".join(kept) + chance.choice([".\n", "\n", "\n\n", " cc by ", "!\r\n"])
 
     texts = ["".join(damaged() for _ in range(chance.randrange(4))) for _ in range(150)]
-    texts += [*AWKWARD, f"{prose(1, 50_000)}.\nMIT license"]
+    texts += [*AWKWARD, f"{prose(1, 50_000)}.\nMIT license", "cc by " * 20_000]
     rows = records(scan_licenses(documents(spark, texts), min_percent=min_percent))
     for row, text in zip(rows, texts, strict=True):
         found = [(m["start"], m["template"], m["containment"]) for m in row["matches"]]
