@@ -3,6 +3,8 @@
 See Schleimer, Wilkerson and Aiken, Winnowing: Local Algorithms for Document Fingerprinting, 2003.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +18,6 @@ WINDOW = 10
 _UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{9FFF}"
 TOKEN = rf"[^\x00-\x2F\x3A-\x60\x7B-\x7F{_UNSPACED}]+|[{_UNSPACED}]"
 
-# Appending to an array copies it, so the hash rolls this far and then starts afresh.
-_STRIDE = 16
-
 
 def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     """The `position` (in tokens, from 0) and `hash` of the chosen k-grams of a text, in order.
@@ -36,46 +35,48 @@ def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
 
 def rolling_hashes(tokens: Column, gram: int) -> Column:
     """The cyclic polynomial of each `gram` consecutive longs: rotate, drop one and add one."""
-    last = F.greatest(F.size(tokens) - gram, F.lit(0))
-
-    def roll(hashes: Column, place: Column) -> Column:
-        leaving, entering = F.get(tokens, place - 1), F.get(tokens, place + (gram - 1))
-        rolled = _rotated(F.element_at(hashes, -1), 1).bitwiseXOR(_rotated(leaving, gram))
-        return F.concat(hashes, F.array(rolled.bitwiseXOR(entering)))
 
-    def stretch(start: Column) -> Column:
-        first = F.aggregate(
-            F.slice(tokens, start + 1, gram),
+    def afresh(start: Column) -> Column:
+        return F.aggregate(
+            F.sequence(start, F.least(start + gram, F.size(tokens)) - 1),
             F.lit(0).cast("long"),
-            lambda value, token: _rotated(value, 1).bitwiseXOR(token),
+            lambda value, place: _rotated(value, 1).bitwiseXOR(F.get(tokens, place)),
         )
-        later = F.slice(F.sequence(start, F.least(start + (_STRIDE - 1), last)), 2, _STRIDE)
-        return F.aggregate(later, F.array(first), roll)
 
-    stretches = F.transform(F.sequence(F.lit(0), last, F.lit(_STRIDE)), stretch)
-    return F.when(F.size(tokens) > 0, F.flatten(stretches)).otherwise(tokens)
+    def roll(hashes: Column, start: Column) -> Column:
+        leaving, entering = F.get(tokens, start - 1), F.get(tokens, start + (gram - 1))
+        rolled = _rotated(F.element_at(hashes, -1), 1).bitwiseXOR(_rotated(leaving, gram))
+        return F.array_append(hashes, rolled.bitwiseXOR(entering))
+
+    return _slide(F.size(tokens), gram, afresh, roll, stride=16)
 
 
 def winnow(hashes: Column, window: int) -> Column:
     """The rightmost least value of every window of `hashes`, each once, with its position."""
 
-    # Searching finds the first of equal values, so the hashes are read from their end.
-    def choose(backwards: Column) -> Column:
-        count = F.size(backwards)
+    def choose(values: Column) -> Column:
+        def beats(place: Column, rival: Column) -> Column:
+            return F.get(values, place) <= F.get(values, rival)
+
+        def search(start: Column) -> Column:
+            places = F.sequence(start, start + (window - 1))
+            return F.aggregate(places, start, lambda a, b: F.when(beats(b, a), b).otherwise(a))
 
-        def least_from(start: Column) -> Column:
-            values = F.slice(backwards, start, window)
-            return (start + F.array_position(values, F.array_min(values)) - 1).cast("int")
+        def advance(chosen: Column, start: Column) -> Column:
+            least, entering = F.element_at(chosen, -1), start + (window - 1)
+            return (
+                F.when(beats(entering, least), F.array_append(chosen, entering))
+                .when(least < start, F.array_append(chosen, search(start)))
+                .otherwise(chosen)
+            )
 
         def entry(place: Column) -> Column:
-            value = F.element_at(backwards, place)
-            return F.struct((count - place).alias("position"), value.alias("hash"))
+            return F.struct(place.alias("position"), F.get(values, place).alias("hash"))
 
-        starts = F.sequence(F.greatest(count - (window - 1), F.lit(1)), F.lit(1), F.lit(-1))
-        chosen = F.array_compact(F.array_distinct(F.transform(starts, least_from)))
-        return F.transform(chosen, entry)
+        places = _slide(F.size(values), window, search, advance, stride=96)
+        return F.transform(F.array_distinct(places), entry)
 
-    return let(F.reverse(hashes), choose)
+    return let(hashes, choose)
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -104,5 +105,27 @@ def as_text(entries: Column) -> Column:
     return F.array_join(items, " ")
 
 
+def _slide(
+    length: Column,
+    width: int,
+    afresh: Callable[[Column], Column],
+    step: Callable[[Column, Column], Column],
+    stride: int,
+) -> Column:
+    """Slides a window over `length` items. `step` extends the results so far for each new start.
+
+    Extending an array copies it, so the results are begun `afresh` after every `stride` windows.
+    Nothing here may use `slice` on a whole text, since that copies all of it each time.
+    """
+    last = F.greatest(length - width, F.lit(0))
+
+    def stretch(start: Column) -> Column:
+        later = F.when(start < last, F.sequence(start + 1, F.least(start + (stride - 1), last)))
+        return F.aggregate(later.otherwise(F.array()), F.array(afresh(start)), step)
+
+    starts = F.when(length > 0, F.sequence(F.lit(0), last, F.lit(stride))).otherwise(F.array())
+    return F.flatten(F.transform(starts, stretch))
+
+
 def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
