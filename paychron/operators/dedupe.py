@@ -49,6 +49,7 @@ def judge_repeats(
     memory: timedelta = ID_MEMORY,
     like: DataFrame | None = None,
     max_listed: int = MAX_LISTED_COPIES,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add `accepted` and `remembered_since` under an id memory that expires.
 
@@ -58,6 +59,7 @@ def judge_repeats(
     of copies: one link per `memory` of log.
 
     When `events` is costly, pass as `like` the table it is filtered from, to be sampled instead.
+    If a small `row_count` is known, nothing is sampled.
     """
     if memory <= timedelta(0):
         raise ValueError("the id memory must be positive")
@@ -67,7 +69,7 @@ def judge_repeats(
     like = events if like is None else like
     sampled = like.sample(share, seed=1)
     crowded = sampled.groupBy(*EVENT_KEY).count().where(F.col("count") > share * max_listed)
-    if crowded.isEmpty():
+    if (row_count is not None and row_count <= max_listed) or crowded.isEmpty():
         is_heavy, links = None, _links_by_fold(copies, memory)
     else:
         is_heavy, crowded = heavy_key_test(like, EVENT_KEY), materialize(crowded)

@@ -100,5 +100,5 @@ class IdMemory:
         # Only while a job catches up can a batch be long enough for an id to expire inside it.
         if arrivals.last - arrivals.first < self.span:
             return first_arrivals(forgotten)
-        judged = judge_repeats(forgotten, self.span, like=events)
+        judged = judge_repeats(forgotten, self.span, like=events, row_count=arrivals.n_valid)
         return judged.where("accepted").drop("accepted", "remembered_since")

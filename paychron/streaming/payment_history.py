@@ -48,7 +48,7 @@ from paychron.streaming.clocks import Clocks
 from paychron.streaming.dimensions import REFRESH_EVERY, DimensionSnapshot
 from paychron.streaming.id_memory import Arrivals, IdMemory
 from paychron.streaming.recall import bundle, bundle_as, part, recall, shared
-from paychron.streaming.running import BACK_TO_BACK, start_batches
+from paychron.streaming.running import BACK_TO_BACK, in_one_task_if_small, start_batches
 
 logger = logging.getLogger(__name__)
 
@@ -146,7 +146,7 @@ class PaymentHistoryStream:
             on_time = messages.where(is_valid & ~is_late)
             outcome = self._outcome(batch, on_time, Arrivals.of(facts), newest)
             self._retry.run(self._journal.write, outcome, batch_id)
-        entry = self._journal.read_batch(batch_id)
+        entry = in_one_task_if_small(self._journal.read_batch(batch_id))
         writes = self._writes_of_versions(entry, batch_id)
         if facts["messages"] > facts["n_valid"]:
             letters = to_dead_letters(messages)

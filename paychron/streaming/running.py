@@ -6,16 +6,30 @@ numbered by batch, so a fresh checkpoint needs a fresh root.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from paychron.sources.files import Files
 from paychron.sources.logs import checkpoint_of
 from paychron.sources.replay import Replay
 from paychron.sources.workspace import materialize, scratch_scope
 
 BACK_TO_BACK = "0 seconds"
 
+# Up to the bytes in this session setting, shuffling a batch takes longer than working through it.
+SMALL_BATCH_SETTING = "spark.paychron.smallBatchBytes"
+SMALL_BATCH_BYTES = 2 * 2**20
+
+
+def in_one_task_if_small(stored: DataFrame) -> DataFrame:
+    """A small table of one folder as a single partition, so that grouping it needs no shuffle."""
+    spark, files = stored.sparkSession, stored.inputFiles()
+    limit = int(spark.conf.get(SMALL_BATCH_SETTING, str(SMALL_BATCH_BYTES)))
+    size = Files(spark, files[0]).size(unquote(files[0].rpartition("/")[0])) if files else 0
+    return stored.coalesce(1) if size <= limit else stored
+
 
 def start_batches(
     stream: DataFrame,
@@ -32,7 +46,7 @@ def start_batches(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            handle(materialize(batch, spark), batch_id)
+            handle(in_one_task_if_small(materialize(batch, spark)), batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(run)
     return writer.trigger(processingTime=every).start(checkpointLocation=checkpoint_of(root))

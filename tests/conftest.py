@@ -5,6 +5,7 @@ import pytest
 
 from paychron.operators.ordered import MIN_SLICE_ROWS_SETTING
 from paychron.session import build_session
+from paychron.streaming.running import SMALL_BATCH_SETTING
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -56,8 +57,8 @@ def settings(spark):
 
 @pytest.fixture
 def small_slices(settings):
-    """Makes a key with a few rows count as heavy, so that the sliced path runs."""
-    settings({MIN_SLICE_ROWS_SETTING: "4"})
+    """Makes a few rows count as a heavy key or a large batch, so that their paths run."""
+    settings({MIN_SLICE_ROWS_SETTING: "4", SMALL_BATCH_SETTING: "0"})
 
 
 @pytest.fixture(params=["whole keys", "sliced keys"])
