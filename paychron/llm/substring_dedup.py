@@ -26,6 +26,7 @@ from paychron.llm.arrays import (
     numbers,
     owners_of,
     run_starts,
+    whole,
 )
 from paychron.llm.blocks import BLOCK_BYTES, Blocks, gather, scatter
 from paychron.llm.count_min import SKETCH_SCHEMA, CountMin
@@ -150,7 +151,7 @@ def _cut_block(
     texts, starts, stops = _spans(words, windows.repeats(gather(mail, "window")), width)
     first_word = words.offsets[texts]
     spans = pa.StructArray.from_arrays([starts - first_word, stops - first_word], ["start", "stop"])
-    has_text = pc.struct_field(rows["row"], "text").is_valid()
+    has_text = whole(pc.struct_field(rows["row"], "text").is_valid())
     return pa.table(
         {
             # Instants come labelled with the session's time zone, but must go back as UTC.
