@@ -125,15 +125,19 @@ def fit_languages(
     ship_package(labelled.sparkSession)
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     usable = select_as(usable, "lang", "text", key=F.xxhash64("lang", "text"))
-    sizes = select_as(usable, "lang", "key", n_bytes=F.octet_length("text")).distinct()
-    in_order = Window.partitionBy("lang").orderBy("key")
-    firsts = sizes.withColumn("place", F.row_number().over(in_order))
-    firsts = firsts.where(F.col("place") <= sample_docs)
-    firsts = firsts.withColumn("before", F.sum("n_bytes").over(in_order) - F.col("n_bytes"))
-    chosen = materialize(firsts.where(F.col("before") < sample_bytes))
-    if chosen.where("place = 1").count() > max_languages:
+    sizes = materialize(select_as(usable, "lang", "key", n_bytes=F.octet_length("text")).distinct())
+    languages = materialize(sizes.groupBy("lang").count())
+    if languages.count() > max_languages:
         raise ValueError(f"more than {max_languages} languages")
 
+    # Hashes are uniform, so only about twice the sample of a language has to meet in one task.
+    is_early = F.col("key") / 2.0**64 + 0.5 < (2 * sample_docs + 100) / F.col("count")
+    early = sizes.join(F.broadcast(languages), "lang").where(is_early)
+    in_order = Window.partitionBy("lang").orderBy("key")
+    bytes_before = F.sum("n_bytes").over(in_order) - F.col("n_bytes")
+    fits = (F.row_number().over(in_order) <= sample_docs) & (bytes_before < sample_bytes)
+    chosen = early.withColumn("fits", fits).where("fits")
+
     def count_grams(texts: pa.Table) -> pa.Table:
         chunks = (grams for grams, _, _ in _gram_chunks(texts["text"], order))
         counted = pa.concat_arrays([pc.value_counts(g[(g & 0xFF) != START]) for g in chunks])
