@@ -79,8 +79,8 @@ def jaccard_components(
         text=text,
     )
     members = materialize(select_as(texts, "doc_id", "digest", n_bytes=F.octet_length("text")))
-    classes = members.groupBy("digest").agg(
-        F.min("doc_id").alias("node"), F.count("*").alias("copies")
+    classes = materialize(
+        members.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     )
     text_bytes = members.agg(F.sum("n_bytes")).first()[0] or 0
     blocks = Blocks(texts.withColumnRenamed("doc_id", "place"), text_bytes, block_bytes)
