@@ -12,53 +12,58 @@ degrees AS (SELECT a AS node, count(*) AS degree FROM links GROUP BY a),
 linked AS (SELECT * FROM components JOIN degrees USING (node))
 """
 
-JACCARD_JOIN = rf"""
-WITH RECURSIVE texts AS (
-    SELECT doc_id, regexp_extract_all(
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-        '[^\x20\x09-\x0D]+'
-    ) AS words
+
+def _passages(text: str, width: int) -> str:
+    """`texts` with their `words`, and as `places` each word with the passage that starts there."""
+    return rf"""
+texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ),
-sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[i + 1 : i + 5], ' ')
-        FOR i IN range(greatest(len(words) - 4, least(len(words), 1)))
-    ]) AS shingles
-    FROM texts
+places AS MATERIALIZED (
+    SELECT *, string_agg(word, ' ') OVER ahead AS passage, place + {width} <= n_words AS is_full
+    FROM (
+        SELECT doc_id, len(words) AS n_words, unnest(range(len(words))) AS place,
+            unnest(words) AS word
+        FROM texts
+    )
+    WINDOW ahead AS (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING
+    )
+)"""
+
+
+_LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+JACCARD_JOIN = f"""
+WITH RECURSIVE {_passages(_LOWERED, 5)},
+shingles AS (SELECT DISTINCT doc_id, passage FROM places WHERE is_full OR place = 0),
+sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),
+shared AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+    FROM shingles x JOIN shingles y ON x.passage = y.passage AND x.doc_id <> y.doc_id
+    GROUP BY a, b
 ),
-tokens AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
-links AS (
-    SELECT x.doc_id AS a, y.doc_id AS b
-    FROM tokens x JOIN tokens y ON x.shingle = y.shingle AND x.doc_id <> y.doc_id
-    GROUP BY x.doc_id, y.doc_id, x.size, y.size
-    HAVING 100 * count(*) >= 80 * (x.size + y.size - count(*))
+links AS MATERIALIZED (
+    SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * common >= 80 * (x.size + y.size - common)
 ),
 {_COMPONENTS}
-SELECT doc_id, len(shingles) AS n_shingles, coalesce(root, doc_id) AS component_id,
+SELECT doc_id, coalesce(size, 0) AS n_shingles, coalesce(root, doc_id) AS component_id,
     coalesce(degree, 0) AS n_links
-FROM sets LEFT JOIN linked ON node = doc_id
+FROM documents LEFT JOIN sizes USING (doc_id) LEFT JOIN linked ON node = doc_id
 """
 
-SUBSTRING_DEDUP = r"""
-WITH texts AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
-    FROM documents
-),
-windows AS (
-    SELECT doc_id, unnest(range(len(words) - 12)) AS start,
-        unnest([array_to_string(words[i + 1 : i + 13], ' ') FOR i IN range(len(words) - 12)])
-            AS passage
-    FROM texts
-),
+SUBSTRING_DEDUP = f"""
+WITH {_passages("text", 13)},
 repeats AS (
-    SELECT doc_id, start FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)
+    SELECT doc_id, place AS start FROM places WHERE is_full
+    QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)
 ),
 removed AS (SELECT DISTINCT doc_id, unnest(range(start, start + 13)) AS place FROM repeats),
 kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept_text
-    FROM (SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word FROM texts)
-        ANTI JOIN removed USING (doc_id, place)
+    FROM places ANTI JOIN removed USING (doc_id, place)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
