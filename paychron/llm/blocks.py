@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paychron.llm.arrays import as_lists, flat, run_starts
-from paychron.llm.runtime import ship_package
+from paychron.llm.runtime import prepare_workers
 
 BLOCK_BYTES = 4 * 2**20
 
@@ -31,7 +31,7 @@ class Blocks:
     """
 
     def __init__(self, rows: DataFrame, text_bytes: int, block_bytes: int):
-        ship_package(rows.sparkSession)
+        prepare_workers(rows.sparkSession)
         self.count = min(max(1, math.ceil(text_bytes / block_bytes)), MAX_BLOCKS)
         self._rows = self.addressed(rows)
 
@@ -43,13 +43,18 @@ class Blocks:
         self, work: Callable[..., pa.Table], schema: StructType | str, mail: DataFrame | None = None
     ) -> DataFrame:
         """Call `work(block, rows)` on each block, or `work(block, rows, mail)` with its mail."""
+
+        def run(key: tuple, *tables: pa.Table) -> pa.Table:
+            result = work(key[0].as_py(), *tables)
+            pa.default_memory_pool().release_unused()
+            return result
+
         # Fresh column identities, since the mail derives from the same rows.
         blocks = self._rows.toDF(*self._rows.columns).groupBy("block")
         if mail is None:
-            return blocks.applyInArrow(lambda key, rows: work(key[0].as_py(), rows), schema)
-        return blocks.cogroup(mail.groupBy("block")).applyInArrow(
-            lambda key, rows, letters: work(key[0].as_py(), rows, letters), schema
-        )
+            return blocks.applyInArrow(lambda key, rows: run(key, rows), schema)
+        with_mail = blocks.cogroup(mail.groupBy("block"))
+        return with_mail.applyInArrow(lambda key, rows, letters: run(key, rows, letters), schema)
 
 
 def scatter(block: int, hashes: np.ndarray, n_parts: int, **columns: np.ndarray) -> pa.Table:

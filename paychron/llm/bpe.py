@@ -30,7 +30,7 @@ from paychron.llm.arrays import (
     offsets_of,
     text_slices,
 )
-from paychron.llm.runtime import ship_package
+from paychron.llm.runtime import prepare_workers
 
 # How byte-level tokenizers cut a text into pieces, with places for the letters and the digits.
 _PIECE = r" ?{L}++|'(?:[stmd]|re|ve|ll)| ?{N}++| ?[^\s{L}{N}]++|\s+(?!\S)|\s+"
@@ -50,7 +50,7 @@ class BpeCodec:
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str | Path):
-        ship_package(spark)
+        prepare_workers(spark)
         self._vocabulary = spark.sparkContext.broadcast(Vocabulary.load(tokenizer_file))
 
     def encode(self, text: Column | str) -> Column:

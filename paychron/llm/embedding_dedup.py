@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from paychron.llm.arrays import ArrowColumn, as_lists, flat, list_sizes, numbers
 from paychron.llm.components import TILE_SCHEMA, Nodes, summarize_tile, with_components
 from paychron.llm.frames import broadcast_or_salted_lookup, digest_of, salted_lookup, select_as
-from paychron.llm.runtime import keeping_only_result, ship_package
+from paychron.llm.runtime import keeping_only_result, prepare_workers
 from paychron.sources.workspace import materialize
 
 # With fewer hyperplanes, dealing repeatedly costs more than the smaller cells save.
@@ -125,7 +125,7 @@ def embedding_components(
     non-finite component. Vectors of different lengths never link. Rows with the same id are one
     node of the graph.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     rows = select_as(
         vectors,
         "embedding",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from paychron.llm.arrays import ArrowColumn, as_lists, numbers, raw_bytes
 from paychron.llm.frames import packed, select_as, unpacked
-from paychron.llm.runtime import ship_package
+from paychron.llm.runtime import prepare_workers
 from paychron.operators.rows import evaluated_once
 from paychron.sources.workspace import materialize
 
@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 # UTF-8 never has this byte, so it can stand for the context before a text.
 START = 0xFF
 
-_CHUNK_BYTES = 2**22
+_CHUNK_BYTES = 2**21
 
 
 class _Level(NamedTuple):
@@ -122,7 +122,7 @@ def fit_languages(
     """
     if not 1 <= order <= 6:
         raise ValueError("order must be from 1 to 6")
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     usable = select_as(usable, "lang", "text", key=F.xxhash64("lang", "text"))
     sizes = materialize(select_as(usable, "lang", "key", n_bytes=F.octet_length("text")).distinct())
@@ -163,7 +163,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     and null bits, and so is every text under a model that has learned nothing.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang string, score double, bits double")

@@ -1,4 +1,4 @@
-"""What the operators need from the cluster: their own code, tokenizer files and scratch tables."""
+"""What the operators need from the cluster: Python workers, tokenizer files and scratch tables."""
 
 import io
 import os
@@ -14,10 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from paychron.sources.files import Files
 from paychron.sources.workspace import materialize, new_folder, scratch_scope
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 8 * 2**20
+
 _supplied: WeakSet = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the executors, and cap Arrow batches unless the session does already.
+
+    By default a batch of texts takes up to 64 MB, of which a task holds several copies outside the
+    heap. No result depends on the cap.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this library importable on the executors, once per application."""
     package = Path(__file__).resolve().parents[1]
     # A package that is no folder came in an archive, which Spark distributes itself.

@@ -38,13 +38,13 @@ from paychron.llm.arrays import (
     text_slices,
 )
 from paychron.llm.frames import select_as
-from paychron.llm.runtime import ship_package
+from paychron.llm.runtime import prepare_workers
 from paychron.sources.files import Files
 
 _PARTS = "part int, name string, id_bytes int, n_docs long, n_tokens long"
 _NO_ID = np.iinfo(np.int64).min
 
-_TEXT_BYTES_AT_ONCE = 2**23
+_TEXT_BYTES_AT_ONCE = 10 * 2**20
 _LIBRARY_BYTES_AT_ONCE = 2**14
 _TOKENS_AT_ONCE = 2**21
 _CACHED_WORDS = 850_000
@@ -66,7 +66,7 @@ def write_token_files(
     files = Files(spark, target)
     if files.exists(target):
         raise FileExistsError(target)
-    ship_package(spark)
+    prepare_workers(spark)
     config = Path(tokenizer_file).read_text(encoding="utf-8")
     largest_id = max(end_id, *Tokenizer.from_str(config).get_vocab().values())
     id_bytes = 2 if largest_id < 2**16 else 4
@@ -91,7 +91,7 @@ def read_token_files(spark: SparkSession, source: str, packed: bool = False) ->
     Files on a mounted file system are memory-mapped; from other stores they are read in ranges.
     With `packed`, the ids are one binary value of little-endian unsigned 32-bit integers.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     source = Files(spark, source).qualified(source)
 
     def read(manifests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
