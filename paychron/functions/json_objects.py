@@ -134,7 +134,10 @@ def _keeping_digits(text: Column, kind: DataType, parse: Callable[[Column], Colu
         return let(parse(tagged), lambda v: F.when(tagged == text, v).otherwise(untagged(v, kind)))
 
     as_string = F.concat(opening, F.lit("${value}"), closing)
-    return let(_replace_values(text, f"{_FRACTION}|-0", as_string), parsed)
+    tagged = _replace_values(text, f"{_FRACTION}|-0", as_string)
+    # Most texts have no such number, which this finds out faster than walking their strings.
+    may_have_one = text.rlike(rf"[:,\[]{_SPACE}(?:-0|-?[0-9]++[.eE])")
+    return let(F.when(may_have_one, tagged).otherwise(text), parsed)
 
 
 def _entries(text: Column) -> Column:
