@@ -1,20 +1,17 @@
 """Several passes over a corpus that exchange arrays instead of a row per word.
 
 Documents are dealt into blocks by a hash of their id, so a block is the same in every pass and
-after the loss of an executor. A block sends its sorted hashes to the parts that own their ranges
-and gets the answers back in the same order, so no entry has to say which document it belongs to.
+after the loss of an executor. Between passes, blocks ask and are answered through `routing`.
 """
 
 import math
 from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paychron.llm.arrays import as_lists, flat, run_starts
 from paychron.llm.runtime import prepare_workers
 
 BLOCK_BYTES = 4 * 2**20
@@ -55,17 +52,3 @@ class Blocks:
             return blocks.applyInArrow(lambda key, rows: run(key, rows), schema)
         with_mail = blocks.cogroup(mail.groupBy("block"))
         return with_mail.applyInArrow(lambda key, rows, letters: run(key, rows, letters), schema)
-
-
-def scatter(block: int, hashes: np.ndarray, n_parts: int, **columns: np.ndarray) -> pa.Table:
-    """One row for each part that owns some of the sorted `hashes`, with its share of `columns`."""
-    parts = (((hashes >> np.uint64(32)) * np.uint64(n_parts)) >> np.uint64(32)).astype(np.int32)
-    firsts = np.flatnonzero(run_starts(parts))
-    sizes = np.diff(firsts, append=len(parts))
-    address = {"block": np.full(len(firsts), block, np.int32), "part": parts[firsts]}
-    return pa.table(address | {name: as_lists(values, sizes) for name, values in columns.items()})
-
-
-def gather(mail: pa.Table, column: str) -> np.ndarray:
-    """The answers of all parts, in the order in which the block scattered its questions."""
-    return flat(mail.sort_by("part")[column])

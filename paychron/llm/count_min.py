@@ -12,10 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from paychron.llm.arrays import as_lists, flat, list_sizes
-from paychron.llm.blocks import gather, scatter
-
-SKETCH_SCHEMA = "block int, part int, cells array<int>, counts array<smallint>"
+from paychron.llm.routing import Route, gather
 
 # A line and its three counters take 31 bits to name.
 ROWS = 3
@@ -33,37 +30,39 @@ MAX_COUNT = np.iinfo(np.int16).max
 class CountMin:
     """Estimates are never below the true count, except that both stop at MAX_COUNT."""
 
-    n_parts: int
+    route: Route
     line_bits: int = LINE_BITS
 
     @classmethod
     def for_text(cls, text_bytes: int) -> "CountMin":
         """A sketch with room for one hash per word."""
         lines = max(1, math.ceil(text_bytes / BYTES_PER_WORD / HASHES_PER_LINE))
-        return cls(math.ceil(lines / 2**LINE_BITS), min(LINE_BITS, lines.bit_length()))
+        return cls(Route.to(math.ceil(lines / 2**LINE_BITS)), min(LINE_BITS, lines.bit_length()))
+
+    @property
+    def schema(self) -> str:
+        return self.route.schema(cells="int", counts="smallint")
 
     def sketch(self, block: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
         """The sparse sketch of one block, from its sorted distinct `hashes`."""
         cells = hashes & np.uint64(2 ** (self.line_bits + ROWS * COLUMN_BITS) - 1)
         counts = np.minimum(counts, MAX_COUNT).astype(np.int16)
-        return scatter(block, hashes, self.n_parts, cells=cells.astype(np.int32), counts=counts)
+        return self.route.scatter(block, hashes, cells=cells.astype(np.int32), counts=counts)
 
     def merge(self, sketches: DataFrame) -> DataFrame:
         """Mail for each block with the corpus-wide estimates of its hashes."""
-        return sketches.groupBy("part").applyInArrow(
-            lambda part: self._merge_part(part), "block int, part int, estimates array<smallint>"
-        )
+        return self.route.ask(sketches, _least_counters, "smallint")
 
     @staticmethod
     def estimates(mail: pa.Table) -> np.ndarray:
-        return gather(mail, "estimates")
-
-    def _merge_part(self, sketches: pa.Table) -> pa.Table:
-        cells, counts = flat(sketches["cells"]), flat(sketches["counts"])
-        line_starts = cells >> (ROWS * COLUMN_BITS) << COLUMN_BITS
-        least = np.full(len(cells), float(MAX_COUNT))
-        for row in range(ROWS):
-            counters = line_starts | (cells >> (row * COLUMN_BITS)) & (2**COLUMN_BITS - 1)
-            np.minimum(least, np.bincount(counters, counts)[counters], out=least)
-        estimates = as_lists(least.astype(np.int16), list_sizes(sketches["cells"]))
-        return sketches.select(["block", "part"]).append_column("estimates", estimates)
+        return gather(mail)
+
+
+def _least_counters(cells: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Adds up the sketches of one part, and reads each entry's estimate from the sum."""
+    line_starts = cells >> (ROWS * COLUMN_BITS) << COLUMN_BITS
+    least = np.full(len(cells), float(MAX_COUNT))
+    for row in range(ROWS):
+        counters = line_starts | (cells >> (row * COLUMN_BITS)) & (2**COLUMN_BITS - 1)
+        np.minimum(least, np.bincount(counters, counts)[counters], out=least)
+    return pa.array(least.astype(np.int16))

@@ -32,7 +32,7 @@ from paychron.llm.arrays import (
 )
 from paychron.llm.blocks import BLOCK_BYTES, Blocks
 from paychron.llm.components import TILE_SCHEMA, Nodes, summarize_tile, with_components
-from paychron.llm.count_min import SKETCH_SCHEMA, CountMin
+from paychron.llm.count_min import CountMin
 from paychron.llm.frames import broadcast_or_salted_lookup, digest_of, salted_lookup, select_as
 from paychron.llm.runtime import keeping_only_result
 from paychron.llm.words import Words
@@ -57,6 +57,7 @@ def jaccard_components(
     min_percent: int = 80,
     group_members: int = GROUP_MEMBERS,
     block_bytes: int = BLOCK_BYTES,
+    sketch: CountMin | None = None,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of `min_percent` or more.
 
@@ -66,7 +67,7 @@ def jaccard_components(
     Shingles are `width` words with A-Z in lower case, compared by a 64-bit hash; a shorter text is
     one shingle. A text that is null or has no words links with nothing. Rows with the same id are
     one node of the graph, and rows without an id are left out, since no link could name them.
-    `group_members` and `block_bytes` change only the cost.
+    `group_members`, `block_bytes` and `sketch` change only the cost.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be above 0 and at most 100")
@@ -85,7 +86,7 @@ def jaccard_components(
     text_bytes = members.agg(F.sum("n_bytes")).first()[0] or 0
     blocks = Blocks(texts.withColumnRenamed("doc_id", "place"), text_bytes, block_bytes)
 
-    sets = materialize(join.shared_sets(blocks, classes, CountMin.for_text(text_bytes)))
+    sets = materialize(join.shared_sets(blocks, classes, sketch or CountMin.for_text(text_bytes)))
     groups = materialize(_groups(sets.where("n_probes > 0"), group_members))
     tiles = join.meetings(groups).mapInArrow(join.open_groups, TILE_SCHEMA)
 
@@ -179,7 +180,7 @@ class _Join:
             return sketch.sketch(block, tokens[firsts], np.diff(firsts, append=len(tokens)))
 
         heads = blocks.addressed(classes.withColumn("place", F.col("node")))
-        estimates = sketch.merge(blocks.apply(sketch_block, SKETCH_SCHEMA, heads))
+        estimates = sketch.merge(blocks.apply(sketch_block, sketch.schema, heads))
         return blocks.apply(self._shared_in_block, _SETS, union_all([heads, estimates]))
 
     def _shingles(self, rows: pa.Table, mail: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:

@@ -18,24 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from paychron.llm.arrays import (
-    as_lists,
-    flat,
-    from_raw_bytes,
-    list_sizes,
-    numbers,
-    owners_of,
-    run_starts,
-    whole,
-)
-from paychron.llm.blocks import BLOCK_BYTES, Blocks, gather, scatter
-from paychron.llm.count_min import SKETCH_SCHEMA, CountMin
+from paychron.llm.arrays import as_lists, from_raw_bytes, numbers, run_starts, whole
+from paychron.llm.blocks import BLOCK_BYTES, Blocks
+from paychron.llm.count_min import CountMin
 from paychron.llm.frames import document_hash, packed, unpacked
+from paychron.llm.routing import gather
 from paychron.llm.words import Words
 
-_QUESTIONS = (
-    "block int, part int, window array<int>, low array<int>, high array<long>, holder array<long>"
-)
 _RESULTS = (
     "n_words long, n_removed long, removed_spans array<struct<start: long, stop: long>>, "
     "kept_text string"
@@ -62,11 +51,10 @@ def remove_repeated_passages(
     blocks = Blocks(rows, text_bytes, block_bytes)
     sketch = sketch or CountMin.for_text(text_bytes)
 
-    estimates = sketch.merge(blocks.apply(partial(_sketch_block, width, sketch), SKETCH_SCHEMA))
-    questions = blocks.apply(partial(_ask_for_repeated, width, sketch), _QUESTIONS, estimates)
-    answers = questions.groupBy("part").applyInArrow(
-        _held_earlier, "block int, part int, window array<int>"
-    )
+    estimates = sketch.merge(blocks.apply(partial(_sketch_block, width, sketch), sketch.schema))
+    asked = sketch.route.schema(window="int", low="int", high="long", holder="long")
+    questions = blocks.apply(partial(_ask_for_repeated, width, sketch), asked, estimates)
+    answers = sketch.route.ask(questions, _held_earlier, "int")
     row, results = rows.schema["row"], StructType.fromDDL(_RESULTS)
     cut_block = partial(_cut_block, width, to_arrow_type(row.dataType))
     return unpacked(blocks.apply(cut_block, StructType([row, *results]), answers), *results.names)
@@ -118,10 +106,9 @@ def _ask_for_repeated(
     windows = _BlockWindows(rows, width)
     estimates = sketch.estimates(mail)[np.cumsum(run_starts(windows.low)) - 1]
     asked = np.flatnonzero(estimates > 1).astype(np.int32)
-    return scatter(
+    return sketch.route.scatter(
         block,
         windows.low[asked],
-        sketch.n_parts,
         window=asked,
         low=windows.low[asked].astype(np.int32),
         high=windows.high[asked].view(np.int64),
@@ -129,18 +116,16 @@ def _ask_for_repeated(
     )
 
 
-def _held_earlier(questions: pa.Table) -> pa.Table:
-    """Tells each block which of its windows another block has in a document with a smaller id."""
-    window, low, high, holder = (flat(questions[c]) for c in ("window", "low", "high", "holder"))
+def _held_earlier(
+    window: np.ndarray, low: np.ndarray, high: np.ndarray, holder: np.ndarray
+) -> pa.Array:
+    """The number of each window that another block has in a document with a smaller id."""
     order = _sort_order(high, low)
     is_first = run_starts(high[order], low[order])
     earliest = np.minimum.reduceat(holder[order], np.flatnonzero(is_first))
     is_later = np.empty(len(order), bool)
     is_later[order] = holder[order] > earliest[np.cumsum(is_first) - 1]
-
-    askers = owners_of(list_sizes(questions["window"]))[is_later]
-    answers = as_lists(window[is_later], np.bincount(askers, minlength=len(questions)))
-    return questions.select(["block", "part"]).append_column("window", answers)
+    return pa.array(window, mask=~is_later)
 
 
 def _cut_block(
@@ -148,7 +133,7 @@ def _cut_block(
 ) -> pa.Table:
     windows = _BlockWindows(rows, width)
     words = windows.words
-    texts, starts, stops = _spans(words, windows.repeats(gather(mail, "window")), width)
+    texts, starts, stops = _spans(words, windows.repeats(gather(mail)), width)
     first_word = words.offsets[texts]
     spans = pa.StructArray.from_arrays([starts - first_word, stops - first_word], ["start", "stop"])
     has_text = whole(pc.struct_field(rows["row"], "text").is_valid())

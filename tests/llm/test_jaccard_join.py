@@ -6,7 +6,9 @@ import pytest
 
 from paychron.llm import frames, jaccard_join
 from paychron.llm.components import connected_components
+from paychron.llm.count_min import CountMin
 from paychron.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from paychron.llm.routing import Route
 from tests.llm.support import (
     AWKWARD,
     ascii_lower,
@@ -57,6 +59,7 @@ def drifting_corpus(seed):
     [
         ({}, {}),
         ({}, {"group_members": 3, "block_bytes": 20_000}),
+        ({}, {"block_bytes": 20_000, "sketch": CountMin(Route(10, 3), line_bits=11)}),
         ({"width": 2, "min_percent": 45}, {"group_members": 20, "block_bytes": 50_000}),
     ],
 )

@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from paychron.llm.count_min import MAX_COUNT, SKETCH_SCHEMA, CountMin
+from paychron.llm.count_min import MAX_COUNT, CountMin
+from paychron.llm.routing import Route
 from paychron.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import AWKWARD, documents, prose, records, split, with_clashing_columns
 
@@ -22,10 +23,11 @@ def removed_places(texts, width):
     "width, cost",
     [
         (13, {}),
-        (13, {"block_bytes": 30_000, "sketch": CountMin(5, line_bits=12)}),
-        (3, {"block_bytes": 60_000, "sketch": CountMin(2, line_bits=0)}),
+        (13, {"block_bytes": 30_000, "sketch": CountMin(Route(5), line_bits=12)}),
+        (13, {"block_bytes": 30_000, "sketch": CountMin(Route(11, 4), line_bits=11)}),
+        (3, {"block_bytes": 60_000, "sketch": CountMin(Route(2), line_bits=0)}),
     ],
-    ids=["one block", "many blocks", "saturated sketch"],
+    ids=["one block", "many blocks", "relays", "saturated sketch"],
 )
 def test_removed_words_equal_brute_force(spark, width, cost):
     chance = random.Random(width)
@@ -72,12 +74,20 @@ def test_all_passes_share_one_shuffle_of_the_texts(spark, data_root):
     assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 2)
 
 
+def test_relays_do_not_read_the_texts_again(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    cut = remove_repeated_passages(docs, sketch=CountMin(Route(4, 2), line_bits=14))
+    cut.collect()
+    plan = cut._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("FileScan") == 1
+
+
 def test_merged_sketches_never_underestimate_and_rarely_overestimate(spark):
     hashes = np.unique(np.random.default_rng(1).integers(0, 2**64, 60_000, np.uint64))
-    sketch, often = CountMin(3, line_bits=13), hashes[::50]
+    sketch, often = CountMin(Route(3), line_bits=13), hashes[::50]
     counts = np.where(np.arange(len(often)) == 0, 10**6, 2)
     sketches = [sketch.sketch(0, hashes, np.ones(len(hashes))), sketch.sketch(1, often, counts)]
-    mail = sketch.merge(spark.createDataFrame(pa.concat_tables(sketches), SKETCH_SCHEMA))
+    mail = sketch.merge(spark.createDataFrame(pa.concat_tables(sketches), sketch.schema))
     estimates = sketch.estimates(mail.where("block = 0").toArrow())
     assert estimates[0] == MAX_COUNT and (estimates[::50] >= 3).all() and (estimates >= 1).all()
     assert (np.delete(estimates, np.s_[::50]) > 1).mean() < 0.02
