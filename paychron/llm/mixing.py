@@ -1,9 +1,10 @@
 """Mixing sources to target weights, by repeating and sampling their documents."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paychron.llm.frames import (
@@ -15,6 +16,7 @@ from paychron.llm.frames import (
     unpacked,
     words_of,
 )
+from paychron.operators.ordered import KeyedOrder, position
 from paychron.sources.workspace import materialize
 
 
@@ -32,6 +34,12 @@ class Recipe:
     max_repeats: int = 2
     seed: int = 0
 
+    def __post_init__(self):
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        numbers = *weights, self.scale, self.max_repeats
+        if not (weights and all(0 <= number < math.inf for number in numbers)):
+            raise ValueError("a recipe needs weights, and no number may be negative or infinite")
+
 
 def with_copies(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Add `size` (words), `source_size`, the source's `target` and the `copies` that a mix takes.
@@ -68,32 +76,48 @@ def mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 def _rates(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Fills all sources to a common level of words per weight, as far as their caps allow.
 
-    Sources reach their caps in the order of cap over weight. Taking those before any one as full
-    gives a level that is never too high, and the right choice gives the true one, so the highest is
-    the answer. The windows see one row per source.
+    Sources may be as many as documents, web domains for example, so no task sees them all.
     """
-    sources = sources.withColumn("weight", _weight(recipe.weights).cast("double"))
-    weight, cap = F.col("weight"), F.col("source_size") * float(recipe.max_repeats)
-    in_order = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    everyone = Window.partitionBy()
-
-    def sum_before(value: Column) -> Column:
-        return F.coalesce(F.sum(value).over(before), F.lit(0.0))
-
-    words_left = F.sum("source_size").over(everyone) * recipe.scale - sum_before(cap)
-    weight_left = F.sum(weight).over(everyone) - sum_before(weight)
-    levels = sources.withColumn("level", F.when(weight > 0, F.try_divide(words_left, weight_left)))
-    target = F.least(cap, weight * F.coalesce(F.max("level").over(everyone), F.lit(0.0)))
-    targets = select_as(levels, "source_key", "n_docs", "source_size", target=target)
+    sources = materialize(_weighted(sources, recipe.weights))
+    cap = F.col("source_size") * float(recipe.max_repeats)
+    target = F.least(cap, F.col("weight") * _level(sources, cap, recipe))
+    targets = select_as(sources, "source_key", "n_docs", "source_size", target=target)
     return targets.withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
 
 
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+def _level(sources: DataFrame, cap: Column, recipe: Recipe) -> float:
+    """Shares what the full sources leave among the others, until no further one fills.
+
+    This is Newton's method on a concave function, so the level only rises and needs few passes.
+    Each collects at most two rows per distinct weight of the recipe.
+    """
+    level = 0.0
+    while True:
+        kinds = sources.groupBy("weight", (cap <= F.col("weight") * level).alias("is_full"))
+        kinds = kinds.agg(F.count("*").alias("n"), F.sum("source_size").alias("words")).collect()
+        words_left = recipe.scale * sum(kind.words for kind in kinds)
+        words_left -= recipe.max_repeats * sum(kind.words for kind in kinds if kind.is_full)
+        weight_left = math.fsum(kind.n * kind.weight for kind in kinds if not kind.is_full)
+        if weight_left == 0 or words_left / weight_left <= level:
+            return level
+        level = words_left / weight_left
+
+
+def _weighted(
+    sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]
+) -> DataFrame:
+    is_unnamed = F.col("source").isNull()
     if isinstance(weights, Mapping):
         named = {source: float(w) for source, w in weights.items() if source is not None}
         place = F.array_position(F.lit(list(named)).cast("array<string>"), F.col("source"))
         listed = F.get(F.lit([0.0, *named.values()]), place.cast("int"))
-        return F.when(F.col("source").isNull(), float(weights.get(None, 0))).otherwise(listed)
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.get(F.lit([float(weight) for weight in weights]), place % len(weights))
+        weight = F.when(is_unnamed, float(weights.get(None, 0))).otherwise(listed)
+        return sources.withColumn("weight", weight)
+
+    # `KeyedOrder` does not cut along text, so the names are dealt into numbered ranges first.
+    by_name = ["is_unnamed", "source"]
+    ranges = sources.withColumn("is_unnamed", is_unnamed).repartitionByRange(*by_name)
+    ranges = materialize(ranges.withColumn("name_range", F.spark_partition_id()))
+    numbered = KeyedOrder.of(ranges, [], ["name_range", *by_name]).scan(place=position()).rows()
+    turn = ((F.col("place") - 1) % len(weights)).cast("int")
+    return numbered.withColumn("weight", F.get(F.lit([float(w) for w in weights]), turn))

@@ -33,6 +33,19 @@ def test_weights_repeat_by_code_point_and_the_excess_is_shared_again(spark):
     assert targets_of(spark, sizes) == pytest.approx(reshared(sizes, weights))
 
 
+def test_many_sources_are_weighted_across_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sizes = {f"site{n:04d}": 1 + n * n % 211 for n in range(2000)} | {None: 30_000}
+    weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(sizes)}
+    assert targets_of(spark, sizes) == pytest.approx(reshared(sizes, weights))
+
+
+@pytest.mark.parametrize("wrong", [{"weights": ()}, {"weights": {"a": -1}}, {"scale": -1}])
+def test_a_senseless_recipe_is_refused(wrong):
+    with pytest.raises(ValueError):
+        Recipe(**wrong)
+
+
 def test_named_weights_leave_other_sources_out(spark):
     sizes = {"a": 100, "b": 100, "c": 100, None: 100}
     recipe = Recipe({"a": 1, "b": 3, None: 1}, scale=1)
