@@ -138,22 +138,35 @@ def _containment_join(blocks: DataFrame, sets: list[list[str]], min_percent: int
 
 
 def _matches(labels: list[str]) -> Column:
-    def of_block(found: Column) -> Column:
+    def of_block(found: Column, starts: Column) -> Column:
         best = F.array_max(found["fits"])
 
-        def match(fit: Column, start: Column) -> Column:
+        def match(fit: Column) -> Column:
             return F.struct(
-                start.alias("start"),
+                F.get(starts, found["block"]).alias("start"),
                 fit["template"].alias("template"),
                 F.get(F.lit(labels), fit["template"]).alias("label"),
                 fit["containment"].alias("containment"),
                 (fit.dropFields("template") == best.dropFields("template")).alias("is_best"),
             )
 
-        words_before = _total(F.slice("block_sizes", 1, found["block"]))
-        return let(words_before, lambda at: F.transform(found["fits"], lambda fit: match(fit, at)))
+        return F.transform(found["fits"], match)
 
-    return F.sort_array(F.flatten(F.transform(F.coalesce("found", F.array()), of_block)))
+    def of_text(starts: Column) -> Column:
+        return F.sort_array(F.flatten(F.transform("found", lambda found: of_block(found, starts))))
+
+    matches = let(_starts(F.col("block_sizes")), of_text)
+    return F.when(F.col("found").isNotNull(), matches).otherwise(F.array())
+
+
+def _starts(sizes: Column) -> Column:
+    """The sum of the `sizes` before each one, in linear time.
+
+    Counting from 0 to every size in turn puts the nth zero n places after the nth sum.
+    """
+    counted = F.flatten(F.transform(sizes, lambda size: F.sequence(F.lit(0), size)))
+    zeros = F.array_compact(F.transform(counted, lambda count, place: F.when(count == 0, place)))
+    return F.transform(zeros, lambda place, nth: (place - nth).cast("long"))
 
 
 def _total(sizes: Column) -> Column:

@@ -64,6 +64,12 @@ def test_each_block_is_labelled_by_its_best_template(spark):
     assert [(row["labels"], row["score"]) for row in rows] == list(wanted.values())
 
 
+def test_a_long_text_of_nothing_but_notices(spark):
+    docs = documents(spark, ["All rights reserved.\n\n\n" * 60_000])
+    (row,) = records(scan_licenses(docs))
+    assert [match["start"] for match in row["matches"]] == list(range(0, 180_000, 3))
+
+
 def test_rows_with_null_or_repeated_ids_keep_their_own_results(spark):
     texts = ["All rights reserved", "nothing", "All rights reserved", "All rights reserved", None]
     docs = with_clashing_columns(documents(spark, texts, [None, None, 1, 1, 1]))
