@@ -88,15 +88,27 @@ def likeness(left: Column, right: Column) -> Column:
 
 def matches(left: Column, right: Column) -> Column:
     """Where two texts agree: each shared hash's `position` on the left and first on the right."""
+    steps = F.lit([2**power for power in reversed(range(30))])
 
-    def located(right_hashes: Column) -> Column:
+    def located(by_hash: Column) -> Column:
         def pair(entry: Column) -> Column:
-            found = F.get(right, F.array_position(right_hashes, entry["hash"]).cast("int") - 1)
-            return F.struct(entry["position"].alias("position"), found["position"].alias("other"))
+            def bisect(smaller: Column, step: Column) -> Column:
+                is_smaller = F.get(by_hash, smaller + step - 1)["hash"] < entry["hash"]
+                return F.when(is_smaller, smaller + step).otherwise(smaller)
+
+            def position_at(place: Column) -> Column:
+                found = F.get(by_hash, place)
+                return F.when(found["hash"] == entry["hash"], found["position"])
+
+            other = F.aggregate(steps, F.lit(0), bisect, position_at)
+            return F.struct(entry["position"].alias("position"), other.alias("other"))
 
         return F.filter(F.transform(left, pair), lambda match: match["other"].isNotNull())
 
-    return let(right["hash"], located)
+    def hash_first(entry: Column) -> Column:
+        return F.struct(entry["hash"].alias("hash"), entry["position"].alias("position"))
+
+    return let(F.sort_array(F.transform(right, hash_first)), located)
 
 
 def as_text(entries: Column) -> Column:

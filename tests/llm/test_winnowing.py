@@ -61,6 +61,13 @@ def test_a_passage_of_the_guaranteed_length_is_always_found_in_its_place(spark):
             assert 0 <= match["position"] - here == match["other"] - there <= length - GRAM
 
 
+def test_matches_of_long_texts_point_to_the_first_occurrence(spark):
+    text = prose(1, 100_000)
+    (row,) = compared(spark, [(text, f"new {text} {text}")])
+    assert len(row["matches"]) > 100_000 / WINDOW
+    assert {match["other"] - match["position"] for match in row["matches"]} == {1}
+
+
 def test_likeness_ignores_form_and_falls_with_the_edit(spark):
     text = prose(1, 600)
     pairs = [
