@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from paychron.llm.arrays import as_lists, flat, list_sizes, numbers, owners_of, run_starts, whole
 
-# With more parts, a block has under twenty words for each, and rows outweigh their arrays.
-MAX_DIRECT_PARTS = 2**15
+# A row costs about 40 bytes of shuffle and relaying about 15 a word. They are even at this number
+# of parts, some 2.5 TB of text, where a block has between two and three words for each part.
+MAX_DIRECT_PARTS = 2**18
 
 _ADDRESS = ("block", "part", "relay", "owner")
 

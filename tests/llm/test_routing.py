@@ -31,8 +31,8 @@ def test_each_block_gets_its_answers_in_order_from_whole_parts(spark, parts_per_
         assert answers.tolist() == askers[items[items % 2 == 0]].tolist()
 
 
-@pytest.mark.parametrize("text_bytes", [10**9, 3 * 10**11, 10**12, 10**14])
-def test_arrays_stay_long_at_every_size(text_bytes):
+@pytest.mark.parametrize("text_bytes", [10**9, 2 * 10**12, 3 * 10**12, 10**14])
+def test_words_share_their_rows_at_every_size(text_bytes):
     route = CountMin.for_text(text_bytes).route
     addressees = max(math.ceil(route.n_parts / route.parts_per_relay), route.parts_per_relay)
-    assert BLOCK_BYTES / BYTES_PER_WORD / addressees >= 20
+    assert BLOCK_BYTES / BYTES_PER_WORD / addressees >= (100 if route.is_relayed else 2.5)
