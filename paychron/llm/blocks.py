@@ -1,6 +1,6 @@
 """Several passes over a corpus that exchange arrays instead of a row per word.
 
-Documents are dealt into blocks by a hash of their id, so a block is the same in every pass and
+Documents are dealt into blocks by a hash of id and text, so a block is the same in every pass and
 after the loss of an executor. Between passes, blocks ask and are answered through `routing`.
 """
 

@@ -33,6 +33,11 @@ def document_hash(seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
 
 
+def row_hash(seed: int = 0) -> Column:
+    """As `document_hash`, but it also spreads the different texts of one id."""
+    return F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), "text")
+
+
 def select_as(rows: DataFrame, *kept: Column | str, **named: Column) -> DataFrame:
     return rows.select(*kept, *(column.alias(name) for name, column in named.items()))
 

@@ -84,7 +84,8 @@ def jaccard_components(
         members.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     )
     text_bytes = members.agg(F.sum("n_bytes")).first()[0] or 0
-    blocks = Blocks(texts.withColumnRenamed("doc_id", "place"), text_bytes, block_bytes)
+    placed = select_as(texts, "digest", "text", place=F.xxhash64("doc_id", "digest"))
+    blocks = Blocks(placed, text_bytes, block_bytes)
 
     sets = materialize(join.shared_sets(blocks, classes, sketch or CountMin.for_text(text_bytes)))
     groups = materialize(_groups(sets.where("n_probes > 0"), group_members))
@@ -179,7 +180,7 @@ class _Join:
             firsts = np.flatnonzero(run_starts(tokens))
             return sketch.sketch(block, tokens[firsts], np.diff(firsts, append=len(tokens)))
 
-        heads = blocks.addressed(classes.withColumn("place", F.col("node")))
+        heads = blocks.addressed(classes.withColumn("place", F.xxhash64("node", "digest")))
         estimates = sketch.merge(blocks.apply(sketch_block, sketch.schema, heads))
         return blocks.apply(self._shared_in_block, _SETS, union_all([heads, estimates]))
 

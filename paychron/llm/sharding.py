@@ -9,13 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paychron.llm.frames import (
-    broadcast_or_salted_lookup,
-    document_hash,
-    packed,
-    select_as,
-    unpacked,
-)
+from paychron.llm.frames import broadcast_or_salted_lookup, packed, row_hash, select_as, unpacked
 from paychron.llm.runtime import keeping_only_result
 from paychron.operators.rows import union_all, with_key_in
 from paychron.sources.workspace import materialize
@@ -31,19 +25,19 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, seed: int = 0)
     """Add `n_bytes` (of the text in UTF-8), `shard`, its `depth` in bits and its `shard_bytes`.
 
     A shard is named "h" followed by its bits. Its texts take at most `max_bytes`, unless no bit can
-    split it: a longer text gets a shard of its own, and so do rows that share an id and are longer
-    together. Rows without an id are placed by their text.
+    split it: a longer text gets a shard of its own, and so do rows that agree in id and text
+    and are longer together. A null id is placed like any other, and a null text has no bytes.
     """
     rows = packed(
         docs,
-        hash=F.shiftrightunsigned(document_hash(seed), 64 - HASH_BITS),
+        hash=F.shiftrightunsigned(row_hash(seed), 64 - HASH_BITS),
         n_bytes=F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"),
     )
     buckets = split_buckets(rows.select("hash", "n_bytes"), max_bytes)
     slot_bits = buckets.count().bit_length()
     directory = materialize(_directory(buckets, slot_bits))
     rows = rows.withColumn("slot", _prefix(F.col("hash"), F.lit(slot_bits)))
-    found = broadcast_or_salted_lookup(rows, directory, "slot", "n_docs", F.xxhash64("row.text"))
+    found = broadcast_or_salted_lookup(rows, directory, "slot", "n_docs", F.col("hash"))
 
     # Hashes between the least and the greatest of a bucket have its prefix.
     own = found.where(F.col("hash").between(F.col("least"), F.col("greatest")))

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from paychron.llm.arrays import as_lists, from_raw_bytes, numbers, run_starts, whole
 from paychron.llm.blocks import BLOCK_BYTES, Blocks
 from paychron.llm.count_min import CountMin
-from paychron.llm.frames import document_hash, packed, unpacked
+from paychron.llm.frames import packed, row_hash, unpacked
 from paychron.llm.routing import gather
 from paychron.llm.words import Words
 
@@ -47,7 +47,7 @@ def remove_repeated_passages(
     `sketch` change only the cost.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    rows = packed(docs, place=document_hash())
+    rows = packed(docs, place=row_hash())
     blocks = Blocks(rows, text_bytes, block_bytes)
     sketch = sketch or CountMin.for_text(text_bytes)
 

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from paychron.llm import frames, sharding
-from paychron.llm.frames import document_hash
+from paychron.llm.frames import row_hash
 from paychron.llm.sharding import assign_shards, write_shards
 from tests.llm.support import AWKWARD, documents, records, with_clashing_columns
 
@@ -24,7 +24,7 @@ def test_only_oversized_buckets_split(spark, monkeypatch, is_cramped):
         monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     texts = [*AWKWARD, *("é" * (n % 90) for n in range(400)), "x" * 30_000, *["twin " * 150] * 3]
     ids = [None, None, *range(2, len(texts) - 3), -1, -1, -1]
-    docs = with_clashing_columns(documents(spark, texts, ids)).withColumn("key", document_hash())
+    docs = with_clashing_columns(documents(spark, texts, ids)).withColumn("key", row_hash())
     rows = records(assign_shards(docs, 1_000))
     keyed = [(f"{row['key'] % 2**64:064b}", len((row["text"] or "").encode())) for row in rows]
     wanted, totals = split_until_fitting(keyed, 1_000), Counter()
@@ -37,6 +37,12 @@ def test_only_oversized_buckets_split(spark, monkeypatch, is_cramped):
     assert sorted(size for size in totals.values() if size > 1_000) == [2_250, 30_000]
 
 
+def test_the_many_texts_of_one_id_are_split_too(spark):
+    docs = documents(spark, [f"text {n}" for n in range(900)], [7, None, 8] * 300)
+    sizes = [row["shard_bytes"] for row in records(assign_shards(docs, 200))]
+    assert len(sizes) == 900 and max(sizes) <= 200
+
+
 def test_a_grown_corpus_only_refines_the_shards(spark, tmp_path):
     texts = ["some text " * (n % 9) for n in range(300)]
     before = records(assign_shards(documents(spark, texts[:200]), 2_000))
