@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paychron.llm.frames import salted_lookup, select_as
+from paychron.llm.frames import broadcast_or_salted_lookup, salted_lookup, select_as
 from paychron.sources.workspace import materialize
 
 TILE_SCHEMA = "node long, n_links long, root long"
@@ -51,6 +51,20 @@ def summarize_tile(linked: np.ndarray, left: Nodes, right: Nodes) -> pa.RecordBa
     )
 
 
+def summarize_cliques(nodes: DataFrame) -> DataFrame:
+    """As `summarize_tile`, for rows of `node` and `copies` that link with all of their `clique`.
+
+    Rows whose clique is null are left out.
+    """
+    nodes = nodes.where(F.col("clique").isNotNull())
+    totals = nodes.groupBy("clique").agg(
+        F.count("*").alias("n_nodes"), F.sum("copies").alias("n_rows"), F.min("node").alias("root")
+    )
+    spread = F.xxhash64("node")
+    nodes = broadcast_or_salted_lookup(nodes, materialize(totals), "clique", "n_nodes", spread)
+    return select_as(nodes, "node", n_links=F.col("n_rows") - F.col("copies"), root=F.col("root"))
+
+
 def with_components(classes: DataFrame, tiles: DataFrame) -> DataFrame:
     """Add `n_links` and `component_id` to classes of equal rows, which have `node` and `copies`."""
     tiles = materialize(tiles.groupBy("node", "root").agg(F.sum("n_links").alias("n_links")))

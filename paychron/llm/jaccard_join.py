@@ -7,6 +7,8 @@
 3. A query overlaps no member of a group by more than it overlaps that union. The matrix is searched
    in the columns of the queries' rarest shingles, of which a qualifying group must have one.
 4. A group is opened, and its members compared, only for queries whose bound meets the threshold.
+5. Where near copies fill many groups, those close to their centre get groups of their own. They
+   are a clique, whose links are counted without opening its groups for each other.
 
 See Li, Yu and Koudas, LES3: Learning-based Exact Set Similarity Search, 2021.
 """
@@ -31,7 +33,14 @@ from paychron.llm.arrays import (
     whole,
 )
 from paychron.llm.blocks import BLOCK_BYTES, Blocks
-from paychron.llm.components import TILE_SCHEMA, Nodes, summarize_tile, with_components
+from paychron.llm.cliques import with_cliques
+from paychron.llm.components import (
+    TILE_SCHEMA,
+    Nodes,
+    summarize_cliques,
+    summarize_tile,
+    with_components,
+)
 from paychron.llm.count_min import CountMin
 from paychron.llm.frames import broadcast_or_salted_lookup, digest_of, salted_lookup, select_as
 from paychron.llm.runtime import keeping_only_result
@@ -88,8 +97,10 @@ def jaccard_components(
     blocks = Blocks(placed, text_bytes, block_bytes)
 
     sets = materialize(join.shared_sets(blocks, classes, sketch or CountMin.for_text(text_bytes)))
-    groups = materialize(_groups(sets.where("n_probes > 0"), group_members))
-    tiles = join.meetings(groups).mapInArrow(join.open_groups, TILE_SCHEMA)
+    groups = materialize(_groups(sets.where("n_probes > 0"), group_members, min_percent))
+    opened = join.meetings(groups).mapInArrow(join.open_groups, TILE_SCHEMA)
+    nodes = F.arrays_zip("members.node", "members.copies")
+    tiles = opened.unionByName(summarize_cliques(groups.select("clique", F.inline(nodes))))
 
     linked = materialize(with_components(sets.drop("anchor", "n_probes", "tokens"), tiles))
     has_words = F.col("n_shingles") > 0
@@ -121,21 +132,25 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, min_percent: int = 80)
     return kept.union(first_per_key(rivals, ["doc_id"], ["text"]).select("row.*"))
 
 
-def _groups(sets: DataFrame, group_members: int) -> DataFrame:
-    """Classes of one anchor and about one size, cut into slices where they are too many."""
+def _groups(sets: DataFrame, group_members: int, min_percent: int) -> DataFrame:
+    """Classes of one clique or anchor and about one size, cut into slices if they are too many."""
     size_class = F.ceil(F.log2(F.col("n_shingles") + 1))
     room = F.greatest(F.lit(1), F.least(F.lit(group_members), GROUP_TOKENS / F.pow(2, size_class)))
     sets = sets.withColumns({"family": F.xxhash64("anchor", size_class), "room": room})
-    families = sets.groupBy("family").agg(
-        F.count("*").alias("n_sets"), F.ceil(F.count("*") / F.min("room")).alias("n_slices")
-    )
+    crowded = _crowded_families(sets)
+    if crowded.isEmpty():
+        sets = sets.withColumn("clique", F.lit(None).cast("long"))
+    else:
+        of_clique = F.when(F.col("clique").isNotNull(), F.xxhash64("clique", size_class))
+        sets = with_cliques(sets, crowded, min_percent)
+        sets = sets.withColumn("family", F.coalesce(of_clique, "family"))
+        crowded = _crowded_families(sets)
     spread = F.xxhash64("digest")
-    crowded = materialize(families.where("n_slices > 1"))
     sets = broadcast_or_salted_lookup(sets, crowded, "family", "n_sets", spread)
 
-    group = F.xxhash64("family", F.pmod(spread, F.coalesce("n_slices", F.lit(1))))
+    group = F.xxhash64("family", F.pmod(spread, F.coalesce("n_slices", F.lit(1)))).alias("group")
     member = F.struct("node", "copies", "n_shingles", "n_probes", "tokens")
-    groups = sets.groupBy(group.alias("group")).agg(F.collect_list(member).alias("members"))
+    groups = sets.groupBy(group, "clique").agg(F.collect_list(member).alias("members"))
     rarest = F.transform("members", lambda member: F.slice(member.tokens, 1, member.n_probes))
     return groups.withColumns(
         {
@@ -148,6 +163,13 @@ def _groups(sets: DataFrame, group_members: int) -> DataFrame:
     )
 
 
+def _crowded_families(sets: DataFrame) -> DataFrame:
+    families = sets.groupBy("family").agg(
+        F.count("*").alias("n_sets"), F.ceil(F.count("*") / F.min("room")).alias("n_slices")
+    )
+    return materialize(families.where("n_slices > 1"))
+
+
 class _Members:
     """The sets of one group, with their tokens as columns of a group's row of the matrix."""
 
@@ -222,17 +244,27 @@ class _Join:
     def meetings(self, groups: DataFrame) -> DataFrame:
         """The members of one group as `queries`, beside each group that they may have to open.
 
-        All sets order their shingles alike, so two linked ones share one of their probes.
+        All sets order their shingles alike, so two linked ones share one of their probes. The
+        wanted clique is part of the join's key, so the groups of one clique are never paired.
         """
-        matrix = groups.select(F.explode("probes").alias("token"), "group", "smallest", "largest")
+        probes = F.explode("probes").alias("token")
+        matrix = groups.select(probes, "clique", "group", "smallest", "largest")
+        is_loose = F.col("clique").isNull()
+        cliques = select_as(matrix.where(~is_loose), "token", wanted=F.col("clique")).distinct()
+        to_cliques = matrix.join(materialize(cliques), "token")
+        asking = union_all(
+            [matrix.where(is_loose), to_cliques.where(is_loose | F.expr("clique < wanted"))]
+        )
         may_link = F.expr(
-            f"""asking.token = asked.token AND asking.group < asked.group
+            f"""asking.token = asked.token AND asking.wanted <=> asked.clique
+            AND (asking.wanted IS NOT NULL OR asking.group < asked.group)
             AND 100 * asking.largest >= {self.min_percent} * asked.smallest
             AND 100 * asked.largest >= {self.min_percent} * asking.smallest"""
         )
-        others = matrix.alias("asking").join(matrix.alias("asked"), may_link)
+        others = asking.alias("asking").join(matrix.alias("asked"), may_link)
         others = others.select(F.col("asking.group").alias("asking"), "asked.group").distinct()
-        own = groups.where("n_members > 1").select(F.col("group").alias("asking"), "group")
+        own = groups.where(is_loose & (F.col("n_members") > 1))
+        own = own.select(F.col("group").alias("asking"), "group")
         queries = select_as(groups, asking=F.col("group"), queries=F.col("members"))
         met = others.union(own).join(queries, "asking").join(groups, "group")
         return select_as(met, "queries", "token_union", "members", is_own=F.expr("asking = group"))

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from paychron.llm import frames, jaccard_join
+from paychron.llm import cliques, frames, jaccard_join
 from paychron.llm.components import connected_components
 from paychron.llm.count_min import CountMin
 from paychron.llm.jaccard_join import drop_near_duplicates, jaccard_components
@@ -78,6 +78,44 @@ def test_the_threshold_itself_links_and_a_hot_class_is_salted(spark, monkeypatch
     assert found == brute_force(texts)
 
 
+def crowd(text, size, edits):
+    """Copies of `text`, each with one of the numbers of `edits` to single words."""
+    chance = random.Random(size)
+    copies = [text.split() for _ in range(size)]
+    for number, words in enumerate(copies):
+        for place in chance.sample(range(len(words)), chance.choice(edits)):
+            words[place] = f"edit{number}"
+    return [" ".join(words) for words in copies]
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_cliques_keep_their_links_with_each_other_and_with_outsiders(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(cliques, "MAX_BROADCAST_TOKENS", 0)
+        monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(frames, "MIN_SALTED_ROWS", 30)
+    texts = crowd(prose(1, 200), 90, [0, 1, 1, 2, 3, 4, 6]) + crowd(prose(1, 226), 50, [1, 2])
+    texts += crowd(prose(2, 240), 60, [1]) + crowd(prose(2, 272), 40, [1, 1, 3])
+    random.Random(0).shuffle(texts)
+    found = jaccard_components(documents(spark, texts), group_members=8)
+    assert tuples(found, *RESULT) == brute_force(texts)
+
+
+def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
+    meetings, counts = jaccard_join._Join.meetings, []
+
+    def counted(join, groups):
+        met = meetings(join, groups)
+        counts.extend([groups.count(), met.count()])
+        return met
+
+    monkeypatch.setattr(jaccard_join._Join, "meetings", counted)
+    found = jaccard_components(documents(spark, crowd(prose(1, 200), 1000, [1])), group_members=10)
+    assert tuples(found, *RESULT) == [(n, 196, 999, 0) for n in range(1000)]
+    n_groups, n_meetings = counts
+    assert n_groups >= 100 and n_meetings <= 3 * n_groups
+
+
 @pytest.mark.parametrize("broadcast_ids", [0, 100])
 def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_ids):
     monkeypatch.setattr(jaccard_join, "MAX_BROADCAST_IDS", broadcast_ids)
