@@ -6,25 +6,27 @@ from pyspark.sql import DataFrame
 
 from paychron.operators.change_feed import lost_changes
 from paychron.operators.dead_letters import RESUBMISSION_ORDER, recheck
-from paychron.operators.dedupe import first_arrivals
 from paychron.operators.enrichment import Dimensions, enrich
+from paychron.operators.key_filter import KeyFilter
 from paychron.operators.resolving import current_rows, latest_versions, upserts
-from paychron.operators.rows import stored_with_key_in, with_key_not_in
 from paychron.operators.validation import split
 from paychron.operators.versioning import change_rows, continue_history, heads_of
-from paychron.schemas import ARRIVAL_ORDER, CURRENT, EVENT_KEY
+from paychron.schemas import ARRIVAL_ORDER, CURRENT, EVENT_KEY, PAYMENT_KEY
 from paychron.sources.store import PaymentStore
 from paychron.sources.workspace import materialize
-from paychron.sources.writing import run_together
+from paychron.sources.writing import DENSE, run_together
 from paychron.vocabulary import Vocabulary
 
 
-def copy_history(log: DataFrame, root: str) -> PaymentStore:
-    """A new store with all rows of `log`, and a current table derived from them."""
+def copy_history(log: DataFrame, root: str, in_place: bool = False) -> PaymentStore:
+    """A new store with all rows of `log`, and a current table derived from them.
+
+    With `in_place` the rows are copied as they lie, and not sorted across the files of a month.
+    """
     store = PaymentStore.create(log.sparkSession, root)
     run_together(
         store.spark,
-        lambda: store.append_history(log),
+        lambda: (store.in_place() if in_place else store).append_history(log),
         lambda: store.append_current(latest_versions(log, CURRENT.names)),
     )
     return store
@@ -38,7 +40,7 @@ def merge_events(store: PaymentStore, events: DataFrame, dimensions: Dimensions)
     valid, rejected = split(events)
     versions, _ = run_together(
         store.spark,
-        lambda: merge_enriched(store, enrich(valid, dimensions)),
+        lambda: merge_enriched(store, enrich(valid, dimensions), source=events),
         lambda: rejected.write.parquet(store.path("rejected_events"), mode="append"),
     )
     return versions
@@ -56,45 +58,61 @@ def resubmit(
     All other letters are added, unchanged, to the dead letters of `still_rejected`.
     """
     checked = materialize(recheck(letters, vocabulary))
-    cured = enrich(checked.where("is_valid"), dimensions, RESUBMISSION_ORDER)
+    valid = checked.where("is_valid")
+    cured = enrich(valid, dimensions, RESUBMISSION_ORDER)
     others = checked.where("NOT is_valid").select("letter.*")
     versions, _ = run_together(
         store.spark,
-        lambda: merge_enriched(store, cured, RESUBMISSION_ORDER),
+        lambda: merge_enriched(store, cured, RESUBMISSION_ORDER, source=valid),
         lambda: still_rejected.append_dead_letters(others),
     )
     return versions
 
 
 def merge_enriched(
-    store: PaymentStore, events: DataFrame, order: Sequence[str] = ARRIVAL_ORDER
+    store: PaymentStore,
+    events: DataFrame,
+    order: Sequence[str] = ARRIVAL_ORDER,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Apply the events whose ids the store has not seen. Merging them again changes nothing.
 
     The history gets a closing row for each version that ends and an opening row for the others, and
     the feed gets every opening and closing.
 
+    If `events` come straight from `enrich`, pass their table as `source`. Their keys are then read
+    from it, and they are computed and hashed only once. Otherwise they are written out first.
+
     The writes are ordered so that a run which dies between two of them can simply be repeated. Ids
     that made no version go first, since leaving those events out changes no outcome. The history
     follows, and from then on its own event ids mark the rest as seen.
     """
-    log = store.whole_log()
-    seen = log.select(*EVENT_KEY).union(store.seen_ids.read().select(*EVENT_KEY))
-    # Once written, the batch has a known size, so Spark can spare the far larger tables a shuffle.
-    batch = materialize(first_arrivals(events, order))
-    repeats = materialize(stored_with_key_in(seen, batch, EVENT_KEY))
-    fresh = with_key_not_in(batch, repeats, EVENT_KEY)
-    versions = materialize(continue_history(heads_of(log, batch), fresh, order, like=batch))
+    if source is None:
+        events = source = materialize(events, **DENSE)
+    else:
+        events = events.drop("field_hash")
+    touched = KeyFilter.of(source, PAYMENT_KEY)
+    log, ids = touched.candidates(store.whole_log()), touched.candidates(store.seen_ids.read())
+    heads, seen = run_together(
+        store.spark,
+        lambda: materialize(heads_of(log, source), **DENSE),
+        lambda: materialize(log.select(*EVENT_KEY).union(ids.select(*EVENT_KEY)), **DENSE),
+    )
+    like = source.select(*PAYMENT_KEY, *order)
+    accepted = materialize(continue_history(heads, events, order, like, seen=seen), **DENSE)
+    versions = accepted.where("version IS NOT NULL")
     opened = versions.where("is_new")
     store.hand_over(is_changed=True)
     run_together(
         store.spark,
-        lambda: store.seen_ids.append(with_key_not_in(fresh, opened, EVENT_KEY)),
+        lambda: store.seen_ids.append(accepted.where("version IS NULL")),
         lambda: store.append_current(current_rows(versions)),
         lambda: store.publish(change_rows(versions)),
     )
-    store.append_history(versions)
-    store.seen_ids.append(opened)
+    # New versions fall into a month or two, but the closed ones into any, so they are gathered.
+    closed = versions.where("NOT is_new").repartitionByRange("event_ts", *PAYMENT_KEY)
+    store.in_place().append_history(opened.union(closed))
+    store.seen_ids.append(opened, in_place=True)
     return versions
 
 

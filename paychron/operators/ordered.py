@@ -159,6 +159,10 @@ class KeyedOrder:
         within = self._within(steps, finer_keys)
         return self._apply(lambda rows: rows.withColumns(within), scan_heavy)
 
+    def apart(self, flag: str) -> KeyedOrder:
+        """Let later scans treat a key's rows with and without `flag` as separate keys."""
+        return replace(self, keys=[*self.keys, flag])
+
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> KeyedOrder:
         """Apply a change that keeps the key and order columns and never mixes keys.
 

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paychron.operators.key_filter import KeyFilter
 from paychron.operators.ordered import KeyedOrder, following
 from paychron.operators.rows import greatest_per_key, lookup
 from paychron.schemas import CURRENT, HISTORY, PAYMENT_KEY, SPELLED_HISTORY, VERSION_KEY
@@ -33,8 +34,17 @@ def with_amount_text(log: DataFrame) -> DataFrame:
     return log.withColumn("amount_text", F.coalesce(*stored, F.col("amount_rub").cast("string")))
 
 
-def resolve_history(log: DataFrame, columns: Sequence[str] = HISTORY.names) -> DataFrame:
-    """One row per version: the last one written, and a closed row before an open one."""
+def resolve_history(
+    log: DataFrame, columns: Sequence[str] = HISTORY.names, few_rewrites: bool = False
+) -> DataFrame:
+    """One row per version: the last one written, and a closed row before an open one.
+
+    Batch merges write most versions only once. For such a log, `few_rewrites` first finds the
+    versions with several rows from the keys alone, and shuffles only those. The result is the same.
+    """
+    if few_rewrites:
+        rewritten, single = KeyFilter.of(log, VERSION_KEY, at_least=2).split(log)
+        return resolve_history(rewritten, columns).union(single.selectExpr(*columns))
     return greatest_per_key(log, VERSION_KEY, _write_ranking(columns)).selectExpr(*columns)
 
 

@@ -16,8 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paychron.functions.text import content_hash
 from paychron.functions.times import MICROSECOND, shifted
 from paychron.operators.dedupe import first_arrivals
+from paychron.operators.enrichment import HASHED_FIELDS
 from paychron.operators.ordered import KeyedOrder, following, position, previous, running_sum
 from paychron.operators.resolving import latest_versions, with_amount_text
 from paychron.operators.rows import stored_with_key_in, union_all
@@ -58,17 +60,31 @@ def continue_history(
     order: Sequence[str] = ARRIVAL_ORDER,
     like: DataFrame | None = None,
     row_count: int | None = None,
+    seen: DataFrame | None = None,
 ) -> DataFrame:
-    """Number events that are free of repeated ids on from each payment's highest version.
+    """Number events on from each payment's highest version.
 
     Returns the new versions and the `heads` that they close. For `like` and `row_count`, see
-    `KeyedOrder.of`.
+    `KeyedOrder.of`. Events without a `field_hash` column get it after the shuffle.
+
+    The events must be free of repeated ids, unless the ids `seen` so far are given. Then repeats
+    are dropped in the same shuffle, and the accepted events that changed nothing are returned too,
+    with a null `version`, so that their ids can be remembered.
     """
     stored = heads.withColumns({"is_new": F.lit(False), "_advance": F.col("version")})
     rows = union_all([stored.drop("version"), _as_openings(events)])
     like = (events if like is None else like).withColumn("is_new", F.lit(True))
+    if seen is not None:
+        earlier = seen.selectExpr(*EVENT_KEY, "false AS is_new", "true AS _is_bare_id")
+        rows, like = union_all([rows, earlier]), union_all([like, earlier])
     payments = KeyedOrder.of(rows, PAYMENT_KEY, ["is_new", *order], like, row_count)
-    return _number_changes(payments).where("is_new OR effective_to IS NOT NULL")
+    if seen is not None:
+        payments = payments.transform(lambda rows: _without_repeats(rows, order))
+    if "field_hash" not in events.columns:
+        hashed = F.when(F.col("is_new"), content_hash(HASHED_FIELDS)).otherwise(F.col("field_hash"))
+        payments = payments.transform(lambda rows: rows.withColumn("field_hash", hashed))
+    numbered = _number_changes(payments, keep_unchanged=seen is not None)
+    return numbered.where("is_new OR effective_to IS NOT NULL")
 
 
 def heads_of(log: DataFrame, events: DataFrame) -> DataFrame:
@@ -129,26 +145,35 @@ def _as_openings(events: DataFrame) -> DataFrame:
     )
 
 
-def _number_changes(payments: KeyedOrder) -> DataFrame:
+def _without_repeats(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Of the rows with one id, a head comes first, then the bare id, and then the events."""
+    first = first_arrivals(rows, ["is_new", "_is_bare_id", *order])
+    return first.where("_is_bare_id IS NULL").drop("_is_bare_id")
+
+
+def _number_changes(payments: KeyedOrder, keep_unchanged: bool = False) -> DataFrame:
     successor = F.col("_successor")
     closed_at = successor["processed_ts"]
     # A closing row must outrank the row it replaces, even one stamped by a clock that ran ahead.
     closing_write = F.greatest(closed_at, shifted("processed_at", MICROSECOND))
+    is_change = F.expr("NOT (is_new AND field_hash <=> _last_hash)")
+    compared = payments.scan(_last_hash=previous("field_hash"))
+    marked = compared.transform(lambda rows: rows.withColumn("_is_change", is_change))
+    changes = marked.apart("_is_change") if keep_unchanged else marked.where("_is_change")
     return (
-        payments.scan(_last_hash=previous("field_hash"))
-        .where("NOT (is_new AND field_hash <=> _last_hash)")
-        .scan(
+        changes.scan(
             version=running_sum("_advance"),
             _successor=following(F.struct("event_ts", "processed_ts")),
         )
         .rows()
         .withColumns(
             {
+                "version": F.when(F.col("_is_change"), F.col("version")),
                 "effective_to": successor["event_ts"],
                 "is_current": successor.isNull().cast("int"),
                 "closed_at": closed_at,
                 "processed_at": F.nvl2(successor, closing_write, "processed_at"),
             }
         )
-        .drop("_advance", "_last_hash", "_successor")
+        .drop("_advance", "_last_hash", "_is_change", "_successor")
     )

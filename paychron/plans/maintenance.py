@@ -84,7 +84,7 @@ def retain_live_store(
     store = PaymentStore.working_copy(spark, "live-retention")
     run_together(
         spark,
-        lambda: store.append_history(read_table(spark, data_dir, "payment_history")),
+        lambda: store.in_place().append_history(read_table(spark, data_dir, "payment_history")),
         lambda: store.append_current(read_table(spark, data_dir, "payment_current")),
         lambda: store.append_dead_letters(read_table(spark, data_dir, "dead_letters")),
     )
@@ -93,8 +93,9 @@ def retain_live_store(
         with scratch_scope():
             merge.merge_events(store, increment, read_dimensions(spark, data_dir))
         maintenance.retain(store, now)
+    columns = [*VERSION_SUMMARY, "event_ts"]
     return union_all(
-        resolve_history(log, [*VERSION_SUMMARY, "event_ts"]).withColumn("is_archived", F.lit(flag))
+        resolve_history(log, columns, few_rewrites=True).withColumn("is_archived", F.lit(flag))
         for flag, log in [(False, store.history_log()), (True, store.archive_log())]
     )
 

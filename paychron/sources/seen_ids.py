@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType
 from paychron.functions.times import utc_date
 from paychron.schemas import ACCEPTED_IDS, EVENT_KEY, record
 from paychron.sources.tables import read_folder
-from paychron.sources.writing import INDEXES, partitioned
+from paychron.sources.writing import DENSE, INDEXES, partitioned
 
 
 class SeenIds:
@@ -24,7 +24,7 @@ class SeenIds:
         if not in_place:
             dated = dated.hint("rebalance", "arrival_date")
         writer = partitioned(dated, ["arrival_date"], EVENT_KEY, in_place=True)
-        writer.options(**INDEXES).parquet(self._path, mode="append")
+        writer.options(**INDEXES, **DENSE).parquet(self._path, mode="append")
 
     def read(self) -> DataFrame:
         return self._dated().drop("arrival_date")

@@ -53,7 +53,7 @@ from paychron.sources.files import Files, write_once
 from paychron.sources.seen_ids import SeenIds
 from paychron.sources.tables import no_rows, read_folder
 from paychron.sources.workspace import new_folder
-from paychron.sources.writing import INDEXES, by_month, json_lines
+from paychron.sources.writing import DENSE, INDEXES, by_month, json_lines
 
 LETTER_KEY = ["original_topic", "original_partition", "original_offset"]
 
@@ -80,6 +80,7 @@ class PaymentStore:
         self._files = Files(spark, root)
         self._last_batch: int | None = None
         self._is_working_copy = False
+        self._writes_in_place = False
 
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> "PaymentStore":
@@ -109,6 +110,12 @@ class PaymentStore:
         view._last_batch = -1 if last is None else last
         return view
 
+    def in_place(self) -> "PaymentStore":
+        """For rows that lie well already: this view appends history without a shuffle."""
+        view = copy(self)
+        view._writes_in_place = True
+        return view
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -171,7 +178,7 @@ class PaymentStore:
     def append_current(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Not split by time: a payment's rows must meet to be resolved, whatever their months."""
         stored = rows.selectExpr(*CURRENT.names).withColumn("batch_id", F.lit(batch_id).cast(LONG))
-        writer = stored.sortWithinPartitions(*VERSION_KEY).write.options(**INDEXES)
+        writer = stored.sortWithinPartitions(*VERSION_KEY).write.options(**INDEXES, **DENSE)
         writer.parquet(self.path("current"), mode="append")
 
     def append_changes(self, changes: DataFrame) -> None:
@@ -235,8 +242,9 @@ class PaymentStore:
     def _append_by_month(self, table: str, rows: DataFrame, batch_id: int | None) -> None:
         stored = with_amount_text(rows).selectExpr(*SPELLED_HISTORY.names)
         stored = stored.withColumn("batch_id", F.lit(batch_id).cast(LONG))
-        writer = by_month(stored, "event_month", "event_ts", VERSION_KEY, batch_id is not None)
-        writer.options(**INDEXES).parquet(self.path(table), mode="append")
+        in_place = self._writes_in_place or batch_id is not None
+        writer = by_month(stored, "event_month", "event_ts", VERSION_KEY, in_place)
+        writer.options(**INDEXES, **DENSE).parquet(self.path(table), mode="append")
 
     def _rows(self, table: str) -> DataFrame:
         """A table's rows, each with its `file`. Filters on that prune the listing."""

@@ -30,16 +30,16 @@ def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) ->
     return f"{parent}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute `rows` once into a scratch table that outlives any executor.
 
     Unlike a checkpoint, a Parquet table lets later passes prune columns and count from metadata.
     The table is removed at the end of the enclosing `scratch_scope`, or of the application. It is
-    read back in `spark`, by default the session of `rows`.
+    read back in `spark`, by default the session of `rows`. The `options` go to the writer.
     """
     spark = spark or rows.sparkSession
     path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     files, scope = Files(spark, path), _scope.get()
     if scope is None:
         files.remove_own(path, at_exit=True)

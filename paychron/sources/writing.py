@@ -28,6 +28,9 @@ INDEXES = {
     **{f"parquet.enable.dictionary#{name}": "false" for name in INDEXED_COLUMNS},
 }
 
+# Most bytes of a row are hexadecimal ids, tokens and hashes, which Snappy cannot shorten.
+DENSE = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def partitioned(
     rows: DataFrame, folders: Sequence[str], order: Sequence[str], in_place: bool = False
@@ -37,8 +40,8 @@ def partitioned(
     Ranges spread a busy month over many tasks and leave a quiet one in a single file. Copies of one
     row are told apart by the partition they come from, which a recomputed task gives again.
 
-    A micro-batch has only a folder or two. With `in_place` nothing is sampled or shuffled, and
-    each file is in order by itself.
+    With `in_place` nothing is sampled or shuffled, and each file is in order by itself. That suits
+    a batch of events, which has only a folder or two, and the copy of a stored table.
     """
     layout = [*folders, *order]
     if not in_place:

@@ -110,6 +110,20 @@ def test_increments_equal_one_merge_even_if_one_dies_halfway_or_is_repeated(
     assert spark.read.parquet(store.path("rejected_events")).count() == 1
 
 
+def test_merges_remember_each_accepted_id_once_even_if_it_changed_nothing(
+    spark, tmp_path, either_path
+):
+    records = sorted(model.random_events(seed=9), key=model.arrival)
+    store = PaymentStore.create(spark, str(tmp_path))
+    for part in (records[:150], records[100:]):
+        merge.merge_events(store, events(spark, part), dimensions(spark))
+
+    accepted = model.accepted(records)
+    assert versions_in(store.history()) == model.versions(accepted)
+    ids = sorted(tuple(record[name] for name in schemas.EVENT_KEY) for record in accepted)
+    assert tuples(store.seen_ids.read(), *schemas.EVENT_KEY) == ids
+
+
 def test_a_database_load_writes_every_table_and_a_merge_knows_its_ids(spark, tmp_path):
     sent = [event("e1"), event("e2", 5), event("e3", 9, status="SETTLED"), event("e4", amount="0")]
     changes = [row | {"payload": f'{{"op": "u", "after": {payload(row)}}}'} for row in sent]
