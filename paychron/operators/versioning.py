@@ -20,9 +20,10 @@ from paychron.functions.text import content_hash
 from paychron.functions.times import MICROSECOND, shifted
 from paychron.operators.dedupe import first_arrivals
 from paychron.operators.enrichment import HASHED_FIELDS
+from paychron.operators.key_filter import KeyFilter
 from paychron.operators.ordered import KeyedOrder, following, position, previous, running_sum
 from paychron.operators.resolving import latest_versions, with_amount_text
-from paychron.operators.rows import stored_with_key_in, union_all
+from paychron.operators.rows import lookup, stored_with_key_in, union_all
 from paychron.schemas import (
     ARRIVAL_ORDER,
     EVENT_KEY,
@@ -93,6 +94,13 @@ def heads_of(log: DataFrame, events: DataFrame) -> DataFrame:
     return latest_versions(with_amount_text(touched), SPELLED_HISTORY.names)
 
 
+def mark_new(history: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add `is_new` for the versions that an `earlier` log lacks. Few of those are shuffled."""
+    doubtful, added = KeyFilter.of(earlier, VERSION_KEY).split(history)
+    known = earlier.select(*VERSION_KEY).distinct().withColumn("is_new", F.lit(False))
+    return union_all([lookup(doubtful, known, VERSION_KEY), added]).fillna({"is_new": True})
+
+
 def change_rows(versions: DataFrame) -> DataFrame:
     """The opening and closing rows to append to a log; n new versions give 2n - 1.
 

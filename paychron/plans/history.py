@@ -114,12 +114,10 @@ def merge_event_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the typed events into a copy of the history, and read it with new versions marked."""
     store = _copy_of_history(spark, data_dir, "merge")
     events = read_table(spark, data_dir, "payment_events")
-    touched = merge.merge_events(store, events, read_dimensions(spark, data_dir))
-    return (
-        store.history()
-        .join(touched.select(*VERSION_KEY, "is_new"), VERSION_KEY, "left")
-        .selectExpr(*VERSION_SUMMARY, "field_hash", "is_new IS TRUE AS is_new")
-    )
+    with scratch_scope():
+        merge.merge_events(store, events, read_dimensions(spark, data_dir))
+    merged = store.history([*VERSION_SUMMARY, "field_hash"], few_rewrites=True)
+    return versioning.mark_new(merged, read_table(spark, data_dir, "payment_history"))
 
 
 def replay_dead_letters(
@@ -193,4 +191,4 @@ def _history_of_events(spark: SparkSession, data_dir: str, order: list[str]) ->
 
 def _copy_of_history(spark: SparkSession, data_dir: str, purpose: str) -> PaymentStore:
     log = read_table(spark, data_dir, "payment_history")
-    return merge.copy_history(log, new_folder(spark, purpose))
+    return merge.copy_history(log, new_folder(spark, purpose), in_place=True)

@@ -40,6 +40,7 @@ from paychron.schemas import (
     DEAD_LETTERS,
     EVENTS,
     FEED_RECORD,
+    HISTORY,
     LONG,
     PUBLISHED_CHANGES,
     SPELLED_HISTORY,
@@ -126,8 +127,10 @@ class PaymentStore:
         """The unresolved rows. A filter on `event_month` prunes whole folders."""
         return self._rows("history").drop("file")
 
-    def history(self) -> DataFrame:
-        return resolve_history(self.history_log())
+    def history(
+        self, columns: Sequence[str] = HISTORY.names, few_rewrites: bool = False
+    ) -> DataFrame:
+        return resolve_history(self.history_log(), columns, few_rewrites)
 
     def archive_log(self) -> DataFrame:
         return self._rows("archive").drop("file")

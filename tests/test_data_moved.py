@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from paychron.plans import maintenance
+from paychron.plans import history, maintenance
 from paychron.plans.inputs import LAST_LOAD
 from paychron.sources.tables import SCHEMAS
 from tests.support import frame
@@ -80,3 +80,10 @@ def test_merges_with_retention_shuffle_whole_events_only_once(moved_by):
     assert len(moved.rows) == EVENTS + STORED
     assert moved.shuffled < 500
     assert moved.written < 1000
+
+
+def test_a_merged_history_is_read_back_without_shuffling_its_new_versions(moved_by):
+    moved = moved_by(history.merge_event_increment)
+    assert len(moved.rows) == EVENTS + STORED
+    assert sum(moved.rows["is_new"].to_pylist()) == EVENTS
+    assert moved.shuffled < 500
