@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from paychron.functions.times import utc_date
 from paychron.operators.change_feed import lost_changes
 from paychron.operators.dead_letters import RESUBMISSION_ORDER, recheck
 from paychron.operators.enrichment import Dimensions, enrich
@@ -17,6 +18,9 @@ from paychron.sources.workspace import materialize
 from paychron.sources.writing import DENSE, run_together
 from paychron.vocabulary import Vocabulary
 
+# Each task writes a file per day and month. Events of more days than this are gathered first.
+MAX_DAYS_IN_PLACE = 7
+
 
 def copy_history(log: DataFrame, root: str, in_place: bool = False) -> PaymentStore:
     """A new store with all rows of `log`, and a current table derived from them.
@@ -57,7 +61,7 @@ def resubmit(
 
     All other letters are added, unchanged, to the dead letters of `still_rejected`.
     """
-    checked = materialize(recheck(letters, vocabulary))
+    checked = materialize(recheck(letters, vocabulary), **DENSE)
     valid = checked.where("is_valid")
     cured = enrich(valid, dimensions, RESUBMISSION_ORDER)
     others = checked.where("NOT is_valid").select("letter.*")
@@ -109,10 +113,14 @@ def merge_enriched(
         lambda: store.append_current(current_rows(versions)),
         lambda: store.publish(change_rows(versions)),
     )
-    # New versions fall into a month or two, but the closed ones into any, so they are gathered.
-    closed = versions.where("NOT is_new").repartitionByRange("event_ts", *PAYMENT_KEY)
-    store.in_place().append_history(opened.union(closed))
-    store.seen_ids.append(opened, in_place=True)
+    in_place = opened.select(utc_date("arrived_at")).distinct().count() <= MAX_DAYS_IN_PLACE
+    if in_place:
+        # New versions fall into a month or two, but the closed ones into any, so they are gathered.
+        closed = versions.where("NOT is_new").repartitionByRange("event_ts", *PAYMENT_KEY)
+        store.in_place().append_history(opened.union(closed))
+    else:
+        store.append_history(versions)
+    store.seen_ids.append(opened, in_place)
     return versions
 
 

@@ -4,10 +4,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from paychron.jobs.merge import merge_events
 from paychron.plans import history, maintenance
 from paychron.plans.inputs import LAST_LOAD
+from paychron.sources.store import PaymentStore
 from paychron.sources.tables import SCHEMAS
-from tests.support import frame
+from tests.support import dimensions, event, events, frame
 
 EVENTS = 30_000
 STORED = 15_000
@@ -24,7 +26,7 @@ def data_dir(spark, tmp_path_factory):
         "'CREATED' AS event_type",
         "sha1(string(id div 3)) AS card_token",
     ]
-    events = spark.range(EVENTS).selectExpr(
+    sent = spark.range(EVENTS).selectExpr(
         *common,
         "0L AS log_partition",
         "id AS log_offset",
@@ -41,7 +43,7 @@ def data_dir(spark, tmp_path_factory):
         f"timestamp_seconds({start} - 86400 + id) AS event_ts",
         "event_ts AS processed_at",
     )
-    tables = {"payment_events": events, "payment_history": log}
+    tables = {"payment_events": sent, "payment_history": log}
     for name in ("payment_current", "dead_letters", "merchants", "exchange_rates"):
         tables[name] = frame(spark, SCHEMAS[name], [])
     for name, rows in tables.items():
@@ -87,3 +89,16 @@ def test_a_merged_history_is_read_back_without_shuffling_its_new_versions(moved_
     assert len(moved.rows) == EVENTS + STORED
     assert sum(moved.rows["is_new"].to_pylist()) == EVENTS
     assert moved.shuffled < 500
+
+
+def test_publishing_the_changes_of_a_batch_shuffles_whole_events_only_once(moved_by):
+    moved = moved_by(history.publish_batch_changes)
+    assert len(moved.rows) == EVENTS // 3 * 5
+    assert moved.shuffled < 400
+
+
+def test_events_of_many_days_are_gathered_into_a_file_per_day(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sent = [event(arrived=no % 10 * 86400, payment_id=f"PAY-{no}") for no in range(200)]
+    merge_events(PaymentStore(spark, str(tmp_path)), events(spark, sent), dimensions(spark))
+    assert len(list(tmp_path.glob("seen_ids/*/part-*"))) == 10
