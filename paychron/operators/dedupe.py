@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paychron.functions.times import micros, period_no
+from paychron.operators.key_filter import KeyFilter
 from paychron.operators.ordered import KeyedOrder, heavy_key_test, previous
 from paychron.operators.rows import first_per_key, lookup, union_all, with_key_not_in
 from paychron.schemas import ARRIVAL_ORDER, EVENT_KEY, LOG_POSITION
@@ -25,8 +26,16 @@ def first_arrivals(events: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> D
     return first_per_key(events, EVENT_KEY, order)
 
 
-def unseen_events(events: DataFrame, seen: DataFrame) -> DataFrame:
-    """The first arrival of each id that `seen` does not list under the same payment."""
+def unseen_events(events: DataFrame, seen: DataFrame, few_repeats: bool = False) -> DataFrame:
+    """The first arrival of each id that `seen` does not list under the same payment.
+
+    For stored tables, `few_repeats` first finds the repeated ids from the keys alone, and settles
+    only those. The result is the same, and can be read again and again without a shuffle.
+    """
+    if few_repeats:
+        ids = events.select(*EVENT_KEY).union(seen.select(*EVENT_KEY))
+        repeated, single = KeyFilter.of(ids, EVENT_KEY, at_least=2).split(events)
+        return single.union(materialize(unseen_events(repeated, seen)))
     return with_key_not_in(first_arrivals(events), seen, EVENT_KEY)
 
 

@@ -225,7 +225,7 @@ def stream_event_time_history(
     job = EventTimeHistoryStream(spark, root, partial(read_dimensions, spark, data_dir))
     play(replay, job.start)
     job.finish()
-    return job.store.history().select(*VERSION_SUMMARY, "merchant_category")
+    return job.store.history([*VERSION_SUMMARY, "merchant_category"])
 
 
 def stream_rate_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

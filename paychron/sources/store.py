@@ -82,6 +82,7 @@ class PaymentStore:
         self._last_batch: int | None = None
         self._is_working_copy = False
         self._writes_in_place = False
+        self._compression = DENSE
 
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> "PaymentStore":
@@ -117,6 +118,12 @@ class PaymentStore:
         view._writes_in_place = True
         return view
 
+    def lightly_compressed(self) -> "PaymentStore":
+        """For streams, where time counts most: this view writes with the session's own codec."""
+        view = copy(self)
+        view._compression = {}
+        return view
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -181,7 +188,7 @@ class PaymentStore:
     def append_current(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Not split by time: a payment's rows must meet to be resolved, whatever their months."""
         stored = rows.selectExpr(*CURRENT.names).withColumn("batch_id", F.lit(batch_id).cast(LONG))
-        writer = stored.sortWithinPartitions(*VERSION_KEY).write.options(**INDEXES, **DENSE)
+        writer = stored.sortWithinPartitions(*VERSION_KEY).write.options(**self._options(batch_id))
         writer.parquet(self.path("current"), mode="append")
 
     def append_changes(self, changes: DataFrame) -> None:
@@ -247,7 +254,11 @@ class PaymentStore:
         stored = stored.withColumn("batch_id", F.lit(batch_id).cast(LONG))
         in_place = self._writes_in_place or batch_id is not None
         writer = by_month(stored, "event_month", "event_ts", VERSION_KEY, in_place)
-        writer.options(**INDEXES, **DENSE).parquet(self.path(table), mode="append")
+        writer.options(**self._options(batch_id)).parquet(self.path(table), mode="append")
+
+    def _options(self, batch_id: int | None) -> dict[str, str]:
+        """Numbered batches come from a stream, so they are always lightly compressed."""
+        return INDEXES | (self._compression if batch_id is None else {})
 
     def _rows(self, table: str) -> DataFrame:
         """A table's rows, each with its `file`. Filters on that prune the listing."""

@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paychron.functions.times import shifted
 from paychron.operators.dedupe import unseen_events
-from paychron.operators.enrichment import ENRICHED_FIELDS, Dimensions, enrich
+from paychron.operators.enrichment import ENRICHED_FIELDS, Dimensions, enrich, latest_merchants
 from paychron.operators.lateness import ALLOWED_LATENESS, against_watermark, with_event_instant
-from paychron.operators.resolving import resolve_history
+from paychron.operators.resolving import current_rows, resolve_history
 from paychron.operators.rows import greatest_per_key, union_all, with_key_in
 from paychron.operators.validation import valid_events
 from paychron.operators.versioning import VERSION_RANKING, VERSIONS, change_rows, continue_history
@@ -100,7 +100,7 @@ class EventTimeHistoryStream:
         valid, journal = valid_events(events), self._journal.read_stream()
         stream = bundle(
             events=valid,
-            heads=recall(valid, part(journal, "versions"), PAYMENT_KEY, VERSION_RANKING),
+            heads=recall(valid, _open_versions(journal), PAYMENT_KEY, VERSION_RANKING),
             ids=recall(valid, part(journal, "ids"), EVENT_KEY, ["arrived_at"]),
         )
         return start_batches(stream, self._handle, self.store.root, every)
@@ -115,8 +115,8 @@ class EventTimeHistoryStream:
         self.store.append_changes(materialize(change_rows(self._held_versions())))
 
     def _held_versions(self) -> DataFrame:
-        last = self._journal.read_last()
-        return continue_history(_highest(_carried_heads(last)), part(last, "held"), EVENT_ORDER)
+        held, heads = _held_with_heads(self._journal.read_last())
+        return continue_history(_highest(heads), held, EVENT_ORDER)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         events = part(batch, "events")
@@ -124,21 +124,34 @@ class EventTimeHistoryStream:
             return
         self.router.route(events, batch_id)
         last = self._journal.read_last(before=batch_id)
-        fresh = unseen_events(self.router.on_time.read_batch(batch_id), part(batch, "ids"))
-        enriched = enrich(fresh, self._load_dimensions().narrowed_to(events))
-        pending = materialize(union_all([part(last, "held"), enriched]))
+        on_time = self.router.on_time.read_batch(batch_id)
+        rates, merchants = self._load_dimensions().narrowed_to(events)
+        waiting, carried = _held_with_heads(last)
+        fresh, heads, merchants = run_together(
+            self.store.spark,
+            lambda: unseen_events(on_time, part(batch, "ids"), few_repeats=True),
+            lambda: materialize(_highest(union_all([part(batch, "heads"), carried]))),
+            lambda: materialize(latest_merchants(merchants).drop("valid_from")),
+        )
+        pending = union_all([waiting, enrich(fresh, Dimensions(rates, merchants))])
         is_due = F.col("event_ts") <= self.router.watermark_after(batch_id)
-        heads = _highest(union_all([part(batch, "heads"), _carried_heads(last)]))
-        held = pending.where(~is_due)
+        due, held = pending.where(is_due).drop("field_hash"), materialize(pending.where(~is_due))
+        like = union_all([waiting, with_event_instant(on_time)])
         entry = bundle_as(
             JOURNAL,
-            versions=continue_history(heads, pending.where(is_due), EVENT_ORDER),
-            ids=pending,
+            versions=continue_history(heads, due, EVENT_ORDER, like),
+            ids=fresh,
             held=held,
             heads_of_held=with_key_in(heads, held, PAYMENT_KEY),
         )
         self._journal.write(entry, batch_id)
-        self.store.append_changes(change_rows(part(self._journal.read_batch(batch_id), "versions")))
+        versions = part(self._journal.read_batch(batch_id), "versions")
+        changes, store = change_rows(versions), self.store.in_place().lightly_compressed()
+        run_together(
+            store.spark,
+            lambda: store.append_history(changes),
+            lambda: store.append_current(current_rows(changes)),
+        )
 
 
 def _instant_in(newest: DataFrame) -> Column:
@@ -147,9 +160,17 @@ def _instant_in(newest: DataFrame) -> Column:
     return F.timestamp_millis(F.lit(row and row.event_ts).cast("bigint"))
 
 
-def _carried_heads(entry: DataFrame) -> DataFrame:
+def _open_versions(entry: DataFrame) -> DataFrame:
+    """Each payment's highest version in a journal entry is the only one without an end."""
+    return part(entry, "versions").where("effective_to IS NULL")
+
+
+def _held_with_heads(entry: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Held events may be released in a batch that asks about other payments, so heads travel on."""
-    return union_all([part(entry, "heads_of_held"), part(entry, "versions")])
+    heads = union_all([part(entry, "heads_of_held"), _open_versions(entry)])
+    # Once written, the few held events have a known size, so the heads need not be shuffled.
+    held = materialize(part(entry, "held"))
+    return held, with_key_in(heads, held, PAYMENT_KEY)
 
 
 def _highest(versions: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from paychron.jobs.merge import merge_events
-from paychron.plans import history, maintenance
+from paychron.plans import history, maintenance, streams
 from paychron.plans.inputs import LAST_LOAD
 from paychron.sources.store import PaymentStore
 from paychron.sources.tables import SCHEMAS
@@ -102,3 +102,9 @@ def test_events_of_many_days_are_gathered_into_a_file_per_day(spark, tmp_path, s
     sent = [event(arrived=no % 10 * 86400, payment_id=f"PAY-{no}") for no in range(200)]
     merge_events(PaymentStore(spark, str(tmp_path)), events(spark, sent), dimensions(spark))
     assert len(list(tmp_path.glob("seen_ids/*/part-*"))) == 10
+
+
+def test_a_stream_in_event_order_shuffles_whole_events_once_per_batch(moved_by):
+    moved = moved_by(streams.stream_event_time_history)
+    assert len(moved.rows) == EVENTS
+    assert moved.shuffled < 800
